@@ -1,7 +1,6 @@
 """How sector returns depend on what is released."""
 
 import zlib
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -61,14 +60,18 @@ def bootstrap_release_effect(
     takes this many resamples for a bound to settle on the right one.
     """
     release_days = with_release_count(sector_returns, majors).where(F.col("releases") > 0)
+
+    def resample(sector: tuple[str], days: pd.DataFrame) -> pd.DataFrame:
+        return _resample(sector, days, resamples)
+
     return release_days.groupBy(SECTOR).applyInPandas(
-        partial(_resample, resamples),
+        resample,
         f"{SECTOR} string, release_count bigint, mean_return double, "
         "lower_bound double, upper_bound double",
     )
 
 
-def _resample(resamples: int, sector: tuple[str], days: pd.DataFrame) -> pd.DataFrame:
+def _resample(sector: tuple[str], days: pd.DataFrame, resamples: int) -> pd.DataFrame:
     days = days.sort_values("trade_date")
     returns = np.repeat(days["sector_return"].to_numpy(), days["releases"])
     if len(returns) < MIN_RELEASES_TO_RESAMPLE:

@@ -6,6 +6,7 @@ parallel, each member as a stream of blocks.
 """
 
 import hashlib
+import io
 import lzma
 import struct
 import zipfile
@@ -43,6 +44,7 @@ _BLOCKS = pa.schema(
     }
 )
 _BATCH_BYTES = 16 * 1024 * 1024
+_SMALL_ARCHIVE_BYTES = 1024 * 1024
 
 # What damaged, encrypted or unsupported archives raise. A storage failure is an OSError and is
 # left to fail the task, which Spark retries.
@@ -126,8 +128,11 @@ def member_records(intact: DataFrame, keep: csv_records.FileFilter) -> DataFrame
 @contextmanager
 def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
     system, path = open_in_task(uri)
-    with system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
-        yield archive
+    with system.open_input_file(path) as file:
+        # A small archive is fetched in one request instead of one per member.
+        source = io.BytesIO(file.read()) if file.size() <= _SMALL_ARCHIVE_BYTES else file
+        with zipfile.ZipFile(source) as archive:
+            yield archive
 
 
 def _deal(share_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

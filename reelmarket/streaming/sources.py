@@ -34,6 +34,6 @@ def watch_files(
     )
     return files.select(
         F.lit("").alias("origin"),
-        relative_path(spark, folder, "path").alias("file_path"),
+        relative_path(spark, folder).alias("file_path"),
         F.col("content").cast("string"),
     )

@@ -40,7 +40,9 @@ STAR_LINKS = {
 Measures = Callable[[str, DataFrame], Iterable[Column]]
 
 
-def summarize(warehouse: Warehouse, names: Iterable[str], measures: Measures) -> DataFrame:
+def summarize(
+    warehouse: Warehouse, names: Iterable[str], measures: Measures = lambda name, table: ()
+) -> DataFrame:
     """Return one row per table: its name, its ``total_rows`` and the aggregates for it."""
 
     def summary(name: str) -> DataFrame:

@@ -12,7 +12,10 @@ from reelmarket.session import shuffle_partitions
 
 # At most this many keys are salted. Adaptive execution splits what milder skew remains.
 MAX_HOT_KEYS = 1_000
-MAX_SALTS = 1_024
+
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+SALTS_PER_TASK = 8
+MAX_SALTS = 4_096
 
 # The longest list that is written into a plan as a constant.
 MAX_INLINE_ITEMS = 2_000
@@ -64,7 +67,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     rows as the lost one did.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    salts = min(partitions, MAX_SALTS)
+    salts = min(SALTS_PER_TASK * partitions, MAX_SALTS)
     hot_keys = rows.freqItems([key], 1 / min(4 * partitions, MAX_HOT_KEYS)).first()[0]
     is_hot = F.col(key).isNull() | F.col(key).isin([hot for hot in hot_keys if hot is not None])
 

@@ -57,6 +57,7 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_BZIP2_DAMAGE = "Invalid data stream"
 
 
 def extract_blocks(
@@ -182,6 +183,10 @@ def _share_blocks(share: dict, block_bytes: int) -> Iterator[dict]:
                         yield block
     except _DAMAGE as error:
         yield {"damage": repr(error)}
+    except OSError as error:
+        if str(error) != _BZIP2_DAMAGE:
+            raise
+        yield {"damage": repr(error)}
 
 
 def _member_blocks(

@@ -15,13 +15,13 @@ REQUIRED_COLUMNS = {"dim_movie": [flag_name(genre) for genre in USUAL_GENRES if
 def refresh(warehouse: Warehouse) -> DataFrame:
     """Publish the reports in the ``reports`` area and describe each as it was stored.
 
-    They appear together. If one fails, its error is raised and the earlier results stay.
+    They appear together. If one fails, its error is raised and the earlier results stay. The
+    warehouse's tables are left registered by name, ready for a caller's own SQL.
     """
     warehouse.register_tables()
-    spark = warehouse.spark
-    entries = spark.table("dim_movie")
-    companies = spark.table("dim_company_sector")
-    levels = star.with_sector_name(spark.table("fact_sector_performance"), companies)
+    entries = warehouse.read("dim_movie")
+    companies = warehouse.read("dim_company_sector")
+    levels = star.with_sector_name(warehouse.read("fact_sector_performance"), companies)
     builders = {
         "top_companies": lambda: reports.top_companies(levels, companies),
         "companies_by_sector": lambda: reports.companies_by_sector(levels, companies),

@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 _VERSION_FILE = re.compile(r"version-(\d+)\.json")
 _PARTITION = "partition"
+_PARTITION_FOLDER = re.compile(rf"{_PARTITION}=(?:__HIVE_DEFAULT_PARTITION__|(?P<value>.*))")
+_STREAM = "stream"
 
 
 class MissingTableError(LookupError):
@@ -48,7 +50,7 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
-# RFC 4180 with a header. Spark's defaults would trim spaces and treat the backslash as an escape.
+# RFC 4180 with a header. Spark's defaults would trim spaces and take backslash and NUL as escapes.
 CSV = FileFormat(
     "csv",
     stores_types=False,
@@ -59,6 +61,7 @@ CSV = FileFormat(
         "multiLine": "true",
         "lineSep": "\n",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -174,12 +177,11 @@ class Warehouse:
     def stream_into(self, name: str, stream: DataFrame) -> DataStreamWriter:
         """Return a writer that appends the stream to the table exactly once, by Spark's file log."""
         if not self.exists(name):
-            filesystem.make_folder(self.spark, self._folder(name, "stream"))
-            self._publish(name, stream.schema, {"stream": "stream"}, [])
-        if list(self._require(name, stream).folders) != ["stream"]:
-            raise ValueError(f"Table {name} holds batch loads; a stream needs a table of its own.")
+            filesystem.make_folder(self.spark, self._folder(name, _STREAM))
+            self._publish(name, stream.schema, {_STREAM: _STREAM}, [])
+        self._require(name, stream)
         return stream.writeStream.format(self.file_format.name).options(
-            path=self._folder(name, "stream"),
+            path=self._folder(name, _STREAM),
             checkpointLocation=self.checkpoint_folder(name),
             **self.file_format.options,
         )
@@ -209,6 +211,8 @@ class Warehouse:
             raise MissingTableError(f"No table {name} in {self.root}")
         if addition is not None:
             _check_columns(name, addition.schema, StructType.fromJson(version.schema))
+            if addition.isStreaming != (_STREAM in version.folders):
+                raise ValueError(f"Table {name} cannot take both a stream and batch loads.")
         return version
 
     def _write(self, name: str, rows: DataFrame, partition: Column | None = None) -> dict[str, str]:
@@ -230,11 +234,10 @@ class Warehouse:
         return folders
 
     def _partitions(self, path: str, entry: str) -> dict[str, str]:
-        prefix = f"{_PARTITION}="
+        folders = filesystem.list_names(self.spark, path)
         return {
-            unquote_plus(unquote(folder.removeprefix(prefix))): f"{entry}/{folder}"
-            for folder in filesystem.list_names(self.spark, path)
-            if folder.startswith(prefix)
+            unquote_plus(unquote(match["value"] or "")): f"{entry}/{match.string}"
+            for match in filter(None, map(_PARTITION_FOLDER.fullmatch, folders))
         }
 
     def _verify(self, name: str, folders: Iterable[str], schema: StructType, written: int) -> None:

@@ -208,7 +208,8 @@ def test_counterfactual_finds_a_planted_effect_behind_market_noise(spark, monthl
     )
 
     by_sector = effects.groupby("sector_name")
-    assert dict(by_sector.size()) == {"Banks": 29, "Studios": 29}
+    # Of the 30 releases, the first has too little history and the last an unfinished span.
+    assert dict(by_sector.size()) == {"Banks": 28, "Studios": 28}
     assert dict(by_sector["effect"].mean()) == pytest.approx({"Banks": 0, "Studios": 0.03}, abs=0.006)
     spread_in_errors = by_sector["effect"].std() / by_sector["standard_error"].mean()
     assert spread_in_errors.between(0.6, 1.5).all()

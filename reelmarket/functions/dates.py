@@ -5,18 +5,29 @@ from pyspark.sql import functions as F
 
 from reelmarket.functions.columns import ColumnOrName, as_column
 
-_DIGITS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _MICROS_PER_DAY = 86_400_000_000
 
 
 def has_date_shape(text: ColumnOrName) -> Column:
     """Tell whether the whole text is shaped YYYY-MM-DD, even if no such day exists."""
-    return as_column(text).rlike(rf"\A{_DIGITS}\z")
+    return as_column(text).rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
 
 
 def could_be_day(text: ColumnOrName) -> Column:
-    """Tell whether the text is shaped YYYY-MM-DD and its year is on the calendar."""
-    return as_column(text).rlike(rf"\A(?!0000){_DIGITS}\z")
+    """Tell whether the text, if it casts to a date at all, is written exactly YYYY-MM-DD.
+
+    The cast checks all other digits. This runs on every price line, and looking at three bytes
+    takes a fraction of the time of a regular expression.
+    """
+    text = as_column(text)
+    octets = text.cast("binary")
+    return (
+        (F.octet_length(text) == 10)
+        & (text >= "0001")
+        & (octets.substr(5, 1) == b"-")
+        & (octets.substr(8, 1) == b"-")
+        & octets.substr(10, 1).between(b"0", b"9")
+    )
 
 
 def real_date(text: ColumnOrName) -> Column:

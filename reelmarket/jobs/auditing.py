@@ -46,15 +46,17 @@ def _built(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> War
 def quarantine_price_lines(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the sound price lines and the faulty ones apart; return the faulty with reasons.
-
-    Both are partitions of one table, so one scan writes them and no line can be in both.
-    """
+    """Store the sound price lines and the faulty ones apart; return the faulty with reasons."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     judged = quality.judge_prices(inputs.price_lines, inputs.directory)
-    verdict = F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
-    warehouse.replace("validated_prices", judged, verdict)
-    quarantined = warehouse.read("validated_prices", ["quarantined"])
+    is_sound = F.col("reasons") == ""
+    warehouse.replace_together(
+        {
+            "accepted_prices": lambda: judged.where(is_sound).drop("reasons"),
+            "quarantined_prices": lambda: judged.where(~is_sound),
+        }
+    )
+    quarantined = warehouse.read("quarantined_prices")
     warehouse.replace("broken_price_rules", quality.count_reasons(quarantined))
     return quarantined.select("line_id", "symbol", "trade_date", "reasons")
 

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmarket.functions.genres import USUAL_GENRES
 from reelmarket.jobs.inputs import Inputs
-from reelmarket.plans import genre_flags, movies, reports, staging, star
+from reelmarket.plans import movies, reports, staging, star
 from reelmarket.warehouse import dashboard
 from reelmarket.warehouse.store import Warehouse
 
@@ -40,14 +39,11 @@ def movies_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_movies_with_flags(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Report the ten newest movies with all genre flags of the staged table, if one is given."""
-    if warehouse_dir is None:
-        staged = genre_flags.to_flags(Inputs(spark, data_dir).movies, USUAL_GENRES)
-    else:
-        catalogue = Inputs(spark, data_dir).table("movie_rows")
-        staged = Warehouse(spark, warehouse_dir).create_if_absent(
-            "movies", lambda: staging.movies_table(catalogue)
-        )
+    """Report the ten newest movies with all genre flags that the staged table has."""
+    catalogue = Inputs(spark, data_dir).table("movie_rows")
+    staged = Warehouse(spark, warehouse_dir).create_if_absent(
+        "movies", lambda: staging.movies_table(catalogue)
+    )
     return reports.latest_movies_with_flags(staged)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmarket.operators.joins import join_calendar
-from reelmarket.operators.timeseries import by_day, over_full_span
+from reelmarket.operators.timeseries import by_day
 from reelmarket.plans.releases import EVENT_WINDOW, SECTOR, by_release_date, symbol_reaction
 from reelmarket.plans.staging import symbol_sectors
 from reelmarket.scratch import materialize
@@ -23,6 +23,8 @@ REACTION_THRESHOLD = 2.5
 # A larger daily move is taken for a split or a bad tick and does not enter the control.
 MAX_CONTROL_MOVE = 0.4
 
+_EVENT = ("row_id", "title", SECTOR, "trade_date", "control_symbols")
+
 
 def release_effects(
     majors: DataFrame, returns: DataFrame, sector_map: DataFrame, span: int = EVENT_WINDOW
@@ -34,38 +36,39 @@ def release_effects(
     unfinished span give no row.
     """
     days = _sectors_and_controls(returns, _reacting_symbols(majors, returns), sector_map)
-    own, control = "sector_return", "control_return"
-    before = by_day(SECTOR).rowsBetween(-ESTIMATION_DAYS, -1)
-    fitted = days.select(
-        SECTOR,
-        "trade_date",
-        "control_symbols",
-        F.regr_count(own, control).over(before).alias("estimation_days"),
-        F.regr_intercept(own, control).over(before).alias("alpha"),
-        F.regr_slope(own, control).over(before).alias("beta"),
-        F.regr_syy(own, control).over(before).alias("variation"),
-        F.regr_sxy(own, control).over(before).alias("covariation"),
-        over_full_span(F.product(1 + F.col(own)), SECTOR, 0, span - 1).alias("growth"),
-        over_full_span(F.collect_list(control), SECTOR, 0, span - 1).alias("controls"),
+    days = days.withColumn("day_no", F.row_number().over(by_day(SECTOR)))
+    offsets = F.sequence(F.lit(-ESTIMATION_DAYS), F.lit(span - 1))
+    wanted_days = (
+        by_release_date(days)
+        .join(majors, "release_date")
+        .select(*_EVENT, "day_no", F.explode(offsets).alias("offset"))
+        .withColumn("day_no", F.col("day_no") + F.col("offset"))
     )
-    events = by_release_date(fitted).join(majors, "release_date")
-    events = events.where(
-        (F.col("estimation_days") >= MIN_ESTIMATION_DAYS)
-        & (F.array_size("controls") == span)
-        & F.isnotnull("beta")
+    pairs = days.select(SECTOR, "day_no", "sector_return", "control_return").dropna()
+    is_before = F.col("offset") < 0
+    own, control = F.when(is_before, F.col("sector_return")), F.col("control_return")
+    events = (
+        wanted_days.join(pairs, [SECTOR, "day_no"])
+        .groupBy(*_EVENT)
+        .agg(
+            F.count(own).alias("estimation_days"),
+            F.regr_intercept(own, control).alias("alpha"),
+            F.regr_slope(own, control).alias("beta"),
+            F.regr_syy(own, control).alias("variation"),
+            F.regr_sxy(own, control).alias("covariation"),
+            F.product(F.when(~is_before, 1 + F.col("sector_return"))).alias("growth"),
+            F.collect_list(F.when(~is_before, control)).alias("controls"),
+        )
+        .where((F.col("estimation_days") >= MIN_ESTIMATION_DAYS) & (F.size("controls") == span))
+        .dropna(subset="beta")
     )
 
-    expected = F.aggregate(
-        "controls", F.lit(1.0), lambda total, day: total * (1 + F.col("alpha") + F.col("beta") * day)
-    )
-    misfit = F.greatest(F.col("variation") - F.col("beta") * F.col("covariation"), F.lit(0.0))
+    alpha, beta = F.col("alpha"), F.col("beta")
+    expected = F.aggregate("controls", F.lit(1.0), lambda total, x: total * (1 + alpha + beta * x))
+    misfit = F.greatest(F.col("variation") - beta * F.col("covariation"), F.lit(0.0))
     return events.select(
-        "row_id",
-        "title",
-        SECTOR,
-        "trade_date",
-        "control_symbols",
-        "beta",
+        *_EVENT,
+        beta,
         (F.col("growth") - 1).alias("actual_return"),
         (expected - 1).alias("counterfactual_return"),
         (F.col("growth") - expected).alias("effect"),

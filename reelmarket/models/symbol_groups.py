@@ -1,5 +1,7 @@
 """Group tickers by how they trade, where the hand-made sector map is silent or in doubt."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,10 +14,10 @@ from reelmarket.operators.ranking import top_per_group
 from reelmarket.plans.returns import sector_returns, with_return
 from reelmarket.plans.symbols import MIN_RETURNS_TO_FIT
 from reelmarket.scratch import materialize
-from reelmarket.session import shuffle_partitions
 
 CLUSTERS = 5
-RESTARTS = 6
+RESTARTS = 8
+POINTS_PER_TASK = 100_000
 
 FEATURES = ("mean_return", "volatility", "mean_log_close")
 
@@ -81,10 +83,9 @@ def _with_standardized_point(profiles: DataFrame) -> DataFrame:
 
 
 def _best_centres(points: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
-    spark = points.sparkSession
     # The seeded starts draw rows by position, so the rows get a layout that only the data decides.
     vectors = (
-        points.repartition(shuffle_partitions(spark), "symbol")
+        points.repartition(math.ceil(points.count() / POINTS_PER_TASK), "symbol")
         .sortWithinPartitions("symbol")
         .select(array_to_vector("point").alias("features"))
         .checkpoint()
@@ -93,6 +94,6 @@ def _best_centres(points: DataFrame, clusters: int, restarts: int) -> list[list[
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, initSteps=3, maxIter=50, tol=0.02).fit(vectors)
 
-    models = run_each(spark, fit, range(restarts)).values()
+    models = run_each(points.sparkSession, fit, range(restarts)).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

@@ -25,12 +25,17 @@ _BLOCK = "_block"
 _BYTE_UNITS = "bkmgtp"
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Return the size by which Spark plans: that of the files for a scan, else an upper guess."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether the table's size is within the session's broadcast threshold."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.match(r"\s*(-?\d+)(\w?)", setting.lower()).groups()
     threshold = int(amount) * 1024 ** _BYTE_UNITS.index(unit)
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(table) <= threshold
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -155,9 +155,9 @@ def sample_per_sector(
     the input is stored.
     """
     columns = ["line_id", "symbol", "trade_date", "close"]
-    mapped = lookup_join(lines.select(*columns), symbol_sectors(sector_map), "symbol")
-    sizes = mapped.groupBy("sector_name").agg(F.count_distinct("line_id").alias("sector_lines"))
+    mapped = lookup_join(lines.select(*columns), symbol_sectors(sector_map), "symbol").distinct()
+    sizes = mapped.groupBy("sector_name").agg(F.count("*").alias("sector_lines"))
     lottery = [F.xxhash64("line_id"), "line_id"]
-    draws = top_per_group(mapped.distinct(), "sector_name", lottery, size, "draw_no")
+    draws = top_per_group(mapped, "sector_name", lottery, size, "draw_no")
     sample = draws.join(sizes, "sector_name")
     return null_non_finite(sample.select("sector_name", "draw_no", "sector_lines", *columns))

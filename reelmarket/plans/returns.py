@@ -15,8 +15,8 @@ SYMBOL_DAY = ("symbol", "trade_date")
 
 
 def usable_closes(lines: DataFrame) -> DataFrame:
-    """Keep the raw lines that have a real date and a positive, finite close."""
-    return keep_dated(lines.where(is_positive("close")), "trade_date")
+    """Keep the raw lines that have a symbol, a real date and a positive, finite close."""
+    return keep_dated(lines.where(F.isnotnull("symbol") & is_positive("close")), "trade_date")
 
 
 def daily_closes(lines: DataFrame, values: Sequence[str] = ("close",)) -> DataFrame:

@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmarket.operators.joins import lookup_join
-from reelmarket.session import shuffle_partitions
+from reelmarket.operators.joins import estimated_bytes, lookup_join
 from reelmarket.sources import csv_records
 from reelmarket.sources.files import list_files, open_in_task, scan_binary
 
 # The uncompressed bytes that one task inflates from one archive.
 SHARE_BYTES = 128 * 1024 * 1024
+_USUAL_INFLATION = 4
 
 _SHARES = pa.schema(
     {"uri": pa.string(), "zip_name": pa.string(), "start": pa.int64(), "stop": pa.int64()}
@@ -72,8 +72,10 @@ def extract_blocks(
     The last block carries the member's ``byte_count`` and ``sha256``. A share that cannot be
     read gives a row that names the ``damage``.
     """
-    tasks = shuffle_partitions(spark)
-    archives = list_files(scan_binary(spark, folder), folder)
+    scan = scan_binary(spark, folder)
+    expected_shares = estimated_bytes(scan) * _USUAL_INFLATION // SHARE_BYTES
+    tasks = max(spark.sparkContext.defaultParallelism, expected_shares)
+    archives = list_files(scan, folder)
     shares = archives.mapInArrow(partial(_deal, share_bytes), from_arrow_schema(_SHARES))
     return shares.repartition(tasks, "uri", "start").mapInArrow(
         partial(_inflate, block_bytes), from_arrow_schema(_BLOCKS)

@@ -34,9 +34,26 @@ def load_ticker_files(
 
 
 def drop_repeated_lines(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
-    """Append each ``line_id`` once. The state holds only the ids, spread over the executors."""
-    kept = lines.select("line_id", "symbol", "trade_date", "close", "volume", "received_at")
-    return warehouse.stream_into(DISTINCT_LINES, null_non_finite(kept).dropDuplicates(["line_id"]))
+    """Append each ``line_id`` once, however much later its copies arrive.
+
+    Streaming state would have to hold every id for ever, and would send all copies of a line to
+    one task. So the table itself is the memory: a batch is reduced to distinct lines and checked
+    against the stored ids in its own range, which Parquet's statistics find without reading the
+    rest of the table.
+    """
+    kept = null_non_finite(
+        lines.select("line_id", "symbol", "trade_date", "close", "volume", "received_at")
+    )
+    warehouse.create_empty(DISTINCT_LINES, kept.schema)
+
+    def append(batch: DataFrame, number: int) -> None:
+        lowest, highest = batch.agg(F.min("line_id"), F.max("line_id")).first()
+        stored_ids = warehouse.read(DISTINCT_LINES).select("line_id")
+        known = stored_ids.where(F.col("line_id").between(lowest, highest))
+        new_lines = batch.distinct().join(known, "line_id", "left_anti")
+        warehouse.append(DISTINCT_LINES, new_lines, f"batch-{number}")
+
+    return _for_each_batch(warehouse, DISTINCT_LINES, kept, append)
 
 
 def track_sector_performance(

@@ -35,15 +35,13 @@ class RawData:
 
 
 def resume(warehouse: Warehouse, raw: RawData) -> dict[str, str]:
-    """Replace the staged tables and create the star tables that are absent, one after another.
+    """Replace the staged tables, then create the absent star tables one after another.
 
     After a stop, calling this again on the same input keeps the finished star tables. Returns
     what was done to each table: ``replaced``, ``kept`` or ``created``.
     """
-    actions = {}
-    for name, build in _staged_builders(raw).items():
-        warehouse.replace(name, build())
-        actions[name] = "replaced"
+    warehouse.replace_together(_staged_builders(raw))
+    actions = dict.fromkeys(STAGED_TABLES, "replaced")
     stored_companies = partial(warehouse.read, "dim_company_sector")
     for name, build in _star_builders(warehouse, raw.watch_list, stored_companies).items():
         actions[name] = "kept" if warehouse.exists(name) else "created"

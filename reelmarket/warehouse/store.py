@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 _VERSION_FILE = re.compile(r"version-(\d+)\.json")
 _PARTITION = "partition"
 _PARTITION_FOLDER = re.compile(rf"{_PARTITION}=(?:__HIVE_DEFAULT_PARTITION__|(?P<value>.*))")
+_WRITERS_PER_PARTITION = 4
 _STREAM = "stream"
 
 
@@ -221,9 +222,7 @@ class Warehouse:
         path = self._folder(name, entry)
         schema = rows.schema
         if partition is not None:
-            # Rebalancing merges small partitions into few files and splits a hot one over tasks.
-            rows = rows.withColumn(_PARTITION, F.url_encode(partition.cast("string")))
-            rows = rows.hint("rebalance", _PARTITION)
+            rows = _gather_partitions(rows, partition)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.options(**self.file_format.options).save(
@@ -260,6 +259,20 @@ class Warehouse:
         filesystem.rename(self.spark, draft, self._folder(name, f"version-{version.number:09}.json"))
 
 
+def _gather_partitions(rows: DataFrame, partition: Column) -> DataFrame:
+    """Send each partition to a few tasks, so that it is neither countless files nor one task.
+
+    Adaptive execution then merges the small shares and splits those that are still large.
+    """
+    routed = rows.withColumns(
+        {
+            _PARTITION: F.url_encode(partition.cast("string")),
+            "_writer": F.spark_partition_id() % _WRITERS_PER_PARTITION,
+        }
+    )
+    return routed.hint("rebalance", _PARTITION, "_writer").drop("_writer")
+
+
 def _check_columns(name: str, found: StructType, expected: StructType) -> None:
     if found.simpleString() != expected.simpleString():
         raise VerificationError(

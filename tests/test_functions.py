@@ -31,6 +31,18 @@ def test_only_exactly_written_days_are_real(apply):
     assert apply(dates.real_date, [day.isoformat() for day in days]) == days
 
 
+def test_no_misspelling_of_a_date_slips_through(apply):
+    texts = {"2021-03-14"}
+    for _ in range(3):
+        texts |= {
+            text[:place] + character + text[place + 1 :]
+            for text in texts
+            for place in range(10)
+            for character in "01-+ T\n\x7f"
+        }
+    assert apply(dates.real_date, sorted(texts)) == list(map(brute_force.day, sorted(texts)))
+
+
 def test_shape_ignores_the_calendar(apply):
     texts = ["2021-02-30", "0000-00-00", "2021-2-3", "2021-02-03\n"]
     assert apply(dates.has_date_shape, texts) == [True, True, False, False]

@@ -138,7 +138,7 @@ def test_merge_rewrites_only_the_months_it_touches(spark, awkward_dir, warehouse
 
 def test_every_line_is_accepted_or_quarantined(spark, awkward_dir, warehouse):
     quarantined = auditing.quarantine_price_lines(spark, awkward_dir, warehouse.root).collect()
-    accepted = warehouse.read("validated_prices", ["accepted"])
+    accepted = warehouse.read("accepted_prices")
     assert accepted.count() + len(quarantined) == len(brute_force.table(awkward_dir, "price_rows"))
     counts = dict(tuples(warehouse.read("broken_price_rules")))
     assert len(counts) == 5

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmarket.jobs.inputs import Inputs
-from reelmarket.plans import movies, quality
+from reelmarket.plans import movies, quality, sectors, staging
 from reelmarket.warehouse import audit, build, dashboard
 from reelmarket.warehouse.store import Warehouse
 
-# The tables that an audit asks for. ``fact_table`` is a retired name that should not exist.
+# The tables that an audit asks for. No job builds ``fact_table``, so it shows as missing.
 AUDITED_TABLES = (*build.ALL_TABLES, "fact_table")
 
 DATE_COLUMNS = {
@@ -97,3 +97,10 @@ def sample_prices_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a fair and repeatable preview of 100 price lines from every sector."""
     inputs = Inputs(spark, data_dir)
     return quality.sample_per_sector(inputs.price_lines, inputs.sector_map)
+
+
+def sector_level_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far late price lines moved each sector's mean close after its day had ended."""
+    inputs = Inputs(spark, data_dir)
+    prices = staging.dated_prices(inputs.price_lines)
+    return sectors.level_restatements(prices, inputs.listed_sectors)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmarket.jobs.inputs import Inputs
 from reelmarket.operators.cleaning import stack
-from reelmarket.plans import file_audit, reports
+from reelmarket.plans import deliveries, file_audit, quality, reports
 from reelmarket.sources import archives, layouts
 from reelmarket.sources.csv_records import read_records
 from reelmarket.warehouse import audit, ingest
@@ -68,9 +68,7 @@ def ingest_symbol_listing(
     """Stage the security directory found in the downloads, for the allow-listed symbols."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     symbols = ingest.load_directory(warehouse, inputs.folder("download_zips"), inputs.sector_map)
-    return symbols.select(
-        "symbol", "security_name", "market_category", "etf", "round_lot_size", "sector_name"
-    ).distinct()
+    return symbols.select(*deliveries.LISTING_COLUMNS, "sector_name")
 
 
 def release_impact_from_files(
@@ -98,3 +96,11 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     records = stack(read_records(spark, inputs.folder(name), origin=name) for name in DELIVERIES)
     return file_audit.infer_types(records)
+
+
+def reconcile_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, before ticker files are loaded, which days they add and which they contradict."""
+    inputs = Inputs(spark, data_dir)
+    tickers = deliveries.ticker_files(inputs.sector_map)
+    delivered = deliveries.price_lines(read_records(spark, inputs.folder("price_files"), tickers))
+    return quality.reconcile_closes(delivered, inputs.closes)

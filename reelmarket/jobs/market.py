@@ -83,3 +83,14 @@ def clipped_symbol_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_market_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each ticker's return to the market's: the baseline for abnormal returns."""
     return symbols.market_model(Inputs(spark, data_dir).daily_returns)
+
+
+def sector_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of a sector's daily move is prices, and how much tickers coming and going."""
+    inputs = Inputs(spark, data_dir)
+    return sectors.change_attribution(inputs.closes, inputs.sector_map)
+
+
+def detect_stock_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stock splits, which look like crashes in the unadjusted closes."""
+    return symbols.stock_splits(Inputs(spark, data_dir).price_lines)

@@ -4,13 +4,12 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmarket.functions.genres import MAIN_GENRES, slug
 from reelmarket.functions.statistics import logistic
+from reelmarket.models.logistic import fit_logistic, log_odds
 from reelmarket.operators.timeseries import by_day
 from reelmarket.plans.releases import SECTOR, buzz, with_buzz, with_release_count
 from reelmarket.scratch import materialize_and_measure
@@ -107,17 +106,7 @@ def direction_model(movies: DataFrame, sector_returns: DataFrame) -> DataFrame:
     size, rises = training.agg(F.count("*"), F.count_if("went_up")).first()
     probability = F.lit(None).cast("double")
     if 0 < rises < size:
-        # MLlib penalizes the mean loss, so the penalty is divided by the number of examples.
-        estimator = LogisticRegression(regParam=1 / size, standardization=False, tol=1e-15)
-        model = estimator.fit(
-            training.select(
-                array_to_vector(F.array("previous", "buzz")).alias("features"),
-                F.col("went_up").cast("double").alias("label"),
-            )
-        )
-        momentum, attention = map(float, model.coefficients)
-        probability = logistic(
-            model.intercept + momentum * F.col("previous") + attention * F.col("buzz")
-        )
+        features = ["previous", "buzz"]
+        probability = logistic(log_odds(fit_logistic(training, features, "went_up"), features))
     latest = examples.where(year == last_year)
     return latest.select(SECTOR, "trade_date", "went_up", probability.alias("up_probability"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmarket.functions.statistics import MIN_CORRELATION_PAIRS, NOISE
+from reelmarket.operators.cleaning import stack
 from reelmarket.operators.timeseries import pack_series
 from reelmarket.scratch import materialize_and_measure
 
@@ -32,22 +33,25 @@ def correlate_series(
     lesser name first. Pairs sharing no day give no row. The correlation is null below three
     shared days or if either side is constant on them.
     """
-    left_series, left_count = _pack(left)
-    right_series, right_count = (left_series, left_count) if right is None else _pack(right)
-    left_tiles = max(1, math.ceil(left_count / series_per_tile))
-    right_tiles = max(1, math.ceil(right_count / series_per_tile))
+    sides = [left] if right is None else [left, right]
+    is_left, is_right = F.col("side") == 0, F.col("side") == len(sides) - 1
+    series, counts = materialize_and_measure(
+        stack(_pack(days, side) for side, days in enumerate(sides)),
+        F.array(F.count_if(is_left), F.count_if(is_right)),
+    )
+    left_tiles, right_tiles = (max(1, math.ceil(count / series_per_tile)) for count in counts)
 
-    lefts = _place(left_series, _own_tile(left_tiles), _every_tile(right_tiles))
-    rights = _place(right_series, _every_tile(left_tiles), _own_tile(right_tiles))
+    lefts = _place(series.where(is_left), _own_tile(left_tiles), _every_tile(right_tiles))
+    rights = _place(series.where(is_right), _every_tile(left_tiles), _own_tile(right_tiles))
     tile_pairs = lefts.groupBy(*_TILES).cogroup(rights.groupBy(*_TILES))
     pairs = tile_pairs.applyInPandas(_correlate_tiles, _RESULT)
     return pairs.where(F.col("left_name") < F.col("right_name")) if right is None else pairs
 
 
-def _pack(days: DataFrame) -> tuple[DataFrame, int]:
+def _pack(days: DataFrame, side: int) -> DataFrame:
     numbered = days.toDF("name", "trade_date", "value").withColumn("day", F.unix_date("trade_date"))
-    series = pack_series(numbered, "name", "day", "value").drop("trade_date")
-    return materialize_and_measure(series, F.count("*"))
+    series = pack_series(numbered, "name", "day", "value")
+    return series.withColumn("side", F.lit(side))
 
 
 def _own_tile(tiles: int) -> Column:

@@ -3,19 +3,18 @@
 import math
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmarket.functions.columns import array_literal
 from reelmarket.scratch import materialize, materialize_and_measure
 from reelmarket.session import shuffle_partitions
 
-# At most this many keys are salted. Adaptive execution splits what milder skew remains.
-MAX_HOT_KEYS = 1_000
+# The share of the rows from which hot keys are recognized.
+KEY_SAMPLE = 0.01
 
-# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
-SALTS_PER_TASK = 8
-MAX_SALTS = 4_096
+# Salts are hashed to tasks, so it takes many per task to load the tasks evenly.
+SALTS_PER_TASK = 16
 
 # The longest list that is written into a plan as a constant.
 MAX_INLINE_ITEMS = 2_000
@@ -49,7 +48,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be the preserved side of a join: {how}")
     if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
+        only_filters = how in ("left_semi", "left_anti")
+        lookup = materialize(lookup.select(key).distinct() if only_filters else lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)
@@ -64,25 +64,37 @@ def join_calendar(rows: DataFrame, days: DataFrame, how: str = "inner") -> DataF
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Shuffle-join with the rows of each hot key spread over many tasks.
+    """Shuffle-join with the rows of each hot key spread over tasks in proportion to their number.
 
-    One pass over the key column finds the keys that would fill over a quarter of an average
-    task; only their lookup rows are replicated. The salt depends on a row's values and input
+    Only the hot keys' lookup rows are replicated. The salt depends on a row's values and input
     partition, which splits exact copies too, and not on row order, so a retried task deals its
     rows as the lost one did.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    salts = min(SALTS_PER_TASK * partitions, MAX_SALTS)
-    hot_keys = rows.freqItems([key], 1 / min(4 * partitions, MAX_HOT_KEYS)).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin([hot for hot in hot_keys if hot is not None])
-
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0).cast("long")
-    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    hot_keys = F.broadcast(_hot_keys(rows, key))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.select(*table.columns, salt.alias(_SALT))
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    replicated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [key, _SALT], how).drop(_SALT)
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Share a fixed budget of salts among the keys, and return those that get more than one.
+
+    The shares add up to the budget, so the budget also bounds the number of rows returned.
+    """
+    budget = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(F.col(key).alias("_hot_key")).sample(KEY_SAMPLE, seed=0)
+    counts = sample.groupBy("_hot_key").count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    salts = counts.select("_hot_key", F.floor(share * budget).alias("_salts"))
+    return materialize(salts.where(F.col("_salts") > 1))
+
+
 def repeat_for_each(
     rows: DataFrame, items: DataFrame, max_inline: int = MAX_INLINE_ITEMS
 ) -> DataFrame:

@@ -22,33 +22,22 @@ _RANGE = "_range"
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, row_count: int | None = None
 ) -> DataFrame:
-    """Number the rows from 1, ascending by the ``order`` columns, which must identify a row."""
-    return running_total(rows, order, F.lit(1), name, row_count)
+    """Number the rows from 1, ascending by the ``order`` columns, which must identify a row.
 
-
-def running_total(
-    rows: DataFrame,
-    order: Sequence[str],
-    amount: Column,
-    name: str,
-    row_count: int | None = None,
-) -> DataFrame:
-    """Add the sum of the integer ``amount`` over all rows up to and including each row.
-
-    Sampled keys cut the order into at most ``MAX_RANGES`` ranges. Each range is summed up by its
-    own window, starting from the total of the ranges before it. The cuts and totals come from
-    scans of the key columns alone, and the full rows are shuffled once. A known ``row_count``
-    saves one scan. Materialize ``rows`` first if it is costly to compute.
+    Sampled keys cut the order into at most ``MAX_RANGES`` ranges. Each range is numbered by its
+    own window, starting from the size of the ranges before it. The cuts and sizes come from scans
+    of the key columns alone, and the full rows are shuffled once. A known ``row_count`` saves one
+    scan. Materialize ``rows`` first if it is costly to compute.
     """
     keys = rows.select(*order)
     cuts = _sample_cuts(keys, keys.count() if row_count is None else row_count)
     ranged = rows.withColumn(_RANGE, _count_up_to(F.struct(*order), cuts, keys.schema))
 
-    totals = dict(ranged.groupBy(_RANGE).agg(F.sum(amount)).collect())
-    offsets = list(accumulate((totals.get(index, 0) for index in range(len(cuts))), initial=0))
+    sizes = dict(ranged.groupBy(_RANGE).count().collect())
+    offsets = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
     before = F.get(array_literal(offsets, LongType()), _RANGE)
-    so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.withColumn(name, before + F.sum(amount).over(so_far)).drop(_RANGE)
+    within = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*order))
+    return ranged.withColumn(name, before + within).drop(_RANGE)
 
 
 def with_dense_id(

@@ -85,10 +85,6 @@ def index_by_waiting_date(days: DataFrame, key: str, name: str, max_wait: int) -
 
 
 def pack_series(days: DataFrame, key: str, *values: str) -> DataFrame:
-    """Return one row per key, with ``trade_date`` and each value as arrays in date order."""
+    """Return one row per key, with each of the ``values`` as an array in date order."""
     series = F.sort_array(F.collect_list(F.struct("trade_date", *values))).alias("series")
-    return (
-        days.groupBy(key)
-        .agg(series)
-        .select(key, *(f"series.{name}" for name in ("trade_date", *values)))
-    )
+    return days.groupBy(key).agg(series).select(key, *(f"series.{name}" for name in values))

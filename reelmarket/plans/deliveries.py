@@ -17,6 +17,8 @@ from reelmarket.scratch import materialize_and_measure
 from reelmarket.sources import layouts
 from reelmarket.sources.csv_records import FILE, FileFilter
 
+LISTING_COLUMNS = ("symbol", "security_name", "market_category", "etf", "round_lot_size")
+
 
 class Catalogue(NamedTuple):
     """The staged movies of a delivery, and the files that gave none for want of a heading."""
@@ -67,9 +69,20 @@ def price_lines(records: DataFrame) -> DataFrame:
 
 
 def directory_entries(records: DataFrame) -> DataFrame:
-    """Return the typed entries of directory files."""
+    """Return the typed entries of directory files, with all their fields.
+
+    Editions overlap. Records that agree in the ``LISTING_COLUMNS`` are one entry, whose other
+    fields are those of the least such record.
+    """
     entries = layouts.DIRECTORY.parse(records.where(layouts.is_data()))
-    return entries.select(*layouts.DIRECTORY.columns)
+    others = F.struct(*(name for name in layouts.DIRECTORY.columns if name not in LISTING_COLUMNS))
+    merged = entries.groupBy(*LISTING_COLUMNS).agg(F.min(others).alias("others"))
+    return merged.select("*", "others.*").select(*layouts.DIRECTORY.columns)
+
+
+def directory_symbols(records: DataFrame) -> DataFrame:
+    """Return just the ``symbol`` of each record of directory files."""
+    return records.where(layouts.is_data()).select(layouts.field("Symbol").alias("symbol"))
 
 
 def movies(records: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from reelmarket.plans.staging import symbol_sectors
 
 SAMPLE_SIZE = 100
 
+# Two closes agree if they differ by at most this share, which allows for rounding.
+CLOSE_TOLERANCE = 0.001
+
 # Sketches of 2**15 registers estimate a distinct count with a standard error of 0.6 percent.
 SKETCH_BITS = 15
 
@@ -69,6 +72,29 @@ def price_revisions(lines: DataFrame) -> DataFrame:
     return days.where(F.col("row_count") > 1)
 
 
+def reconcile_closes(delivered: DataFrame, closes: DataFrame) -> DataFrame:
+    """Compare the typed lines of a file delivery with the loaded daily closes, per symbol.
+
+    A day differs if any of its delivered closes is off by more than ``CLOSE_TOLERANCE``.
+    """
+    usable = delivered.where(F.isnotnull("trade_date") & is_positive("close"))
+    days = usable.groupBy(F.col("stock_id").alias("symbol"), "trade_date").agg(
+        F.min("close").alias("lowest"), F.max("close").alias("highest")
+    )
+    close = F.col("close")
+    gap = F.greatest(F.col("highest") - close, close - F.col("lowest")) / close
+    return (
+        days.join(closes, list(SYMBOL_DAY), "left")
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("delivered_days"),
+            F.count_if(close.isNull()).alias("unloaded_days"),
+            F.count_if(gap > CLOSE_TOLERANCE).alias("differing_days"),
+            (100 * F.max(gap)).alias("max_gap_percent"),
+        )
+    )
+
+
 def date_bounds(date_texts: Mapping[str, DataFrame]) -> DataFrame:
     """Return the range and the unusable values of each one-column table of dates, and of all."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmarket.functions import numbers
-from reelmarket.functions.dates import days_through
+from reelmarket.functions.dates import days_through, utc_day
 from reelmarket.operators.correlation import correlate_series
 from reelmarket.operators.joins import lookup_join
 from reelmarket.operators.timeseries import by_day, over_full_span, to_date
@@ -43,6 +43,59 @@ def close_spread(prices: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
+def change_attribution(closes: DataFrame, sector_map: DataFrame) -> DataFrame:
+    """Split each day's change in a sector's mean daily close into prices and membership.
+
+    ``price_effect`` is the mean change of the symbols that also traded on the sector's previous
+    day. The rest, ``membership_effect``, comes from symbols that joined or left the mean.
+    """
+    history = by_day("symbol")
+    moves = closes.join(symbol_sectors(sector_map), "symbol").withColumns(
+        {
+            "since": F.lag("trade_date").over(history),
+            "move": F.col("close") - F.lag("close").over(history),
+        }
+    )
+    cohorts = moves.groupBy(SECTOR, "trade_date", "since").agg(
+        F.count("*").alias("symbols"), F.sum("close").alias("total"), F.avg("move").alias("move")
+    )
+    days = cohorts.groupBy(SECTOR, "trade_date").agg(
+        F.sum("symbols").alias("symbol_count"),
+        (F.sum("total") / F.sum("symbols")).alias("mean_close"),
+        *(F.max_by(name, "since").alias(name) for name in ("since", "symbols", "move")),
+    )
+    stayed = F.col("since") == F.lag("trade_date").over(by_day(SECTOR))
+    changes = days.select(
+        SECTOR,
+        "trade_date",
+        "symbol_count",
+        F.when(stayed, F.col("symbols")).otherwise(0).alias("continuing_symbols"),
+        (F.col("mean_close") - F.lag("mean_close").over(by_day(SECTOR))).alias("level_change"),
+        F.when(stayed, F.col("move")).otherwise(0.0).alias("price_effect"),
+    )
+    membership = F.col("level_change") - F.col("price_effect")
+    return changes.dropna(subset="level_change").withColumn("membership_effect", membership)
+
+
+def level_restatements(prices: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Compare, where lines came late, a sector's level at the end of its UTC day with the final."""
+    delay = F.datediff(utc_day("received_at"), "trade_date")
+    lines = prices.select("symbol", "trade_date", "close", delay.alias("delay"))
+    is_late = F.col("delay") > 0
+    days = (
+        lookup_join(lines.dropna(subset="close"), symbols, "symbol")
+        .groupBy(SECTOR, "trade_date")
+        .agg(
+            F.count_if(is_late).alias("late_lines"),
+            F.max("delay").alias("settled_after_days"),
+            F.avg(F.when(~is_late, F.col("close"))).alias("first_level"),
+            F.avg("close").alias("final_level"),
+        )
+    )
+    restated = numbers.percent_change("final_level", "first_level")
+    return days.where(F.col("late_lines") > 0).withColumn("restated_percent", restated)
+
+
 def calendar_fill(days: DataFrame) -> DataFrame:
     """Carry each sector's last known level over every day up to the last day of any sector.
 

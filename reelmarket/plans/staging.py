@@ -69,7 +69,7 @@ def dated_prices(lines: DataFrame) -> DataFrame:
 
 def keep_listed(rows: DataFrame, symbol_list: DataFrame) -> DataFrame:
     """Keep the rows whose exact ``symbol`` is on the list."""
-    return lookup_join(rows, symbol_list.select("symbol").distinct(), "symbol", "left_semi")
+    return lookup_join(rows, symbol_list.select("symbol"), "symbol", "left_semi")
 
 
 def stocks_table(lines: DataFrame, sector_map: DataFrame) -> DataFrame:

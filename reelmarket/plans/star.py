@@ -12,6 +12,7 @@ from reelmarket.operators.joins import lookup_join, repeat_for_each
 from reelmarket.operators.numbering import with_dense_id
 from reelmarket.operators.timeseries import with_history
 from reelmarket.plans.staging import keep_listed
+from reelmarket.scratch import materialize
 
 SECTOR_MEASURES = ("average_close_price", "volatility", "volume", "previous_close_price")
 
@@ -45,8 +46,13 @@ def with_sector_id(symbols: DataFrame) -> DataFrame:
 
 
 def dim_company_sector(symbols: DataFrame) -> DataFrame:
-    """Return one row per symbol with its keys. Share classes have one name, so one company."""
-    entries = symbols.select("symbol", "security_name", "sector_name", "market_category")
+    """Return one row per symbol with its keys. Share classes have one name, so one company.
+
+    Where editions of the directory disagree about a symbol, its greatest entry counts, so a
+    name is preferred to none.
+    """
+    entry = F.max(F.struct("security_name", "market_category", "sector_name")).alias("entry")
+    entries = materialize(symbols.groupBy("symbol").agg(entry).select("symbol", "entry.*"))
     keyed = with_dense_id(with_sector_id(entries), "security_name", "company_id")
     return keyed.select(
         "company_id", "symbol", "security_name", "sector_id", "sector_name", "market_category"

@@ -5,7 +5,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmarket.functions.numbers import is_non_negative, percent_change, positive, whole
+from reelmarket.functions.numbers import (
+    is_non_negative,
+    is_positive,
+    percent_change,
+    positive,
+    whole,
+)
 from reelmarket.functions.statistics import correlation, varies
 from reelmarket.operators.joins import join_calendar
 from reelmarket.operators.ranking import top_per_group
@@ -20,6 +26,9 @@ CLIP_SLACK = 1e-12
 
 MIN_RETURNS_TO_FIT = 30
 
+# Just under a five-for-four split. Dividends move the adjusted close far less.
+MIN_SPLIT_RATIO = 1.2
+
 
 def daily_performance(closes: DataFrame) -> DataFrame:
     """Return each close with the previous one, the change in percent and volatility to date."""
@@ -85,6 +94,29 @@ def trading_gaps(lines: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing_days") > 0)
 
 
+def stock_splits(lines: DataFrame, min_ratio: float = MIN_SPLIT_RATIO) -> DataFrame:
+    """Find the days on which a symbol's close changed its scale against the adjusted close.
+
+    A bad tick also changes that scale, but only for a day. So the jump must hold between each of
+    the two days before and each of the two days after. ``split_ratio`` is 2 where one share
+    became two, and ``adjusted_return`` is what holders really gained that day.
+    """
+    closes = daily_closes(lines, ["close", "adj_close"]).where(is_positive("adj_close"))
+    history, scale = by_day("symbol"), F.col("close") / F.col("adj_close")
+    before, after = history.rowsBetween(-2, -1), history.rowsBetween(0, 1)
+    least_fall = F.min(scale).over(before) / F.max(scale).over(after)
+    least_rise = F.min(scale).over(after) / F.max(scale).over(before)
+    days = closes.select(
+        *SYMBOL_DAY,
+        F.lag("close").over(history).alias("previous_close"),
+        "close",
+        (F.lag(scale).over(history) / scale).alias("split_ratio"),
+        (F.col("adj_close") / F.lag("adj_close").over(history) - 1).alias("adjusted_return"),
+        F.greatest(least_fall, least_rise).alias("lasting_jump"),
+    )
+    return days.where(F.col("lasting_jump") >= min_ratio).drop("lasting_jump")
+
+
 def weighted_volatility(returns: DataFrame, decay: float = VARIANCE_DECAY) -> DataFrame:
     """Add to each return the root of the exponentially fading mean of squared returns."""
     squared = F.col("daily_return") * F.col("daily_return")

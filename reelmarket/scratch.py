@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -40,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Materialize ``rows`` and evaluate the aggregate ``measure`` in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))

@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -56,7 +57,8 @@ def land_files(files: DataFrame, folder: str) -> str:
     """Write a table of ``file_path`` and ``content`` out as files, and return their folder.
 
     This restores an archived delivery for the folder readers. ``folder`` must be new or empty.
-    Each task writes its own rows, and a retried task writes the same bytes again.
+    Each task writes its own rows. A file gets its name only once it is complete, so tasks may be
+    lost, retried or run twice.
     """
     spark = files.sparkSession
     if filesystem.list_names(spark, folder):
@@ -65,13 +67,15 @@ def land_files(files: DataFrame, folder: str) -> str:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_in_task(root_uri)
+        draft = f"{root}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
             paths = [f"{root}/{_escape(path)}" for path in batch["file_path"].to_pylist()]
             for parent in set(map(posixpath.dirname, paths)):
                 system.create_dir(parent)
             for path, content in zip(paths, batch["content"]):
-                with system.open_output_stream(path, compression=None) as stream:
+                with system.open_output_stream(draft) as stream:
                     stream.write(content.as_py())
+                system.move(draft, path)
             yield batch.select(["file_path"])
 
     contents = files.select("file_path", F.col("content").cast("binary"))

@@ -66,7 +66,7 @@ def rebuild_star(warehouse: Warehouse, watch_list: DataFrame) -> None:
 
     New input shifts the surrogate keys, so the facts are published together with the dimensions.
     """
-    sectors = star.with_sector_id(warehouse.read("symbols"))
+    sectors = star.with_sector_id(staging.symbol_sectors(warehouse.read("symbols")))
     warehouse.replace_together(_star_builders(warehouse, watch_list, lambda: sectors))
 
 

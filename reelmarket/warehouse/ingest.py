@@ -70,7 +70,7 @@ def report_from_folders(
     movies = deliveries.movies(read_records(spark, movies_dir))
     tickers = read_records(spark, prices_dir, deliveries.ticker_files(sector_map))
     editions = read_records(spark, prices_dir, deliveries.directory_files)
-    symbols = staging.listed_sectors(deliveries.directory_entries(editions), sector_map)
+    symbols = staging.listed_sectors(deliveries.directory_symbols(editions), sector_map)
     levels = star.sector_days(deliveries.price_lines(tickers), symbols)
     report = reports.sector_impact_by_movie(star.genre_entries(movies), levels)
     return warehouse.area("reports").replace("sector_impact_by_movie", report)

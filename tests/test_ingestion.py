@@ -19,6 +19,13 @@ def as_raw_tables(data_dir, folder, movie_files, price_files) -> str:
     sector_of = brute_force.sectors(data_dir)
     movies = brute_force.movies(movie_files)
     lines = brute_force.prices(price_files, sector_of)
+    entries = [
+        {"symbol": symbol, "security_name": name or None, "market_category": category or None}
+        for symbol, name, category in sorted(
+            [entry.get(heading, "") for heading in ("Symbol", "Security Name", "Market Category")]
+            for entry in brute_force.listings(price_files, sector_of)
+        )
+    ]
     tables = {
         "movie_rows": [
             dict(movie, row_id=movie["movie_id"], release_date=str(movie["release_date"]))
@@ -30,11 +37,7 @@ def as_raw_tables(data_dir, folder, movie_files, price_files) -> str:
             | {"volume": brute_force.number(str(line["volume"]))}
             for line in lines
         ],
-        "symbol_meta": [
-            {heading.lower().replace(" ", "_"): value for heading, value in entry.items()}
-            | {"round_lot_size": brute_force.number(entry.get("Round Lot Size"))}
-            for entry in brute_force.listings(price_files, sector_of)
-        ],
+        "symbol_meta": list({entry["symbol"]: entry for entry in entries}.values()),
         "sector_map": brute_force.table(data_dir, "sector_map"),
         "watch_list": brute_force.table(data_dir, "watch_list"),
     }
@@ -172,3 +175,24 @@ def test_types_are_inferred_per_file(spark, data_dir):
                 missing[source, heading, kind] += len(values) - len(present)
     expected = [(*key, files[key], missing[key]) for key in files]
     assert_same_rows(ingestion.infer_csv_types(spark, data_dir), expected)
+
+
+def test_delivered_closes_are_reconciled_with_the_loaded_ones(spark, data_dir):
+    closes = defined(data_dir, "daily_closes").to_pylist()
+    loaded = {(row["symbol"], row["trade_date"]): row["close"] for row in closes}
+    delivered = defaultdict(lambda: defaultdict(list))
+    files = brute_force.csv_files(data_dir, "price_files")
+    for line in brute_force.prices(files, brute_force.sectors(data_dir)):
+        if line["trade_date"] and (line["close"] or 0) > 0:
+            delivered[line["symbol"]][line["trade_date"]].append(line["close"])
+
+    expected = []
+    for symbol, days in delivered.items():
+        gaps = [
+            max(100 * abs(close / loaded[symbol, day] - 1) for close in days[day])
+            for day in days
+            if (symbol, day) in loaded
+        ]
+        counts = (len(days), len(days) - len(gaps), sum(gap > 0.1 for gap in gaps))
+        expected.append((symbol, *counts, max(gaps, default=None)))
+    assert_same_rows(ingestion.reconcile_price_files(spark, data_dir), expected)

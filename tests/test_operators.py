@@ -1,6 +1,7 @@
 """The generic operators against brute force, on both sides of their size checks."""
 
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 from itertools import accumulate, product
@@ -40,7 +41,7 @@ def test_salted_join_equals_a_plain_join(spark, no_broadcast, how):
     rows = table(spark, key=keys, value=[number % 7 for number in range(1_000)])
     lookup = table(spark, key=["hot", "hot", "k1", "unused", None], label=range(5))
     joined = joins.lookup_join(rows, lookup, "key", how)
-    assert "Broadcast" not in final_plan(joined)
+    assert re.search(r"SortMergeJoin \[key#\d+, _salt", final_plan(joined))
     assert_same_table(joined, rows.join(lookup, "key", how))
 
 

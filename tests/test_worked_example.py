@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from reelmarket.jobs import market, preparation, reporting, star_schema
+from tests import datasets
 from tests.support import assert_same_rows, tuples
 
 
@@ -95,3 +96,23 @@ def test_percent_change(spark, worked_dir):
     tech = market.sector_percent_change(spark, worked_dir).where("sector_name = 'Tech'")
     changes = [row.price_change_percent for row in tech.orderBy("trade_date").collect()]
     assert changes == pytest.approx([None, 13.3333, -5.8824, 25.0], abs=1e-4)
+
+
+def test_ticker_leaving_the_mean_is_not_a_price_move(spark, worked_dir):
+    changes = market.sector_change_attribution(spark, worked_dir)
+    assert tuples(changes.where("trade_date = '2020-01-07'")) == [
+        ("Tech", january(7), 1, 1, 4.0, 9.0, -5.0)
+    ]
+
+
+def test_splits_are_told_from_bad_ticks_and_crashes(spark, tmp_path):
+    closes = [80, 80, 44, 44, 440, 44, 44, 22, 22, 66, 66]
+    adjusted = [40, 40, 44, 44, 44, 44, 44, 22, 22, 22, 22]
+    lines = [
+        {"line_id": n, "symbol": "A", "trade_date": str(january(n)), "close": c, "adj_close": a}
+        for n, (c, a) in enumerate(zip(closes, adjusted), start=1)
+    ]
+    assert_same_rows(
+        market.detect_stock_splits(spark, datasets.write(tmp_path, {"price_rows": lines})),
+        [("A", january(3), 80.0, 44.0, 2.0, 0.1), ("A", january(10), 22.0, 66.0, 1 / 3, 0.0)],
+    )

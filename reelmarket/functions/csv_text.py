@@ -18,18 +18,30 @@ _RECORD = rf"(?:\A\uFEFF)?+(?!\r?\n|\r?\z)({_FIELD}(?:,{_FIELD})*+)"
 
 def split_records(text: ColumnOrName) -> Column:
     """Return the records of a file, without line ends, blank lines and byte order mark."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    text = as_column(text)
+    matched = F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    plain_lines = F.array_remove(F.split(text, "\n"), "")
+    needs_pattern = text.contains('"') | text.contains("\r") | text.startswith("\N{BOM}")
+    return F.when(needs_pattern, matched).otherwise(plain_lines)
+
+
+def first_record(text: ColumnOrName) -> Column:
+    """Return the first record of a file without reading on; null if it has none."""
+    return F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))
 
 
 def split_fields(record: ColumnOrName) -> Column:
-    """Return the fields of a record, unquoted and untrimmed."""
+    """Return the fields of a record as they are written.
+
+    Unquoting them all would take a lambda, which Spark cannot compile, so that is left to
+    ``unquote`` for the fields that are used.
+    """
     record = as_column(record)
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unquote(field: Column) -> Column:
+    """Return the text that a written field stands for, untrimmed."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from reelmarket.functions.columns import ColumnOrName, as_column
 
-DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-
 _LONG_LIMIT = 2.0**63
 _DIGITS_EXACT_IN_DOUBLE = 15
 
@@ -16,7 +14,7 @@ _DIGITS_EXACT_IN_DOUBLE = 15
 def finite(number: ColumnOrName) -> Column:
     """Return the number, or null for NaN and the infinities (Spark sorts NaN above both)."""
     number = as_column(number)
-    return F.when(F.abs(number) < math.inf, number)
+    return F.when((number > -math.inf) & (number < math.inf), number)
 
 
 def is_positive(number: ColumnOrName) -> Column:
@@ -43,16 +41,22 @@ def whole(number: ColumnOrName) -> Column:
 
 
 def parse_number(text: ColumnOrName) -> Column:
-    """Read a finite decimal number. A cast alone would also take ``12d`` and ``0x1p3``."""
-    text = as_column(text)
-    return finite(F.when(text.rlike(rf"\A\s*+{DECIMAL_NUMBER}\s*+\z"), text.try_cast("double")))
+    """Read a finite decimal number; anything else is null."""
+    return finite(_cast_decimal_text(as_column(text)))
 
 
 def parse_whole(text: ColumnOrName) -> Column:
     """Read a count such as ``100`` or ``100.0``, keeping every digit of a long integer."""
     text = as_column(text)
     exact = F.when(F.octet_length(text) > _DIGITS_EXACT_IN_DOUBLE, text.try_cast("long"))
-    return F.coalesce(exact, whole(parse_number(text)))
+    return F.coalesce(exact, whole(_cast_decimal_text(text)))
+
+
+def _cast_decimal_text(text: Column) -> Column:
+    """Cast to double, but not the Java literals that a cast takes, such as ``12d`` or ``0x1p3``."""
+    ends_in_letter = text.cast("binary").substr(-1, 1) > b"9"
+    is_literal = ends_in_letter | text.contains("x") | text.contains("X")
+    return F.when(~is_literal, text.try_cast("double"))
 
 
 def percent_change(value: ColumnOrName, previous: ColumnOrName) -> Column:

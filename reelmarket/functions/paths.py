@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from reelmarket.functions.columns import ColumnOrName, as_column
 
+CSV_ENDING = ".csv"
+
 
 def is_csv(path: ColumnOrName) -> Column:
     """Tell whether the path ends in ``.csv``."""
-    return as_column(path).endswith(".csv")
+    return as_column(path).endswith(CSV_ENDING)
 
 
 def base_name(path: ColumnOrName) -> Column:
@@ -19,8 +21,9 @@ def base_name(path: ColumnOrName) -> Column:
 
 
 def stem(path: ColumnOrName) -> Column:
-    """Return the base name without its last extension, so ``a/X.B.csv`` gives ``X.B``."""
-    return F.regexp_replace(base_name(path), r"\.[^.]*\z", "")
+    """Return a CSV file's name without that ending, so ``a/X.B.csv`` gives ``X.B``."""
+    name = base_name(path)
+    return F.substring(name, 1, F.length(name) - len(CSV_ENDING))
 
 
 def lies_in(path: ColumnOrName, folder: str) -> Column:

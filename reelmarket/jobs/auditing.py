@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmarket.jobs.inputs import Inputs
-from reelmarket.plans import movies, quality, sectors, staging
+from reelmarket.plans import movies, quality, sectors
 from reelmarket.warehouse import audit, build, dashboard
 from reelmarket.warehouse.store import Warehouse
 
@@ -48,12 +48,12 @@ def quarantine_price_lines(
 ) -> DataFrame:
     """Store the sound price lines and the faulty ones apart; return the faulty with reasons."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    judged = quality.judge_prices(inputs.price_lines, inputs.directory)
+    validated = quality.validate_prices(inputs.price_lines, inputs.directory)
     is_sound = F.col("reasons") == ""
     warehouse.replace_together(
         {
-            "accepted_prices": lambda: judged.where(is_sound).drop("reasons"),
-            "quarantined_prices": lambda: judged.where(~is_sound),
+            "accepted_prices": lambda: validated.where(is_sound).drop("reasons"),
+            "quarantined_prices": lambda: validated.where(~is_sound),
         }
     )
     quarantined = warehouse.read("quarantined_prices")
@@ -102,5 +102,4 @@ def sample_prices_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_level_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far late price lines moved each sector's mean close after its day had ended."""
     inputs = Inputs(spark, data_dir)
-    prices = staging.dated_prices(inputs.price_lines)
-    return sectors.level_restatements(prices, inputs.listed_sectors)
+    return sectors.level_restatements(inputs.prices, inputs.listed_sectors)

@@ -9,7 +9,7 @@ from reelmarket import scratch
 from reelmarket.plans import releases, returns, staging, star
 from reelmarket.sources.files import land_files
 from reelmarket.sources.tables import read_table
-from reelmarket.warehouse.build import RawData
+from reelmarket.warehouse.build import Builders, RawData
 
 
 @dataclass
@@ -28,6 +28,28 @@ class Inputs:
         files = self.table(name).withColumnRenamed("zip_name", "file_path")
         return land_files(files, scratch.new_folder(self.spark, name))
 
+    def star_builders(self) -> Builders:
+        """Return, by name, functions that build each star table straight from the raw tables."""
+
+        def movies() -> DataFrame:
+            return staging.number_movies(self.movies)
+
+        def sectors() -> DataFrame:
+            return star.with_sector_id(self.listed_sectors)
+
+        def allowed_days() -> DataFrame:
+            return staging.keep_listed(self.prices.select("symbol", "trade_date"), self.sector_map)
+
+        return {
+            "dim_movie": lambda: star.dim_movie(movies()),
+            "dim_company_sector": lambda: star.dim_company_sector(self.symbols),
+            "fact_sector_performance": lambda: star.fact_sector_performance(self.prices, sectors()),
+            "fact_movie_impact": lambda: star.fact_movie_impact(
+                movies(), sectors(), self.watch_list
+            ),
+            "dim_time": lambda: star.dim_time(self.movies, allowed_days()),
+        }
+
     @cached_property
     def price_lines(self) -> DataFrame:
         """The raw daily price lines."""
@@ -52,7 +74,9 @@ class Inputs:
     def raw_data(self) -> RawData:
         """All that a warehouse is built from."""
         catalogue = self.table("movie_rows", "release_date", "genre")
-        return RawData(catalogue, self.price_lines, self.directory, self.sector_map, self.watch_list)
+        return RawData(
+            catalogue, self.price_lines, self.directory, self.sector_map, self.watch_list
+        )
 
     @cached_property
     def movies(self) -> DataFrame:
@@ -74,10 +98,15 @@ class Inputs:
         """The sector of each allow-listed symbol that the directory knows."""
         return staging.listed_sectors(self.directory, self.sector_map)
 
+    @cached_property
+    def prices(self) -> DataFrame:
+        """The typed price lines that have a real date."""
+        return staging.dated_prices(self.price_lines)
+
     @cached_property
     def sector_days(self) -> DataFrame:
         """Each sector's daily level and volume."""
-        return star.sector_days(staging.dated_prices(self.price_lines), self.listed_sectors)
+        return star.sector_days(self.prices, self.listed_sectors)
 
     @cached_property
     def closes(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmarket.jobs.inputs import Inputs
-from reelmarket.plans import sectors, staging, symbols
+from reelmarket.plans import sectors, symbols
 
 
 def sector_percent_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +14,7 @@ def sector_percent_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_close_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the closes within a sector lie apart on each day."""
     inputs = Inputs(spark, data_dir)
-    return sectors.close_spread(staging.dated_prices(inputs.price_lines), inputs.listed_sectors)
+    return sectors.close_spread(inputs.prices, inputs.listed_sectors)
 
 
 def sector_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:

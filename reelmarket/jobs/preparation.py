@@ -35,7 +35,8 @@ def clean_release_dates(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Save the records with a well-shaped release date as CSV, and return them as read back."""
-    records = staging.date_shaped_records(Inputs(spark, data_dir).table("movie_rows", "release_date"))
+    catalogue = Inputs(spark, data_dir).table("movie_rows", "release_date")
+    records = staging.date_shaped_records(catalogue)
     return Warehouse(spark, warehouse_dir).area("csv", CSV).replace("dated_records", records)
 
 

@@ -52,15 +52,9 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish the five reports from the stored star tables, storing those first if need be."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    builders = {
-        "dim_movie": lambda: star.dim_movie(staging.number_movies(inputs.movies)),
-        "dim_company_sector": lambda: star.dim_company_sector(inputs.symbols),
-        "fact_sector_performance": lambda: star.fact_sector_performance(
-            staging.dated_prices(inputs.price_lines), star.with_sector_id(inputs.listed_sectors)
-        ),
-    }
-    if not all(map(warehouse.exists, builders)):
-        warehouse.replace_together(builders)
+    if not all(map(warehouse.exists, dashboard.TABLES)):
+        builders = inputs.star_builders()
+        warehouse.replace_together({name: builders[name] for name in dashboard.TABLES})
     return dashboard.refresh(warehouse)
 
 

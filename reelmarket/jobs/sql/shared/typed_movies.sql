@@ -1,7 +1,8 @@
 -- Catalogue records (load 1) and their updates (load 2) with a real release date.
 SELECT * FROM (
     SELECT * REPLACE (
-               CASE WHEN regexp_full_match(release_date, '\d{4}-\d\d-\d\d') AND release_date >= '0001'
+               CASE WHEN regexp_full_match(release_date, '\d{4}-\d\d-\d\d')
+                         AND release_date >= '0001'
                     THEN try_cast(release_date AS DATE) END AS release_date,
                CASE WHEN isfinite(popularity) THEN popularity END AS popularity,
                CASE WHEN isfinite(vote_average) THEN vote_average END AS vote_average),

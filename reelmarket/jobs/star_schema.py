@@ -7,17 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmarket.jobs.inputs import Inputs
-from reelmarket.operators.cleaning import keep_dated
 from reelmarket.plans import staging, star
 from reelmarket.warehouse.store import Warehouse
 
 
 def dim_movie(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the movie dimension: one row per movie and each main genre that it has."""
-    movies = Inputs(spark, data_dir).movies
-    return Warehouse(spark, warehouse_dir).create_if_absent(
-        "dim_movie", lambda: star.dim_movie(staging.number_movies(movies))
-    )
+    return _create_if_absent("dim_movie", spark, data_dir, warehouse_dir)
 
 
 def dim_movie_all_genres(
@@ -32,50 +28,27 @@ def dim_company_sector(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the dimension of symbols, with gap-free keys for their companies and sectors."""
-    symbols = Inputs(spark, data_dir).symbols
-    dimension = Warehouse(spark, warehouse_dir).create_if_absent(
-        "dim_company_sector", lambda: star.dim_company_sector(symbols)
-    )
+    dimension = _create_if_absent("dim_company_sector", spark, data_dir, warehouse_dir)
     return dimension.orderBy(F.asc_nulls_last("security_name"), "symbol")
 
 
 def dim_time(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the calendar from the first release to the last allow-listed price."""
-    inputs = Inputs(spark, data_dir)
-
-    def build() -> DataFrame:
-        dates = inputs.price_lines.select("symbol", "trade_date")
-        allowed = staging.keep_listed(keep_dated(dates, "trade_date"), inputs.sector_map)
-        return star.dim_time(inputs.movies, allowed)
-
-    return Warehouse(spark, warehouse_dir).create_if_absent("dim_time", build)
+    return _create_if_absent("dim_time", spark, data_dir, warehouse_dir)
 
 
 def fact_sector_performance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the daily sector fact: mean close, volatility to date, volume and previous close."""
-    inputs = Inputs(spark, data_dir)
-
-    def build() -> DataFrame:
-        sectors = star.with_sector_id(inputs.listed_sectors)
-        return star.fact_sector_performance(staging.dated_prices(inputs.price_lines), sectors)
-
-    return Warehouse(spark, warehouse_dir).create_if_absent("fact_sector_performance", build)
+    return _create_if_absent("fact_sector_performance", spark, data_dir, warehouse_dir)
 
 
 def fact_movie_impact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the movie fact: every movie under the sector of each watched symbol."""
-    inputs = Inputs(spark, data_dir)
-
-    def build() -> DataFrame:
-        movies = staging.number_movies(inputs.movies)
-        sectors = star.with_sector_id(inputs.listed_sectors)
-        return star.fact_movie_impact(movies, sectors, inputs.watch_list)
-
-    return Warehouse(spark, warehouse_dir).create_if_absent("fact_movie_impact", build)
+    return _create_if_absent("fact_movie_impact", spark, data_dir, warehouse_dir)
 
 
 def fact_movie_sector(
@@ -86,3 +59,10 @@ def fact_movie_sector(
     sectors = star.with_sector_id(inputs.listed_sectors)
     fact = star.fact_movie_sector(staging.number_movies(inputs.movies), sectors)
     return Warehouse(spark, warehouse_dir).replace("fact_movie_sector", fact)
+
+
+def _create_if_absent(
+    name: str, spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> DataFrame:
+    build = Inputs(spark, data_dir).star_builders()[name]
+    return Warehouse(spark, warehouse_dir).create_if_absent(name, build)

@@ -34,7 +34,8 @@ def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving price lines to a table, without those that a retry delivered again."""
-    warehouse, feed = Warehouse(spark), feed_rows(Inputs(spark, data_dir).price_lines)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
+    feed = feed_rows(inputs.price_lines.drop("open", "high", "low", "adj_close"))
     replay(prices.drop_repeated_lines(warehouse, feed.stream), feed)
     return warehouse.read(prices.DISTINCT_LINES)
 
@@ -42,21 +43,23 @@ def stream_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily sector fact, volatility included, current as lines arrive in any order."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
-    feed = feed_rows(inputs.price_lines)
+    feed = feed_rows(inputs.price_lines.select("symbol", "trade_date", "close", "volume"))
     replay(prices.track_sector_performance(warehouse, feed.stream, inputs.listed_sectors), feed)
     return updates.read_sector_performance(warehouse)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each ticker's latest close and its change current as lines and corrections arrive."""
-    warehouse, feed = Warehouse(spark), feed_rows(Inputs(spark, data_dir).price_lines)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
+    feed = feed_rows(inputs.price_lines.select("line_id", "symbol", "trade_date", "close"))
     replay(prices.track_recent_closes(warehouse, feed.stream), feed)
     return prices.latest_quotes(warehouse)
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the price lines per day of arrival, and those that came late or undated."""
-    warehouse, feed = Warehouse(spark), feed_rows(Inputs(spark, data_dir).price_lines)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
+    feed = feed_rows(inputs.price_lines.select("trade_date", "received_at"))
     replay(prices.monitor_arrivals(warehouse, feed.stream), feed)
     return warehouse.read(prices.ARRIVALS)
 

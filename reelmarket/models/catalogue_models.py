@@ -121,7 +121,7 @@ def predict_ratings(movies: DataFrame) -> DataFrame:
         estimates = described.withColumn("prediction", F.lit((lowest + highest) / 2))
     else:
         encoded = _encode(described, _common_traits(described.where(~is_scored)))
-        estimator = LinearRegression(labelCol="actual_vote", regParam=RIDGE_PENALTY, solver="normal")
+        estimator = LinearRegression(labelCol="actual_vote", regParam=RIDGE_PENALTY)
         estimates = estimator.fit(encoded.where(~is_scored)).transform(encoded.where(is_scored))
     on_scale = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return estimates.select("row_id", "actual_vote", F.round(on_scale, 6).alias("predicted_vote"))

@@ -10,6 +10,7 @@ fit maximizes the Gaussian quasi-likelihood (Bollerslev, 1986). The scale of ``h
 have closed forms, which leaves a search in two dimensions.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -118,7 +119,7 @@ def _coefficients(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return alpha, persistence - alpha
 
 
-def _variances(squares: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
+def _variances(squares: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> Iterator[np.ndarray]:
     """Yield ``h`` day by day, in units of its long-run mean."""
     h, floor = np.ones_like(alpha), 1 - alpha - beta
     for square in squares:
@@ -130,8 +131,9 @@ def _loss(panel: _Panel, alpha: np.ndarray, beta: np.ndarray) -> np.ndarray:
     """Return minus twice the log likelihood, at the best scales, by ticker and candidate."""
     squares, ordinary, release = (matrix[..., None] for matrix in panel)
     log_total, on_ordinary, on_release = np.zeros((3, *alpha.shape))
-    days = zip(ordinary + release, squares * ordinary, squares * release)
-    for h, (is_traded, ordinary_square, release_square) in zip(_variances(squares, alpha, beta), days):
+    variances = _variances(squares, alpha, beta)
+    days = zip(variances, ordinary + release, squares * ordinary, squares * release)
+    for h, is_traded, ordinary_square, release_square in days:
         log_total += is_traded * np.log(h)
         on_ordinary += ordinary_square / h
         on_release += release_square / h

@@ -49,7 +49,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
     Direction does not matter. Roots themselves give no row.
 
-    This is Boruvka-style contraction. Each node joins its least neighbour, if that is smaller;
+    As in Boruvka's algorithm, each node joins its least neighbour, if that is smaller than itself;
     the resulting trees collapse into their roots; and the links between trees go to the next
     pass. A root that absorbed nothing is absorbed in that next pass, so every two passes at
     least halve the nodes. Hubs meet only partial aggregates and skew-proof joins.
@@ -60,8 +60,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
         parents = materialize(edges.groupBy("node").agg(F.min("target").alias("target")))
         roots = follow_chains(parents).select("node", F.col("target").alias("root"))
         groups = roots if groups is None else materialize(_move(groups, "root", roots).union(roots))
-        contracted = _downward(_move(_move(edges, "node", roots), "target", roots))
-        edges, remaining = materialize_and_measure(contracted.distinct(), F.count("*"))
+        crossing = _downward(_move(_move(edges, "node", roots), "target", roots))
+        edges, remaining = materialize_and_measure(crossing.distinct(), F.count("*"))
         if remaining == 0:
             return groups
 

@@ -87,7 +87,7 @@ def directory_symbols(records: DataFrame) -> DataFrame:
 
 def movies(records: DataFrame) -> DataFrame:
     """Return the dated movies of catalogue files, with their ``genres`` as an array."""
-    return _kept(_judge_catalogue(records))
+    return _kept(_screen_catalogue(records))
 
 
 def catalogue(records: DataFrame) -> Catalogue:
@@ -95,23 +95,28 @@ def catalogue(records: DataFrame) -> Catalogue:
 
     ``movie_id`` follows origin, path and place in the file. Every genre found gets a flag.
     """
-    judged, kept_count = materialize_and_measure(_judge_catalogue(records), F.count_if("is_kept"))
-    kept = _kept(judged)
-    numbered = number_rows(kept, [*FILE, "record_no"], "movie_id", kept_count)
+    screened, count = materialize_and_measure(_screen_catalogue(records), F.count_if("is_kept"))
+    kept = _kept(screened)
+    numbered = number_rows(kept, [*FILE, "record_no"], "movie_id", count)
     staged = numbered.select("movie_id", "file_path", *layouts.MOVIES.columns, "genres")
-    rejected = judged.where(layouts.is_header() & (F.size("missing_headings") > 0))
-    return Catalogue(to_flags(staged, find_genres(kept)), rejected.select(*FILE, "missing_headings"))
-
-
-def _judge_catalogue(records: DataFrame) -> DataFrame:
-    typed = layouts.MOVIES.parse(records).withColumn(
-        "missing_headings", layouts.MOVIES.missing_headings()
+    missing = F.array_except(F.lit(list(layouts.MOVIES.required)), "bad_header")
+    rejected = screened.dropna(subset="bad_header").select(*FILE, missing.alias("missing_headings"))
+    return Catalogue(to_flags(staged, find_genres(kept)), rejected)
+
+
+def _screen_catalogue(records: DataFrame) -> DataFrame:
+    layout = layouts.MOVIES
+    is_kept = layouts.is_data() & layout.accepts_header() & F.isnotnull("release_date")
+    bad_header = F.when(layouts.is_header() & ~layout.accepts_header(), F.col("header"))
+    return layout.parse(records).select(
+        *FILE,
+        "record_no",
+        *layout.columns,
+        is_kept.alias("is_kept"),
+        bad_header.alias("bad_header"),
     )
-    is_usable = (F.size("missing_headings") == 0) & F.col("release_date").isNotNull()
-    is_kept = (layouts.is_data() & is_usable).alias("is_kept")
-    return typed.select(*FILE, "record_no", "missing_headings", is_kept, *layouts.MOVIES.columns)
 
 
-def _kept(judged: DataFrame) -> DataFrame:
-    kept = judged.where("is_kept").drop("is_kept", "missing_headings")
+def _kept(screened: DataFrame) -> DataFrame:
+    kept = screened.where("is_kept").drop("is_kept", "bad_header")
     return kept.withColumn("genres", split_genres("genre"))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmarket.functions.csv_text import unquote
 from reelmarket.functions.dates import real_date
-from reelmarket.functions.numbers import DECIMAL_NUMBER
 from reelmarket.sources import layouts
 from reelmarket.sources.csv_records import FILE
 
@@ -12,6 +12,7 @@ from reelmarket.sources.csv_records import FILE
 MISSING_TEXTS = ("", "NaN", "NA", "n/a", "null")
 
 _INTEGER = r"[+-]?[0-9]{1,18}"
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
 def _has_bad_date(layout: layouts.Layout) -> Column:
@@ -22,9 +23,7 @@ def account_for_records(records: DataFrame, layout: layouts.Layout) -> DataFrame
     """Return per file the state of its header and the number of records with each fault."""
     return records.groupBy(F.col("origin").alias("source"), "file_path").agg(
         F.max(F.size("header")).alias("header_fields"),
-        F.every(F.when(layouts.is_header(), F.size(layout.missing_headings()) == 0)).alias(
-            "header_ok"
-        ),
+        F.every(layout.accepts_header()).alias("header_ok"),
         F.count_if(~layouts.is_header()).alias("records"),
         F.count_if(layouts.is_short()).alias("short_records"),
         F.count_if(layouts.is_long()).alias("long_records"),
@@ -33,10 +32,11 @@ def account_for_records(records: DataFrame, layout: layouts.Layout) -> DataFrame
 
 
 def faulty_records(records: DataFrame, layout: layouts.Layout) -> DataFrame:
-    """Return the long and the badly dated records, with their file, place and ``reason``."""
+    """Return the long and the badly dated records as written, with file, place and reason."""
     reason = F.when(layouts.is_long(), "long_record").when(_has_bad_date(layout), "bad_date")
-    judged = records.select(*FILE, "record_no", reason.alias("reason"), "fields")
-    return judged.dropna(subset="reason")
+    text = F.array_join("fields", ",").alias("record")
+    marked = records.select(*FILE, "record_no", reason.alias("reason"), text)
+    return marked.dropna(subset="reason")
 
 
 def infer_types(records: DataFrame) -> DataFrame:
@@ -48,10 +48,11 @@ def infer_types(records: DataFrame) -> DataFrame:
     cells = records.where(layouts.is_data()).select(
         *FILE, F.inline(F.arrays_zip("header", "fields")).alias("column_name", "text")
     )
+    cells = cells.withColumn("text", unquote(F.col("text")))
     text = F.col("text")
     is_missing = text.isNull() | text.isin(*MISSING_TEXTS)
     all_integers = F.every(~is_missing & text.rlike(rf"\A{_INTEGER}\z"))
-    all_numbers = F.every(is_missing | text.rlike(rf"\A{DECIMAL_NUMBER}\z"))
+    all_numbers = F.every(is_missing | text.rlike(rf"\A{_DECIMAL}\z"))
     inferred = F.when(all_integers, "bigint").when(all_numbers, "double").otherwise("string")
     columns = cells.groupBy(*FILE, "column_name").agg(
         inferred.alias("inferred_type"), F.count_if(is_missing).alias("missing")

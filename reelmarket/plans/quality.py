@@ -33,12 +33,12 @@ def price_rules() -> dict[str, Column]:
     }
 
 
-def judge_prices(lines: DataFrame, directory: DataFrame) -> DataFrame:
+def validate_prices(lines: DataFrame, directory: DataFrame) -> DataFrame:
     """Add ``reasons``, the names of the rules that a line breaks; empty for a sound line."""
     listed = directory.select("symbol", F.lit(True).alias("is_listed")).dropna().distinct()
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in price_rules().items()))
-    judged = lookup_join(lines, listed, "symbol", "left")
-    return judged.select(*lines.columns, reasons.alias("reasons"))
+    marked = lookup_join(lines, listed, "symbol", "left")
+    return marked.select(*lines.columns, reasons.alias("reasons"))
 
 
 def count_reasons(quarantined: DataFrame) -> DataFrame:
@@ -155,7 +155,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count each column's missing values and estimate its distinct ones, in one scan per table."""
 
     def profile(table_name: str, column: str, kind: str) -> Column:
-        present = F.isnotnull(column) & ~F.isnan(column) if kind == "double" else F.isnotnull(column)
+        present = F.isnotnull(column)
+        if kind == "double":
+            present &= ~F.isnan(column)
         sketch = F.hll_sketch_agg(F.when(present, F.xxhash64(column)), SKETCH_BITS)
         return F.struct(
             F.lit(table_name).alias("table_name"),

@@ -64,11 +64,11 @@ def extract_blocks(
     spark: SparkSession,
     folder: str,
     share_bytes: int = SHARE_BYTES,
-    block_bytes: int = csv_records.WHOLE_FILE_BYTES,
+    block_bytes: int = csv_records.BLOCK_BYTES,
 ) -> DataFrame:
     """Inflate the archives below ``folder``. Store the result before using it more than once.
 
-    Every ``.csv`` member gives its ``content`` in numbered blocks of whole lines, usually one.
+    Every ``.csv`` member gives its ``content`` in numbered blocks of whole records, usually one.
     The last block carries the member's ``byte_count`` and ``sha256``. A share that cannot be
     read gives a row that names the ``damage``.
     """
@@ -77,7 +77,7 @@ def extract_blocks(
     tasks = max(spark.sparkContext.defaultParallelism, expected_shares)
     archives = list_files(scan, folder)
     shares = archives.mapInArrow(partial(_deal, share_bytes), from_arrow_schema(_SHARES))
-    return shares.repartition(tasks, "uri", "start").mapInArrow(
+    return shares.repartition(tasks).mapInArrow(
         partial(_inflate, block_bytes), from_arrow_schema(_BLOCKS)
     )
 
@@ -115,17 +115,7 @@ def member_records(intact: DataFrame, keep: csv_records.FileFilter) -> DataFrame
     )
     records = csv_records.records_of_files(keep(blocks.where("is_whole")))
     cut = blocks.where(~F.col("is_whole"))
-    if cut.isEmpty():
-        return records
-
-    without_mark = F.regexp_replace("content", r"\A\uFEFF", "")
-    text = F.when(F.col("block") == 0, without_mark).otherwise(F.col("content"))
-    lines = F.posexplode(F.split(F.regexp_replace(text, r"\n\z", ""), "\n"))
-    return records.unionByName(
-        csv_records.records_of_lines(
-            keep(cut).select(*csv_records.FILE, "block", lines.alias("line_no", "line"))
-        )
-    )
+    return records if cut.isEmpty() else records.union(csv_records.records_of_blocks(keep(cut)))
 
 
 @contextmanager
@@ -180,9 +170,11 @@ def _share_blocks(share: dict, block_bytes: int) -> Iterator[dict]:
             for member in archive.infolist()[share["start"] : share["stop"]]:
                 # Of entries with one path, the last counts, as when unpacking into a folder.
                 is_current = archive.getinfo(member.filename) is member
-                for block in _member_blocks(archive, member, block_bytes):
+                with archive.open(member) as stream:
                     if is_current and member.filename.endswith(".csv"):
-                        yield block
+                        yield from _member_blocks(stream, block_bytes)
+                    while stream.read(block_bytes):
+                        continue
     except _DAMAGE as error:
         yield {"damage": repr(error)}
     except OSError as error:
@@ -191,21 +183,30 @@ def _share_blocks(share: dict, block_bytes: int) -> Iterator[dict]:
         yield {"damage": repr(error)}
 
 
-def _member_blocks(
-    archive: zipfile.ZipFile, member: zipfile.ZipInfo, block_bytes: int
-) -> Iterator[dict]:
+def _member_blocks(stream: zipfile.ZipExtFile, block_bytes: int) -> Iterator[dict]:
     digest = hashlib.sha256()
     size = 0
-    with archive.open(member) as stream:
-        for number in count():
-            content = stream.read(block_bytes) + stream.readline()
-            digest.update(content)
-            size += len(content)
-            block = {"member_path": member.filename, "block": number, "content": content}
-            if not stream.peek(1):
-                yield {**block, "byte_count": size, "sha256": digest.hexdigest()}
-                return
-            yield block
+    for number in count():
+        content = _read_records(stream, block_bytes)
+        digest.update(content)
+        size += len(content)
+        block = {"member_path": stream.name, "block": number, "content": content}
+        if not stream.peek(1):
+            yield {**block, "byte_count": size, "sha256": digest.hexdigest()}
+            return
+        yield block
+
+
+def _read_records(stream: zipfile.ZipExtFile, at_least: int) -> bytes:
+    """Read this many bytes, and on to the first line end that is not inside quotes."""
+    pieces = [stream.read(at_least)]
+    quotes = pieces[0].count(b'"')
+    for line in stream:
+        pieces.append(line)
+        quotes += line.count(b'"')
+        if quotes % 2 == 0:
+            break
+    return b"".join(pieces)
 
 
 def _in_batches(blocks: Iterable[dict]) -> Iterator[pa.RecordBatch]:

@@ -1,23 +1,25 @@
 """Delivered CSV files as one table of records, whatever their layout and size.
 
-A record has the ``origin`` and ``file_path`` of its file, its ``record_no`` there, its ``fields``
-and the file's ``header``. Record 0 is the header itself; even an empty file has one, without
-fields. Blank lines are not records. ``layouts`` gives the fields names and types.
+A record has the ``origin`` and ``file_path`` of its file, a ``record_no`` that rises through the
+file, its ``fields`` as written, and the names in the file's ``header``. Record 0 is the header
+itself; even an empty file has one, without fields. Blank lines are not records. ``layouts`` turns
+the fields into typed columns.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmarket.functions.csv_text import split_fields, split_records
+from reelmarket.functions.csv_text import first_record, split_fields, split_records, unquote
 from reelmarket.functions.paths import is_csv
 from reelmarket.operators.joins import lookup_join
-from reelmarket.scratch import materialize
 from reelmarket.sources.files import list_files, relative_path, scan_binary
+from reelmarket.sources.large_files import read_blocks
 
-# A file up to this size is cut into records by one task; a larger one is shared out.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# A file up to this size is read whole; a larger one is shared out in blocks of about this size.
+BLOCK_BYTES = 8 * 1024 * 1024
+_NUMBERS_PER_BLOCK = 10**10
 
 FILE = ("origin", "file_path")
 
@@ -35,87 +37,67 @@ def read_records(
     keep: FileFilter = all_files,
     origin: str = "",
     with_empty_files: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Read the records of the ``.csv`` files below ``folder``.
 
-    ``keep`` chooses among the files by their ``file_path`` before any is parsed. Spark passes
-    over files of zero bytes; ``with_empty_files`` finds them in the listing.
+    ``keep`` chooses among the files by their ``file_path`` before any is parsed. As everywhere in
+    Spark, names that start with a dot or an underscore are hidden. Spark also passes over files of
+    zero bytes; ``with_empty_files`` finds them in the listing.
     """
     names = [F.lit(origin).alias("origin"), relative_path(spark, folder).alias("file_path")]
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    uri, size = F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size")
 
     def chosen(files: DataFrame) -> DataFrame:
         return keep(files.where(is_csv("file_path")))
 
     scan = scan_binary(spark, folder)
-    small = scan.where(~is_large).select(*names, F.col("content").cast("string"))
+    small = scan.where(size <= block_bytes).select(*names, F.col("content").cast("string"))
     if with_empty_files:
         empty = list_files(scan, folder).join(scan.select(*names), "file_path", "left_anti")
         small = small.union(empty.select(F.lit(origin), "file_path", F.lit("")))
     records = records_of_files(chosen(small))
-    if scan.where(is_large).isEmpty():
+
+    large = scan.where(size > block_bytes).select(*names, uri, size.alias("size"))
+    (large_bytes,) = large.agg(F.sum("size")).first()
+    if not large_bytes:
         return records
+    return records.union(records_of_blocks(read_blocks(chosen(large), block_bytes, large_bytes)))
 
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    block = F.col("_metadata.file_block_start").alias("block")
-    lines = chosen(lines.select(*names, block, F.col("value").alias("line"), _line_number()))
-    return records.unionByName(records_of_lines(lines))
 
+def records_of_files(files: DataFrame) -> DataFrame:
+    """Cut whole texts, held in ``content``, into records without a shuffle."""
+    return _cut(files.withColumn("block", F.lit(0)).withColumn("header", _once(_header())))
 
-def _line_number() -> Column:
-    """Number a scan's lines in file order. A task that is retried reads them in that order too."""
-    return F.monotonically_increasing_id().alias("line_no")
 
+def records_of_blocks(blocks: DataFrame) -> DataFrame:
+    """Cut files into records whose ``content`` comes in rows of whole records, by ``block``."""
+    keyed = blocks.withColumns(
+        {"file": F.to_json(F.array(*FILE)), "content": F.col("content").cast("string")}
+    )
+    headers = keyed.where(F.col("block") == 0).select("file", _header().alias("header"))
+    # Behind a line end, nothing at the start of a later block is taken for a byte order mark.
+    text = F.concat(F.when(F.col("block") == 0, "").otherwise("\n"), "content")
+    return _cut(lookup_join(keyed, headers, "file").withColumn("content", text))
 
-def records_of_files(files: DataFrame) -> DataFrame:
-    """Cut whole texts, held in ``content``, into records without a shuffle."""
-    texts = files.select(*FILE, _once(split_records("content")).alias("records"))
-    headed = texts.select("*", _once(_fields(F.get("records", 0))).alias("header"))
-    records = headed.select(*FILE, "header", F.posexplode_outer("records").alias("place", "record"))
+
+def _header() -> Column:
+    return F.transform(_fields(first_record("content")), unquote)
+
+
+def _cut(texts: DataFrame) -> DataFrame:
+    first_number = F.col("block") * _NUMBERS_PER_BLOCK
+    pieces = F.posexplode_outer(split_records("content")).alias("place", "record")
+    # A text without records leaves one row, which is wanted only as an empty file's header.
+    records = texts.select("*", pieces).where(F.isnotnull("record") | (first_number == 0))
     return records.select(
         *FILE,
         "header",
-        F.coalesce("place", F.lit(0)).cast("long").alias("record_no"),
+        (first_number + F.coalesce("place", F.lit(0))).alias("record_no"),
         _once(_fields(F.col("record"))).alias("fields"),
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """Assemble records from files that are spread over many blocks of lines.
-
-    ``lines`` has a ``line`` per row, ordered within its file by ``block`` and ``line_no``. A line
-    starts a record if an even number of quotes precedes it in the file; otherwise it continues a
-    quoted field. No task sees more than one block of a file.
-    """
-    lines = materialize(lines.withColumn("quotes", F.regexp_count("line", F.lit('"'))))
-    quoted = _total_in_file(lines, F.col("quotes"), "quotes_so_far")
-    starts_record = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    is_blank = starts_record & F.col("line").isin("", "\r")
-    numbered = _total_in_file(quoted.where(~is_blank), starts_record.cast("int"), "starts_so_far")
-
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    text = F.regexp_replace(F.array_join(pieces["line"], "\n"), r"\r\z", "")
-    record_no = (F.col("starts_so_far") - 1).alias("record_no")
-    texts = numbered.groupBy(*FILE, record_no).agg(text.alias("record"))
-    file_key = F.to_json(F.array(*FILE)).alias("file")
-    records = materialize(
-        texts.select(*FILE, file_key, "record_no", _fields(F.col("record")).alias("fields"))
-    )
-    headers = records.where(F.col("record_no") == 0).select("file", F.col("fields").alias("header"))
-    return lookup_join(records, headers, "file").drop("file")
-
-
-def _total_in_file(lines: DataFrame, amount: Column, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over the file's lines up to and including each line."""
-    block = [*FILE, "block"]
-    earlier = Window.partitionBy(*FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(F.sum(amount)).over(earlier), F.lit(0))
-    offsets = lines.groupBy(*block).agg(before.alias(name))
-    so_far = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    return lines.join(offsets, block).withColumn(name, F.col(name) + F.sum(amount).over(so_far))
-
-
 def _fields(record: Column) -> Column:
     return F.coalesce(split_fields(record), F.array())
 

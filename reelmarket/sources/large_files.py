@@ -1,0 +1,83 @@
+"""Read large CSV files in parallel, as blocks of whole records.
+
+A line break ends a record only if an even number of quotes precedes it, which a task that starts
+in mid-file cannot know. So a first pass counts the quotes in each byte range and notes where a
+record would start in either case. A running sum over the ranges picks the right starts, and a
+second pass reads from start to start. Only offsets are shuffled. This is the two-pass scheme
+described by Ge et al. in "Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019).
+"""
+
+import io
+import math
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+
+from reelmarket.sources.files import open_in_task
+
+BLOCKS_PER_TASK = 16
+
+
+def read_blocks(files: DataFrame, block_bytes: int, total_bytes: int) -> DataFrame:
+    """Cut files, given by ``uri`` and ``size``, into rows of ``block`` number and ``content``.
+
+    Other columns are kept. ``total_bytes`` is the sum of the sizes, and sets the number of tasks.
+    """
+    tasks = max(
+        files.sparkSession.sparkContext.defaultParallelism,
+        math.ceil(total_bytes / block_bytes / BLOCKS_PER_TASK),
+    )
+    offset = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes)))
+    ranges = files.withColumn("start", offset).withColumn("stop", F.col("start") + block_bytes)
+    findings = dict.fromkeys(["quotes", "start_if_even", "start_if_odd"], pa.int64())
+    probed = _map_ranges(ranges, tasks, _probe, findings)
+
+    in_order = Window.partitionBy("uri").orderBy("start")
+    is_even = (F.sum("quotes").over(in_order) - F.col("quotes")) % 2 == 0
+    lead_in = (
+        F.when(F.col("start") == 0, 0)
+        .when(is_even, F.col("start_if_even"))
+        .otherwise(F.col("start_if_odd"))
+    )
+    starts = probed.withColumn("start", F.col("start") + lead_in).dropna(subset="start")
+    blocks = starts.select(
+        *files.columns,
+        (F.row_number().over(in_order) - 1).cast("long").alias("block"),
+        "start",
+        F.coalesce(F.lead("start").over(in_order), "size").alias("stop"),
+    )
+    contents = _map_ranges(blocks, tasks, lambda data: [data], {"content": pa.binary()})
+    return contents.drop("uri", "size", "start", "stop")
+
+
+def _probe(data: bytes) -> list[int | None]:
+    """Count the quotes, and find the ends of the first lines with an even and an odd total."""
+    ends, quotes, lines = {}, 0, io.BytesIO(data)
+    total = data.count(b'"')
+    for line in lines:
+        quotes += line.count(b'"')
+        if line.endswith(b"\n"):
+            ends.setdefault(quotes % 2, lines.tell())
+        if len(ends) == 2 or quotes == total:
+            break
+    return [total, ends.get(0), ends.get(1)]
+
+
+def _map_ranges(
+    ranges: DataFrame, tasks: int, describe: Callable[[bytes], list], added: dict[str, pa.DataType]
+) -> DataFrame:
+    """Read each row's bytes from ``start`` to ``stop`` and add what ``describe`` makes of them."""
+    schema = pa.schema([*to_arrow_schema(ranges.schema), *added.items()])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                system, path = open_in_task(row["uri"])
+                with system.open_input_file(path) as file:
+                    data = file.read_at(row["stop"] - row["start"], row["start"])
+                yield pa.RecordBatch.from_pylist([row | dict(zip(added, describe(data)))], schema)
+
+    return ranges.repartition(tasks).mapInArrow(read, from_arrow_schema(schema))

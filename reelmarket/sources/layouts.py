@@ -2,18 +2,25 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmarket.functions.columns import as_column
+from reelmarket.functions.csv_text import unquote
 from reelmarket.functions.dates import real_date
 from reelmarket.functions.numbers import parse_number, parse_whole
 
 # The file that holds the exchange's directory of securities.
 DIRECTORY_FILE = "symbols_valid_meta.csv"
 
-_PARSERS = {"string": as_column, "date": real_date, "double": parse_number, "bigint": parse_whole}
+_PARSERS = {
+    "string": lambda text: F.nullif(text, F.lit("")),
+    "date": real_date,
+    "double": parse_number,
+    "bigint": parse_whole,
+}
 
 
 def is_header() -> Column:
@@ -37,9 +44,12 @@ def is_data() -> Column:
 
 
 def field(heading: str) -> Column:
-    """Return a record's text under this heading; null if it is absent or empty."""
-    place = F.nullif(F.array_position("header", heading).cast("int"), F.lit(0))
-    return F.nullif(F.try_element_at("fields", place), F.lit(""))
+    """Return a record's text under this heading; null if it is absent."""
+    return unquote(_written_field(heading))
+
+
+def _written_field(heading: str) -> Column:
+    return F.get("fields", F.array_position("header", heading).cast("int") - 1)
 
 
 def column_name(heading: str) -> str:
@@ -64,13 +74,15 @@ class Layout:
         """The heading under which records are dated."""
         return next(heading for heading, kind in self.types.items() if kind == "date")
 
-    def missing_headings(self) -> Column:
-        """Return the required headings that a record's file lacks."""
-        return F.array_except(F.lit(list(self.required)), "header")
+    def accepts_header(self) -> Column:
+        """Tell whether a record's file has all the required headings."""
+        return reduce(and_, (F.array_contains("header", heading) for heading in self.required))
 
     def parse(self, records: DataFrame) -> DataFrame:
-        """Add the typed columns to records; a value that does not parse is null."""
-        texts = records.withColumns({column_name(name): field(name) for name in self.types})
+        """Add the typed columns to records; a value that is empty or does not parse is null."""
+        # Separate steps keep each value from being computed again by the next.
+        written = records.withColumns(dict(zip(self.columns, map(_written_field, self.types))))
+        texts = written.withColumns({name: unquote(F.col(name)) for name in self.columns})
         kinds = zip(self.columns, self.types.values())
         return texts.withColumns({name: _PARSERS[kind](name) for name, kind in kinds})
 

@@ -41,16 +41,14 @@ def drop_repeated_lines(warehouse: Warehouse, lines: DataFrame) -> DataStreamWri
     against the stored ids in its own range, which Parquet's statistics find without reading the
     rest of the table.
     """
-    kept = null_non_finite(
-        lines.select("line_id", "symbol", "trade_date", "close", "volume", "received_at")
-    )
+    kept = null_non_finite(lines)
     warehouse.create_empty(DISTINCT_LINES, kept.schema)
 
     def append(batch: DataFrame, number: int) -> None:
         lowest, highest = batch.agg(F.min("line_id"), F.max("line_id")).first()
         stored_ids = warehouse.read(DISTINCT_LINES).select("line_id")
         known = stored_ids.where(F.col("line_id").between(lowest, highest))
-        new_lines = batch.distinct().join(known, "line_id", "left_anti")
+        new_lines = batch.distinct().join(known, "line_id", "left_anti").select(*kept.columns)
         warehouse.append(DISTINCT_LINES, new_lines, f"batch-{number}")
 
     return _for_each_batch(warehouse, DISTINCT_LINES, kept, append)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmarket import scratch
+from reelmarket.session import temporary_setting
 from reelmarket.sources import filesystem
 from reelmarket.sources.files import land_files
 from reelmarket.streaming.sources import watch_files, watch_rows
@@ -17,6 +18,8 @@ from reelmarket.streaming.sources import watch_files, watch_rows
 SCHEDULE = ((0, 1), (2,))
 _DELIVERIES = sum(map(len, SCHEDULE))
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -71,7 +74,11 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 def replay(writer: DataStreamWriter, *feeds: Feed) -> None:
     """Run a pipeline over all deliveries of its feeds, resuming it as a scheduler would."""
-    for numbers in SCHEDULE:
-        for feed in feeds:
-            feed.deliver(numbers)
-        catch_up(writer)
+    spark = feeds[0].stream.sparkSession
+    # By default Spark looks each file of a batch up in a task of its own, which takes longer
+    # than reading a small file.
+    with temporary_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        for numbers in SCHEDULE:
+            for feed in feeds:
+                feed.deliver(numbers)
+            catch_up(writer)

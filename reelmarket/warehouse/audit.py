@@ -31,7 +31,9 @@ class Link(NamedTuple):
 STAR_LINKS = {
     "movie_in_dimension": Link("movies", "movie_id", "dim_movie", "movie_id"),
     "release_in_calendar": Link("dim_movie", "release_date", "dim_time", "date"),
-    "release_has_prices": Link("dim_movie", "release_date", "fact_sector_performance", "trade_date"),
+    "release_has_prices": Link(
+        "dim_movie", "release_date", "fact_sector_performance", "trade_date"
+    ),
     "price_in_calendar": Link("stocks", "trade_date", "dim_time", "date"),
     "price_has_company": Link("stocks", "stock_id", "dim_company_sector", "symbol"),
     "company_has_prices": Link("dim_company_sector", "symbol", "stocks", "stock_id"),

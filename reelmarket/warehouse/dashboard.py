@@ -8,6 +8,8 @@ from reelmarket.plans import reports, star
 from reelmarket.warehouse.audit import first_present, summarize
 from reelmarket.warehouse.store import Warehouse
 
+TABLES = ("dim_movie", "dim_company_sector", "fact_sector_performance")
+
 # The genre flags that the dashboard looks for in the movie dimension.
 REQUIRED_COLUMNS = {"dim_movie": [flag_name(genre) for genre in USUAL_GENRES if genre != "Action"]}
 
@@ -19,9 +21,8 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     warehouse's tables are left registered by name, ready for a caller's own SQL.
     """
     warehouse.register_tables()
-    entries = warehouse.read("dim_movie")
-    companies = warehouse.read("dim_company_sector")
-    levels = star.with_sector_name(warehouse.read("fact_sector_performance"), companies)
+    entries, companies, performance = map(warehouse.read, TABLES)
+    levels = star.with_sector_name(performance, companies)
     builders = {
         "top_companies": lambda: reports.top_companies(levels, companies),
         "companies_by_sector": lambda: reports.companies_by_sector(levels, companies),

@@ -11,14 +11,14 @@ from reelmarket.sources import archives
 from reelmarket.sources.csv_records import read_records
 from reelmarket.sources.layouts import Layout
 from reelmarket.warehouse.build import rebuild_star
-from reelmarket.warehouse.store import Warehouse
+from reelmarket.warehouse.store import PARQUET_OF_FILES, Warehouse
 
 INTAKE = "intake"
 
 
 def unpack(warehouse: Warehouse, downloads_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store the archives' CSV members; return those of the intact ones, and the broken archives."""
-    intake = warehouse.area(INTAKE)
+    intake = warehouse.area(INTAKE, PARQUET_OF_FILES)
     extracted = archives.extract_blocks(warehouse.spark, downloads_dir)
     blocks = intake.replace("archive_members", extracted)
     broken = intake.replace("broken_archives", archives.broken_archives(blocks))

@@ -51,6 +51,16 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+# For rows that hold whole files. By default Parquet buffers 100 rows before it checks their size.
+PARQUET_OF_FILES = FileFormat(
+    "parquet",
+    options={
+        "parquet.block.size": str(16 * 1024 * 1024),
+        "parquet.page.size.row.check.min": "1",
+        "parquet.page.size.row.check.max": "1",
+    },
+)
+
 # RFC 4180 with a header. Spark's defaults would trim spaces and take backslash and NUL as escapes.
 CSV = FileFormat(
     "csv",
@@ -176,7 +186,7 @@ class Warehouse:
         return self.read(name)
 
     def stream_into(self, name: str, stream: DataFrame) -> DataStreamWriter:
-        """Return a writer that appends the stream to the table exactly once, by Spark's file log."""
+        """Return a writer that appends each of the stream's rows to the table exactly once."""
         if not self.exists(name):
             filesystem.make_folder(self.spark, self._folder(name, _STREAM))
             self._publish(name, stream.schema, {_STREAM: _STREAM}, [])
@@ -256,7 +266,8 @@ class Warehouse:
         version = _Version(current.number + 1 if current else 1, schema.jsonValue(), folders, loads)
         draft = self._folder(name, f"draft-{uuid.uuid4().hex}")
         filesystem.write_text(self.spark, draft, json.dumps(asdict(version)))
-        filesystem.rename(self.spark, draft, self._folder(name, f"version-{version.number:09}.json"))
+        final = self._folder(name, f"version-{version.number:09}.json")
+        filesystem.rename(self.spark, draft, final)
 
 
 def _gather_partitions(rows: DataFrame, partition: Column) -> DataFrame:

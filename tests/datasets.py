@@ -1,4 +1,4 @@
-"""Small data folders. All content, including the damaged text and archives, is made up for tests."""
+"""Small data folders. All content, damaged text and archives too, is made up for the tests."""
 
 import csv
 import io
@@ -269,12 +269,12 @@ def _price_files(rng: random.Random) -> dict[str, str]:
     header = ["Date", "Open", "High", "Low", "Close", "Adj Close", "Volume"]
     odd = ["", "NaN", "null", "n/a", "-", "inf", "1,204.5", "12d", "0x1p3", "1e3", "-.5", "1e999"]
 
+    def number() -> object:
+        return _sometimes(rng, rng.randrange(99) / 2, odd, 0.3)
+
     def records(headings: list[str]) -> list[list]:
         days = [f"2021-04-{day}" for day in range(10, 31)] + ["2021-02-30", "", "2021-4-1"]
-        return [headings] + [
-            [day if h == "Date" else _sometimes(rng, rng.randrange(99) / 2, odd, 0.3) for h in headings]
-            for day in days
-        ]
+        return [headings, *([day if h == "Date" else number() for h in headings] for day in days)]
 
     editions = [["Symbol", "Security Name", "Market Category", "ETF", "Round Lot Size"]] + [
         [symbol, rng.choice(ODD_TEXTS), " ", "N", rng.choice(["100.0", "", "NaN"])]
@@ -328,8 +328,8 @@ def _movie_files(rng: random.Random) -> dict[str, str]:
     }
 
 
-def _file_rows(files: Mapping[str, str]) -> list[dict]:
-    return [{"file_path": path, "content": text, "received_at": NOON} for path, text in files.items()]
+def _file_rows(files: Mapping[str, str | bytes], key: str = "file_path") -> list[dict]:
+    return [{key: name, "content": data, "received_at": NOON} for name, data in files.items()]
 
 
 def _downloads(price_files: Mapping[str, str], movie_files: Mapping[str, str]) -> list[dict]:
@@ -344,4 +344,4 @@ def _downloads(price_files: Mapping[str, str], movie_files: Mapping[str, str]) -
         "movies.zip": archive(movie_files),
         "movies.zip (1).zip": archive({"movies/a.csv": movie_files["movies/b.csv"]}),
     }
-    return [{"zip_name": name, "content": data, "received_at": NOON} for name, data in archives.items()]
+    return _file_rows(archives, "zip_name")

@@ -30,15 +30,16 @@ def test_job_without_tables_takes_no_warehouse(worked_dir, tmp_path):
 
 
 def test_downloads_are_loaded_queried_and_exported(small_dir, warehouse, tmp_path, capsys):
-    archives = {row["zip_name"]: row["content"] for row in brute_force.table(small_dir, "download_zips")}
+    rows = brute_force.table(small_dir, "download_zips")
+    archives = {row["zip_name"]: row["content"] for row in rows}
     downloads = tmp_path / "downloads"
     downloads.mkdir()
     for name, content in archives.items():
         (downloads / name).write_bytes(content)
 
-    outputs = []
+    outputs, folder_options = [], ["--data", small_dir, "--warehouse", warehouse.root]
     for _ in range(2):
-        main(["load", f"--downloads={downloads}", "--data", small_dir, "--warehouse", warehouse.root])
+        main(["load", f"--downloads={downloads}", *folder_options])
         outputs.append(capsys.readouterr().out)
     assert outputs[0] == outputs[1]
     assert warehouse.tables() == sorted(ALL_TABLES)

@@ -18,9 +18,8 @@ def test_on_ordinary_data(spark, medium_dir, name):
 def test_on_awkward_data_as_a_large_cluster_would_run_it(
     spark, configure, no_broadcast, awkward_dir, name
 ):
-    configure(
-        {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.session.timeZone": "Pacific/Auckland"}
-    )
+    configure({"spark.sql.files.maxPartitionBytes": "64k"})
+    configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     assert_same_table(JOBS[name](spark, awkward_dir), defined(awkward_dir, name))
 
 

@@ -96,6 +96,10 @@ def test_paths(apply):
     assert found == [True, True, False, False]
 
 
+def field_texts(record):
+    return F.transform(csv_text.split_fields(record), csv_text.unquote)
+
+
 def test_csv_text_is_cut_as_the_standard_library_cuts_it(apply):
     rng = random.Random(1)
 
@@ -110,7 +114,7 @@ def test_csv_text_is_cut_as_the_standard_library_cuts_it(apply):
         files.append(rng.choice([text, text.removesuffix(line_end)]))
 
     def cut(text):
-        return F.transform(csv_text.split_records(text), lambda each: csv_text.split_fields(each))
+        return F.transform(csv_text.split_records(text), field_texts)
 
     expected = [[header, *rest] if header else [] for header, rest in map(brute_force.split, files)]
     assert apply(cut, files) == expected
@@ -119,7 +123,7 @@ def test_csv_text_is_cut_as_the_standard_library_cuts_it(apply):
 def test_csv_field_with_a_million_quotes_needs_no_stack(apply):
     field = 'a"\n' * 1_000_000
     (records,) = apply(csv_text.split_records, ["\N{BOM}" + datasets.csv_text([[field, "b"]])])
-    assert apply(csv_text.split_fields, records) == [[field, "b"]]
+    assert apply(field_texts, records) == [[field, "b"]]
 
 
 def test_statistics_of_constant_series_are_null(apply):

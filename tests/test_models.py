@@ -130,8 +130,8 @@ def test_genres_of_held_out_movies_are_predicted(spark, medium_dir):
     assert scores["score"].between(0, 1).all()
     areas = []
     for _, known in scores.dropna().groupby("genre"):
-        has_genre = known["has_genre"].astype(bool)
-        margins = known["score"][has_genre].to_numpy()[:, None] - known["score"][~has_genre].to_numpy()
+        has_genre, score = known["has_genre"].to_numpy(bool), known["score"].to_numpy()
+        margins = score[has_genre, None] - score[~has_genre]
         areas.append((np.sign(margins).mean() + 1) / 2)
     assert len(areas) == 4 and np.mean(areas) >= 0.8
 
@@ -140,7 +140,8 @@ def test_genre_scores_depend_only_on_the_summary_and_the_training_rows(spark, aw
     catalogue = Inputs(spark, awkward_dir).table("movie_rows")
     scores = catalogue_models.predict_genres(catalogue).drop("has_genre")
     relabelled = F.when(F.col("row_id") % 5 == 0, "Drama").otherwise(F.col("genre"))
-    again = catalogue_models.predict_genres(catalogue.withColumn("genre", relabelled).repartition(5))
+    altered = catalogue.withColumn("genre", relabelled).repartition(5)
+    again = catalogue_models.predict_genres(altered)
     assert_same_rows(again.drop("has_genre"), tuples(scores), tolerance=0)
 
     to_score = catalogue.where("overview IS NOT NULL AND (genre IS NULL OR row_id % 5 = 0)")
@@ -180,7 +181,8 @@ def test_garch_recovers_the_simulated_model(spark, monthly_releases):
     series |= {f"calm {n}": simulate(1, 3_000 - 100 * n) for n in range(8)}
     series["calm 0"][500] = -0.5
     series |= {"constant": np.zeros(3_000), "short": simulate(1, 60)}
-    fits = frame(garch.fit_release_volatility(monthly_releases, long_table(spark, series, "daily_return")))
+    returns = long_table(spark, series, "daily_return")
+    fits = frame(garch.fit_release_volatility(monthly_releases, returns))
 
     moved = fits["symbol"].str.startswith("moved")
     assert len(fits) == 16
@@ -210,6 +212,7 @@ def test_counterfactual_finds_a_planted_effect_behind_market_noise(spark, monthl
     by_sector = effects.groupby("sector_name")
     # Of the 30 releases, the first has too little history and the last an unfinished span.
     assert dict(by_sector.size()) == {"Banks": 28, "Studios": 28}
-    assert dict(by_sector["effect"].mean()) == pytest.approx({"Banks": 0, "Studios": 0.03}, abs=0.006)
+    planted = {"Banks": 0, "Studios": 0.03}
+    assert dict(by_sector["effect"].mean()) == pytest.approx(planted, abs=0.006)
     spread_in_errors = by_sector["effect"].std() / by_sector["standard_error"].mean()
     assert spread_in_errors.between(0.6, 1.5).all()

@@ -6,7 +6,10 @@ import zipfile
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from reelmarket.functions.csv_text import unquote
 from reelmarket.plans import deliveries
 from reelmarket.scratch import materialize
 from reelmarket.sources import archives
@@ -16,12 +19,17 @@ from reelmarket.sources.tables import MissingColumnsError, read_table
 from tests import brute_force, datasets
 from tests.support import assert_same_rows, tuples
 
-RECORD = ("file_path", "record_no", "header", "fields")
+
+def by_place(records):
+    """Replace record numbers with places from 0; the header must already be number 0."""
+    place = F.rank().over(Window.partitionBy("file_path").orderBy("record_no")) - 1
+    fields = F.transform("fields", unquote)
+    return records.select("file_path", place, F.col("record_no") == 0, "header", fields)
 
 
 def expected_records(files) -> list[tuple]:
     return [
-        (path, place, header, fields)
+        (path, place, place == 0, header, fields)
         for path, text in files
         for header, records in [brute_force.split(text)]
         for place, fields in enumerate([header, *records])
@@ -42,6 +50,7 @@ def test_required_columns_are_checked_against_the_files(spark, tmp_path):
 
 def test_landed_files_stay_inside_their_folder(spark, tmp_path):
     paths = ["../out.csv", "/root.csv", "a//b.csv", "_hidden/.x.csv", "50%:+ #é.csv", "%2E.csv"]
+    paths += ["[a]*{b}?.csv", "back\\slash.csv", "two\nlines.csv", "key=value/a.csv"]
     files = spark.createDataFrame(pa.table({"file_path": paths, "content": ["h\n"] * len(paths)}))
     folder = land_files(files, str(tmp_path / "in box"))
     assert [entry.name for entry in tmp_path.iterdir()] == ["in box"]
@@ -50,21 +59,20 @@ def test_landed_files_stay_inside_their_folder(spark, tmp_path):
         land_files(files, folder)
 
 
-@pytest.mark.parametrize("name", ["movie_files", "price_files"])
+@pytest.mark.parametrize(("name", "block_bytes"), [("movie_files", 701), ("price_files", 23)])
 def test_files_split_over_many_tasks_give_the_same_records(
-    spark, configure, awkward_dir, tmp_path, name
+    spark, awkward_dir, tmp_path, name, block_bytes
 ):
     folder = land_files(read_table(spark, awkward_dir, name), str(tmp_path))
-    configure({"spark.sql.files.maxPartitionBytes": "500" if name == "price_files" else "2500"})
-    records = read_records(spark, folder, with_empty_files=True, whole_file_bytes=60)
+    records = read_records(spark, folder, with_empty_files=True, block_bytes=block_bytes)
     expected = expected_records(brute_force.csv_files(awkward_dir, name))
-    assert_same_rows(records.select(*RECORD), expected)
+    assert_same_rows(by_place(records), expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1, 1_000])
-def test_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("block_bytes", [1, 1_000])
+def test_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, block_bytes):
     (tmp_path / "a.csv").write_text("Date\n1\n", encoding="utf-8-sig")
-    records = read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    records = read_records(spark, str(tmp_path), block_bytes=block_bytes)
     assert tuples(records.select("header")) == [(["Date"],)] * 2
 
 
@@ -83,7 +91,7 @@ def test_long_allow_list_chooses_the_same_files(spark, no_broadcast, awkward_dir
     keep = deliveries.ticker_files(read_table(spark, awkward_dir, "sector_map"), max_inline=2)
     files = brute_force.csv_files(awkward_dir, "price_files")
     expected = brute_force.prices(files, brute_force.sectors(awkward_dir))
-    lines = deliveries.price_lines(read_records(spark, folder, keep, whole_file_bytes=500))
+    lines = deliveries.price_lines(read_records(spark, folder, keep, block_bytes=500))
     assert_same_rows(lines, [tuple(line.values()) for line in expected])
 
 
@@ -102,7 +110,7 @@ def test_archive_split_into_shares_and_blocks_gives_the_same_members(spark, awkw
     expected.append(("late_damage.zip", "", "broken", None, None))
     assert_same_rows(archives.inventory(blocks, broken), expected)
     records = archives.member_records(blocks, all_files)
-    assert_same_rows(records.select(*RECORD), expected_records(members.items()))
+    assert_same_rows(by_place(records), expected_records(members.items()))
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])

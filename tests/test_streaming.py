@@ -45,7 +45,7 @@ def test_distinct_lines(warehouse, inputs, awkward_dir):
     writer = prices.drop_repeated_lines(warehouse, feed.stream)
     run_with_crashes(warehouse, prices.DISTINCT_LINES, writer, feed)
     expected = defined(awkward_dir, "stream_distinct_lines")
-    assert_same_table(warehouse.read(prices.DISTINCT_LINES), expected)
+    assert_same_table(warehouse.read(prices.DISTINCT_LINES).select(expected.column_names), expected)
 
 
 def test_sector_performance(warehouse, inputs, awkward_dir):

@@ -15,13 +15,13 @@ from reelmarket.warehouse.store import CSV, Warehouse
 from tests import brute_force, datasets
 from tests.support import assert_same_rows, assert_same_table, defined, tuples
 
-STAGING_DEFINITIONS = {"movies": "stage_movies", "stocks": "stage_prices", "symbols": "stage_symbols"}
+DEFINED_AS = {"movies": "stage_movies", "stocks": "stage_prices", "symbols": "stage_symbols"}
 TYPE_NAMES = {pa.int32(): "int", pa.int64(): "bigint", pa.date32(): "date"}
 
 
 @pytest.fixture(scope="module")
 def expected_tables(awkward_dir) -> dict[str, pa.Table]:
-    return {name: defined(awkward_dir, STAGING_DEFINITIONS.get(name, name)) for name in build.ALL_TABLES}
+    return {name: defined(awkward_dir, DEFINED_AS.get(name, name)) for name in build.ALL_TABLES}
 
 
 @pytest.fixture(scope="module")

@@ -23,3 +23,13 @@ def array_literal(values: Sequence, element_type: DataType) -> Column:
     """
     elements = [value.asDict() if isinstance(value, Row) else value for value in values]
     return F.from_json(F.lit(json.dumps(elements, default=str)), ArrayType(element_type))
+
+
+def computed_once(**columns: Column) -> Column:
+    """Return named columns for a ``select`` that later steps read rather than compute again.
+
+    Spark moves filters below a projection by copying its expressions into them. With costly
+    expressions that repeats the work, and soon yields a method too long for the JVM to compile.
+    A filter on generated columns stays above the generator.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

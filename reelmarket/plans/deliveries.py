@@ -8,14 +8,14 @@ from pyspark.sql.types import StringType
 
 from reelmarket.functions.columns import array_literal
 from reelmarket.functions.genres import split_genres
-from reelmarket.functions.paths import base_name, is_csv, lies_in, stem
+from reelmarket.functions.paths import CSV_ENDING, base_name, lies_in, stem
 from reelmarket.operators.joins import MAX_INLINE_ITEMS
 from reelmarket.operators.numbering import number_rows
 from reelmarket.plans.genre_flags import find_genres, to_flags
 from reelmarket.plans.staging import STOCK_COLUMNS
 from reelmarket.scratch import materialize_and_measure
 from reelmarket.sources import layouts
-from reelmarket.sources.csv_records import FILE, FileFilter
+from reelmarket.sources.csv_records import FILE, FileChoice
 
 LISTING_COLUMNS = ("symbol", "security_name", "market_category", "etf", "round_lot_size")
 
@@ -27,38 +27,33 @@ class Catalogue(NamedTuple):
     rejected_files: DataFrame
 
 
-def movie_members(files: DataFrame) -> DataFrame:
+def movie_members() -> FileChoice:
     """Choose the files that lie directly in a ``movies`` folder."""
-    return files.where(lies_in("file_path", "movies"))
+    return FileChoice(lies_in("file_path", "movies"))
 
 
-def directory_files(files: DataFrame) -> DataFrame:
+def directory_files() -> FileChoice:
     """Choose the editions of the security directory, wherever they lie."""
-    return files.where(base_name("file_path") == layouts.DIRECTORY_FILE)
+    return FileChoice(base_name("file_path") == layouts.DIRECTORY_FILE)
 
 
-def data_files(files: DataFrame) -> DataFrame:
+def data_files() -> FileChoice:
     """Choose all files but the editions of the security directory."""
-    return files.where(base_name("file_path") != layouts.DIRECTORY_FILE)
+    return FileChoice(~directory_files().condition)
 
 
-def ticker_files(sector_map: DataFrame, max_inline: int = MAX_INLINE_ITEMS) -> FileFilter:
-    """Return a filter that chooses the files ``stocks/<symbol>.csv`` of allow-listed symbols.
+def ticker_files(sector_map: DataFrame, max_inline: int = MAX_INLINE_ITEMS) -> FileChoice:
+    """Choose the files ``stocks/<symbol>.csv`` of the allow-listed symbols.
 
-    A list of up to ``max_inline`` symbols prunes the file listing, so no other file is opened. A
-    longer one is joined to the files before they are parsed.
+    Up to ``max_inline`` names become part of the condition; a longer list stays a table.
     """
-    symbols = sector_map.select("symbol").distinct()
-    head = [row.symbol for row in symbols.limit(max_inline + 1).collect()]
-
-    def keep(files: DataFrame) -> DataFrame:
-        tickers = data_files(files).where(is_csv("file_path") & lies_in("file_path", "stocks"))
-        symbol = stem("file_path")
-        if len(head) <= max_inline:
-            return tickers.where(F.array_contains(array_literal(head, StringType()), symbol))
-        return tickers.join(symbols, symbol == symbols["symbol"], "left_semi")
-
-    return keep
+    is_ticker = data_files().condition & lies_in("file_path", "stocks")
+    names = sector_map.select(F.concat("symbol", F.lit(CSV_ENDING)).alias("name")).distinct()
+    head = [row.name for row in names.limit(max_inline + 1).collect()]
+    if len(head) > max_inline:
+        return FileChoice(is_ticker, names)
+    is_allowed = F.array_contains(array_literal(head, StringType()), base_name("file_path"))
+    return FileChoice(is_ticker & is_allowed)
 
 
 def price_lines(records: DataFrame) -> DataFrame:
@@ -82,7 +77,7 @@ def directory_entries(records: DataFrame) -> DataFrame:
 
 def directory_symbols(records: DataFrame) -> DataFrame:
     """Return just the ``symbol`` of each record of directory files."""
-    return records.where(layouts.is_data()).select(layouts.field("Symbol").alias("symbol"))
+    return layouts.DIRECTORY.parse(records.where(layouts.is_data()), "Symbol").select("symbol")
 
 
 def movies(records: DataFrame) -> DataFrame:

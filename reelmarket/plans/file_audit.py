@@ -1,10 +1,9 @@
 """What is wrong with delivered CSV files. ``records`` come from ``sources.csv_records``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmarket.functions.csv_text import unquote
-from reelmarket.functions.dates import real_date
 from reelmarket.sources import layouts
 from reelmarket.sources.csv_records import FILE
 
@@ -15,28 +14,46 @@ _INTEGER = r"[+-]?[0-9]{1,18}"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
-def _has_bad_date(layout: layouts.Layout) -> Column:
-    return layouts.is_data() & real_date(layouts.field(layout.date_heading)).isNull()
+def tally_records(records: DataFrame, layout: layouts.Layout) -> DataFrame:
+    """Reduce each file to one row of counts, plus a row for each long or badly dated record.
+
+    Both results of the audit follow from this, so the files are parsed once.
+    """
+    is_undated = layouts.is_data() & F.isnull(layouts.column_name(layout.date_heading))
+    reason = F.when(layouts.is_long(), "long_record").when(is_undated, "bad_date")
+    is_faulty = F.isnotnull("reason")
+    return (
+        layout.parse(records, layout.date_heading)
+        .withColumn("reason", reason)
+        .groupBy(
+            *FILE,
+            F.size("header").alias("header_fields"),
+            layout.accepts_header().alias("header_ok"),
+            "reason",
+            F.when(is_faulty, F.col("record_no")).alias("record_no"),
+            F.when(is_faulty, F.array_join("fields", ",")).alias("record"),
+        )
+        .agg(
+            F.count_if(~layouts.is_header()).alias("records"),
+            F.count_if(layouts.is_short()).alias("short_records"),
+        )
+    )
 
 
-def account_for_records(records: DataFrame, layout: layouts.Layout) -> DataFrame:
+def file_accounts(tallies: DataFrame) -> DataFrame:
     """Return per file the state of its header and the number of records with each fault."""
-    return records.groupBy(F.col("origin").alias("source"), "file_path").agg(
-        F.max(F.size("header")).alias("header_fields"),
-        F.every(layout.accepts_header()).alias("header_ok"),
-        F.count_if(~layouts.is_header()).alias("records"),
-        F.count_if(layouts.is_short()).alias("short_records"),
-        F.count_if(layouts.is_long()).alias("long_records"),
-        F.count_if(_has_bad_date(layout)).alias("bad_dates"),
+    source = F.col("origin").alias("source")
+    return tallies.groupBy(source, "file_path", "header_fields", "header_ok").agg(
+        F.sum("records").alias("records"),
+        F.sum("short_records").alias("short_records"),
+        F.count_if(F.col("reason") == "long_record").alias("long_records"),
+        F.count_if(F.col("reason") == "bad_date").alias("bad_dates"),
     )
 
 
-def faulty_records(records: DataFrame, layout: layouts.Layout) -> DataFrame:
+def faulty_records(tallies: DataFrame) -> DataFrame:
     """Return the long and the badly dated records as written, with file, place and reason."""
-    reason = F.when(layouts.is_long(), "long_record").when(_has_bad_date(layout), "bad_date")
-    text = F.array_join("fields", ",").alias("record")
-    marked = records.select(*FILE, "record_no", reason.alias("reason"), text)
-    return marked.dropna(subset="reason")
+    return tallies.dropna(subset="reason").select(*FILE, "record_no", "reason", "record")
 
 
 def infer_types(records: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def inventory(intact: DataFrame, broken: DataFrame) -> DataFrame:
     return members.unionByName(failures, allowMissingColumns=True)
 
 
-def member_records(intact: DataFrame, keep: csv_records.FileFilter) -> DataFrame:
+def member_records(intact: DataFrame, keep: csv_records.FileChoice) -> DataFrame:
     """Return the CSV records of the members that ``keep`` chooses, with the archive as origin."""
     blocks = intact.select(
         F.col("zip_name").alias("origin"),

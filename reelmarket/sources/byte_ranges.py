@@ -1,4 +1,4 @@
-"""Read large CSV files in parallel, as blocks of whole records.
+"""Read the files named in a table, and large CSV files in parallel as blocks of whole records.
 
 A line break ends a record only if an even number of quotes precedes it, which a task that starts
 in mid-file cannot know. So a first pass counts the quotes in each byte range and notes where a
@@ -18,22 +18,23 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from reelmarket.sources.files import open_in_task
 
-BLOCKS_PER_TASK = 16
+TASK_BYTES = 128 * 1024 * 1024
 
 
-def read_blocks(files: DataFrame, block_bytes: int, total_bytes: int) -> DataFrame:
-    """Cut files, given by ``uri`` and ``size``, into rows of ``block`` number and ``content``.
+def read_whole(files: DataFrame, total_bytes: int) -> DataFrame:
+    """Replace the ``uri`` and ``size`` of files with their ``content``; other columns are kept.
 
-    Other columns are kept. ``total_bytes`` is the sum of the sizes, and sets the number of tasks.
+    ``total_bytes`` estimates the sum of the sizes, and sets the number of tasks.
     """
-    tasks = max(
-        files.sparkSession.sparkContext.defaultParallelism,
-        math.ceil(total_bytes / block_bytes / BLOCKS_PER_TASK),
-    )
+    return _read(files.withColumns({"start": F.lit(0), "stop": F.col("size")}), total_bytes)
+
+
+def read_blocks(files: DataFrame, block_bytes: int, total_bytes: int) -> DataFrame:
+    """Like ``read_whole``, but with a row for each numbered ``block`` of a file."""
     offset = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes)))
     ranges = files.withColumn("start", offset).withColumn("stop", F.col("start") + block_bytes)
     findings = dict.fromkeys(["quotes", "start_if_even", "start_if_odd"], pa.int64())
-    probed = _map_ranges(ranges, tasks, _probe, findings)
+    probed = _map_ranges(ranges, total_bytes, _probe, findings)
 
     in_order = Window.partitionBy("uri").orderBy("start")
     is_even = (F.sum("quotes").over(in_order) - F.col("quotes")) % 2 == 0
@@ -49,7 +50,11 @@ def read_blocks(files: DataFrame, block_bytes: int, total_bytes: int) -> DataFra
         "start",
         F.coalesce(F.lead("start").over(in_order), "size").alias("stop"),
     )
-    contents = _map_ranges(blocks, tasks, lambda data: [data], {"content": pa.binary()})
+    return _read(blocks, total_bytes)
+
+
+def _read(ranges: DataFrame, total_bytes: int) -> DataFrame:
+    contents = _map_ranges(ranges, total_bytes, lambda data: [data], {"content": pa.binary()})
     return contents.drop("uri", "size", "start", "stop")
 
 
@@ -67,7 +72,10 @@ def _probe(data: bytes) -> list[int | None]:
 
 
 def _map_ranges(
-    ranges: DataFrame, tasks: int, describe: Callable[[bytes], list], added: dict[str, pa.DataType]
+    ranges: DataFrame,
+    total_bytes: int,
+    describe: Callable[[bytes], list],
+    added: dict[str, pa.DataType],
 ) -> DataFrame:
     """Read each row's bytes from ``start`` to ``stop`` and add what ``describe`` makes of them."""
     schema = pa.schema([*to_arrow_schema(ranges.schema), *added.items()])
@@ -80,4 +88,6 @@ def _map_ranges(
                     data = file.read_at(row["stop"] - row["start"], row["start"])
                 yield pa.RecordBatch.from_pylist([row | dict(zip(added, describe(data)))], schema)
 
+    cores = ranges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total_bytes / TASK_BYTES))
     return ranges.repartition(tasks).mapInArrow(read, from_arrow_schema(schema))

@@ -6,16 +6,17 @@ itself; even an empty file has one, without fields. Blank lines are not records.
 the fields into typed columns.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmarket.functions.columns import computed_once
 from reelmarket.functions.csv_text import first_record, split_fields, split_records, unquote
-from reelmarket.functions.paths import is_csv
-from reelmarket.operators.joins import lookup_join
+from reelmarket.functions.paths import base_name, is_csv
+from reelmarket.operators.joins import estimated_bytes, lookup_join
+from reelmarket.sources.byte_ranges import read_blocks, read_whole
 from reelmarket.sources.files import list_files, relative_path, scan_binary
-from reelmarket.sources.large_files import read_blocks
 
 # A file up to this size is read whole; a larger one is shared out in blocks of about this size.
 BLOCK_BYTES = 8 * 1024 * 1024
@@ -23,51 +24,68 @@ _NUMBERS_PER_BLOCK = 10**10
 
 FILE = ("origin", "file_path")
 
-FileFilter = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class FileChoice:
+    """The files whose ``file_path`` meets a condition and, if given, whose name is in a table."""
 
-def all_files(files: DataFrame) -> DataFrame:
-    """Keep every file."""
-    return files
+    condition: Column
+    names: DataFrame | None = None
+
+    def __call__(self, files: DataFrame) -> DataFrame:
+        """Keep the chosen ``.csv`` files."""
+        chosen = files.where(is_csv("file_path") & self.condition)
+        if self.names is None:
+            return chosen
+        return chosen.join(self.names, base_name("file_path") == self.names[0], "left_semi")
 
 
 def read_records(
     spark: SparkSession,
     folder: str,
-    keep: FileFilter = all_files,
+    keep: FileChoice | None = None,
     origin: str = "",
     with_empty_files: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Read the records of the ``.csv`` files below ``folder``.
 
-    ``keep`` chooses among the files by their ``file_path`` before any is parsed. As everywhere in
-    Spark, names that start with a dot or an underscore are hidden. Spark also passes over files of
-    zero bytes; ``with_empty_files`` finds them in the listing.
+    Only the files that ``keep`` chooses are opened. As everywhere in Spark, names that start with
+    a dot or an underscore are hidden. Spark also passes over files of zero bytes;
+    ``with_empty_files`` finds them in the listing.
     """
-    names = [F.lit(origin).alias("origin"), relative_path(spark, folder).alias("file_path")]
-    uri, size = F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size")
-
-    def chosen(files: DataFrame) -> DataFrame:
-        return keep(files.where(is_csv("file_path")))
-
+    keep = keep or FileChoice(F.lit(True))
     scan = scan_binary(spark, folder)
-    small = scan.where(size <= block_bytes).select(*names, F.col("content").cast("string"))
+    files = scan.select(
+        F.lit(origin).alias("origin"),
+        relative_path(spark, folder).alias("file_path"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_size").alias("size"),
+        "content",
+    )
+    is_large = F.col("size") > block_bytes
+    small, large = files.where(~is_large), files.where(is_large).drop("content")
+
+    # A condition prunes Spark's listing, but a join would come after the files had been read.
+    if keep.names is None:
+        texts = keep(small)
+    else:
+        texts = read_whole(keep(small.drop("content")), estimated_bytes(scan))
+    texts = texts.select(*FILE, F.col("content").cast("string"))
     if with_empty_files:
-        empty = list_files(scan, folder).join(scan.select(*names), "file_path", "left_anti")
-        small = small.union(empty.select(F.lit(origin), "file_path", F.lit("")))
-    records = records_of_files(chosen(small))
+        empty = keep(list_files(scan, folder)).join(files, "file_path", "left_anti")
+        texts = texts.union(empty.select(F.lit(origin), "file_path", F.lit("")))
+    records = records_of_files(texts)
 
-    large = scan.where(size > block_bytes).select(*names, uri, size.alias("size"))
     (large_bytes,) = large.agg(F.sum("size")).first()
     if not large_bytes:
         return records
-    return records.union(records_of_blocks(read_blocks(chosen(large), block_bytes, large_bytes)))
+    return records.union(records_of_blocks(read_blocks(keep(large), block_bytes, large_bytes)))
 
 
 def records_of_files(files: DataFrame) -> DataFrame:
     """Cut whole texts, held in ``content``, into records without a shuffle."""
-    return _cut(files.withColumn("block", F.lit(0)).withColumn("header", _once(_header())))
+    return _cut(files.withColumn("block", F.lit(0)).select("*", computed_once(header=_header())))
 
 
 def records_of_blocks(blocks: DataFrame) -> DataFrame:
@@ -94,14 +112,9 @@ def _cut(texts: DataFrame) -> DataFrame:
         *FILE,
         "header",
         (first_number + F.coalesce("place", F.lit(0))).alias("record_no"),
-        _once(_fields(F.col("record"))).alias("fields"),
+        computed_once(fields=_fields(F.col("record"))),
     )
 
 
 def _fields(record: Column) -> Column:
     return F.coalesce(split_fields(record), F.array())
-
-
-def _once(value: Column) -> Column:
-    """Generate the value, so that later filters use it instead of computing it again."""
-    return F.explode(F.array(value))

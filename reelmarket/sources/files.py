@@ -4,7 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -22,6 +22,9 @@ _ESCAPES = {"%2E": ".", "%5F": "_", "%2F": "/", "%3A": ":", "%25": "%"}
 
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 
+# Connecting to a remote store can take longer than reading a small file from it.
+_connections: dict[str, tuple[FileSystem, str]] = {}
+
 
 def relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
     """Return a scanned file's path below ``folder``.
@@ -50,7 +53,11 @@ def list_files(scan: DataFrame, folder: str) -> DataFrame:
 
 def open_in_task(uri: str) -> tuple[FileSystem, str]:
     """Return the Arrow file system and path for an escaped Hadoop URI."""
-    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(uri, safe="%/:@")))
+    host, path = re.fullmatch(f"({_SCHEME_AND_HOST})(.*)", uri).groups()
+    if host not in _connections:
+        _connections[host] = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", host) + "/")
+    system, root = _connections[host]
+    return system, root.rstrip("/") + unquote(path)
 
 
 def land_files(files: DataFrame, folder: str) -> str:

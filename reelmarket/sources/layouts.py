@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmarket.functions.columns import computed_once
 from reelmarket.functions.csv_text import unquote
 from reelmarket.functions.dates import real_date
 from reelmarket.functions.numbers import parse_number, parse_whole
@@ -43,12 +44,8 @@ def is_data() -> Column:
     return ~is_header() & ~is_long()
 
 
-def field(heading: str) -> Column:
-    """Return a record's text under this heading; null if it is absent."""
-    return unquote(_written_field(heading))
-
-
-def _written_field(heading: str) -> Column:
+def _field(heading: str) -> Column:
+    """Return a record's field under this heading, as written; null if it is absent."""
     return F.get("fields", F.array_position("header", heading).cast("int") - 1)
 
 
@@ -78,13 +75,14 @@ class Layout:
         """Tell whether a record's file has all the required headings."""
         return reduce(and_, (F.array_contains("header", heading) for heading in self.required))
 
-    def parse(self, records: DataFrame) -> DataFrame:
-        """Add the typed columns to records; a value that is empty or does not parse is null."""
-        # Separate steps keep each value from being computed again by the next.
-        written = records.withColumns(dict(zip(self.columns, map(_written_field, self.types))))
-        texts = written.withColumns({name: unquote(F.col(name)) for name in self.columns})
-        kinds = zip(self.columns, self.types.values())
-        return texts.withColumns({name: _PARSERS[kind](name) for name, kind in kinds})
+    def parse(self, records: DataFrame, *only: str) -> DataFrame:
+        """Add the typed columns of all or ``only`` some headings; null if empty or unparsable."""
+        headings = {column_name(heading): heading for heading in only or self.types}
+        written = records.withColumns({name: _field(heading) for name, heading in headings.items()})
+        texts = computed_once(**{name: unquote(F.col(name)) for name in headings})
+        return written.select(*records.columns, texts).withColumns(
+            {name: _PARSERS[self.types[heading]](name) for name, heading in headings.items()}
+        )
 
 
 MOVIES = Layout(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from reelmarket.operators.cleaning import stack
 from reelmarket.plans import deliveries, file_audit, reports, staging, star
+from reelmarket.scratch import materialize
 from reelmarket.sources import archives
 from reelmarket.sources.csv_records import read_records
 from reelmarket.sources.layouts import Layout
@@ -32,7 +33,8 @@ def load_downloads(
     members, _ = unpack(warehouse, downloads_dir)
 
     def movies() -> DataFrame:
-        return _stage_movies(warehouse, archives.member_records(members, deliveries.movie_members))
+        records = archives.member_records(members, deliveries.movie_members())
+        return _stage_movies(warehouse, records)
 
     def stocks() -> DataFrame:
         tickers = deliveries.ticker_files(sector_map)
@@ -69,7 +71,7 @@ def report_from_folders(
     spark = warehouse.spark
     movies = deliveries.movies(read_records(spark, movies_dir))
     tickers = read_records(spark, prices_dir, deliveries.ticker_files(sector_map))
-    editions = read_records(spark, prices_dir, deliveries.directory_files)
+    editions = read_records(spark, prices_dir, deliveries.directory_files())
     symbols = staging.listed_sectors(deliveries.directory_symbols(editions), sector_map)
     levels = star.sector_days(deliveries.price_lines(tickers), symbols)
     report = reports.sector_impact_by_movie(star.genre_entries(movies), levels)
@@ -78,18 +80,15 @@ def report_from_folders(
 
 def audit_folders(warehouse: Warehouse, sources: dict[str, tuple[str, Layout]]) -> DataFrame:
     """Account for the records of each named folder and layout, and quarantine the faulty ones."""
-    faults, accounts = [], []
-    for source, (folder, layout) in sources.items():
-        records = read_records(
-            warehouse.spark, folder, deliveries.data_files, source, with_empty_files=True
-        )
-        faults.append(file_audit.faulty_records(records, layout))
-        accounts.append(file_audit.account_for_records(records, layout))
-    intake = warehouse.area(INTAKE)
-    intake.replace_together(
-        {"faulty_records": lambda: stack(faults), "file_accounts": lambda: stack(accounts)}
-    )
-    return intake.read("file_accounts")
+
+    def tally(source: str, folder: str, layout: Layout) -> DataFrame:
+        keep = deliveries.data_files()
+        records = read_records(warehouse.spark, folder, keep, source, with_empty_files=True)
+        return file_audit.tally_records(records, layout)
+
+    tallies = materialize(stack(tally(source, *sources[source]) for source in sources))
+    warehouse.area(INTAKE).replace("faulty_records", file_audit.faulty_records(tallies))
+    return file_audit.file_accounts(tallies)
 
 
 def _stage_movies(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -99,6 +98,6 @@ def _stage_movies(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 
 def _stage_symbols(members: DataFrame, sector_map: DataFrame) -> DataFrame:
-    records = archives.member_records(members, deliveries.directory_files)
+    records = archives.member_records(members, deliveries.directory_files())
     entries = deliveries.directory_entries(records)
     return staging.symbols_table(entries, staging.check_sector_map(sector_map))

@@ -13,7 +13,7 @@ from reelmarket.functions.csv_text import unquote
 from reelmarket.plans import deliveries
 from reelmarket.scratch import materialize
 from reelmarket.sources import archives
-from reelmarket.sources.csv_records import all_files, read_records
+from reelmarket.sources.csv_records import read_records
 from reelmarket.sources.files import land_files
 from reelmarket.sources.tables import MissingColumnsError, read_table
 from tests import brute_force, datasets
@@ -109,7 +109,7 @@ def test_archive_split_into_shares_and_blocks_gives_the_same_members(spark, awkw
     ]
     expected.append(("late_damage.zip", "", "broken", None, None))
     assert_same_rows(archives.inventory(blocks, broken), expected)
-    records = archives.member_records(blocks, all_files)
+    records = archives.member_records(blocks, deliveries.movie_members())
     assert_same_rows(by_place(records), expected_records(members.items()))
 
 

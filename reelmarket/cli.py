@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from reelmarket.jobs.registry import JOBS
 from reelmarket.session import build_session
-from reelmarket.sources.tables import read_table
+from reelmarket.sources.tables import read_symbol_list
 from reelmarket.warehouse import audit, export, ingest
-from reelmarket.warehouse.store import CSV, Warehouse
+from reelmarket.warehouse.formats import CSV
+from reelmarket.warehouse.store import Warehouse
 
 SHOWN_ROWS = 20
 
@@ -42,7 +43,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("load", _load_downloads)
     load.add_argument("--downloads", required=True, help="folder of ZIP archives")
-    load.add_argument("--data", required=True, help="folder of sector_map and watch_list")
+    load.add_argument("--sector-map", required=True, help="CSV or Parquet: symbol, sector_name")
+    load.add_argument("--watch-list", required=True, help="CSV or Parquet: symbol")
     load.add_argument("--warehouse", required=True)
 
     sql = add("sql", _run_sql)
@@ -77,8 +79,9 @@ def _load_downloads(options: argparse.Namespace) -> None:
     """Build a warehouse from downloaded archives."""
     spark = build_session()
     warehouse = Warehouse(spark, options.warehouse)
-    lists = (read_table(spark, options.data, name) for name in ("sector_map", "watch_list"))
-    ingest.load_downloads(warehouse, options.downloads, *lists)
+    sector_map = read_symbol_list(spark, options.sector_map, "sector_name")
+    watch_list = read_symbol_list(spark, options.watch_list)
+    ingest.load_downloads(warehouse, options.downloads, sector_map, watch_list)
     _deliver(audit.summarize(warehouse, warehouse.tables()))
 
 

@@ -1,10 +1,12 @@
 """Jobs that check the raw tables and the warehouse."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmarket.jobs.inputs import Inputs
-from reelmarket.plans import movies, quality, sectors
+from reelmarket.plans import movies, quality, sectors, staging
 from reelmarket.warehouse import audit, build, dashboard
 from reelmarket.warehouse.store import Warehouse
 
@@ -30,11 +32,17 @@ def column_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return audit.audit_columns(_built(spark, data_dir, warehouse_dir), dashboard.REQUIRED_COLUMNS)
 
 
-def star_integrity_check(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Count the warehouse rows that find no partner and so drop out of the reports unnoticed."""
-    return audit.check_links(_built(spark, data_dir, warehouse_dir), audit.STAR_LINKS)
+def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the warehouse rows that would find no partner and drop out of reports unnoticed.
+
+    Nothing is stored: only the key columns of the tables are computed.
+    """
+    inputs = Inputs(spark, data_dir)
+    builders = inputs.star_builders() | {
+        "movies": lambda: inputs.numbered_movies,
+        "stocks": lambda: staging.stocks_table(inputs.price_lines, inputs.sector_map),
+    }
+    return audit.check_links(cache(lambda name: builders[name]()), audit.STAR_LINKS)
 
 
 def _built(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:

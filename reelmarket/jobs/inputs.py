@@ -31,9 +31,6 @@ class Inputs:
     def star_builders(self) -> Builders:
         """Return, by name, functions that build each star table straight from the raw tables."""
 
-        def movies() -> DataFrame:
-            return staging.number_movies(self.movies)
-
         def sectors() -> DataFrame:
             return star.with_sector_id(self.listed_sectors)
 
@@ -41,11 +38,11 @@ class Inputs:
             return staging.keep_listed(self.prices.select("symbol", "trade_date"), self.sector_map)
 
         return {
-            "dim_movie": lambda: star.dim_movie(movies()),
+            "dim_movie": lambda: star.dim_movie(self.numbered_movies),
             "dim_company_sector": lambda: star.dim_company_sector(self.symbols),
             "fact_sector_performance": lambda: star.fact_sector_performance(self.prices, sectors()),
             "fact_movie_impact": lambda: star.fact_movie_impact(
-                movies(), sectors(), self.watch_list
+                self.numbered_movies, sectors(), self.watch_list
             ),
             "dim_time": lambda: star.dim_time(self.movies, allowed_days()),
         }
@@ -83,6 +80,11 @@ class Inputs:
         """The catalogue's dated records."""
         return staging.clean_movies(self.table("movie_rows"))
 
+    @cached_property
+    def numbered_movies(self) -> DataFrame:
+        """The dated records with their ``movie_id``."""
+        return staging.number_movies(self.movies)
+
     @cached_property
     def major_releases(self) -> DataFrame:
         """Each month's most popular movie."""

@@ -9,7 +9,8 @@ from reelmarket.jobs.inputs import Inputs
 from reelmarket.operators.cleaning import stack
 from reelmarket.plans import staging
 from reelmarket.warehouse import audit, build, export, updates
-from reelmarket.warehouse.store import CSV, Warehouse
+from reelmarket.warehouse.formats import CSV
+from reelmarket.warehouse.store import Warehouse
 
 
 def warehouse_resume(

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmarket.jobs.inputs import Inputs
 from reelmarket.operators.cleaning import null_non_finite, stack
 from reelmarket.plans import genre_flags, renames, staging
-from reelmarket.warehouse.store import CSV, Warehouse
+from reelmarket.warehouse.formats import CSV
+from reelmarket.warehouse.store import Warehouse
 
 
 def stage_movies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

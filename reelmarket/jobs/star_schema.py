@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmarket.jobs.inputs import Inputs
-from reelmarket.plans import staging, star
+from reelmarket.plans import star
 from reelmarket.warehouse.store import Warehouse
 
 
@@ -20,7 +20,7 @@ def dim_movie_all_genres(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build a movie dimension over every genre found, from which no tagged movie is missing."""
-    dimension = star.dim_movie_all_genres(staging.number_movies(Inputs(spark, data_dir).movies))
+    dimension = star.dim_movie_all_genres(Inputs(spark, data_dir).numbered_movies)
     return Warehouse(spark, warehouse_dir).replace("dim_movie_all_genres", dimension)
 
 
@@ -57,7 +57,7 @@ def fact_movie_sector(
     """Build the movie fact for the whole sector map, at one row per movie and sector."""
     inputs = Inputs(spark, data_dir)
     sectors = star.with_sector_id(inputs.listed_sectors)
-    fact = star.fact_movie_sector(staging.number_movies(inputs.movies), sectors)
+    fact = star.fact_movie_sector(inputs.numbered_movies, sectors)
     return Warehouse(spark, warehouse_dir).replace("fact_movie_sector", fact)
 
 

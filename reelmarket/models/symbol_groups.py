@@ -13,7 +13,7 @@ from reelmarket.operators.correlation import correlate_series
 from reelmarket.operators.ranking import top_per_group
 from reelmarket.plans.returns import sector_returns, with_return
 from reelmarket.plans.symbols import MIN_RETURNS_TO_FIT
-from reelmarket.scratch import materialize
+from reelmarket.scratch import checkpoint, materialize
 
 CLUSTERS = 5
 RESTARTS = 8
@@ -84,11 +84,10 @@ def _with_standardized_point(profiles: DataFrame) -> DataFrame:
 
 def _best_centres(points: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
     # The seeded starts draw rows by position, so the rows get a layout that only the data decides.
-    vectors = (
+    vectors = checkpoint(
         points.repartition(math.ceil(points.count() / POINTS_PER_TASK), "symbol")
         .sortWithinPartitions("symbol")
         .select(array_to_vector("point").alias("features"))
-        .checkpoint()
     )
 
     def fit(seed: int) -> KMeansModel:

@@ -12,6 +12,7 @@ from reelmarket.operators.joins import lookup_join
 from reelmarket.operators.ranking import top_per_group
 from reelmarket.plans.returns import SYMBOL_DAY
 from reelmarket.plans.staging import symbol_sectors
+from reelmarket.scratch import materialize
 
 SAMPLE_SIZE = 100
 
@@ -50,8 +51,17 @@ def count_reasons(quarantined: DataFrame) -> DataFrame:
 
 
 def price_revisions(lines: DataFrame) -> DataFrame:
-    """Find the symbol days that were loaded more than once, and how their close changed."""
-    dated = keep_dated(lines, "trade_date").withColumn("close", finite("close"))
+    """Find the symbol days that were loaded more than once, and how their close changed.
+
+    Most days are loaded once. Counting hashes of the key rules those out cheaply, and only the
+    remaining lines go through the exact distinct counts.
+    """
+    day_hash = F.xxhash64(*SYMBOL_DAY).alias("day_hash")
+    keyed = lines.select(*SYMBOL_DAY, "line_id", "close", "received_at", day_hash)
+    repeated = keyed.groupBy("day_hash").count().where(F.col("count") > 1)
+    suspects = lookup_join(keyed, materialize(repeated.drop("count")), "day_hash", "left_semi")
+
+    dated = keep_dated(suspects, "trade_date").withColumn("close", finite("close"))
     # A line has one close, so lines can be counted per close and added up. Two distinct counts
     # in one aggregate would triple the rows before the shuffle.
     closes = dated.groupBy(*SYMBOL_DAY, "close").agg(

@@ -60,11 +60,6 @@ def _newest_first() -> list[Column]:
     return [F.desc("release_date"), F.asc_nulls_last("title")]
 
 
-def releases(entries: DataFrame) -> DataFrame:
-    """Return each distinct ``movie_title`` and ``release_date``."""
-    return entries.select(F.col("title").alias("movie_title"), "release_date").dropDuplicates()
-
-
 def release_day_levels(levels: DataFrame) -> DataFrame:
     """Return the sector levels as ``average_impact``, keyed by ``release_date``."""
     return levels.select(
@@ -80,8 +75,9 @@ def sector_impact_by_movie(entries: DataFrame, levels: DataFrame) -> DataFrame:
     The impact is a price, not a change. A sector has one level a day, so the mean, greatest and
     least impact are the same number. Releases on days without prices drop out.
     """
+    releases = entries.select(F.col("title").alias("movie_title"), "release_date").distinct()
     level = F.col("average_impact")
-    report = lookup_join(releases(entries), release_day_levels(levels), "release_date").select(
+    report = lookup_join(releases, release_day_levels(levels), "release_date").select(
         "movie_title",
         "release_date",
         "sector_name",

@@ -59,3 +59,10 @@ def read_table(
     if required:
         require_columns(spark.read.parquet(path), required)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def read_symbol_list(spark: SparkSession, path: str, *other_columns: str) -> DataFrame:
+    """Read a hand-kept list of symbols: a ``.csv`` file with a header, or else Parquet."""
+    is_csv = path.endswith(".csv")
+    rows = spark.read.csv(path, header=True, escape='"') if is_csv else spark.read.parquet(path)
+    return require_columns(rows, ["symbol", *other_columns])

@@ -49,7 +49,7 @@ def drop_repeated_lines(warehouse: Warehouse, lines: DataFrame) -> DataStreamWri
         stored_ids = warehouse.read(DISTINCT_LINES).select("line_id")
         known = stored_ids.where(F.col("line_id").between(lowest, highest))
         new_lines = batch.distinct().join(known, "line_id", "left_anti").select(*kept.columns)
-        warehouse.append(DISTINCT_LINES, new_lines, f"batch-{number}")
+        warehouse.append(DISTINCT_LINES, new_lines, "stream", number)
 
     return _for_each_batch(warehouse, DISTINCT_LINES, kept, append)
 
@@ -65,7 +65,7 @@ def track_sector_performance(
     updates.create_sector_performance(warehouse)
 
     def add(batch: DataFrame, number: int) -> None:
-        updates.add_to_sector_performance(warehouse, batch, symbols, f"batch-{number}")
+        updates.add_to_sector_performance(warehouse, batch, symbols, "stream", number)
 
     return _for_each_batch(warehouse, updates.SECTOR_PERFORMANCE, lines, add)
 

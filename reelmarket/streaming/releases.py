@@ -1,5 +1,8 @@
 """Pipelines over arriving catalogue records."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,7 +29,8 @@ def extend_release_impact(
 
     The sector ``levels`` are computed once, not for every batch.
     """
-    releases = reports.releases(star.genre_entries(staging.clean_movies(records)))
+    entries = star.genre_entries(staging.clean_movies(records))
+    releases = _first_arrivals(entries.select(F.col("title").alias("movie_title"), "release_date"))
     day_levels = materialize(reports.release_day_levels(levels))
     if fits_broadcast(day_levels):
         impact = releases.join(F.broadcast(day_levels), "release_date")
@@ -58,15 +62,29 @@ def pair_release_day_quotes(
         finite("close").alias("close"),
     )
     pairs = _join_on_split_day(
-        movies.dropDuplicates(["movie_update_id"]),
+        _first_arrivals(movies, ["movie_update_id"]),
         "movie_update_id",
-        quotes.dropDuplicates(["price_update_id"]),
+        _first_arrivals(quotes, ["price_update_id"]),
         day_splits,
     )
     columns = ("movie_update_id", "price_update_id", "title", "release_date", "symbol", "close")
     return warehouse.stream_into(RELEASE_DAY_QUOTES, pairs.select(*columns))
 
 
+def _first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Drop the rows whose ``keys``, or all columns, have been seen before.
+
+    On a stream Spark does not thin out copies before the shuffle, so a flood of one record would
+    all go to one task. Each Arrow batch is therefore reduced to its distinct rows first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
 def _join_on_split_day(movies: DataFrame, key: str, prices: DataFrame, splits: int) -> DataFrame:
     """Join on ``release_date``: a movie goes to one split of its day, and a price to all."""
     spread = movies.withColumn("split", F.pmod(F.hash(key), F.lit(splits)))

@@ -1,4 +1,4 @@
-"""Describe and check a warehouse. Every figure is taken from the stored tables."""
+"""Describe and check the tables of a warehouse."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
@@ -137,15 +137,16 @@ def audit_columns(warehouse: Warehouse, required: Mapping[str, Sequence[str]]) -
     return stack(map(describe, warehouse.tables()))
 
 
-def check_links(warehouse: Warehouse, links: Mapping[str, Link]) -> DataFrame:
+def check_links(read: Callable[[str], DataFrame], links: Mapping[str, Link]) -> DataFrame:
     """Count for each link the rows that find no partner; null finds none.
 
-    Rows are counted per value before the join, so a hot value is a single row in it.
+    ``read`` returns a table by name, as ``Warehouse.read`` does. Rows are counted per value before
+    the join, so a hot value is a single row in it.
     """
 
     def check(name: str, link: Link) -> DataFrame:
-        values = warehouse.read(link.table).groupBy(F.col(link.column).alias("value")).count()
-        partners = warehouse.read(link.partner_table).select(link.partner_column).toDF("partner")
+        values = read(link.table).groupBy(F.col(link.column).alias("value")).count()
+        partners = read(link.partner_table).select(link.partner_column).toDF("partner")
         matched = values.join(partners.distinct(), F.col("value") == F.col("partner"), "left")
         unmatched = F.when(F.isnull("partner"), F.col("count"))
         return matched.agg(

@@ -12,7 +12,8 @@ from reelmarket.sources import archives
 from reelmarket.sources.csv_records import read_records
 from reelmarket.sources.layouts import Layout
 from reelmarket.warehouse.build import rebuild_star
-from reelmarket.warehouse.store import PARQUET_OF_FILES, Warehouse
+from reelmarket.warehouse.formats import PARQUET_OF_FILES
+from reelmarket.warehouse.store import Warehouse
 
 INTAKE = "intake"
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from reelmarket import scratch
 from reelmarket.concurrency import run_each
 from reelmarket.sources import filesystem
+from reelmarket.warehouse.formats import PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,8 @@ _VERSION_FILE = re.compile(r"version-(\d+)\.json")
 _PARTITION = "partition"
 _PARTITION_FOLDER = re.compile(rf"{_PARTITION}=(?:__HIVE_DEFAULT_PARTITION__|(?P<value>.*))")
 _WRITERS_PER_PARTITION = 4
-_STREAM = "stream"
+
+_PLAIN, _PARTITIONED, _STREAMED = "plain", "partitioned", "streamed"
 
 
 class MissingTableError(LookupError):
@@ -40,54 +42,14 @@ class VerificationError(RuntimeError):
     """Written rows do not match their table; nothing was published."""
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source and the options under which it returns what was written."""
-
-    name: str
-    stores_types: bool = True
-    options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-# For rows that hold whole files. By default Parquet buffers 100 rows before it checks their size.
-PARQUET_OF_FILES = FileFormat(
-    "parquet",
-    options={
-        "parquet.block.size": str(16 * 1024 * 1024),
-        "parquet.page.size.row.check.min": "1",
-        "parquet.page.size.row.check.max": "1",
-    },
-)
-
-# RFC 4180 with a header. Spark's defaults would trim spaces and take backslash and NUL as escapes.
-CSV = FileFormat(
-    "csv",
-    stores_types=False,
-    options={
-        "header": "true",
-        "enforceSchema": "false",
-        "mode": "FAILFAST",
-        "multiLine": "true",
-        "lineSep": "\n",
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "maxRecordsPerFile": "2000000",
-    },
-)
-
-
 @dataclass(frozen=True)
 class _Version:
-    number: int
+    """A table's folders by partition or write, and the last batch applied of each named load."""
+
     schema: dict
-    folders: dict[str, str]
-    loads: list[str]
+    kind: str = _PLAIN
+    folders: dict[str, str] = field(default_factory=dict)
+    loads: dict[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -115,7 +77,7 @@ class Warehouse:
 
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """Return the table as it is now, or only the given partitions of it."""
-        version = self._require(name)
+        version = self._require(name, None if partitions is None else _PARTITIONED)
         wanted = version.folders.keys() if partitions is None else set(partitions)
         paths = [self._folder(name, path) for key, path in version.folders.items() if key in wanted]
         return self._reader().schema(StructType.fromJson(version.schema)).load(paths)
@@ -142,18 +104,14 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
         """Make ``rows`` the whole table, in a folder per ``partition`` value if given."""
-        self._publish(name, rows.schema, self._write(name, rows, partition), [])
+        self._publish(name, self._write(name, rows, partition))
         return self.read(name)
 
     def replace_together(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Build and write several tables concurrently; publish them only if all succeed."""
-
-        def write(name: str) -> tuple[StructType, dict[str, str]]:
-            rows = builders[name]()
-            return rows.schema, self._write(name, rows)
-
-        for name, (schema, folders) in run_each(self.spark, write, builders).items():
-            self._publish(name, schema, folders, [])
+        written = run_each(self.spark, lambda name: self._write(name, builders[name]()), builders)
+        for name, version in written.items():
+            self._publish(name, version)
 
     def create_if_absent(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the table, first building it if it does not exist."""
@@ -162,39 +120,41 @@ class Warehouse:
     def create_empty(self, name: str, schema: StructType) -> None:
         """Publish a table without rows, unless it exists."""
         if not self.exists(name):
-            self._publish(name, schema, {}, [])
+            self._publish(name, _Version(schema.jsonValue()))
 
-    def append(self, name: str, rows: DataFrame, load: str) -> None:
-        """Add ``rows`` to the table, unless the load of this name is already part of it."""
-        version = self._require(name, rows)
-        if load not in version.loads:
-            folders = version.folders | self._write(name, rows)
-            self._publish(name, rows.schema, folders, [*version.loads, load])
+    def append(self, name: str, rows: DataFrame, load: str, batch: int = 0) -> None:
+        """Add ``rows`` to the table, unless it already has this ``batch`` of the named load."""
+        old = self._require(name, _PLAIN, rows.schema)
+        if old.loads.get(load, -1) < batch:
+            self._publish(name, self._write(name, rows), old.folders, old.loads | {load: batch})
 
-    def revise(self, name: str, rows: DataFrame, load: str) -> None:
-        """Replace the table's rows with their state after a load, unless it already has that."""
-        version = self._require(name, rows)
-        if load not in version.loads:
-            self._publish(name, rows.schema, self._write(name, rows), [*version.loads, load])
+    def revise(self, name: str, rows: DataFrame, load: str, batch: int = 0) -> None:
+        """Like ``append``, but ``rows`` is the whole table as it is after the batch."""
+        old = self._require(name, _PLAIN, rows.schema)
+        if old.loads.get(load, -1) < batch:
+            self._publish(name, self._write(name, rows), loads=old.loads | {load: batch})
+
+    def compact(self, name: str) -> None:
+        """Merge the folders of many appends into one, still knowing which loads were applied."""
+        old = self._require(name, _PLAIN)
+        self._publish(name, self._write(name, self.read(name)), loads=old.loads)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition: Column) -> DataFrame:
         """Replace, all at once, the partitions that occur in ``rows``; the others stay."""
-        self.create_empty(name, rows.schema)
-        version = self._require(name, rows)
-        folders = version.folders | self._write(name, rows, partition)
-        self._publish(name, rows.schema, folders, version.loads)
+        old = self._require(name, _PARTITIONED, rows.schema).folders if self.exists(name) else {}
+        self._publish(name, self._write(name, rows, partition), old)
         return self.read(name)
 
     def stream_into(self, name: str, stream: DataFrame) -> DataStreamWriter:
         """Return a writer that appends each of the stream's rows to the table exactly once."""
+        path = self._folder(name, _STREAMED)
         if not self.exists(name):
-            filesystem.make_folder(self.spark, self._folder(name, _STREAM))
-            self._publish(name, stream.schema, {_STREAM: _STREAM}, [])
-        self._require(name, stream)
+            filesystem.make_folder(self.spark, path)
+            schema = stream.schema.jsonValue()
+            self._publish(name, _Version(schema, _STREAMED, folders={_STREAMED: _STREAMED}))
+        self._require(name, _STREAMED, stream.schema)
         return stream.writeStream.format(self.file_format.name).options(
-            path=self._folder(name, _STREAM),
-            checkpointLocation=self.checkpoint_folder(name),
-            **self.file_format.options,
+            path=path, checkpointLocation=self.checkpoint_folder(name), **self.file_format.options
         )
 
     def checkpoint_folder(self, name: str) -> str:
@@ -209,38 +169,49 @@ class Warehouse:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format.name).options(**self.file_format.options)
 
-    def _current(self, name: str) -> _Version | None:
+    def _version_file(self, name: str, number: int) -> str:
+        return self._folder(name, f"version-{number}.json")
+
+    def _last_number(self, name: str) -> int:
         entries = filesystem.list_names(self.spark, self._folder(name))
-        newest = max(filter(_VERSION_FILE.fullmatch, entries), default=None)
-        if newest is None:
+        matches = filter(None, map(_VERSION_FILE.fullmatch, entries))
+        return max((int(match[1]) for match in matches), default=0)
+
+    def _current(self, name: str) -> _Version | None:
+        number = self._last_number(name)
+        if number == 0:
             return None
-        return _Version(**json.loads(filesystem.read_text(self.spark, self._folder(name, newest))))
+        text = filesystem.read_text(self.spark, self._version_file(name, number))
+        return _Version(**json.loads(text))
 
-    def _require(self, name: str, addition: DataFrame | None = None) -> _Version:
+    def _require(
+        self, name: str, kind: str | None = None, schema: StructType | None = None
+    ) -> _Version:
         version = self._current(name)
         if version is None:
             raise MissingTableError(f"No table {name} in {self.root}")
-        if addition is not None:
-            _check_columns(name, addition.schema, StructType.fromJson(version.schema))
-            if addition.isStreaming != (_STREAM in version.folders):
-                raise ValueError(f"Table {name} cannot take both a stream and batch loads.")
+        if kind not in (None, version.kind):
+            raise ValueError(f"This needs a {kind} table, but {name} is {version.kind}.")
+        if schema is not None:
+            _check_columns(name, schema, StructType.fromJson(version.schema))
         return version
 
-    def _write(self, name: str, rows: DataFrame, partition: Column | None = None) -> dict[str, str]:
-        """Write and verify a new folder; return it, or its partitions by value."""
+    def _write(self, name: str, rows: DataFrame, partition: Column | None = None) -> _Version:
+        """Write and verify a new folder, and describe it as a version that is yet unpublished."""
         entry = f"data-{uuid.uuid4().hex}"
         path = self._folder(name, entry)
-        schema = rows.schema
-        if partition is not None:
-            rows = _gather_partitions(rows, partition)
+        routed = rows if partition is None else _gather_partitions(rows, partition)
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.options(**self.file_format.options).save(
-            path, self.file_format.name, partitionBy=None if partition is None else _PARTITION
-        )
-        folders = {entry: entry} if partition is None else self._partitions(path, entry)
-        self._verify(name, folders.values(), schema, written.get["rows"])
-        return folders
+        writer = routed.observe(written, F.count("*").alias("rows")).write
+        writer = writer.format(self.file_format.name).options(**self.file_format.options)
+        if partition is None:
+            writer.save(path)
+            kind, folders = _PLAIN, {entry: entry}
+        else:
+            writer.partitionBy(_PARTITION).save(path)
+            kind, folders = _PARTITIONED, self._partitions(path, entry)
+        self._verify(name, folders.values(), rows.schema, written.get["rows"])
+        return _Version(rows.schema.jsonValue(), kind, folders)
 
     def _partitions(self, path: str, entry: str) -> dict[str, str]:
         folders = filesystem.list_names(self.spark, path)
@@ -260,14 +231,17 @@ class Warehouse:
         log.info("Verified %s: %d rows of %s", name, found, schema.simpleString())
 
     def _publish(
-        self, name: str, schema: StructType, folders: dict[str, str], loads: list[str]
+        self,
+        name: str,
+        written: _Version,
+        kept_folders: dict[str, str] | None = None,
+        loads: dict[str, int] | None = None,
     ) -> None:
-        current = self._current(name)
-        version = _Version(current.number + 1 if current else 1, schema.jsonValue(), folders, loads)
+        folders = (kept_folders or {}) | written.folders
+        version = _Version(written.schema, written.kind, folders, loads or {})
         draft = self._folder(name, f"draft-{uuid.uuid4().hex}")
         filesystem.write_text(self.spark, draft, json.dumps(asdict(version)))
-        final = self._folder(name, f"version-{version.number:09}.json")
-        filesystem.rename(self.spark, draft, final)
+        filesystem.rename(self.spark, draft, self._version_file(name, self._last_number(name) + 1))
 
 
 def _gather_partitions(rows: DataFrame, partition: Column) -> DataFrame:

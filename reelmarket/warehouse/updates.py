@@ -141,7 +141,7 @@ def create_sector_performance(warehouse: Warehouse) -> None:
 
 
 def add_to_sector_performance(
-    warehouse: Warehouse, lines: DataFrame, symbols: DataFrame, load: str
+    warehouse: Warehouse, lines: DataFrame, symbols: DataFrame, load: str, batch: int = 0
 ) -> None:
     """Add a named load of raw lines, however late, to the stored sector performance.
 
@@ -150,7 +150,7 @@ def add_to_sector_performance(
     """
     new_days = star.sector_days(staging.dated_prices(lines), symbols)
     refreshed = star.refresh_sector_history(warehouse.read(SECTOR_PERFORMANCE), new_days)
-    warehouse.revise(SECTOR_PERFORMANCE, refreshed, load)
+    warehouse.revise(SECTOR_PERFORMANCE, refreshed, load, batch)
 
 
 def read_sector_performance(warehouse: Warehouse) -> DataFrame:

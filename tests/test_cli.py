@@ -8,7 +8,7 @@ import pytest
 from reelmarket.cli import main
 from reelmarket.jobs.registry import JOBS
 from reelmarket.warehouse.build import ALL_TABLES
-from tests import brute_force
+from tests import brute_force, datasets
 from tests.support import assert_same_table, defined
 
 
@@ -18,6 +18,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, purpose in lines] == list(JOBS)
 
 
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in page] == []
+
+
 def test_job_result_is_written(spark, worked_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "top_companies", "--data", worked_dir, "--output", output])
@@ -37,9 +42,17 @@ def test_downloads_are_loaded_queried_and_exported(small_dir, warehouse, tmp_pat
     for name, content in archives.items():
         (downloads / name).write_bytes(content)
 
-    outputs, folder_options = [], ["--data", small_dir, "--warehouse", warehouse.root]
+    sectors = [("symbol", "sector_name"), *brute_force.sectors(small_dir).items()]
+    (tmp_path / "sectors.csv").write_text(datasets.csv_text(sectors))
+    options = {
+        "downloads": downloads,
+        "sector-map": tmp_path / "sectors.csv",
+        "watch-list": Path(small_dir, "watch_list.parquet"),
+        "warehouse": warehouse.root,
+    }
+    outputs = []
     for _ in range(2):
-        main(["load", f"--downloads={downloads}", *folder_options])
+        main(["load", *(f"--{name}={value}" for name, value in options.items())])
         outputs.append(capsys.readouterr().out)
     assert outputs[0] == outputs[1]
     assert warehouse.tables() == sorted(ALL_TABLES)

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmarket import scratch
-from reelmarket.warehouse.store import CSV, FileFormat, MissingTableError, VerificationError
+from reelmarket.warehouse.formats import CSV, FileFormat
+from reelmarket.warehouse.store import MissingTableError, VerificationError
 from tests import datasets
 from tests.support import assert_same_rows, tuples
 
@@ -61,6 +62,29 @@ def test_each_load_is_applied_once(spark, warehouse):
     assert_same_rows(warehouse.read("numbers"), [(0,), (0,), (2,), (2,)])
 
 
+def test_compacted_table_still_ignores_replayed_batches(spark, warehouse):
+    warehouse.create_empty("numbers", spark.range(0).schema)
+    for batch in (0, 1, 1):
+        warehouse.append("numbers", spark.range(batch, batch + 1), "feed", batch)
+        warehouse.compact("numbers")
+    assert len(warehouse.folders("numbers")) == 1
+    assert_same_rows(warehouse.read("numbers"), [(0,), (1,)])
+
+
+def test_partitioned_and_unpartitioned_writes_do_not_mix(spark, warehouse):
+    warehouse.replace("plain", spark.range(2))
+    warehouse.replace("keyed", spark.range(2), F.col("id"))
+    mistakes = [
+        lambda: warehouse.replace_partitions("plain", spark.range(2), F.col("id")),
+        lambda: warehouse.read("plain", ["0"]),
+        lambda: warehouse.append("keyed", spark.range(2), "load"),
+        lambda: warehouse.compact("keyed"),
+    ]
+    for mistake in mistakes:
+        with pytest.raises(ValueError, match="partitioned"):
+            mistake()
+
+
 def test_rows_of_another_schema_are_refused(spark, warehouse):
     warehouse.replace("numbers", spark.range(2))
     with pytest.raises(VerificationError, match="needs"):

@@ -11,7 +11,8 @@ from reelmarket.jobs.inputs import Inputs
 from reelmarket.plans import genre_flags, staging
 from reelmarket.sources.tables import MissingColumnsError
 from reelmarket.warehouse import build, dashboard, export, updates
-from reelmarket.warehouse.store import CSV, Warehouse
+from reelmarket.warehouse.formats import CSV
+from reelmarket.warehouse.store import Warehouse
 from tests import brute_force, datasets
 from tests.support import assert_same_rows, assert_same_table, defined, tuples
 

@@ -6,8 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Recording the call site of every expression takes several more calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Building a warehouse generates several times the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Stream state has no watermark to bound it, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,16 +34,16 @@ def build_session(
 
 
 @contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting for the length of a block, unless the session has a value of its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmarket import scratch
-from reelmarket.session import temporary_setting
+from reelmarket.operators.joins import estimated_bytes
+from reelmarket.session import shuffle_partitions, temporary_settings
 from reelmarket.sources import filesystem
 from reelmarket.sources.files import land_files
 from reelmarket.streaming.sources import watch_files, watch_rows
@@ -18,7 +19,8 @@ from reelmarket.streaming.sources import watch_files, watch_rows
 SCHEDULE = ((0, 1), (2,))
 _DELIVERIES = sum(map(len, SCHEDULE))
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_PARTITIONS = 4
+_PARTITION_BYTES = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,7 @@ class Feed:
     waiting: str
     inbox: str
     stream: DataFrame
+    size: int
 
     def deliver(self, numbers: Sequence[int]) -> None:
         """Move deliveries into the inbox, each in one step."""
@@ -45,7 +48,8 @@ def feed_rows(table: DataFrame) -> Feed:
     first = filesystem.list_names(spark, f"{waiting}/delivery=0")
     files_per_batch = max(1, sum(name.endswith(".parquet") for name in first))
     inbox = scratch.new_folder(spark, "inbox")
-    return Feed(waiting, inbox, watch_rows(spark, inbox, table.schema, files_per_batch))
+    stream = watch_rows(spark, inbox, table.schema, files_per_batch)
+    return Feed(waiting, inbox, stream, estimated_bytes(table))
 
 
 def feed_files(files: DataFrame) -> Feed:
@@ -55,7 +59,7 @@ def feed_files(files: DataFrame) -> Feed:
     waiting = land_files(files.withColumn("file_path", path), scratch.new_folder(spark, "waiting"))
     files_per_batch = max(1, math.ceil(files.count() / _DELIVERIES))
     inbox = scratch.new_folder(spark, "inbox")
-    return Feed(waiting, inbox, watch_files(spark, inbox, files_per_batch))
+    return Feed(waiting, inbox, watch_files(spark, inbox, files_per_batch), estimated_bytes(files))
 
 
 def _delivery() -> Column:
@@ -75,9 +79,16 @@ def catch_up(writer: DataStreamWriter) -> None:
 def replay(writer: DataStreamWriter, *feeds: Feed) -> None:
     """Run a pipeline over all deliveries of its feeds, resuming it as a scheduler would."""
     spark = feeds[0].stream.sparkSession
-    # By default Spark looks each file of a batch up in a task of its own, which takes longer
-    # than reading a small file.
-    with temporary_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    needed_partitions = max(_MIN_PARTITIONS, sum(feed.size for feed in feeds) // _PARTITION_BYTES)
+    settings = {
+        # Stream state is never coalesced, and each of its partitions costs files in every batch.
+        "spark.sql.shuffle.partitions": min(shuffle_partitions(spark), needed_partitions),
+        # By default each file of a batch is looked up by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    with temporary_settings(spark, settings):
         for numbers in SCHEDULE:
             for feed in feeds:
                 feed.deliver(numbers)

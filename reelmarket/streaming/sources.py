@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from reelmarket.sources.files import BINARY_FILE_SCHEMA, relative_path
@@ -16,24 +17,23 @@ def watch_rows(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the rows of the Parquet files that appear below ``folder``."""
-    return spark.readStream.load(
-        folder, "parquet", schema, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-    )
+    return _watcher(spark, files_per_batch).load(folder, "parquet", schema)
 
 
 def watch_files(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the text files that appear below ``folder``, as ``file_path`` and ``content``."""
-    files = spark.readStream.load(
-        folder,
-        "binaryFile",
-        BINARY_FILE_SCHEMA,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-    )
+    files = _watcher(spark, files_per_batch).load(folder, "binaryFile", BINARY_FILE_SCHEMA)
     return files.select(
         F.lit("").alias("origin"),
         relative_path(spark, folder).alias("file_path"),
         F.col("content").cast("string"),
     )
+
+
+def _watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )

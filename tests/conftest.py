@@ -2,23 +2,20 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from reelmarket.session import build_session
+from reelmarket.session import build_session, temporary_settings
 from reelmarket.warehouse.store import Warehouse
 from tests import datasets
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -28,16 +25,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture

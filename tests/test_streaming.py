@@ -1,13 +1,16 @@
 """Streams that crash after writing a batch, but before recording it, end up right."""
 
+import os
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
 from reelmarket.jobs.inputs import Inputs
+from reelmarket.session import shuffle_partitions
 from reelmarket.streaming import prices, releases
-from reelmarket.streaming.replay import catch_up, feed_files, feed_rows
+from reelmarket.streaming.replay import catch_up, feed_files, feed_rows, replay
+from reelmarket.streaming.sources import watch_files
 from reelmarket.warehouse import updates
 from tests import brute_force
 from tests.support import assert_same_rows, assert_same_table, defined
@@ -40,6 +43,18 @@ def test_ticker_files(warehouse, inputs, awkward_dir):
     assert_same_rows(warehouse.read(prices.STOCKS), [tuple(line.values()) for line in lines])
 
 
+def test_file_that_lands_with_an_old_date_is_still_loaded(spark, warehouse, inputs, tmp_path):
+    inbox = tmp_path / "inbox"
+    (inbox / "stocks").mkdir(parents=True)
+    writer = prices.load_ticker_files(warehouse, watch_files(spark, str(inbox)), inputs.sector_map)
+    for symbol, modified in (("AAA", 1.7e9), ("HOT", 1e9)):
+        file = inbox / "stocks" / f"{symbol}.csv"
+        file.write_text("Close\n1\n")
+        os.utime(file, (modified, modified))
+        catch_up(writer)
+    assert_same_rows(warehouse.read(prices.STOCKS).select("stock_id"), [("AAA",), ("HOT",)])
+
+
 def test_distinct_lines(warehouse, inputs, awkward_dir):
     feed = feed_rows(inputs.price_lines)
     writer = prices.drop_repeated_lines(warehouse, feed.stream)
@@ -91,6 +106,15 @@ def test_release_day_quotes_whichever_side_comes_first(warehouse, inputs, awkwar
     assert_same_table(warehouse.read(releases.RELEASE_DAY_QUOTES), expected)
 
 
+def test_replay_takes_several_batches_and_restores_the_session(spark, inputs, tmp_path):
+    feed, sizes = feed_rows(inputs.price_lines), {}
+    writer = feed.stream.writeStream.option("checkpointLocation", str(tmp_path))
+    partitions = shuffle_partitions(spark)
+    replay(writer.foreachBatch(lambda batch, number: sizes.update({number: batch.count()})), feed)
+    assert list(sizes) == [0, 1, 2] and sum(sizes.values()) == inputs.price_lines.count()
+    assert shuffle_partitions(spark) == partitions and not spark.streams.active
+
+
 def test_stream_and_batch_loads_do_not_share_a_table(spark, warehouse):
     stream = feed_rows(spark.range(3)).stream
     warehouse.replace("loaded", spark.range(3))

@@ -15,6 +15,7 @@ from reelmarket.functions.genres import MAIN_GENRES, split_genres
 from reelmarket.functions.numbers import positive
 from reelmarket.functions.statistics import logistic
 from reelmarket.operators.joins import lookup_join
+from reelmarket.scratch import materialize
 
 HOLD_OUT_EVERY = 5
 
@@ -57,7 +58,7 @@ def predict_genres(catalogue: DataFrame) -> DataFrame:
     tagged = [F.count_if(F.col("truth")[place]) for place in places]
     total, *counts = training.agg(F.count("*"), *tagged).first()
     shares = [(count + 1) / (total + 2) for count in counts]
-    weights = (
+    weights = materialize(
         training.withColumn("word", F.explode("words"))
         .groupBy("word")
         .agg(F.array(*map(_word_weight, tagged, shares)).alias("weights"))

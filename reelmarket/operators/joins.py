@@ -19,6 +19,7 @@ SALTS_PER_TASK = 16
 # The longest list that is written into a plan as a constant.
 MAX_INLINE_ITEMS = 2_000
 
+_FILTERING_JOINS = ("left_semi", "left_anti")
 _SALT = "_salt"
 _BLOCK = "_block"
 _BYTE_UNITS = "bkmgtp"
@@ -40,18 +41,17 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many ``rows``, however skewed their key, to a ``lookup`` with few rows per key.
 
-    A lookup within the broadcast threshold is broadcast, and ``rows`` is not shuffled. Spark
-    overestimates joins and aggregates, so a lookup that seems too large is first computed and
-    measured. If it really is, the join is salted. ``how`` is ``inner``, ``left``, ``left_semi``
-    or ``left_anti``.
+    A lookup within the broadcast threshold is broadcast, and ``rows`` is not shuffled; otherwise
+    the join is salted. Spark guesses that an aggregate is as large as its input, so materialize a
+    small summary of a large table first. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"A lookup cannot be the preserved side of a join: {how}")
-    if not fits_broadcast(lookup):
-        only_filters = how in ("left_semi", "left_anti")
-        lookup = materialize(lookup.select(key).distinct() if only_filters else lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    if how in _FILTERING_JOINS:
+        lookup = lookup.select(key).distinct()
     return salted_join(rows, lookup, key, how)
 
 

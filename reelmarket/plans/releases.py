@@ -16,6 +16,7 @@ from reelmarket.operators.joins import join_calendar, lookup_join
 from reelmarket.operators.timeseries import by_day, index_by_waiting_date, over_full_span
 from reelmarket.plans.movies import most_popular
 from reelmarket.plans.returns import market_returns
+from reelmarket.scratch import materialize
 
 SECTOR = "sector_name"
 
@@ -50,6 +51,12 @@ def by_release_date(days: DataFrame) -> DataFrame:
     return index_by_waiting_date(days, SECTOR, "release_date", MAX_WAIT_DAYS)
 
 
+def _with_day_zero(movies: DataFrame, days: DataFrame) -> DataFrame:
+    """Pair every movie with each sector's day 0."""
+    days_zero = materialize(by_release_date(days))
+    return lookup_join(movies.select("row_id", "release_date"), days_zero, "release_date")
+
+
 def _waiting_days(majors: DataFrame) -> DataFrame:
     """Pair each release date with every ``trade_date`` that could be its day 0."""
     candidates = F.sequence("release_date", F.date_add("release_date", MAX_WAIT_DAYS))
@@ -71,10 +78,7 @@ def with_release_count(days: DataFrame, majors: DataFrame, key: str = SECTOR) ->
 def next_trading_day(movies: DataFrame, days: DataFrame) -> DataFrame:
     """Match every movie to each sector's first day with a level, on or after its release."""
     levels = days.select(SECTOR, "trade_date", "average_close_price").dropna()
-    matched = lookup_join(
-        movies.select("row_id", "release_date"), by_release_date(levels), "release_date"
-    )
-    return matched.select(
+    return _with_day_zero(movies, levels).select(
         "row_id",
         SECTOR,
         "release_date",
@@ -96,10 +100,7 @@ def window_returns(
         F.col("sector_return").alias("day_return"),
         (over_full_span(growth, SECTOR, 1, span) - 1).alias("return_after"),
     )
-    matched = lookup_join(
-        movies.select("row_id", "release_date"), by_release_date(around), "release_date"
-    )
-    return matched.select("row_id", *around.columns)
+    return _with_day_zero(movies, around).select("row_id", *around.columns)
 
 
 def event_study(

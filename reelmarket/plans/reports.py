@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelmarket.functions.genres import FLAG_PREFIX
 from reelmarket.operators.cleaning import select_with_prefix
 from reelmarket.operators.joins import lookup_join
+from reelmarket.scratch import materialize
 
 REPORT_LENGTH = 10
 
@@ -37,7 +38,7 @@ def companies_by_sector(levels: DataFrame, companies: DataFrame) -> DataFrame:
 def _with_sector_peak(companies: DataFrame, levels: DataFrame) -> DataFrame:
     peaks = levels.groupBy("sector_name").agg(F.max("average_close_price").alias("max_close_price"))
     names = companies.select("symbol", "security_name", "sector_name")
-    return lookup_join(names, peaks, "sector_name")
+    return lookup_join(names, materialize(peaks), "sector_name")
 
 
 def movies_newest_first(entries: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def sector_impact_by_movie(entries: DataFrame, levels: DataFrame) -> DataFrame:
     """
     releases = entries.select(F.col("title").alias("movie_title"), "release_date").distinct()
     level = F.col("average_impact")
-    report = lookup_join(releases, release_day_levels(levels), "release_date").select(
+    day_levels = materialize(release_day_levels(levels))
+    report = lookup_join(releases, day_levels, "release_date").select(
         "movie_title",
         "release_date",
         "sector_name",

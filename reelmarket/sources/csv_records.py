@@ -15,6 +15,7 @@ from reelmarket.functions.columns import computed_once
 from reelmarket.functions.csv_text import first_record, split_fields, split_records, unquote
 from reelmarket.functions.paths import base_name, is_csv
 from reelmarket.operators.joins import estimated_bytes, lookup_join
+from reelmarket.scratch import materialize
 from reelmarket.sources.byte_ranges import read_blocks, read_whole
 from reelmarket.sources.files import list_files, relative_path, scan_binary
 
@@ -96,7 +97,7 @@ def records_of_blocks(blocks: DataFrame) -> DataFrame:
     headers = keyed.where(F.col("block") == 0).select("file", _header().alias("header"))
     # Behind a line end, nothing at the start of a later block is taken for a byte order mark.
     text = F.concat(F.when(F.col("block") == 0, "").otherwise("\n"), "content")
-    return _cut(lookup_join(keyed, headers, "file").withColumn("content", text))
+    return _cut(lookup_join(keyed, materialize(headers), "file").withColumn("content", text))
 
 
 def _header() -> Column:

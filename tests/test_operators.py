@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmarket.operators import cleaning, graph, joins, numbering, timeseries
 from reelmarket.operators.correlation import correlate_series
+from reelmarket.scratch import materialize
 from tests.support import assert_same_rows, assert_same_table, final_plan, tuples
 
 
@@ -52,10 +53,10 @@ def test_salted_join_spreads_even_exact_copies(spark, no_broadcast, separate_tas
     assert largest_task_share(joined) < 0.2
 
 
-def test_lookup_is_measured_when_its_estimate_is_too_large(spark):
+def test_small_summary_of_a_large_table_is_broadcast_once_measured(spark):
     lookup = spark.range(5_000_000).select((F.col("id") % 3).alias("key")).distinct()
     assert not joins.fits_broadcast(lookup)
-    plan = final_plan(joins.lookup_join(spark.range(100).toDF("key"), lookup, "key"))
+    plan = final_plan(joins.lookup_join(spark.range(100).toDF("key"), materialize(lookup), "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 

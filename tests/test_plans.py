@@ -1,6 +1,7 @@
 """The plans have the shape that a large cluster needs."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,16 @@ def test_studies_use_only_equi_joins_and_partitioned_windows(spark, small_dir, n
     assert bool(re.search("Python|Pandas", plan)) == (name in NEEDING_PYTHON)
 
 
+@pytest.mark.parametrize(
+    "name", ["sector_impact_by_movie", "top_companies", "release_window_returns"]
+)
+def test_summaries_of_prices_are_broadcast_by_their_own_size(spark, configure, medium_dir, name):
+    size_of_prices = Path(medium_dir, "price_rows.parquet").stat().st_size
+    configure({"spark.sql.autoBroadcastJoinThreshold": size_of_prices - 1})
+    plan = final_plan(JOBS[name](spark, medium_dir))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_price_lines_are_summed_where_they_are_read(spark, small_dir):
     plan = final_plan(market.sector_percent_change(spark, small_dir))
     before_any_shuffle = plan[: plan.index("FileScan")].rsplit("Exchange", 1)[1]

@@ -110,7 +110,7 @@ def member_records(intact: DataFrame, keep: csv_records.FileChoice) -> DataFrame
         F.col("zip_name").alias("origin"),
         F.col("member_path").alias("file_path"),
         "block",
-        F.col("content").cast("string"),
+        "content",
         ((F.col("block") == 0) & F.col("sha256").isNotNull()).alias("is_whole"),
     )
     records = csv_records.records_of_files(keep(blocks.where("is_whole")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmarket.functions.columns import computed_once
 from reelmarket.functions.csv_text import first_record, split_fields, split_records, unquote
 from reelmarket.functions.paths import base_name, is_csv
-from reelmarket.operators.joins import estimated_bytes, lookup_join
+from reelmarket.operators.joins import lookup_join
 from reelmarket.scratch import materialize
 from reelmarket.sources.byte_ranges import read_blocks, read_whole
 from reelmarket.sources.files import list_files, relative_path, scan_binary
@@ -57,36 +57,52 @@ def read_records(
     """
     keep = keep or FileChoice(F.lit(True))
     scan = scan_binary(spark, folder)
-    files = scan.select(
+    files = scan.select(*listing_columns(spark, folder, origin), "content")
+    listing = keep(files.drop("content"))
+    # A condition prunes Spark's own scan, but a join would come after it had read the files.
+    if keep.names is None:
+        small = keep(files.where(F.col("size") <= block_bytes))
+        records = _with_large_files(records_of_files(small), listing, block_bytes)
+    else:
+        records = records_of_listing(materialize(listing), block_bytes)
+    if not with_empty_files:
+        return records
+
+    empty = keep(list_files(scan, folder)).join(files, "file_path", "left_anti")
+    blanks = empty.withColumns({"origin": F.lit(origin), "content": F.lit("")})
+    return records.union(records_of_files(blanks))
+
+
+def listing_columns(spark: SparkSession, folder: str, origin: str = "") -> list[Column]:
+    """Return the columns that describe each file of a scan without opening it."""
+    return [
         F.lit(origin).alias("origin"),
         relative_path(spark, folder).alias("file_path"),
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_size").alias("size"),
-        "content",
-    )
-    is_large = F.col("size") > block_bytes
-    small, large = files.where(~is_large), files.where(is_large).drop("content")
+    ]
+
+
+def records_of_listing(listing: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Read the records of the files that a table of ``listing_columns`` names."""
+    total_bytes, largest = listing.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    small = listing.where(F.col("size") <= block_bytes)
+    records = records_of_files(read_whole(small, total_bytes))
+    return records if largest <= block_bytes else _with_large_files(records, listing, block_bytes)
 
-    # A condition prunes Spark's listing, but a join would come after the files had been read.
-    if keep.names is None:
-        texts = keep(small)
-    else:
-        texts = read_whole(keep(small.drop("content")), estimated_bytes(scan))
-    texts = texts.select(*FILE, F.col("content").cast("string"))
-    if with_empty_files:
-        empty = keep(list_files(scan, folder)).join(files, "file_path", "left_anti")
-        texts = texts.union(empty.select(F.lit(origin), "file_path", F.lit("")))
-    records = records_of_files(texts)
 
+def _with_large_files(records: DataFrame, listing: DataFrame, block_bytes: int) -> DataFrame:
+    large = listing.where(F.col("size") > block_bytes)
     (large_bytes,) = large.agg(F.sum("size")).first()
     if not large_bytes:
         return records
-    return records.union(records_of_blocks(read_blocks(keep(large), block_bytes, large_bytes)))
+    return records.union(records_of_blocks(read_blocks(large, block_bytes, large_bytes)))
 
 
 def records_of_files(files: DataFrame) -> DataFrame:
-    """Cut whole texts, held in ``content``, into records without a shuffle."""
-    return _cut(files.withColumn("block", F.lit(0)).select("*", computed_once(header=_header())))
+    """Cut whole files, held in ``content``, into records without a shuffle."""
+    texts = files.withColumns({"block": F.lit(0), "content": F.col("content").cast("string")})
+    return _cut(texts.select("*", computed_once(header=_header())))
 
 
 def records_of_blocks(blocks: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from reelmarket.operators.cleaning import null_non_finite
 from reelmarket.operators.ranking import top_per_group
 from reelmarket.plans import deliveries
 from reelmarket.plans.returns import SYMBOL_DAY, usable_closes
-from reelmarket.sources.csv_records import records_of_files
+from reelmarket.scratch import materialize
+from reelmarket.sources.csv_records import records_of_listing
 from reelmarket.warehouse import updates
 from reelmarket.warehouse.store import Warehouse
 
@@ -22,15 +23,29 @@ DISTINCT_LINES = "distinct_lines"
 RECENT_CLOSES = "recent_closes"
 ARRIVALS = "arrivals"
 
+_STOCK_SCHEMA = (
+    "stock_id string, trade_date date, open double, high double, low double, close double, "
+    "adj_close double, volume bigint"
+)
 _RECENT_CLOSE_SCHEMA = "symbol string, trade_date date, line_id bigint, close double"
 
 
 def load_ticker_files(
     warehouse: Warehouse, files: DataFrame, sector_map: DataFrame
 ) -> DataStreamWriter:
-    """Append the typed lines of arriving allow-listed ticker files, each file once."""
-    tickers = deliveries.ticker_files(sector_map)(files)
-    return warehouse.stream_into(STOCKS, deliveries.price_lines(records_of_files(tickers)))
+    """Append the typed lines of arriving allow-listed ticker files, each file once.
+
+    The stream only names the files. Each batch reads them as a folder load does, so that no
+    unlisted file is opened and a huge one is shared among tasks.
+    """
+    tickers = deliveries.ticker_files(sector_map)
+    warehouse.create_empty(STOCKS, StructType.fromDDL(_STOCK_SCHEMA))
+
+    def append(batch: DataFrame, number: int) -> None:
+        lines = deliveries.price_lines(records_of_listing(batch))
+        warehouse.append(STOCKS, lines, "stream", number)
+
+    return _for_each_batch(warehouse, STOCKS, tickers(files), append)
 
 
 def drop_repeated_lines(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
@@ -63,9 +78,10 @@ def track_sector_performance(
     So the table is the state, and the batch number keeps a replayed batch from counting twice.
     """
     updates.create_sector_performance(warehouse)
+    sectors = materialize(symbols)
 
     def add(batch: DataFrame, number: int) -> None:
-        updates.add_to_sector_performance(warehouse, batch, symbols, "stream", number)
+        updates.add_to_sector_performance(warehouse, batch, sectors, "stream", number)
 
     return _for_each_batch(warehouse, updates.SECTOR_PERFORMANCE, lines, add)
 

@@ -1,11 +1,11 @@
 """Folders that are watched for new files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from reelmarket.sources.files import BINARY_FILE_SCHEMA, relative_path
+from reelmarket.sources.csv_records import listing_columns
+from reelmarket.sources.files import BINARY_FILE_SCHEMA
 
 FILES_PER_BATCH = 10_000
 
@@ -23,13 +23,9 @@ def watch_rows(
 def watch_files(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the text files that appear below ``folder``, as ``file_path`` and ``content``."""
+    """Stream the names and sizes of the files that appear below ``folder``."""
     files = _watcher(spark, files_per_batch).load(folder, "binaryFile", BINARY_FILE_SCHEMA)
-    return files.select(
-        F.lit("").alias("origin"),
-        relative_path(spark, folder).alias("file_path"),
-        F.col("content").cast("string"),
-    )
+    return files.select(*listing_columns(spark, folder))
 
 
 def _watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

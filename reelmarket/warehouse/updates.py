@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmarket.concurrency import run_each
 from reelmarket.operators.numbering import number_rows
 from reelmarket.operators.ranking import latest_per_key
 from reelmarket.plans import staging, star
@@ -127,12 +128,19 @@ def _overlay(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Data
 def load_price_lines(
     warehouse: Warehouse, lines: DataFrame, sector_map: DataFrame, directory: DataFrame, load: str
 ) -> None:
-    """Stage a named load of raw lines after the earlier ones and refresh the sector performance."""
+    """Stage a named load of raw lines after the earlier ones and refresh the sector performance.
+
+    Each table records the load for itself, so a retry completes whichever step had failed.
+    """
     stocks = staging.stocks_table(lines, sector_map)
+    symbols = staging.listed_sectors(directory, sector_map)
     warehouse.create_empty(PRICE_LOADS, stocks.schema)
-    warehouse.append(PRICE_LOADS, stocks, load)
     create_sector_performance(warehouse)
-    add_to_sector_performance(warehouse, lines, staging.listed_sectors(directory, sector_map), load)
+    steps = [
+        lambda: warehouse.append(PRICE_LOADS, stocks, load),
+        lambda: add_to_sector_performance(warehouse, lines, symbols, load),
+    ]
+    run_each(warehouse.spark, lambda step: step(), steps)
 
 
 def create_sector_performance(warehouse: Warehouse) -> None:

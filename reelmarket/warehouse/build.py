@@ -64,7 +64,7 @@ def build_if_empty(warehouse: Warehouse, raw: RawData) -> None:
 def rebuild_star(warehouse: Warehouse, watch_list: DataFrame) -> None:
     """Replace the star tables from the staged ones.
 
-    New input shifts the surrogate keys, so the facts are published together with the dimensions.
+    New input shifts the surrogate keys, so no table is published until all five are written.
     """
     sectors = star.with_sector_id(staging.symbol_sectors(warehouse.read("symbols")))
     warehouse.replace_together(_star_builders(warehouse, watch_list, lambda: sectors))

@@ -17,8 +17,8 @@ REQUIRED_COLUMNS = {"dim_movie": [flag_name(genre) for genre in USUAL_GENRES if
 def refresh(warehouse: Warehouse) -> DataFrame:
     """Publish the reports in the ``reports`` area and describe each as it was stored.
 
-    They appear together. If one fails, its error is raised and the earlier results stay. The
-    warehouse's tables are left registered by name, ready for a caller's own SQL.
+    None is published until all are written. If one fails, its error is raised and the earlier
+    results stay. The warehouse's tables are left registered by name, for a caller's own SQL.
     """
     warehouse.register_tables()
     entries, companies, performance = map(warehouse.read, TABLES)

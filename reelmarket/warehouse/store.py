@@ -87,7 +87,10 @@ class Warehouse:
         return [self._folder(name, path) for path in self._require(name).folders.values()]
 
     def superseded_folders(self, name: str) -> list[str]:
-        """Return the folders that the table no longer uses, for a retention policy to remove."""
+        """Return the folders that the table does not use, for a retention policy to remove.
+
+        Ask only while no write is running, whose folder is not in use yet either.
+        """
         used = {path.split("/")[0] for path in self._require(name).folders.values()}
         entries = set(filesystem.list_names(self.spark, self._folder(name))) - used
         return [self._folder(name, entry) for entry in sorted(entries) if entry.startswith("data-")]

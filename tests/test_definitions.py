@@ -4,6 +4,7 @@ import pytest
 
 from reelmarket.jobs import definitions
 from reelmarket.jobs.registry import JOBS
+from tests import datasets
 from tests.support import assert_same_table, defined
 
 DEFINED_JOBS = sorted(JOBS.keys() & definitions.names())
@@ -30,3 +31,18 @@ def test_on_empty_tables(spark, empty_dir, name):
         assert_same_table(result, defined(empty_dir, name))
     elif "table_name" not in result.column_names:
         assert result.num_rows == 0
+
+
+@pytest.mark.parametrize(
+    "name", ["stage_movies", "dim_time", "sector_period_rollup", "upsert_prices", "trading_gaps"]
+)
+def test_on_extreme_ids_and_dates_before_the_calendar_reform(spark, tmp_path, name):
+    tables = datasets.worked_example()
+    for table, id_column, date_column in [
+        ("movie_rows", "row_id", "release_date"),
+        ("price_rows", "line_id", "trade_date"),
+    ]:
+        tables[table][0] |= {id_column: 2**63 - 1, date_column: "1582-10-10"}
+        tables[table][1] |= {id_column: -(2**63), date_column: "1899-12-31"}
+    data_dir = datasets.write(tmp_path, tables)
+    assert_same_table(JOBS[name](spark, data_dir), defined(data_dir, name))

@@ -54,9 +54,9 @@ def parse_whole(text: ColumnOrName) -> Column:
 
 def _cast_decimal_text(text: Column) -> Column:
     """Cast to double, but not the Java literals that a cast takes, such as ``12d`` or ``0x1p3``."""
-    ends_in_letter = text.cast("binary").substr(-1, 1) > b"9"
-    is_literal = ends_in_letter | text.contains("x") | text.contains("X")
-    return F.when(~is_literal, text.try_cast("double"))
+    has_no_suffix = F.rtrim(text).cast("binary").substr(-1, 1).between(b".", b"9")
+    is_hexadecimal = text.contains("x") | text.contains("X")
+    return F.when(has_no_suffix & ~is_hexadecimal, text.try_cast("double"))
 
 
 def percent_change(value: ColumnOrName, previous: ColumnOrName) -> Column:

@@ -70,7 +70,7 @@ def test_whole_numbers_stop_at_64_bits(apply):
 
 def test_only_decimal_numbers_parse(apply):
     assert apply(numbers.parse_number, ["1e3", "-.5", "+2.", " 7 "]) == [1000, -0.5, 2, 7]
-    texts = ["", ".", "-", "1,204.5", "NaN", "Infinity", "1e999", "12d", "0x1p3"]
+    texts = ["", ".", "-", "1,204.5", "NaN", "Infinity", "1e999", "12d", "3F ", "3f\t", "0x1p3"]
     assert set(apply(numbers.parse_number, texts)) == {None}
 
 

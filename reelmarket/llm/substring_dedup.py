@@ -52,6 +52,9 @@ _REPORT = (
     "removed array<struct<start: long, end: long>>"
 )
 
+# Some arrays of keys, each with the ids of the documents that they are picked for.
+_Picks = list[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class _Sightings:
@@ -67,9 +70,9 @@ class _Sightings:
     def sorted(self) -> "_Sightings":
         return self[np.argsort(self.routes)]
 
-    def by_document(self) -> "_Sightings":
-        """Route by document, which spreads the sightings of a popular hash over all shards."""
-        return _Sightings(mix(self.doc_ids.view(np.uint64)), self.keys, self.doc_ids).sorted()
+    def settled(self, shard_count: int) -> Columns:
+        """Return packs that need no comparison, and only pass through the shards."""
+        return _by_document(self.keys, self.doc_ids).packs(_SETTLED, shard_count)
 
     def packs(self, role: int, shard_count: int) -> Columns:
         """Return one row per shard of these sorted sightings."""
@@ -96,38 +99,56 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if min_words < 1:
         raise ValueError("A repeat needs at least one word.")
     texts = numbered_texts(docs)
-    ordered = texts.where(F.col("doc_id").isNotNull())
+    numbered = texts.where(F.col("doc_id").isNotNull())
     tasks = shuffle_partitions(docs.sparkSession)
-    text_bytes = ordered.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    text_bytes = numbered.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shard_count = tasks * math.ceil(text_bytes / SHARD_BYTES / tasks)
     block = (min_words + 1) // 2
 
-    probes = map_texts(ordered, partial(_index_and_probe, block, shard_count), _PACKS, BATCH_BYTES)
-    hits = _decide(probes, _anchor_hits)
-    extend = partial(_extend, block, min_words, shard_count)
-    extensions = map_texts(ordered.join(hits, "doc_id"), extend, _PACKS, BATCH_BYTES)
-    repeats = _decide(extensions, _later_extensions)
+    def emit(rows: DataFrame, function: Callable[..., Iterator[Columns]]) -> DataFrame:
+        # What a chunk settles depends on its members, so a retried task must cut the same chunks.
+        return map_texts(rows.sortWithinPartitions("doc_id", "text"), function, _PACKS, BATCH_BYTES)
+
+    probes = emit(numbered, partial(_index_and_probe, block, shard_count))
+    hits = _decide(probes, _anchor_hits, shard_count)
+    with_hits = numbered.join(hits, "doc_id")
+    extensions = emit(with_hits, partial(_extend, block, min_words, shard_count))
+    repeats = _decide(extensions, _later_extensions, shard_count)
     return map_texts(texts.join(repeats, "doc_id", "left"), partial(_cut, min_words), _REPORT)
 
 
-def _decide(
-    packs: DataFrame, choose: Callable[[pa.Table], list[tuple[np.ndarray, np.ndarray]]]
-) -> DataFrame:
-    """Let ``choose`` pick keys and documents in every shard; return each document's ``keys``."""
+def _decide(packs: DataFrame, choose: Callable[[pa.Table], _Picks], shard_count: int) -> DataFrame:
+    """Let ``choose`` pick keys and documents in every shard; return each document's ``keys``.
+
+    The picks travel back packed as well, since a document's keys are scattered over all shards.
+    """
+
+    def reply(shard: pa.Table) -> Columns:
+        keys, doc_ids = map(np.concatenate, zip(*choose(shard)))
+        return _by_document(keys.astype(np.int64), doc_ids).packs(_SETTLED, shard_count)
+
+    def gather(shard: pa.Table) -> Columns:
+        keys, doc_ids = _unpacked(shard, _SETTLED, np.int64)
+        order = np.argsort(doc_ids)
+        offsets = run_offsets(doc_ids[order])
+        return {"doc_id": doc_ids[order[offsets[:-1]]], "keys": as_lists(keys[order], offsets)}
+
+    replies = _map_shards(packs, reply, _PACKS)
+    return store(_map_shards(replies, gather, "doc_id long, keys array<long>"))
+
 
-    def reply(table: pa.Table) -> Iterator[Columns]:
+def _map_shards(packs: DataFrame, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    def each_shard(table: pa.Table) -> Iterator[Columns]:
         offsets = run_offsets(table["shard"].to_numpy())
-        for start, end in zip(offsets, offsets[1:]):
-            keys, doc_ids = map(np.concatenate, zip(*choose(table[start:end])))
-            order = np.argsort(doc_ids)
-            runs = run_offsets(doc_ids[order])
-            listed = as_lists(keys[order].astype(np.int64), runs)
-            yield {"doc_id": doc_ids[order[runs[:-1]]], "keys": listed}
+        return (function(table[start:end]) for start, end in zip(offsets, offsets[1:]))
 
     dealt = packs.repartitionById(shuffle_partitions(packs.sparkSession), "shard")
-    replies = map_groups(dealt, "shard", reply, "doc_id long, keys array<long>")
-    gathered = F.flatten(F.collect_list("keys")).alias("keys")
-    return store(replies.repartition("doc_id").groupBy("doc_id").agg(gathered))
+    return map_groups(dealt, "shard", each_shard, schema)
+
+
+def _by_document(keys: np.ndarray, doc_ids: np.ndarray) -> _Sightings:
+    """Route by document, which also spreads the sightings of a popular hash over all shards."""
+    return _Sightings(mix(doc_ids.view(np.uint64)), keys, doc_ids).sorted()
 
 
 def _index_and_probe(block: int, shard_count: int, chunk: pa.RecordBatch) -> Iterator[Columns]:
@@ -143,12 +164,12 @@ def _index_and_probe(block: int, shard_count: int, chunk: pa.RecordBatch) -> Ite
     offsets = run_offsets(probes.routes)
     sizes = np.diff(offsets)
     is_sent = np.repeat(sizes <= MAX_SHARED_PROBES, sizes)
-    yield probes[~is_sent].by_document().packs(_SETTLED, shard_count)
+    yield probes[~is_sent].settled(shard_count)
     is_sent[offsets[:-1]] = True
     yield probes[is_sent].packs(_OPEN, shard_count)
 
 
-def _anchor_hits(shard: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+def _anchor_hits(shard: pa.Table) -> _Picks:
     """Pick the probes that hit an anchor, unless that is only a block finding itself."""
     anchors, _ = _unpacked(shard, _ANCHOR, np.uint32)
     keys, doc_ids = _unpacked(shard, _OPEN, np.uint32)
@@ -178,12 +199,12 @@ def _extend(block: int, width: int, shard_count: int, chunk: pa.RecordBatch) ->
         doc_ids=chunk["doc_id"].to_numpy()[words.owners()[firsts]],
     ).sorted()
     is_later = _is_later(extensions.routes, extensions.doc_ids)
-    yield extensions[is_later].by_document().packs(_SETTLED, shard_count)
+    yield extensions[is_later].settled(shard_count)
     earliest = extensions[~is_later]
     yield earliest[run_offsets(earliest.routes)[:-1]].packs(_OPEN, shard_count)
 
 
-def _later_extensions(shard: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+def _later_extensions(shard: pa.Table) -> _Picks:
     """Pick the extensions that a document with a smaller id has too."""
     keys, doc_ids = _unpacked(shard, _OPEN, np.uint64)
     order = np.argsort(keys)

@@ -125,11 +125,11 @@ def fit(docs: DataFrame, table_bits: int = 18, rounds: int = 4) -> LanguageModel
     weights = np.zeros((1 << table_bits, BRANCHES), np.float32)
     maxent = MaxEnt(frequent, branch_priors(slot_masses), weights)
     shard_count = max(1, math.ceil(tokens.sum() / rounds / SHARD_TOKENS))
-    draw = F.xxhash64("doc_id", "text")
+    draw, shard = F.xxhash64("doc_id", "text"), F.pmod(F.hash("draw"), shard_count)
     visits = np.zeros(len(weights))
     for number in range(rounds):
         share = texts.select("text", draw.alias("draw")).where(F.pmod("draw", rounds) == number)
-        shards = share.repartition(shard_count, "draw").sortWithinPartitions("draw")
+        shards = share.repartitionById(shard_count, shard).sortWithinPartitions("draw")
         maxent, visits = _train_round(maxent, visits, shards)
     return LanguageModel(counts, int(tokens.sum()), int(types.sum()), slot_masses, maxent)
 

@@ -156,8 +156,9 @@ def _train_round(
     """Average the shards' updates, each row weighted by how often each shard visited it."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        local = replace(maxent, weights=maxent.weights.copy())
-        visits = earlier_visits.copy()
+        # A plain copy would keep the unpickled dtypes, with which ``ufunc.at`` is 20 times slower.
+        local = replace(maxent, weights=maxent.weights.astype(np.float32))
+        visits = earlier_visits.astype(np.float64)
         rng = np.random.default_rng(0)
         for chunk in text_chunks(batches):
             local.descend(tokenize(chunk["text"]), visits, rng)

@@ -5,13 +5,14 @@ each archive's directory and deals its members into shares; the next inflates th
 parallel, each member as a stream of blocks.
 """
 
+import codecs
 import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import count
@@ -21,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmarket.operators.joins import estimated_bytes, lookup_join
+from reelmarket.operators.joins import lookup_join
+from reelmarket.scratch import materialize_and_measure
 from reelmarket.sources import csv_records
-from reelmarket.sources.files import list_files, open_in_task, scan_binary
+from reelmarket.sources.files import in_batches, list_files, open_in_task
+from reelmarket.sources.quoting import MAY_OPEN, QUOTED, state_after
 
 # The uncompressed bytes that one task inflates from one archive.
 SHARE_BYTES = 128 * 1024 * 1024
@@ -43,7 +46,6 @@ _BLOCKS = pa.schema(
         "damage": pa.string(),
     }
 )
-_BATCH_BYTES = 16 * 1024 * 1024
 _SMALL_ARCHIVE_BYTES = 1024 * 1024
 
 # What damaged, encrypted or unsupported archives raise. A storage failure is an OSError and is
@@ -72,10 +74,12 @@ def extract_blocks(
     The last block carries the member's ``byte_count`` and ``sha256``. A share that cannot be
     read gives a row that names the ``damage``.
     """
-    scan = scan_binary(spark, folder)
-    expected_shares = estimated_bytes(scan) * _USUAL_INFLATION // SHARE_BYTES
+    # Markers such as _SUCCESS and .DS_Store are not downloads.
+    is_marker = F.col("uri").rlike(r"/[._][^/]*\z") & ~F.col("uri").endswith(".zip")
+    listing = list_files(spark, folder).where(~is_marker)
+    archives, total_bytes = materialize_and_measure(listing, F.coalesce(F.sum("size"), F.lit(0)))
+    expected_shares = total_bytes * _USUAL_INFLATION // SHARE_BYTES
     tasks = max(spark.sparkContext.defaultParallelism, expected_shares)
-    archives = list_files(scan, folder)
     shares = archives.mapInArrow(partial(_deal, share_bytes), from_arrow_schema(_SHARES))
     return shares.repartition(tasks).mapInArrow(
         partial(_inflate, block_bytes), from_arrow_schema(_BLOCKS)
@@ -156,11 +160,12 @@ def _member_ranges(uri: str, share_bytes: int) -> Iterator[tuple[int, int]]:
 
 def _inflate(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from _in_batches(
+        blocks = (
             {"zip_name": share["zip_name"], **block}
             for share in batch.to_pylist()
             for block in _share_blocks(share, block_bytes)
         )
+        yield from in_batches(blocks, _BLOCKS)
 
 
 def _share_blocks(share: dict, block_bytes: int) -> Iterator[dict]:
@@ -187,7 +192,7 @@ def _member_blocks(stream: zipfile.ZipExtFile, block_bytes: int) -> Iterator[dic
     digest = hashlib.sha256()
     size = 0
     for number in count():
-        content = _read_records(stream, block_bytes)
+        content = _read_records(stream, block_bytes, number == 0)
         digest.update(content)
         size += len(content)
         block = {"member_path": stream.name, "block": number, "content": content}
@@ -197,25 +202,12 @@ def _member_blocks(stream: zipfile.ZipExtFile, block_bytes: int) -> Iterator[dic
         yield block
 
 
-def _read_records(stream: zipfile.ZipExtFile, at_least: int) -> bytes:
+def _read_records(stream: zipfile.ZipExtFile, at_least: int, is_first: bool) -> bytes:
     """Read this many bytes, and on to the first line end that is not inside quotes."""
-    pieces = [stream.read(at_least)]
-    quotes = pieces[0].count(b'"')
-    for line in stream:
-        pieces.append(line)
-        quotes += line.count(b'"')
-        if quotes % 2 == 0:
-            break
+    pieces = [stream.read(at_least) + stream.readline()]
+    if stream.peek(1):
+        state = state_after(MAY_OPEN, pieces[0].removeprefix(codecs.BOM_UTF8 if is_first else b""))
+        while state == QUOTED and (line := stream.readline()):
+            pieces.append(line)
+            state = state_after(state, line)
     return b"".join(pieces)
-
-
-def _in_batches(blocks: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
-    for block in blocks:
-        pending.append(block)
-        size += len(block.get("content", b""))
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
-            pending, size = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, _BLOCKS)

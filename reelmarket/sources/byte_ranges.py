@@ -1,13 +1,13 @@
 """Read the files named in a table, and large CSV files in parallel as blocks of whole records.
 
-A line break ends a record only if an even number of quotes precedes it, which a task that starts
-in mid-file cannot know. So a first pass counts the quotes in each byte range and notes where a
-record would start in either case. A running sum over the ranges picks the right starts, and a
-second pass reads from start to start. Only offsets are shuffled. This is the two-pass scheme
+Whether a line break ends a record depends on the quotes before it, which a task that starts in
+mid-file cannot know. So a first pass notes, for each state in which a byte range might be entered,
+where its first record starts and in which state it ends. Chaining those picks the right starts,
+and a second pass reads from start to start. Only offsets are shuffled. This is the two-pass scheme
 described by Ge et al. in "Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019).
 """
 
-import io
+import codecs
 import math
 from collections.abc import Callable, Iterator
 
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from reelmarket.sources.files import open_in_task
+from reelmarket.sources.files import in_batches, open_in_task
+from reelmarket.sources.quoting import MAY_OPEN, STATES, first_record_end, state_after
 
 TASK_BYTES = 128 * 1024 * 1024
 
@@ -31,19 +32,14 @@ def read_whole(files: DataFrame, total_bytes: int) -> DataFrame:
 
 def read_blocks(files: DataFrame, block_bytes: int, total_bytes: int) -> DataFrame:
     """Like ``read_whole``, but with a row for each numbered ``block`` of a file."""
-    offset = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes)))
-    ranges = files.withColumn("start", offset).withColumn("stop", F.col("start") + block_bytes)
-    findings = dict.fromkeys(["quotes", "start_if_even", "start_if_odd"], pa.int64())
+    step = max(block_bytes, len(codecs.BOM_UTF8))
+    offset = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(step)))
+    ranges = files.withColumn("start", offset).withColumn("stop", F.col("start") + step)
+    findings = dict.fromkeys(["record_starts", "end_states"], pa.list_(pa.int64()))
     probed = _map_ranges(ranges, total_bytes, _probe, findings)
+    starts = probed.groupBy("uri").applyInArrow(_chain, ranges.drop("stop").schema)
 
     in_order = Window.partitionBy("uri").orderBy("start")
-    is_even = (F.sum("quotes").over(in_order) - F.col("quotes")) % 2 == 0
-    lead_in = (
-        F.when(F.col("start") == 0, 0)
-        .when(is_even, F.col("start_if_even"))
-        .otherwise(F.col("start_if_odd"))
-    )
-    starts = probed.withColumn("start", F.col("start") + lead_in).dropna(subset="start")
     blocks = starts.select(
         *files.columns,
         (F.row_number().over(in_order) - 1).cast("long").alias("block"),
@@ -54,39 +50,47 @@ def read_blocks(files: DataFrame, block_bytes: int, total_bytes: int) -> DataFra
 
 
 def _read(ranges: DataFrame, total_bytes: int) -> DataFrame:
-    contents = _map_ranges(ranges, total_bytes, lambda data: [data], {"content": pa.binary()})
+    contents = _map_ranges(ranges, total_bytes, lambda _, data: [data], {"content": pa.binary()})
     return contents.drop("uri", "size", "start", "stop")
 
 
-def _probe(data: bytes) -> list[int | None]:
-    """Count the quotes, and find the ends of the first lines with an even and an odd total."""
-    ends, quotes, lines = {}, 0, io.BytesIO(data)
-    total = data.count(b'"')
-    for line in lines:
-        quotes += line.count(b'"')
-        if line.endswith(b"\n"):
-            ends.setdefault(quotes % 2, lines.tell())
-        if len(ends) == 2 or quotes == total:
-            break
-    return [total, ends.get(0), ends.get(1)]
+def _probe(start: int, data: bytes) -> list[list[int | None]]:
+    """Return the range's first record start and its end state, for each state at its start."""
+    if start == 0:
+        return [[0], [state_after(MAY_OPEN, data.removeprefix(codecs.BOM_UTF8))]]
+    ends = [first_record_end(state, data) for state in STATES]
+    return [[end and start + end for end in ends], [state_after(state, data) for state in STATES]]
+
+
+def _chain(ranges: pa.Table) -> pa.Table:
+    """Follow the states through one file's ranges, and keep the true record starts."""
+    ranges = ranges.sort_by("start")
+    state, starts = MAY_OPEN, []
+    for found in ranges.select(["record_starts", "end_states"]).to_pylist():
+        starts.append(found["record_starts"][state])
+        state = found["end_states"][state]
+    files = ranges.drop_columns(["start", "stop", "record_starts", "end_states"])
+    return files.append_column("start", pa.array(starts, pa.int64())).drop_null()
 
 
 def _map_ranges(
     ranges: DataFrame,
     total_bytes: int,
-    describe: Callable[[bytes], list],
+    describe: Callable[[int, bytes], list],
     added: dict[str, pa.DataType],
 ) -> DataFrame:
     """Read each row's bytes from ``start`` to ``stop`` and add what ``describe`` makes of them."""
     schema = pa.schema([*to_arrow_schema(ranges.schema), *added.items()])
 
+    def read_range(row: dict) -> dict:
+        system, path = open_in_task(row["uri"])
+        with system.open_input_file(path) as file:
+            data = file.read_at(row["stop"] - row["start"], row["start"])
+        return row | dict(zip(added, describe(row["start"], data)))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                system, path = open_in_task(row["uri"])
-                with system.open_input_file(path) as file:
-                    data = file.read_at(row["stop"] - row["start"], row["start"])
-                yield pa.RecordBatch.from_pylist([row | dict(zip(added, describe(data)))], schema)
+            yield from in_batches(map(read_range, batch.to_pylist()), schema)
 
     cores = ranges.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(total_bytes / TASK_BYTES))

@@ -15,9 +15,9 @@ from reelmarket.functions.columns import computed_once
 from reelmarket.functions.csv_text import first_record, split_fields, split_records, unquote
 from reelmarket.functions.paths import base_name, is_csv
 from reelmarket.operators.joins import lookup_join
-from reelmarket.scratch import materialize
+from reelmarket.scratch import materialize, materialize_and_measure
 from reelmarket.sources.byte_ranges import read_blocks, read_whole
-from reelmarket.sources.files import list_files, relative_path, scan_binary
+from reelmarket.sources.files import list_files, relative_path
 
 # A file up to this size is read whole; a larger one is shared out in blocks of about this size.
 BLOCK_BYTES = 8 * 1024 * 1024
@@ -46,31 +46,16 @@ def read_records(
     folder: str,
     keep: FileChoice | None = None,
     origin: str = "",
-    with_empty_files: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Read the records of the ``.csv`` files below ``folder``.
+    """Read the records of the ``.csv`` files below ``folder``, whatever their names and sizes.
 
-    Only the files that ``keep`` chooses are opened. As everywhere in Spark, names that start with
-    a dot or an underscore are hidden. Spark also passes over files of zero bytes;
-    ``with_empty_files`` finds them in the listing.
+    Only the files that ``keep`` chooses are opened.
     """
     keep = keep or FileChoice(F.lit(True))
-    scan = scan_binary(spark, folder)
-    files = scan.select(*listing_columns(spark, folder, origin), "content")
-    listing = keep(files.drop("content"))
-    # A condition prunes Spark's own scan, but a join would come after it had read the files.
-    if keep.names is None:
-        small = keep(files.where(F.col("size") <= block_bytes))
-        records = _with_large_files(records_of_files(small), listing, block_bytes)
-    else:
-        records = records_of_listing(materialize(listing), block_bytes)
-    if not with_empty_files:
-        return records
-
-    empty = keep(list_files(scan, folder)).join(files, "file_path", "left_anti")
-    blanks = empty.withColumns({"origin": F.lit(origin), "content": F.lit("")})
-    return records.union(records_of_files(blanks))
+    listing = keep(list_files(spark, folder)).withColumn("origin", F.lit(origin))
+    listing, sizes = materialize_and_measure(listing, _small_and_large_bytes(block_bytes))
+    return _records(listing, block_bytes, *sizes)
 
 
 def listing_columns(spark: SparkSession, folder: str, origin: str = "") -> list[Column]:
@@ -85,18 +70,23 @@ def listing_columns(spark: SparkSession, folder: str, origin: str = "") -> list[
 
 def records_of_listing(listing: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Read the records of the files that a table of ``listing_columns`` names."""
-    total_bytes, largest = listing.agg(F.sum("size"), F.max("size")).fillna(0).first()
-    small = listing.where(F.col("size") <= block_bytes)
-    records = records_of_files(read_whole(small, total_bytes))
-    return records if largest <= block_bytes else _with_large_files(records, listing, block_bytes)
+    (sizes,) = listing.agg(_small_and_large_bytes(block_bytes)).first()
+    return _records(listing, block_bytes, *sizes)
+
+
+def _small_and_large_bytes(block_bytes: int) -> Column:
+    size = F.col("size")
+    sums = [F.sum(F.when(side, size)) for side in (size <= block_bytes, size > block_bytes)]
+    return F.array(*(F.coalesce(total, F.lit(0)) for total in sums))
 
 
-def _with_large_files(records: DataFrame, listing: DataFrame, block_bytes: int) -> DataFrame:
-    large = listing.where(F.col("size") > block_bytes)
-    (large_bytes,) = large.agg(F.sum("size")).first()
+def _records(listing: DataFrame, block_bytes: int, small_bytes: int, large_bytes: int) -> DataFrame:
+    is_small = F.col("size") <= block_bytes
+    records = records_of_files(read_whole(listing.where(is_small), small_bytes))
     if not large_bytes:
         return records
-    return records.union(records_of_blocks(read_blocks(large, block_bytes, large_bytes)))
+    blocks = read_blocks(listing.where(~is_small), block_bytes, large_bytes)
+    return records.union(records_of_blocks(blocks))
 
 
 def records_of_files(files: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ _UNSAFE_IN_PATH = re.compile(r"(?:\A|(?<=/))[._/]|/\Z|[:%]")
 _ESCAPES = {"%2E": ".", "%5F": "_", "%2F": "/", "%3A": ":", "%25": "%"}
 
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
+_ENTRIES = "uri string, size bigint"
+_BATCH_BYTES = 16 * 1024 * 1024
 
 # Connecting to a remote store can take longer than reading a small file from it.
 _connections: dict[str, tuple[FileSystem, str]] = {}
@@ -39,16 +42,31 @@ def relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_p
     return path
 
 
-def scan_binary(spark: SparkSession, folder: str) -> DataFrame:
-    """Return Spark's scan of all non-empty files below ``folder``, one row per file."""
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Return ``file_path``, ``uri`` and ``size`` of every file below ``folder``.
 
-
-def list_files(scan: DataFrame, folder: str) -> DataFrame:
-    """Return ``uri`` and ``file_path`` of every file behind a scan, the empty ones included."""
-    spark = scan.sparkSession
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return uris.withColumn("file_path", relative_path(spark, folder, "uri"))
+    Tasks list the folder's subfolders in parallel. Unlike Spark's own listing, this one has the
+    empty files too, and those whose names start with a dot or an underscore.
+    """
+    root = F.lit(_escaped_uri(spark, folder)).alias("uri")
+    start = spark.range(0, 1, 1, 1).select(root, F.lit(None).cast("long").alias("size"))
+    top = start.mapInArrow(partial(_expand_folders, False), _ENTRIES)
+    spread = top.repartition(spark.sparkContext.defaultParallelism, "uri")
+    files = spread.mapInArrow(partial(_expand_folders, True), _ENTRIES).dropna()
+    return files.select(relative_path(spark, folder, "uri").alias("file_path"), "uri", "size")
+
+
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches with a bounded amount of ``content``."""
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += len(row.get("content", b""))
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(pending, schema)
+            pending, size = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending, schema)
 
 
 def open_in_task(uri: str) -> tuple[FileSystem, str]:
@@ -70,7 +88,7 @@ def land_files(files: DataFrame, folder: str) -> str:
     spark = files.sparkSession
     if filesystem.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    root_uri = quote(filesystem.qualify(spark, folder), safe="/:@")
+    root_uri = _escaped_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_in_task(root_uri)
@@ -90,5 +108,23 @@ def land_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
+def _escaped_uri(spark: SparkSession, folder: str) -> str:
+    return quote(filesystem.qualify(spark, folder), safe="/:@").rstrip("/")
+
+
+def _expand_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, which is an entry without a size, with the entries in it."""
+    for batch in batches:
+        yield batch.drop_null()
+        for uri in batch["uri"].filter(batch["size"].is_null()).to_pylist():
+            system, path = open_in_task(uri)
+            entries = [
+                {"uri": uri + quote(entry.path[len(path) :]), "size": entry.size}
+                for entry in system.get_file_info(FileSelector(path, recursive=recursive))
+                if entry.type in (FileType.File, FileType.Directory)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+
 def _escape(path: str) -> str:
     return _UNSAFE_IN_PATH.sub(lambda match: f"%{ord(match.group()):02X}", path)

@@ -55,7 +55,7 @@ def load_directory(warehouse: Warehouse, downloads_dir: str, sector_map: DataFra
 
 def load_movie_folder(warehouse: Warehouse, movies_dir: str) -> DataFrame:
     """Replace ``movies`` from a folder of catalogue files."""
-    records = read_records(warehouse.spark, movies_dir, with_empty_files=True)
+    records = read_records(warehouse.spark, movies_dir)
     return warehouse.replace("movies", _stage_movies(warehouse, records))
 
 
@@ -84,7 +84,7 @@ def audit_folders(warehouse: Warehouse, sources: dict[str, tuple[str, Layout]])
 
     def tally(source: str, folder: str, layout: Layout) -> DataFrame:
         keep = deliveries.data_files()
-        records = read_records(warehouse.spark, folder, keep, source, with_empty_files=True)
+        records = read_records(warehouse.spark, folder, keep, source)
         return file_audit.tally_records(records, layout)
 
     tallies = materialize(stack(tally(source, *sources[source]) for source in sources))

@@ -1,6 +1,8 @@
 """Folders, large files and archives. The damaged files are made up for the tests."""
 
+import csv
 import hashlib
+import io
 import random
 import zipfile
 
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 from reelmarket.functions.csv_text import unquote
 from reelmarket.plans import deliveries
 from reelmarket.scratch import materialize
-from reelmarket.sources import archives
+from reelmarket.sources import archives, quoting
+from reelmarket.sources.byte_ranges import read_blocks
 from reelmarket.sources.csv_records import read_records
-from reelmarket.sources.files import land_files
+from reelmarket.sources.files import land_files, list_files
 from reelmarket.sources.tables import MissingColumnsError, read_table
 from tests import brute_force, datasets
 from tests.support import assert_same_rows, tuples
@@ -64,7 +67,7 @@ def test_files_split_over_many_tasks_give_the_same_records(
     spark, awkward_dir, tmp_path, name, block_bytes
 ):
     folder = land_files(read_table(spark, awkward_dir, name), str(tmp_path))
-    records = read_records(spark, folder, with_empty_files=True, block_bytes=block_bytes)
+    records = read_records(spark, folder, block_bytes=block_bytes)
     expected = expected_records(brute_force.csv_files(awkward_dir, name))
     assert_same_rows(by_place(records), expected)
 
@@ -126,3 +129,41 @@ def test_no_damage_stops_the_job_or_yields_wrong_bytes(spark, tmp_path, method):
     assert {row.sha256 for row in listed} == {None, hashlib.sha256(text.encode()).hexdigest()}
     cut_off = [row.status for row in listed if row.zip_name.startswith("cut")]
     assert cut_off == ["broken"] * len(intact)
+
+
+@pytest.mark.parametrize("block_bytes", [5, 64, 100_000])
+def test_quote_inside_a_field_tears_no_record_and_enlarges_no_block(spark, tmp_path, block_bytes):
+    quoted = "".join(f'"two\nlines, ""{n}""",{n}\n' for n in range(30))
+    text = 'Title,Year\nThe 12" Single,1\n' + "plain,2\n" * 100 + quoted
+    (tmp_path / "movies").mkdir()
+    (tmp_path / "movies" / "a.csv").write_text(text)
+    expected = expected_records([("movies/a.csv", text)])
+    assert_same_rows(by_place(read_records(spark, str(tmp_path), block_bytes=block_bytes)), expected)
+    loose = read_blocks(list_files(spark, str(tmp_path / "movies")), block_bytes, len(text))
+
+    (tmp_path / "a.zip").write_bytes(datasets.archive({"movies/a.csv": text}))
+    zipped, _ = unpack(spark, tmp_path, block_bytes=block_bytes)
+    records = archives.member_records(zipped, deliveries.movie_members())
+    assert_same_rows(by_place(records), expected)
+    for blocks in (loose, zipped):
+        assert blocks.agg(F.max(F.length("content"))).first()[0] <= block_bytes + 30
+
+
+def test_quoting_states_agree_with_a_csv_reader_wherever_the_text_is_cut():
+    rng = random.Random(0)
+    for _ in range(3_000):
+        text = "".join(rng.choices('""a,\n', k=12)) + '\n,"x"\n'
+        stream = io.StringIO(text)
+        ends = [stream.tell() for _ in csv.reader(iter(stream.readline, ""))]
+        cut = rng.randrange(12)
+        state = quoting.state_after(quoting.MAY_OPEN, text[:cut].encode())
+        found = cut + quoting.first_record_end(state, text[cut:].encode())
+        assert found == min(end for end in ends if end > cut), text
+
+
+def test_names_that_spark_would_hide_are_read(spark, tmp_path):
+    paths = ["a.csv", "_b.csv", ".c.csv", "_old/deep/d.csv"]
+    (tmp_path / "_old" / "deep").mkdir(parents=True)
+    for path in paths:
+        (tmp_path / path).write_text("Title\n")
+    assert_same_rows(read_records(spark, str(tmp_path)).select("file_path"), zip(paths))

@@ -12,9 +12,10 @@ from reelmarket.operators.joins import MAX_INLINE_ITEMS, lookup_join
 from reelmarket.scratch import materialize_and_measure
 from reelmarket.session import shuffle_partitions
 
-# Sampled ranges differ in size, so each task gets several to even them out.
-RANGES_PER_TASK = 8
-MAX_RANGES = 100_000
+# With this many sampled keys to a range, the ranges' sizes differ by less than a tenth or so.
+SAMPLES_PER_RANGE = 200
+MAX_SAMPLES = 1_000_000
+MIN_RANGE_ROWS = 1_000
 
 _RANGE = "_range"
 
@@ -24,7 +25,7 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows from 1, ascending by the ``order`` columns, which must identify a row.
 
-    Sampled keys cut the order into at most ``MAX_RANGES`` ranges. Each range is numbered by its
+    Sampled keys cut the order into one range of like size per task. Each range is numbered by its
     own window, starting from the size of the ranges before it. The cuts and sizes come from scans
     of the key columns alone, and the full rows are shuffled once. A known ``row_count`` saves one
     scan. Materialize ``rows`` first if it is costly to compute.
@@ -33,11 +34,12 @@ def number_rows(
     cuts = _sample_cuts(keys, keys.count() if row_count is None else row_count)
     ranged = rows.withColumn(_RANGE, _count_up_to(F.struct(*order), cuts, keys.schema))
 
-    sizes = dict(ranged.groupBy(_RANGE).count().collect())
+    sizes = dict(ranged.groupBy(_RANGE).count().collect()) if cuts else {}
     offsets = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
     before = F.get(array_literal(offsets, LongType()), _RANGE)
     within = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*order))
-    return ranged.withColumn(name, before + within).drop(_RANGE)
+    routed = ranged.repartitionById(len(offsets), _RANGE)
+    return routed.withColumn(name, before + within).drop(_RANGE)
 
 
 def with_dense_id(
@@ -62,10 +64,14 @@ def with_dense_id(
 
 
 def _sample_cuts(keys: DataFrame, row_count: int) -> list[Row]:
-    """Draw a sorted sample of the keys. It decides the balance of the tasks, never the result."""
-    wanted = min(RANGES_PER_TASK * shuffle_partitions(keys.sparkSession), MAX_RANGES // 2)
-    sample = keys.sample(min(1.0, wanted / max(row_count, 1)), seed=0)
-    return sample.orderBy(*keys.columns).limit(2 * wanted - 1).collect()
+    """Return evenly spaced keys of a sample. They decide the tasks' balance, never the result."""
+    ranges = min(shuffle_partitions(keys.sparkSession), row_count // MIN_RANGE_ROWS)
+    if ranges <= 1:
+        return []
+    wanted = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLES // 2)
+    drawn = keys.sample(wanted / row_count, seed=0)
+    sample = drawn.orderBy(*keys.columns).limit(2 * wanted).collect()
+    return [sample[len(sample) * cut // ranges] for cut in range(1, ranges)]
 
 
 def _count_up_to(key: Column, ascending: list[Row], schema: StructType) -> Column:

@@ -83,9 +83,10 @@ def test_rows_are_numbered_in_order_however_they_are_stored(spark, partitions):
     assert_same_rows(numbered, [(*key, place) for place, key in enumerate(sorted(keys), start=1)])
 
 
-def test_numbering_spreads_clustered_keys(spark, separate_tasks):
-    keys = spark.range(50_000).union(spark.range(2**62, 2**62 + 5))
-    assert largest_task_share(numbering.number_rows(keys, ["id"], "place")) < 0.3
+@pytest.mark.parametrize("partitions", [1, 4, 8, 64])
+def test_numbering_spreads_clustered_keys(spark, separate_tasks, partitions):
+    keys = spark.range(0, 50_000, 1, partitions).union(spark.range(2**62, 2**62 + 5))
+    assert largest_task_share(numbering.number_rows(keys, ["id"], "place")) < 0.2
 
 
 @pytest.mark.parametrize("max_inline", [2, 100])

@@ -9,24 +9,17 @@ from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from reelmarket.functions.columns import array_literal
 from reelmarket.functions.genres import USUAL_GENRES, flag_name
 
-# A table any wider is impractical to plan and store.
-MAX_FLAG_COLUMNS = 5_000
-
 _GENRE_KEY = "genre"
 
 
-def find_genres(movies: DataFrame, max_genres: int = MAX_FLAG_COLUMNS) -> list[str]:
+def find_genres(movies: DataFrame) -> list[str]:
     """Return all values in the movies' ``genres``, in code point order."""
-    distinct = movies.select(F.explode("genres").alias("genre")).distinct()
-    found = sorted(row.genre for row in distinct.limit(max_genres + 1).collect())
-    if len(found) > max_genres:
-        raise ValueError(f"Over {max_genres} genres cannot be columns; keep one row per genre.")
-    return found
+    return sorted(genre for (genre,) in movies.select(F.explode("genres")).distinct().collect())
 
 
 def name_flags(genres: Sequence[str], other_columns: Iterable[str]) -> dict[str, str]:
@@ -46,12 +39,11 @@ def name_flags(genres: Sequence[str], other_columns: Iterable[str]) -> dict[str,
 
 def to_flags(movies: DataFrame, genres: Sequence[str]) -> DataFrame:
     """Replace the ``genres`` array with a flag for each of the given genres, in their order."""
-    others = [column for column in movies.columns if column != "genres"]
-    flags = [
-        F.array_contains("genres", genre).cast("int").alias(name, metadata={_GENRE_KEY: genre})
-        for genre, name in name_flags(genres, others).items()
-    ]
-    return movies.select(*others, *flags)
+    others = movies.drop("genres").schema
+    names = name_flags(genres, others.names)
+    flags = [f"int(array_contains(genres, {_literal(genre)})) AS `{names[genre]}`" for genre in names]
+    fields = [StructField(names[genre], IntegerType(), True, {_GENRE_KEY: genre}) for genre in names]
+    return movies.selectExpr("*", *flags).to(StructType([*others, *fields]))
 
 
 def flag_columns(table: DataFrame) -> dict[str, str]:
@@ -60,12 +52,14 @@ def flag_columns(table: DataFrame) -> dict[str, str]:
     return {column.metadata[_GENRE_KEY]: column.name for column in flags}
 
 
-def from_flags(table: DataFrame) -> DataFrame:
-    """Replace the flags with the ``genres`` array of those that are set."""
+def from_flags(table: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """Replace the flags with the ``genres`` array of those that are set, or of ``only`` some."""
     flags = flag_columns(table)
-    labels = [F.when(F.col(name) == 1, genre) for genre, name in flags.items()]
-    genres = F.array_compact(F.array(*labels).cast("array<string>"))
-    return table.withColumn("genres", genres).drop(*flags.values())
+    wanted = [genre for genre in flags if only is None or genre in only]
+    labels = ", ".join(f"if(`{flags[genre]}` = 1, {_literal(genre)}, NULL)" for genre in wanted)
+    genres = F.array_compact(F.expr(f"array({labels})").cast("array<string>"))
+    others = [column.name for column in table.schema if _GENRE_KEY not in column.metadata]
+    return table.select(*others, genres.alias("genres"))
 
 
 def count_flags(table: DataFrame) -> DataFrame:
@@ -79,3 +73,8 @@ def count_flags(table: DataFrame) -> DataFrame:
         "ones",
         (F.col("movies") - F.col("ones")).alias("zeros"),
     )
+
+
+def _literal(text: str) -> str:
+    """Write any text as SQL. Thousands of flags parse much faster than they can be composed."""
+    return f"string(X'{text.encode().hex()}')"

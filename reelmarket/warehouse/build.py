@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from reelmarket.functions.genres import MAIN_GENRES
 from reelmarket.plans import staging, star
 from reelmarket.plans.genre_flags import from_flags
 from reelmarket.warehouse.store import Warehouse
@@ -83,7 +84,7 @@ def _staged_builders(raw: RawData) -> Builders:
 def _star_builders(
     warehouse: Warehouse, watch_list: DataFrame, sector_ids: Callable[[], DataFrame]
 ) -> Builders:
-    movies = from_flags(warehouse.read("movies"))
+    movies = from_flags(warehouse.read("movies"), MAIN_GENRES)
     stocks = warehouse.read("stocks")
     return {
         "dim_movie": lambda: star.dim_movie(movies),

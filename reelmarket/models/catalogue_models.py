@@ -6,7 +6,7 @@ well it predicts values that it has not seen.
 
 import math
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +19,17 @@ from reelmarket.scratch import materialize
 
 HOLD_OUT_EVERY = 5
 
-# Each word counts as if it had also been seen in this many movies of average genres.
+# Each word or trait counts as if it had also been seen in this many average movies.
 PRIOR_MOVIES = 10
 
 # Word weights are summed as integers, so equal summaries get exactly equal scores.
 _WEIGHT_UNIT = 1e-9
 
 RATING_SCALE = (0.0, 10.0)
-RIDGE_PENALTY = 0.01
 
-# The commonest genres, languages and decades get a coefficient; rarer ones count as unseen.
-MAX_TRAITS = 500
-MIN_TRAIT_MOVIES = 5
+# Genres, languages and decades are hashed to this many coefficients, so none is left out.
+TRAIT_SLOTS = 1 << 16
+SOLVER_STEPS = 40
 
 
 def _is_held_out() -> Column:
@@ -118,26 +117,24 @@ def predict_ratings(movies: DataFrame) -> DataFrame:
     )
     is_scored = F.isnull("actual_vote") | _is_held_out()
     lowest, highest = RATING_SCALE
-    if described.where(~is_scored).isEmpty():
+    training_count = described.where(~is_scored).count()
+    if training_count == 0:
         estimates = described.withColumn("prediction", F.lit((lowest + highest) / 2))
     else:
-        encoded = _encode(described, _common_traits(described.where(~is_scored)))
-        estimator = LinearRegression(labelCol="actual_vote", regParam=RIDGE_PENALTY)
+        # Unstandardized, the penalty shrinks a trait the more, the fewer movies have it.
+        estimator = LinearRegression(
+            labelCol="actual_vote",
+            regParam=PRIOR_MOVIES / training_count,
+            standardization=False,
+            maxIter=SOLVER_STEPS,
+        )
+        encoded = _encode(described)
         estimates = estimator.fit(encoded.where(~is_scored)).transform(encoded.where(is_scored))
     on_scale = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return estimates.select("row_id", "actual_vote", F.round(on_scale, 6).alias("predicted_vote"))
 
 
-def _common_traits(training: DataFrame) -> list[str]:
-    counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = counts.where(F.col("count") >= MIN_TRAIT_MOVIES).orderBy(F.desc("count"), "trait")
-    return [row.trait for row in common.take(MAX_TRAITS)]
-
-
-def _encode(described: DataFrame, traits: list[str]) -> DataFrame:
-    inputs = ["log_popularity", "year"]
-    if traits:
-        flags = CountVectorizerModel.from_vocabulary(traits, "traits", "trait_flags", binary=True)
-        described = flags.transform(described)
-        inputs.append("trait_flags")
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(described)
+def _encode(described: DataFrame) -> DataFrame:
+    flags = HashingTF(numFeatures=TRAIT_SLOTS, binary=True, inputCol="traits", outputCol="flags")
+    features = VectorAssembler(inputCols=["log_popularity", "year", "flags"], outputCol="features")
+    return features.transform(flags.transform(described))

@@ -20,8 +20,7 @@ MIN_ESTIMATION_DAYS = 30
 # A ticker reacts to releases if its mean excess is this many standard errors from zero.
 REACTION_THRESHOLD = 2.5
 
-# A larger daily move is taken for a split or a bad tick and does not enter the control.
-MAX_CONTROL_MOVE = 0.4
+ESTIMATED = "estimated"
 
 _EVENT = ("row_id", "title", SECTOR, "trade_date", "control_symbols")
 
@@ -32,8 +31,8 @@ def release_effects(
     """Return per major release and sector the actual and the counterfactual return.
 
     Both are compounded over ``span`` days from day 0, and ``effect`` is their difference. Its
-    standard error comes from the misfit before the release. Pairs with too little history or an
-    unfinished span give no row.
+    standard error comes from the misfit before the release. Every pair with a day 0 has a row;
+    where its figures are null, ``status`` says why.
     """
     days = _sectors_and_controls(returns, _reacting_symbols(majors, returns), sector_map)
     days = days.withColumn("day_no", F.row_number().over(by_day(SECTOR)))
@@ -44,14 +43,14 @@ def release_effects(
         .select(*_EVENT, "day_no", F.explode(offsets).alias("offset"))
         .withColumn("day_no", F.col("day_no") + F.col("offset"))
     )
-    pairs = days.select(SECTOR, "day_no", "sector_return", "control_return").dropna()
+    pairs = days.select(SECTOR, "day_no", "sector_return", "control_return")
     is_before = F.col("offset") < 0
     own, control = F.when(is_before, F.col("sector_return")), F.col("control_return")
     events = (
         wanted_days.join(pairs, [SECTOR, "day_no"])
         .groupBy(*_EVENT)
         .agg(
-            F.count(own).alias("estimation_days"),
+            F.regr_count(own, control).alias("estimation_days"),
             F.regr_intercept(own, control).alias("alpha"),
             F.regr_slope(own, control).alias("beta"),
             F.regr_syy(own, control).alias("variation"),
@@ -59,21 +58,26 @@ def release_effects(
             F.product(F.when(~is_before, 1 + F.col("sector_return"))).alias("growth"),
             F.collect_list(F.when(~is_before, control)).alias("controls"),
         )
-        .where((F.col("estimation_days") >= MIN_ESTIMATION_DAYS) & (F.size("controls") == span))
-        .dropna(subset="beta")
     )
 
     alpha, beta = F.col("alpha"), F.col("beta")
+    status = (
+        F.when(F.col("estimation_days") < MIN_ESTIMATION_DAYS, "too little history")
+        .when(F.size("controls") < span, "unfinished span")
+        .when(beta.isNull(), "constant control")
+        .otherwise(ESTIMATED)
+    )
     expected = F.aggregate("controls", F.lit(1.0), lambda total, x: total * (1 + alpha + beta * x))
     misfit = F.greatest(F.col("variation") - beta * F.col("covariation"), F.lit(0.0))
-    return events.select(
-        *_EVENT,
-        beta,
-        (F.col("growth") - 1).alias("actual_return"),
-        (expected - 1).alias("counterfactual_return"),
-        (F.col("growth") - expected).alias("effect"),
-        F.sqrt(span * misfit / (F.col("estimation_days") - 2)).alias("standard_error"),
-    )
+    figures = {
+        "beta": beta,
+        "actual_return": F.col("growth") - 1,
+        "counterfactual_return": expected - 1,
+        "effect": F.col("growth") - expected,
+        "standard_error": F.sqrt(F.try_divide(span * misfit, F.col("estimation_days") - 2)),
+    }
+    estimates = [F.when(status == ESTIMATED, value).alias(name) for name, value in figures.items()]
+    return events.select(*_EVENT, status.alias("status"), *estimates)
 
 
 def _reacting_symbols(majors: DataFrame, returns: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def _sectors_and_controls(
     joined to the sectors that it is a control for.
     """
     value = F.col("daily_return")
-    as_control = F.when(F.isnull("reacts") & (F.abs(value) <= MAX_CONTROL_MOVE), value)
+    as_control = F.when(F.isnull("reacts"), value)
     parts = materialize(
         returns.join(reacting, "symbol", "left")
         .join(symbol_sectors(sector_map), "symbol", "left")

@@ -10,6 +10,7 @@ fit maximizes the Gaussian quasi-likelihood (Bollerslev, 1986). The scale of ``h
 have closed forms, which leaves a search in two dimensions.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,9 +25,7 @@ from reelmarket.plans.releases import with_release_count
 
 MIN_RETURNS = 100
 MIN_RELEASE_DAYS = 3
-
-# Splits and bad ticks are cut to this many times a ticker's mean absolute move.
-MAX_MOVE = 8
+FITTED = "fitted"
 
 _RESULT = ("omega", "alpha", "beta", "release_variance_ratio", "release_z")
 _TICKERS_AT_ONCE = 256
@@ -43,8 +42,13 @@ class _Panel(NamedTuple):
     release: np.ndarray
 
 
-def fit_release_volatility(majors: DataFrame, returns: DataFrame) -> DataFrame:
-    """Fit the model for every ticker that moves and has enough returns and release days.
+def fit_release_volatility(
+    majors: DataFrame, returns: DataFrame, max_move: float = math.inf
+) -> DataFrame:
+    """Return a row for every ticker with a return: its fit, or a ``status`` that says why not.
+
+    Returns are used as they are. To tame splits and bad ticks, ``max_move`` cuts them to that many
+    times the ticker's mean absolute move, at the price of shrinking large release effects too.
 
     ``release_z`` tests the ratio against 1, allowing for heavy tails. The recursion cannot be
     written with built-in functions, so each ticker's series, which the calendar bounds, is packed
@@ -57,28 +61,35 @@ def fit_release_volatility(majors: DataFrame, returns: DataFrame) -> DataFrame:
             "release_days": F.size(F.array_remove("releases", 0)).cast("long"),
         }
     )
-    fit_for = series.where(
-        (F.col("return_count") - F.col("release_days") >= MIN_RETURNS)
-        & (F.col("release_days") >= MIN_RELEASE_DAYS)
-        & (F.array_max("daily_return") - F.array_min("daily_return") > NOISE)
+    status = (
+        F.when(F.col("return_count") - F.col("release_days") < MIN_RETURNS, "too few returns")
+        .when(F.col("release_days") < MIN_RELEASE_DAYS, "too few release days")
+        .when(F.array_max("daily_return") - F.array_min("daily_return") <= NOISE, "constant")
+        .otherwise(FITTED)
     )
-    fit = F.pandas_udf(_fit_each, ", ".join(f"{name} double" for name in _RESULT))
-    fitted = fit_for.withColumn("fit", fit("daily_return", "releases"))
-    return fitted.select("symbol", "return_count", "release_days", "fit.*")
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in _RESULT))
+    def fit(moves: pd.Series, releases: pd.Series, statuses: pd.Series) -> pd.DataFrame:
+        return _fit_each(moves, releases, np.flatnonzero(statuses == FITTED), max_move)
+
+    fitted = series.withColumns({"status": status, "fit": fit("daily_return", "releases", status)})
+    return fitted.select("symbol", "status", "return_count", "release_days", "fit.*")
 
 
-def _fit_each(returns: pd.Series, releases: pd.Series) -> pd.DataFrame:
-    """Fit tickers of similar length together, which wastes little on padding."""
-    results = np.empty((len(returns), len(_RESULT)))
-    by_length = np.argsort([len(series) for series in returns])
+def _fit_each(
+    returns: pd.Series, releases: pd.Series, chosen: np.ndarray, max_move: float
+) -> pd.DataFrame:
+    """Fit the chosen tickers, those of similar length together, which wastes little on padding."""
+    results = np.full((len(returns), len(_RESULT)), np.nan)
+    by_length = chosen[np.argsort([len(series) for series in returns.iloc[chosen]])]
     for start in range(0, len(by_length), _TICKERS_AT_ONCE):
         rows = by_length[start : start + _TICKERS_AT_ONCE]
-        results[rows] = _fit(returns.iloc[rows], releases.iloc[rows])
+        results[rows] = _fit(returns.iloc[rows], releases.iloc[rows], max_move)
     return pd.DataFrame(results, columns=_RESULT)
 
 
-def _fit(returns: pd.Series, releases: pd.Series) -> np.ndarray:
-    panel, variance = _lay_out(returns, releases)
+def _fit(returns: pd.Series, releases: pd.Series, max_move: float) -> np.ndarray:
+    panel, variance = _lay_out(returns, releases, max_move)
     tickers = np.arange(len(returns))
 
     best, step = np.full((len(returns), 2), 0.5), 0.2
@@ -98,13 +109,13 @@ def _fit(returns: pd.Series, releases: pd.Series) -> np.ndarray:
     return np.column_stack([usual * variance * (1 - alpha - beta), usual * alpha, beta, ratio, z])
 
 
-def _lay_out(returns: pd.Series, releases: pd.Series) -> tuple[_Panel, np.ndarray]:
+def _lay_out(returns: pd.Series, releases: pd.Series, max_move: float) -> tuple[_Panel, np.ndarray]:
     """Return the squared moves, each ticker's scaled to a mean of 1, and those tickers' means."""
     panel = _Panel(*np.zeros((3, max(map(len, returns)), len(returns))))
     variance = np.empty(len(returns))
     for ticker, (series, counts) in enumerate(zip(returns, releases)):
         moves = np.abs(series - np.median(series))
-        squares = np.minimum(moves, MAX_MOVE * moves.mean()) ** 2
+        squares = np.minimum(moves, max_move * moves.mean()) ** 2
         variance[ticker] = squares.mean()
         panel.squares[: len(series), ticker] = squares / variance[ticker]
         panel.ordinary[: len(series), ticker] = counts == 0

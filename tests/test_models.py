@@ -184,6 +184,9 @@ def test_garch_recovers_the_simulated_model(spark, monthly_releases):
     returns = long_table(spark, series, "daily_return")
     fits = frame(garch.fit_release_volatility(monthly_releases, returns))
 
+    assert len(fits) == returns.select("symbol").distinct().count()
+    assert ((fits["status"] == garch.FITTED) == fits["omega"].notna()).all()
+    fits = fits.dropna()
     moved = fits["symbol"].str.startswith("moved")
     assert len(fits) == 16
     assert fits["omega"].median() == pytest.approx(5e-6, rel=0.3)
@@ -211,8 +214,34 @@ def test_counterfactual_finds_a_planted_effect_behind_market_noise(spark, monthl
 
     by_sector = effects.groupby("sector_name")
     # Of the 30 releases, the first has too little history and the last an unfinished span.
-    assert dict(by_sector.size()) == {"Banks": 28, "Studios": 28}
+    assert dict(by_sector["effect"].count()) == {"Banks": 28, "Studios": 28}
+    statuses = {"estimated": 56, "too little history": 2, "unfinished span": 2}
+    assert dict(effects["status"].value_counts()) == statuses
     planted = {"Banks": 0, "Studios": 0.03}
     assert dict(by_sector["effect"].mean()) == pytest.approx(planted, abs=0.006)
     spread_in_errors = by_sector["effect"].std() / by_sector["standard_error"].mean()
     assert spread_in_errors.between(0.6, 1.5).all()
+
+
+def test_market_crash_moves_the_control_as_it_does_the_sector(spark, monthly_releases):
+    market = np.random.default_rng(7).normal(0, 0.01, 200) - 0.5 * IS_RELEASE_DAY[:200]
+    returns = long_table(spark, {"mapped": market, "other": market}, "daily_return")
+    sector_map = spark.createDataFrame(pa.table({"symbol": ["mapped"], "sector_name": ["Banks"]}))
+    effects = frame(counterfactual.release_effects(monthly_releases, returns, sector_map)).dropna()
+    assert len(effects) >= 5 and (effects["effect"].abs() < 1e-9).all()
+
+
+def test_rating_model_learns_from_a_rare_trait_among_many(spark):
+    row_id = F.col("id")
+    is_rare = row_id >= 3_000
+    common = F.transform(F.sequence(row_id, row_id + 9), lambda n: (n % 601).cast("string"))
+    movies = spark.range(3_030).select(
+        row_id.alias("row_id"),
+        F.when(is_rare, F.array(F.lit("rare"))).otherwise(common).alias("genres"),
+        F.when(is_rare, 9.0).otherwise(5.0).alias("vote_average"),
+        *(F.lit(1).alias(name) for name in ("vote_count", "popularity")),
+        F.lit(CALENDAR[0]).alias("release_date"),
+        F.lit("en").alias("original_language"),
+    )
+    estimates = frame(catalogue_models.predict_ratings(movies)).groupby("actual_vote").mean()
+    assert estimates["predicted_vote"][9.0] > 7.5 > 5.2 > estimates["predicted_vote"][5.0]

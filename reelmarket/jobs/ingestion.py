@@ -101,6 +101,6 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, before ticker files are loaded, which days they add and which they contradict."""
     inputs = Inputs(spark, data_dir)
-    tickers = deliveries.ticker_files(inputs.sector_map)
+    tickers = deliveries.all_ticker_files()
     delivered = deliveries.price_lines(read_records(spark, inputs.folder("price_files"), tickers))
     return quality.reconcile_closes(delivered, inputs.closes)

@@ -42,12 +42,17 @@ def data_files() -> FileChoice:
     return FileChoice(~directory_files().condition)
 
 
+def all_ticker_files() -> FileChoice:
+    """Choose the files ``stocks/<symbol>.csv`` of all symbols."""
+    return FileChoice(data_files().condition & lies_in("file_path", "stocks"))
+
+
 def ticker_files(sector_map: DataFrame, max_inline: int = MAX_INLINE_ITEMS) -> FileChoice:
     """Choose the files ``stocks/<symbol>.csv`` of the allow-listed symbols.
 
     Up to ``max_inline`` names become part of the condition; a longer list stays a table.
     """
-    is_ticker = data_files().condition & lies_in("file_path", "stocks")
+    is_ticker = all_ticker_files().condition
     names = sector_map.select(F.concat("symbol", F.lit(CSV_ENDING)).alias("name")).distinct()
     head = [row.name for row in names.limit(max_inline + 1).collect()]
     if len(head) > max_inline:

@@ -15,7 +15,7 @@ from reelmarket.functions.numbers import (
 from reelmarket.functions.statistics import correlation, varies
 from reelmarket.operators.joins import join_calendar
 from reelmarket.operators.ranking import top_per_group
-from reelmarket.operators.timeseries import by_day, pack_series, with_fading_mean, with_history
+from reelmarket.operators.timeseries import by_day, over_full_span, pack_series, with_fading_mean, with_history
 from reelmarket.plans.returns import SYMBOL_DAY, daily_closes, market_returns, usable_closes
 
 # The daily decay of the RiskMetrics volatility estimate.
@@ -103,9 +103,9 @@ def stock_splits(lines: DataFrame, min_ratio: float = MIN_SPLIT_RATIO) -> DataFr
     """
     closes = daily_closes(lines, ["close", "adj_close"]).where(is_positive("adj_close"))
     history, scale = by_day("symbol"), F.col("close") / F.col("adj_close")
-    before, after = history.rowsBetween(-2, -1), history.rowsBetween(0, 1)
-    least_fall = F.min(scale).over(before) / F.max(scale).over(after)
-    least_rise = F.min(scale).over(after) / F.max(scale).over(before)
+    before, after = ("symbol", -2, -1), ("symbol", 0, 1)
+    least_fall = over_full_span(F.min(scale), *before) / over_full_span(F.max(scale), *after)
+    least_rise = over_full_span(F.min(scale), *after) / over_full_span(F.max(scale), *before)
     days = closes.select(
         *SYMBOL_DAY,
         F.lag("close").over(history).alias("previous_close"),

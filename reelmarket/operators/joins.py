@@ -56,11 +56,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
 
 def join_calendar(rows: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``days``, which has a few numbers for each ``trade_date``, by broadcasting it.
-
-    The calendar bounds its size, whatever the amount of data: 36,525 rows for each century.
-    """
-    return rows.join(F.broadcast(days), "trade_date", how)
+    """Join ``days``, a summary with one row per ``trade_date``, after measuring its size."""
+    return lookup_join(rows, materialize(days), "trade_date", how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

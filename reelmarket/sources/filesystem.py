@@ -15,6 +15,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder has this path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -10,14 +10,17 @@ class FileFormat:
 
     name: str
     stores_types: bool = True
+    gathers_partitions: bool = True
     options: Mapping[str, str] = field(default_factory=dict)
 
 
 PARQUET = FileFormat("parquet")
 
-# For rows that hold whole files. By default Parquet buffers 100 rows before it checks their size.
+# For rows that hold whole files. They are too large to shuffle for the sake of fewer files, and by
+# default Parquet buffers 100 rows before it checks their size.
 PARQUET_OF_FILES = FileFormat(
     "parquet",
+    gathers_partitions=False,
     options={
         "parquet.block.size": str(16 * 1024 * 1024),
         "parquet.page.size.row.check.min": "1",

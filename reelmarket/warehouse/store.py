@@ -10,8 +10,9 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections.abc import Callable, Container, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
@@ -26,7 +27,10 @@ from reelmarket.warehouse.formats import PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
 
-_VERSION_FILE = re.compile(r"version-(\d+)\.json")
+# So many appended folders are merged into one.
+MERGED_AT_ONCE = 32
+
+_MERGE_MARK = "+"
 _PARTITION = "partition"
 _PARTITION_FOLDER = re.compile(rf"{_PARTITION}=(?:__HIVE_DEFAULT_PARTITION__|(?P<value>.*))")
 _WRITERS_PER_PARTITION = 4
@@ -50,6 +54,7 @@ class _Version:
     kind: str = _PLAIN
     folders: dict[str, str] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
+    commit: str | None = None
 
 
 class Warehouse:
@@ -79,8 +84,7 @@ class Warehouse:
         """Return the table as it is now, or only the given partitions of it."""
         version = self._require(name, None if partitions is None else _PARTITIONED)
         wanted = version.folders.keys() if partitions is None else set(partitions)
-        paths = [self._folder(name, path) for key, path in version.folders.items() if key in wanted]
-        return self._reader().schema(StructType.fromJson(version.schema)).load(paths)
+        return self._read_folders(name, version, wanted)
 
     def folders(self, name: str) -> list[str]:
         """Return the folders that hold the table's files, for readers other than Spark."""
@@ -111,10 +115,15 @@ class Warehouse:
         return self.read(name)
 
     def replace_together(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
-        """Build and write several tables concurrently; publish them only if all succeed."""
+        """Build and write several tables concurrently, and publish all of them or none.
+
+        Their versions name one commit record, and count only once that is written, which is last.
+        """
         written = run_each(self.spark, lambda name: self._write(name, builders[name]()), builders)
+        commit = uuid.uuid4().hex
         for name, version in written.items():
-            self._publish(name, version)
+            self._publish(name, replace(version, commit=commit))
+        filesystem.write_text(self.spark, self._commit_file(commit), "")
 
     def create_if_absent(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the table, first building it if it does not exist."""
@@ -128,15 +137,21 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame, load: str, batch: int = 0) -> None:
         """Add ``rows`` to the table, unless it already has this ``batch`` of the named load."""
         old = self._require(name, _PLAIN, rows.schema)
-        if old.loads.get(load, -1) < batch:
+        if _is_pending(name, old, load, batch):
             self._publish(name, self._write(name, rows), old.folders, old.loads | {load: batch})
+            if len(old.folders) + 1 >= MERGED_AT_ONCE:
+                self._merge_recent(name)
 
     def revise(self, name: str, rows: DataFrame, load: str, batch: int = 0) -> None:
         """Like ``append``, but ``rows`` is the whole table as it is after the batch."""
         old = self._require(name, _PLAIN, rows.schema)
-        if old.loads.get(load, -1) < batch:
+        if _is_pending(name, old, load, batch):
             self._publish(name, self._write(name, rows), loads=old.loads | {load: batch})
 
+    def loads(self, name: str) -> list[str]:
+        """Return the names of the loads that the table has taken, in their order."""
+        return list(self._require(name).loads)
+
     def compact(self, name: str) -> None:
         """Merge the folders of many appends into one, still knowing which loads were applied."""
         old = self._require(name, _PLAIN)
@@ -164,6 +179,13 @@ class Warehouse:
         """Return where the stream that feeds the table keeps its progress."""
         return self._folder(name, "checkpoint")
 
+    def fixed_setting(self, name: str, setting: str, proposed: int) -> int:
+        """Return a number on which a table's stream state depends: the first ever proposed."""
+        path = self._folder(name, f"{setting}.txt")
+        if not filesystem.exists(self.spark, path):
+            self._write_whole(name, path, str(proposed))
+        return int(filesystem.read_text(self.spark, path))
+
     def _folder(self, name: str, *below: str) -> str:
         if not name.isidentifier():
             raise ValueError(f"Not a table name: {name!r}")
@@ -175,17 +197,49 @@ class Warehouse:
     def _version_file(self, name: str, number: int) -> str:
         return self._folder(name, f"version-{number}.json")
 
+    def _commit_file(self, commit: str) -> str:
+        return f"{self.root}/commit-records/{commit}"
+
     def _last_number(self, name: str) -> int:
-        entries = filesystem.list_names(self.spark, self._folder(name))
-        matches = filter(None, map(_VERSION_FILE.fullmatch, entries))
-        return max((int(match[1]) for match in matches), default=0)
+        """Versions have no gaps, so bisection finds the last without listing the folder."""
+
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._version_file(name, number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def _current(self, name: str) -> _Version | None:
-        number = self._last_number(name)
-        if number == 0:
-            return None
-        text = filesystem.read_text(self.spark, self._version_file(name, number))
-        return _Version(**json.loads(text))
+        for number in range(self._last_number(name), 0, -1):
+            text = filesystem.read_text(self.spark, self._version_file(name, number))
+            version = _Version(**json.loads(text))
+            commit = version.commit
+            if commit is None or filesystem.exists(self.spark, self._commit_file(commit)):
+                return version
+        return None
+
+    def _merge_recent(self, name: str) -> None:
+        """Merge the newest folders whenever enough of them have been merged equally often.
+
+        A table then has a logarithmic number of folders, and a row is rewritten as rarely.
+        """
+        while True:
+            old = self._require(name)
+            recent = list(old.folders)[-MERGED_AT_ONCE:]
+            tiers = {key.count(_MERGE_MARK) for key in recent}
+            if len(recent) < MERGED_AT_ONCE or len(tiers) > 1:
+                return
+            merged = self._write(name, self._read_folders(name, old, recent).hint("rebalance"))
+            mark = _MERGE_MARK * (tiers.pop() + 1)
+            marked = {mark + key: path for key, path in merged.folders.items()}
+            kept = {key: path for key, path in old.folders.items() if key not in recent}
+            self._publish(name, replace(merged, folders=marked), kept, old.loads)
+
+    def _read_folders(self, name: str, version: _Version, keys: Container[str]) -> DataFrame:
+        paths = [self._folder(name, path) for key, path in version.folders.items() if key in keys]
+        return self._reader().schema(StructType.fromJson(version.schema)).load(paths)
 
     def _require(
         self, name: str, kind: str | None = None, schema: StructType | None = None
@@ -203,7 +257,10 @@ class Warehouse:
         """Write and verify a new folder, and describe it as a version that is yet unpublished."""
         entry = f"data-{uuid.uuid4().hex}"
         path = self._folder(name, entry)
-        routed = rows if partition is None else _gather_partitions(rows, partition)
+        routed = rows
+        if partition is not None:
+            routed = rows.withColumn(_PARTITION, F.url_encode(partition.cast("string")))
+            routed = _gather_partitions(routed) if self.file_format.gathers_partitions else routed
         written = Observation()
         writer = routed.observe(written, F.count("*").alias("rows")).write
         writer = writer.format(self.file_format.name).options(**self.file_format.options)
@@ -241,23 +298,29 @@ class Warehouse:
         loads: dict[str, int] | None = None,
     ) -> None:
         folders = (kept_folders or {}) | written.folders
-        version = _Version(written.schema, written.kind, folders, loads or {})
+        version = replace(written, folders=folders, loads=loads or {})
+        target = self._version_file(name, self._last_number(name) + 1)
+        self._write_whole(name, target, json.dumps(asdict(version)))
+
+    def _write_whole(self, name: str, path: str, text: str) -> None:
         draft = self._folder(name, f"draft-{uuid.uuid4().hex}")
-        filesystem.write_text(self.spark, draft, json.dumps(asdict(version)))
-        filesystem.rename(self.spark, draft, self._version_file(name, self._last_number(name) + 1))
+        filesystem.write_text(self.spark, draft, text)
+        filesystem.rename(self.spark, draft, path)
 
 
-def _gather_partitions(rows: DataFrame, partition: Column) -> DataFrame:
+def _is_pending(name: str, version: _Version, load: str, batch: int) -> bool:
+    if version.loads.get(load, -1) < batch:
+        return True
+    log.info("Skipped batch %d of load %s: table %s already has it", batch, load, name)
+    return False
+
+
+def _gather_partitions(rows: DataFrame) -> DataFrame:
     """Send each partition to a few tasks, so that it is neither countless files nor one task.
 
     Adaptive execution then merges the small shares and splits those that are still large.
     """
-    routed = rows.withColumns(
-        {
-            _PARTITION: F.url_encode(partition.cast("string")),
-            "_writer": F.spark_partition_id() % _WRITERS_PER_PARTITION,
-        }
-    )
+    routed = rows.withColumn("_writer", F.spark_partition_id() % _WRITERS_PER_PARTITION)
     return routed.hint("rebalance", _PARTITION, "_writer").drop("_writer")
 
 

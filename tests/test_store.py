@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmarket import scratch
+from reelmarket.sources import filesystem
+from reelmarket.warehouse import store
 from reelmarket.warehouse.formats import CSV, FileFormat
 from reelmarket.warehouse.store import MissingTableError, VerificationError
 from tests import datasets
@@ -144,3 +146,45 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("writes_before_stop", [1, 2])
+def test_stop_between_publishes_leaves_all_tables_old(
+    spark, warehouse, monkeypatch, writes_before_stop
+):
+    def publish(size):
+        warehouse.replace_together(dict.fromkeys(["dimension", "fact"], lambda: spark.range(size)))
+
+    publish(1)
+    writers = iter([filesystem.write_text] * writes_before_stop)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(filesystem, "write_text", lambda *arguments: next(writers)(*arguments))
+        publish(2)
+    assert [warehouse.read(name).count() for name in warehouse.tables()] == [1, 1]
+    publish(3)
+    assert [warehouse.read(name).count() for name in warehouse.tables()] == [3, 3]
+
+
+def test_last_of_many_versions_is_found_without_a_listing(spark, warehouse, monkeypatch):
+    for size in (1, 2):
+        warehouse.replace("numbers", spark.range(size))
+    folder = Path(urlparse(warehouse.root).path, "numbers")
+    old, new = ((folder / f"version-{number}.json").read_text() for number in (1, 2))
+    for number in range(3, 3_001):
+        (folder / f"version-{number}.json").write_text(new if number == 3_000 else old)
+    monkeypatch.delattr(filesystem, "list_names")
+    assert warehouse.read("numbers").count() == 2
+
+
+def test_appended_folders_are_merged_in_tiers(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "MERGED_AT_ONCE", 2)
+    warehouse.create_empty("numbers", spark.range(0).schema)
+    for batch in [0, 1, 2, 3, 3, 4]:
+        warehouse.append("numbers", spark.range(batch, batch + 1), "stream", batch)
+    assert len(warehouse.folders("numbers")) == 2
+    assert sorted(row.id for row in warehouse.read("numbers").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_stream_setting_survives_a_restart_on_another_cluster(spark, warehouse):
+    assert warehouse.fixed_setting("pairs", "day_splits", 8) == 8
+    assert store.Warehouse(spark, warehouse.root).fixed_setting("pairs", "day_splits", 4_000) == 8

@@ -1,8 +1,10 @@
 """Pipelines over arriving price lines and ticker files."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -23,6 +25,9 @@ DISTINCT_LINES = "distinct_lines"
 RECENT_CLOSES = "recent_closes"
 ARRIVALS = "arrivals"
 
+# The most ranges of ids that are pushed into a scan.
+MAX_ID_RANGES = 64
+
 _STOCK_SCHEMA = (
     "stock_id string, trade_date date, open double, high double, low double, close double, "
     "adj_close double, volume bigint"
@@ -53,22 +58,36 @@ def drop_repeated_lines(warehouse: Warehouse, lines: DataFrame) -> DataStreamWri
 
     Streaming state would have to hold every id for ever, and would send all copies of a line to
     one task. So the table itself is the memory: a batch is reduced to distinct lines and checked
-    against the stored ids in its own range, which Parquet's statistics find without reading the
-    rest of the table.
+    against the stored ids in the ranges that it touches, which Parquet's statistics find without
+    reading the rest of the table.
     """
     kept = null_non_finite(lines)
     warehouse.create_empty(DISTINCT_LINES, kept.schema)
 
     def append(batch: DataFrame, number: int) -> None:
-        lowest, highest = batch.agg(F.min("line_id"), F.max("line_id")).first()
-        stored_ids = warehouse.read(DISTINCT_LINES).select("line_id")
-        known = stored_ids.where(F.col("line_id").between(lowest, highest))
+        ids = materialize(batch.select("line_id").distinct())
+        nearby = warehouse.read(DISTINCT_LINES).select("line_id").where(in_touched_ranges(ids))
+        known = nearby.join(ids, "line_id", "left_semi")
         new_lines = batch.distinct().join(known, "line_id", "left_anti").select(*kept.columns)
         warehouse.append(DISTINCT_LINES, new_lines, "stream", number)
 
     return _for_each_batch(warehouse, DISTINCT_LINES, kept, append)
 
 
+def in_touched_ranges(ids: DataFrame) -> Column:
+    """Return a filter of a few tight ranges that hold every ``line_id`` of ``ids``.
+
+    Ids that are scattered more widely get fewer and wider ranges, never none.
+    """
+    for range_bits in range(12, 64, 4):
+        groups = ids.dropna().groupBy(F.shiftright("line_id", range_bits))
+        ranges = groups.agg(F.min("line_id"), F.max("line_id")).take(MAX_ID_RANGES + 1)
+        if len(ranges) <= MAX_ID_RANGES:
+            break
+    bounds = (F.col("line_id").between(lowest, highest) for _, lowest, highest in ranges)
+    return reduce(or_, bounds, F.lit(False))
+
+
 def track_sector_performance(
     warehouse: Warehouse, lines: DataFrame, symbols: DataFrame
 ) -> DataStreamWriter:

@@ -17,13 +17,13 @@ from reelmarket.warehouse.store import Warehouse
 RELEASE_IMPACT = "release_impact"
 RELEASE_DAY_QUOTES = "release_day_quotes"
 
-# Streams get no adaptive skew handling, so each release day is always split into this many join
-# keys. The number is part of a stream's state and must not change once it has a checkpoint.
-DAY_SPLITS = 16
+# Streams get no adaptive skew handling, so each release day is split into this many join keys for
+# each core. Their number is part of a stream's state, and stays as it was at the first start.
+SPLITS_PER_CORE = 2
 
 
 def extend_release_impact(
-    warehouse: Warehouse, records: DataFrame, levels: DataFrame, day_splits: int = DAY_SPLITS
+    warehouse: Warehouse, records: DataFrame, levels: DataFrame, day_splits: int | None = None
 ) -> DataStreamWriter:
     """Append every sector's release-day level for each movie that has not been seen before.
 
@@ -35,7 +35,8 @@ def extend_release_impact(
     if fits_broadcast(day_levels):
         impact = releases.join(F.broadcast(day_levels), "release_date")
     else:
-        impact = _join_on_split_day(releases, "movie_title", day_levels, day_splits)
+        splits = _fixed_splits(warehouse, RELEASE_IMPACT, day_splits)
+        impact = _join_on_split_day(releases, "movie_title", day_levels, splits)
     report = impact.select("movie_title", "release_date", "sector_name", "average_impact")
     return warehouse.stream_into(RELEASE_IMPACT, report)
 
@@ -45,7 +46,7 @@ def pair_release_day_quotes(
     records: DataFrame,
     lines: DataFrame,
     watch_list: DataFrame,
-    day_splits: int = DAY_SPLITS,
+    day_splits: int | None = None,
 ) -> DataStreamWriter:
     """Append each pair of a movie update and a watched symbol's price update of its release day.
 
@@ -65,12 +66,17 @@ def pair_release_day_quotes(
         _first_arrivals(movies, ["movie_update_id"]),
         "movie_update_id",
         _first_arrivals(quotes, ["price_update_id"]),
-        day_splits,
+        _fixed_splits(warehouse, RELEASE_DAY_QUOTES, day_splits),
     )
     columns = ("movie_update_id", "price_update_id", "title", "release_date", "symbol", "close")
     return warehouse.stream_into(RELEASE_DAY_QUOTES, pairs.select(*columns))
 
 
+def _fixed_splits(warehouse: Warehouse, table: str, wanted: int | None) -> int:
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    return warehouse.fixed_setting(table, "day_splits", wanted or SPLITS_PER_CORE * cores)
+
+
 def _first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Drop the rows whose ``keys``, or all columns, have been seen before.
 

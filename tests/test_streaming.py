@@ -123,3 +123,11 @@ def test_stream_and_batch_loads_do_not_share_a_table(spark, warehouse):
     warehouse.stream_into("streamed", stream)
     with pytest.raises(ValueError, match="stream"):
         warehouse.append("streamed", spark.range(3), "load")
+
+
+def test_one_late_retry_does_not_widen_the_ids_that_are_read(spark):
+    history = spark.range(1_000_000).toDF("line_id")
+    batch = history.where("line_id = 7 OR line_id >= 990000")
+    assert history.where(prices.in_touched_ranges(batch)).count() == 10_001
+    scattered = history.where("line_id % 1000 = 0")
+    assert scattered.where(prices.in_touched_ranges(scattered)).count() == 1_000

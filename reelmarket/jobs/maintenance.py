@@ -69,8 +69,10 @@ def append_movie_loads(
 ) -> DataFrame:
     """Append the catalogue and then its updates to a table of loads, each load once."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    updates.append_movie_load(warehouse, inputs.table("movie_rows"), 1, "row_id")
-    return updates.append_movie_load(warehouse, inputs.table("movie_updates"), 2, "update_id")
+    for source, id_column in (("movie_rows", "row_id"), ("movie_updates", "update_id")):
+        rows = inputs.table(source)
+        updates.append_movie_load(warehouse, rows, updates.delivery_name(source, rows), id_column)
+    return warehouse.read(updates.MOVIE_LOADS)
 
 
 def store_prices_per_symbol(
@@ -116,7 +118,8 @@ def refresh_sector_fact(
 ) -> DataFrame:
     """Load the price lines and then their updates, keeping the daily sector fact up to date."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    for load in ("price_rows", "price_updates"):
-        lines = inputs.table(load)
+    for source in ("price_rows", "price_updates"):
+        lines = inputs.table(source)
+        load = updates.delivery_name(source, lines)
         updates.load_price_lines(warehouse, lines, inputs.sector_map, inputs.directory, load)
     return updates.read_sector_performance(warehouse)

@@ -90,14 +90,16 @@ def sector_days(prices: DataFrame, symbols: DataFrame, sector: str = "sector_nam
         .agg(
             F.sum("close").alias("close_sum"),
             F.count("close").alias("close_count"),
-            F.try_sum("volume").alias("volume"),
+            F.sum(F.col("volume").cast("decimal(38, 0)")).alias("volume_sum"),
         )
     )
     return _with_level(totals)
 
 
 def _with_level(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("average_close_price", F.try_divide("close_sum", "close_count"))
+    """Derive the measures. The volume is summed exactly, and null only if it ends beyond 64 bits."""
+    level, volume = F.try_divide("close_sum", "close_count"), F.col("volume_sum").try_cast("bigint")
+    return totals.withColumns({"volume": volume, "average_close_price": level})
 
 
 def with_sector_history(days: DataFrame, sector: str = "sector_name") -> DataFrame:
@@ -113,7 +115,7 @@ def refresh_sector_history(history: DataFrame, new_days: DataFrame) -> DataFrame
     totals = (
         stack([history, new_days])
         .groupBy("sector_name", "trade_date")
-        .agg(*(F.try_sum(name).alias(name) for name in ("close_sum", "close_count", "volume")))
+        .agg(*(F.sum(name).alias(name) for name in ("close_sum", "close_count", "volume_sum")))
     )
     return with_sector_history(_with_level(totals))
 

@@ -26,7 +26,8 @@ MOVIE_LOAD_SCHEMA = (
     "vote_average double, original_language string, genre string"
 )
 SECTOR_PERFORMANCE_SCHEMA = (
-    "sector_name string, trade_date date, close_sum double, close_count bigint, volume bigint, "
+    "sector_name string, trade_date date, close_sum double, close_count bigint, "
+    "volume_sum decimal(38, 0), volume bigint, "
     "average_close_price double, previous_close_price double, volatility double"
 )
 
@@ -35,16 +36,23 @@ _MOVIE_VALUES = ("popularity", "vote_count", "vote_average", "original_language"
 _PRICE_VALUES = ("open", "high", "low", "close", "adj_close", "volume")
 
 
+def delivery_name(source: str, rows: DataFrame) -> str:
+    """Name a delivery that has no id by its content, whatever the order of its rows and files."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38, 0)")
+    count, checksum = rows.agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{source}:{count}:{checksum}"
+
+
 def append_movie_load(
-    warehouse: Warehouse, catalogue: DataFrame, load_no: int, id_column: str
+    warehouse: Warehouse, catalogue: DataFrame, load: str, id_column: str
 ) -> DataFrame:
-    """Append the dated records of one catalogue load, creating the table if it is absent."""
+    """Append the dated records of a named load under the next ``load_no``, unless it is known."""
     schema = StructType.fromDDL(MOVIE_LOAD_SCHEMA)
     warehouse.create_empty(MOVIE_LOADS, schema)
-    load = staging.clean_movies(catalogue).withColumns(
-        {"load_no": F.lit(load_no), "source_id": F.col(id_column)}
+    records = staging.clean_movies(catalogue).withColumns(
+        {"load_no": F.lit(len(warehouse.loads(MOVIE_LOADS)) + 1), "source_id": F.col(id_column)}
     )
-    warehouse.append(MOVIE_LOADS, load.select(*schema.names), f"load-{load_no}")
+    warehouse.append(MOVIE_LOADS, records.select(*schema.names), load)
     return warehouse.read(MOVIE_LOADS)
 
 

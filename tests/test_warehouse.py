@@ -188,6 +188,28 @@ def test_flag_names_never_collide():
     ]
 
 
-def test_too_many_genres_are_refused_rather_than_cut(spark, worked_dir):
-    with pytest.raises(ValueError, match="Over 5 genres"):
-        genre_flags.find_genres(Inputs(spark, worked_dir).movies, max_genres=5)
+def test_thousands_of_genres_all_get_a_flag(spark, warehouse):
+    genres = [f"it's {number}" for number in range(6_000)]
+    movies = spark.createDataFrame(pa.table({"genres": [genres[:-1], genres[-1:]]})).coalesce(1)
+    stored = warehouse.replace("movies", genre_flags.to_flags(movies, genre_flags.find_genres(movies)))
+    assert list(genre_flags.flag_columns(stored)) == sorted(genres)
+    assert tuples(genre_flags.from_flags(stored, genres[-2:])) == [([genre],) for genre in genres[-2:]]
+
+
+def test_each_new_delivery_is_applied_once(spark, warehouse, tmp_path):
+    line = {"symbol": "A", "trade_date": "2021-01-04"}
+    tables = {
+        "sector_map": [{"symbol": "A", "sector_name": "Banks"}],
+        "symbol_meta": [{"symbol": "A"}],
+        "price_rows": [line | {"close": 1.0, "volume": 2.0**62}],
+    }
+    # The volumes pass 64 bits with the first delivery and come back with the second.
+    for number, (close, sign) in enumerate([(2.0, 1), (6.0, -1), (6.0, -1)]):
+        tables["price_updates"] = [line | {"close": close, "volume": sign * 2.0**62}]
+        tables["movie_updates"] = [{"release_date": "2021-01-04", "popularity": close}]
+        (folder := tmp_path / f"day_{number}").mkdir()
+        data_dir = datasets.write(folder, tables)
+        fact = maintenance.refresh_sector_fact(spark, data_dir, warehouse.root)
+        loads = maintenance.append_movie_loads(spark, data_dir, warehouse.root)
+    assert tuples(fact.select("average_close_price", "volume")) == [(3.0, 2**62)]
+    assert sorted(tuples(loads.select("load_no", "popularity"))) == [(2, 2.0), (3, 6.0)]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmarket.jobs.inputs import Inputs
-from reelmarket.plans import movies, quality, sectors, staging
+from reelmarket.plans import movies, quality, sectors, staging, star
+from reelmarket.scratch import materialize
 from reelmarket.warehouse import audit, build, dashboard
 from reelmarket.warehouse.store import Warehouse
 
@@ -35,12 +36,17 @@ def column_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the warehouse rows that would find no partner and drop out of reports unnoticed.
 
-    Nothing is stored: only the key columns of the tables are computed.
+    No warehouse is built. The prices are read once, into a count per symbol and day.
     """
     inputs = Inputs(spark, data_dir)
+    stocks = staging.stocks_table(inputs.price_lines, inputs.sector_map)
+    days = materialize(stocks.groupBy("stock_id", "trade_date").agg(F.count("*").alias(audit.COPIES)))
+    listed = inputs.listed_sectors.withColumnRenamed("symbol", "stock_id")
     builders = inputs.star_builders() | {
         "movies": lambda: inputs.numbered_movies,
-        "stocks": lambda: staging.stocks_table(inputs.price_lines, inputs.sector_map),
+        "stocks": lambda: days,
+        "fact_sector_performance": lambda: days.join(listed, "stock_id"),
+        "dim_time": lambda: star.dim_time(inputs.movies, days),
     }
     return audit.check_links(cache(lambda name: builders[name]()), audit.STAR_LINKS)
 
@@ -57,14 +63,9 @@ def quarantine_price_lines(
     """Store the sound price lines and the faulty ones apart; return the faulty with reasons."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     validated = quality.validate_prices(inputs.price_lines, inputs.directory)
-    is_sound = F.col("reasons") == ""
-    warehouse.replace_together(
-        {
-            "accepted_prices": lambda: validated.where(is_sound).drop("reasons"),
-            "quarantined_prices": lambda: validated.where(~is_sound),
-        }
-    )
-    quarantined = warehouse.read("quarantined_prices")
+    outcome = F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
+    warehouse.replace("validated_prices", validated, outcome)
+    quarantined = warehouse.read("validated_prices", ["quarantined"])
     warehouse.replace("broken_price_rules", quality.count_reasons(quarantined))
     return quarantined.select("line_id", "symbol", "trade_date", "reasons")
 

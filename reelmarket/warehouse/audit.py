@@ -13,6 +13,9 @@ from reelmarket.warehouse.store import Warehouse
 
 PREVIEW_ROWS = 10
 
+# In a table that is already counted, the column that says for how many rows each stands.
+COPIES = "copies"
+
 _DATE_COLUMNS = ("release_date", "trade_date", "date")
 _COLUMN_FACTS = (
     "table_name string, column_name string, present boolean, position int, data_type string"
@@ -145,7 +148,9 @@ def check_links(read: Callable[[str], DataFrame], links: Mapping[str, Link]) ->
     """
 
     def check(name: str, link: Link) -> DataFrame:
-        values = read(link.table).groupBy(F.col(link.column).alias("value")).count()
+        table = read(link.table)
+        rows = F.sum(COPIES) if COPIES in table.columns else F.count("*")
+        values = table.groupBy(F.col(link.column).alias("value")).agg(rows.alias("count"))
         partners = read(link.partner_table).select(link.partner_column).toDF("partner")
         matched = values.join(partners.distinct(), F.col("value") == F.col("partner"), "left")
         unmatched = F.when(F.isnull("partner"), F.col("count"))

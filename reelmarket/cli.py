@@ -4,18 +4,28 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from reelmarket.jobs.registry import JOBS
+from reelmarket.plans.reports import latest_movies_with_flags
 from reelmarket.session import build_session
 from reelmarket.sources.tables import read_symbol_list
-from reelmarket.warehouse import audit, export, ingest
+from reelmarket.warehouse import audit, dashboard, export, ingest, studies
 from reelmarket.warehouse.formats import CSV
 from reelmarket.warehouse.store import Warehouse
 
 SHOWN_ROWS = 20
 
+# What a loaded warehouse can answer without its inputs.
+ANSWERS = {
+    **{name: partial(dashboard.report, name=name) for name in dashboard.REPORTS},
+    "latest_movies_with_flags": lambda tables: latest_movies_with_flags(tables.read("movies")),
+    "release_window_returns": studies.release_window_returns,
+    "release_study": studies.release_study,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -41,12 +51,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the raw tables")
     run.add_argument("--warehouse", help="folder in which the job keeps its tables")
 
-    load = add("load", _load_downloads)
-    load.add_argument("--downloads", required=True, help="folder of ZIP archives")
+    load = add("load", _load)
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("--downloads", help="folder of ZIP archives")
+    source.add_argument("--folders", nargs=2, metavar=("MOVIES", "PRICES"), help="loose CSV files")
     load.add_argument("--sector-map", required=True, help="CSV or Parquet: symbol, sector_name")
     load.add_argument("--watch-list", required=True, help="CSV or Parquet: symbol")
     load.add_argument("--warehouse", required=True)
 
+    report = add("report", _report)
+    report.add_argument("name", choices=ANSWERS)
+    report.add_argument("--warehouse", required=True)
+
     sql = add("sql", _run_sql)
     sql.add_argument("query")
     sql.add_argument("--warehouse", required=True)
@@ -55,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--warehouse", required=True)
     copy.add_argument("--to", required=True, help="folder for the CSV files")
 
-    for subparser in (run, sql):
+    for subparser in (run, report, sql):
         subparser.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 
@@ -75,16 +91,24 @@ def _run_job(options: argparse.Namespace) -> None:
     _deliver(job(build_session(), options.data, **location), options.output)
 
 
-def _load_downloads(options: argparse.Namespace) -> None:
-    """Build a warehouse from downloaded archives."""
+def _load(options: argparse.Namespace) -> None:
+    """Build a warehouse from downloaded archives or from folders of CSV files."""
     spark = build_session()
     warehouse = Warehouse(spark, options.warehouse)
     sector_map = read_symbol_list(spark, options.sector_map, "sector_name")
     watch_list = read_symbol_list(spark, options.watch_list)
-    ingest.load_downloads(warehouse, options.downloads, sector_map, watch_list)
+    if options.folders:
+        ingest.load_folders(warehouse, *options.folders, sector_map, watch_list)
+    else:
+        ingest.load_downloads(warehouse, options.downloads, sector_map, watch_list)
     _deliver(audit.summarize(warehouse, warehouse.tables()))
 
 
+def _report(options: argparse.Namespace) -> None:
+    """Answer one report or study from a warehouse alone."""
+    _deliver(ANSWERS[options.name](Warehouse(build_session(), options.warehouse)), options.output)
+
+
 def _run_sql(options: argparse.Namespace) -> None:
     """Query a warehouse's tables by name."""
     _deliver(Warehouse(build_session(), options.warehouse).sql(options.query), options.output)

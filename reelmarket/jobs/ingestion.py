@@ -5,17 +5,37 @@ hand that to ``warehouse.ingest``, which can equally be pointed at any real fold
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmarket.jobs.inputs import Inputs
 from reelmarket.operators.cleaning import stack
 from reelmarket.plans import deliveries, file_audit, quality, reports
 from reelmarket.sources import archives, layouts
 from reelmarket.sources.csv_records import read_records
-from reelmarket.warehouse import audit, ingest
+from reelmarket.warehouse import audit, dashboard, ingest, studies
 from reelmarket.warehouse.store import Warehouse
 
 DELIVERIES = {"movie_files": layouts.MOVIES, "price_files": layouts.PRICES}
 
+# The column whose sum fingerprints each table.
+SUMMED_COLUMNS = {
+    "movies": "movie_id",
+    "stocks": "close",
+    "symbols": None,
+    "dim_movie": "movie_id",
+    "dim_company_sector": "company_id",
+    "fact_sector_performance": "average_close_price",
+    "fact_movie_impact": "movie_id",
+    "dim_time": None,
+}
+
+# The headings that the star schema is built from.
+STAR_HEADINGS = {
+    "movies": ("Release_Date", "Title", "Popularity", "Vote_Average", "Original_Language", "Genre"),
+    "stocks": ("Date", "Close", "Volume"),
+    "symbols": ("Symbol", "Security Name", "Market Category"),
+}
+
 
 def warehouse_from_zips(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -24,17 +44,53 @@ def warehouse_from_zips(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     downloads = inputs.folder("download_zips")
     ingest.load_downloads(warehouse, downloads, inputs.sector_map, inputs.watch_list)
-    summed_columns = {
-        "movies": "movie_id",
-        "stocks": "close",
-        "symbols": None,
-        "dim_movie": "movie_id",
-        "dim_company_sector": "company_id",
-        "fact_sector_performance": "average_close_price",
-        "fact_movie_impact": "movie_id",
-        "dim_time": None,
-    }
-    return audit.fingerprints(warehouse, summed_columns)
+    return audit.fingerprints(warehouse, SUMMED_COLUMNS)
+
+
+def warehouse_from_folders(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build the whole warehouse from folders of loose CSV files, and fingerprint its tables."""
+    warehouse = _load_folders(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return audit.fingerprints(warehouse, SUMMED_COLUMNS)
+
+
+def report_from_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the loose files, then ask the stored warehouse for each of the five reports in turn."""
+    warehouse = _load_folders(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return stack(
+        dashboard.report(warehouse, name)
+        .withColumnRenamed("movie_title", "title")
+        .select(F.lit(name).alias("report_name"), "*")
+        for name in dashboard.REPORTS
+    )
+
+
+def release_study_from_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the archives, then relate releases, genres and timing to the stored prices."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    downloads = inputs.folder("download_zips")
+    ingest.load_downloads(warehouse, downloads, inputs.sector_map, inputs.watch_list)
+    return studies.release_study(warehouse)
+
+
+def keep_undeclared_columns(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the files with the columns that no schema declares, and describe those columns."""
+    inputs, area = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir).area("lossless")
+    folders = inputs.folder("movie_files"), inputs.folder("price_files")
+    return ingest.stage_without_loss(area, *folders, inputs.sector_map, STAR_HEADINGS)
+
+
+def _load_folders(inputs: Inputs, warehouse: Warehouse) -> Warehouse:
+    folders = inputs.folder("movie_files"), inputs.folder("price_files")
+    ingest.load_folders(warehouse, *folders, inputs.sector_map, inputs.watch_list)
+    return warehouse
 
 
 def unpack_archives(
@@ -42,7 +98,9 @@ def unpack_archives(
 ) -> DataFrame:
     """Store the CSV members of the downloads; list them with digests, and the broken downloads."""
     downloads = Inputs(spark, data_dir).folder("download_zips")
-    return archives.inventory(*ingest.unpack(Warehouse(spark, warehouse_dir), downloads))
+    kinds = {"all": deliveries.all_files()}
+    members, broken = ingest.unpack(Warehouse(spark, warehouse_dir), downloads, kinds)
+    return archives.inventory(members["all"], broken)
 
 
 def ingest_movie_files(

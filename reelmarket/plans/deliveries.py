@@ -27,6 +27,11 @@ class Catalogue(NamedTuple):
     rejected_files: DataFrame
 
 
+def all_files() -> FileChoice:
+    """Choose every CSV file."""
+    return FileChoice(F.lit(True))
+
+
 def movie_members() -> FileChoice:
     """Choose the files that lie directly in a ``movies`` folder."""
     return FileChoice(lies_in("file_path", "movies"))
@@ -104,6 +109,23 @@ def catalogue(records: DataFrame) -> Catalogue:
     return Catalogue(to_flags(staged, find_genres(kept)), rejected)
 
 
+def with_undeclared(records: DataFrame, layout: layouts.Layout) -> DataFrame:
+    """Return the typed data records, with all other fields in the map ``undeclared``."""
+    typed = layout.parse(records.where(layouts.is_data()))
+    return typed.select("file_path", *layout.columns, layout.undeclared_fields().alias("undeclared"))
+
+
+def describe_undeclared(staged: DataFrame) -> DataFrame:
+    """Count the files, values, nulls and characters under each undeclared ``heading``."""
+    fields = staged.select("file_path", F.explode("undeclared").alias("heading", "value"))
+    return fields.groupBy("heading").agg(
+        F.count_distinct("file_path").alias("file_count"),
+        F.count("value").alias("value_count"),
+        (staged.count() - F.count("value")).alias("null_count"),
+        F.coalesce(F.sum(F.length("value")), F.lit(0)).alias("text_characters"),
+    )
+
+
 def _screen_catalogue(records: DataFrame) -> DataFrame:
     layout = layouts.MOVIES
     is_kept = layouts.is_data() & layout.accepts_header() & F.isnotnull("release_date")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmarket.functions.dates import weekday_name
 from reelmarket.functions.numbers import positive
 from reelmarket.functions.statistics import correlation, welch_t
+from reelmarket.operators.cleaning import stack
 from reelmarket.operators.joins import join_calendar, lookup_join
 from reelmarket.operators.timeseries import by_day, index_by_waiting_date, over_full_span
 from reelmarket.plans.movies import most_popular
@@ -92,15 +93,60 @@ def window_returns(
     movies: DataFrame, sector_returns: DataFrame, span: int = EVENT_WINDOW
 ) -> DataFrame:
     """Return each sector's compounded return before, on and after every movie's day 0."""
+    around = sector_returns.select(SECTOR, "trade_date", *_returns_around(span))
+    return _with_day_zero(movies, around).select("row_id", *around.columns)
+
+
+def _returns_around(span: int) -> list[Column]:
     growth = F.product(1 + F.col("sector_return"))
-    around = sector_returns.select(
-        SECTOR,
-        "trade_date",
+    return [
         (over_full_span(growth, SECTOR, -span, -1) - 1).alias("return_before"),
         F.col("sector_return").alias("day_return"),
         (over_full_span(growth, SECTOR, 1, span) - 1).alias("return_after"),
+    ]
+
+
+def release_groups(movies: DataFrame, genre_entries: DataFrame) -> DataFrame:
+    """Count each day's ``movies`` by ``topic`` and ``label``: rank, genre, quarter and weekday."""
+
+    def counted(rows: DataFrame, topic: str, label: Column) -> DataFrame:
+        groups = rows.groupBy(F.lit(topic).alias("topic"), label.alias("label"), "release_date")
+        return groups.agg(F.count("*").alias("movies"))
+
+    majors = materialize(major_releases(movies).select("row_id", F.lit("major").alias("rank")))
+    ranked = movies.select("row_id", "release_date").join(majors, "row_id", "left")
+    return stack(
+        [
+            counted(ranked, "release", F.coalesce("rank", F.lit("other"))),
+            counted(genre_entries, "genre", F.col("genre")),
+            counted(movies, "quarter", F.format_string("Q%d", F.quarter("release_date"))),
+            counted(movies, "weekday", weekday_name("release_date")),
+        ]
+    )
+
+
+def group_study(groups: DataFrame, sector_returns: DataFrame, span: int = EVENT_WINDOW) -> DataFrame:
+    """Average each sector's returns and volatility around day 0 over the ``release_groups``."""
+    deviation = F.stddev_samp("sector_return")
+    before = over_full_span(deviation, SECTOR, -span, -1)
+    after = over_full_span(deviation, SECTOR, 0, span - 1)
+    around = sector_returns.select(
+        SECTOR,
+        "trade_date",
+        *_returns_around(span),
+        F.when(after.isNotNull(), before).alias("volatility_before"),
+        F.when(before.isNotNull(), after).alias("volatility_after"),
+    )
+
+    def mean(name: str) -> Column:
+        weight = F.when(F.isnotnull(name), F.col("movies"))
+        return F.try_divide(F.sum(F.col(name) * weight), F.sum(weight)).alias(name)
+
+    return (
+        groups.join(by_release_date(around), "release_date")
+        .groupBy(SECTOR, "topic", "label")
+        .agg(F.sum("movies").alias("movie_count"), *map(mean, around.columns[2:]))
     )
-    return _with_day_zero(movies, around).select("row_id", *around.columns)
 
 
 def event_study(

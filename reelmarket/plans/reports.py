@@ -53,8 +53,9 @@ def latest_movies(entries: DataFrame, limit: int = REPORT_LENGTH) -> DataFrame:
 
 def latest_movies_with_flags(staged: DataFrame, limit: int = REPORT_LENGTH) -> DataFrame:
     """Return the newest staged movies with whatever genre flags the table has."""
-    report = select_with_prefix(staged, ["row_id", "title", "release_date"], FLAG_PREFIX)
-    return report.orderBy(*_newest_first(), "row_id").limit(limit)
+    place = "row_id" if "row_id" in staged.columns else "movie_id"
+    report = select_with_prefix(staged, [place, "title", "release_date"], FLAG_PREFIX)
+    return report.orderBy(*_newest_first(), place).limit(limit)
 
 
 def _newest_first() -> list[Column]:
@@ -71,7 +72,12 @@ def release_day_levels(levels: DataFrame) -> DataFrame:
 
 
 def sector_impact_by_movie(entries: DataFrame, levels: DataFrame) -> DataFrame:
-    """Return each sector's level on each movie's release day, highest first.
+    """Return each sector's level on each movie's release day, highest first."""
+    return highest_impact_first(sector_impacts(entries, levels))
+
+
+def sector_impacts(entries: DataFrame, levels: DataFrame) -> DataFrame:
+    """Return the rows of the release-day report in no particular order.
 
     The impact is a price, not a change. A sector has one level a day, so the mean, greatest and
     least impact are the same number. Releases on days without prices drop out.
@@ -79,7 +85,7 @@ def sector_impact_by_movie(entries: DataFrame, levels: DataFrame) -> DataFrame:
     releases = entries.select(F.col("title").alias("movie_title"), "release_date").distinct()
     level = F.col("average_impact")
     day_levels = materialize(release_day_levels(levels))
-    report = lookup_join(releases, day_levels, "release_date").select(
+    return lookup_join(releases, day_levels, "release_date").select(
         "movie_title",
         "release_date",
         "sector_name",
@@ -87,7 +93,6 @@ def sector_impact_by_movie(entries: DataFrame, levels: DataFrame) -> DataFrame:
         level.alias("max_impact"),
         level.alias("min_impact"),
     )
-    return highest_impact_first(report)
 
 
 def highest_impact_first(report: DataFrame) -> DataFrame:

@@ -28,6 +28,13 @@ def daily_closes(lines: DataFrame, values: Sequence[str] = ("close",)) -> DataFr
     return latest_per_key(usable_closes(lines), SYMBOL_DAY, "line_id", values)
 
 
+def mean_closes(stocks: DataFrame) -> DataFrame:
+    """Return the daily closes of staged lines. Those from files have no order, so the mean counts."""
+    usable = stocks.where(F.isnotnull("trade_date") & is_positive("close"))
+    days = usable.groupBy(F.col("stock_id").alias("symbol"), "trade_date")
+    return days.agg(F.avg("close").alias("close"))
+
+
 def with_return(closes: DataFrame) -> DataFrame:
     """Add the ``daily_return`` since the symbol's previous close; null on its first day."""
     previous = F.lag("close").over(by_day("symbol"))

@@ -122,6 +122,12 @@ def member_records(intact: DataFrame, keep: csv_records.FileChoice) -> DataFrame
     return records if cut.isEmpty() else records.union(csv_records.records_of_blocks(keep(cut)))
 
 
+def member_headers(intact: DataFrame, keep: csv_records.FileChoice) -> DataFrame:
+    """Return the ``header`` of each member that ``keep`` chooses."""
+    first_blocks = intact.where(F.col("block") == 0).withColumnRenamed("member_path", "file_path")
+    return csv_records.headers_of(keep(first_blocks))
+
+
 @contextmanager
 def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
     system, path = open_in_task(uri)

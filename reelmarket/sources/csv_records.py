@@ -58,6 +58,19 @@ def read_records(
     return _records(listing, block_bytes, *sizes)
 
 
+def read_headers(spark: SparkSession, folder: str, keep: FileChoice) -> DataFrame:
+    """Return the ``header`` of each chosen file, reading no further than its first block."""
+    starts = keep(list_files(spark, folder)).withColumn("size", F.least("size", F.lit(BLOCK_BYTES)))
+    starts, total_bytes = materialize_and_measure(starts, F.coalesce(F.sum("size"), F.lit(0)))
+    return headers_of(read_whole(starts, total_bytes))
+
+
+def headers_of(first_blocks: DataFrame) -> DataFrame:
+    """Return the ``header`` that each ``content`` begins with."""
+    texts = first_blocks.withColumn("content", F.col("content").cast("string"))
+    return texts.select(computed_once(header=_header()))
+
+
 def listing_columns(spark: SparkSession, folder: str, origin: str = "") -> list[Column]:
     """Return the columns that describe each file of a scan without opening it."""
     return [

@@ -1,6 +1,6 @@
 """The declared schemas of the delivered CSV files, matched to each file's header by name."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmarket.functions.columns import computed_once
+from reelmarket.functions.columns import as_column, computed_once
 from reelmarket.functions.csv_text import unquote
 from reelmarket.functions.dates import real_date
 from reelmarket.functions.numbers import parse_number, parse_whole
@@ -17,7 +17,7 @@ from reelmarket.functions.numbers import parse_number, parse_whole
 DIRECTORY_FILE = "symbols_valid_meta.csv"
 
 _PARSERS = {
-    "string": lambda text: F.nullif(text, F.lit("")),
+    "string": lambda text: F.when(as_column(text) != "", as_column(text)),
     "date": real_date,
     "double": parse_number,
     "bigint": parse_whole,
@@ -44,7 +44,7 @@ def is_data() -> Column:
     return ~is_header() & ~is_long()
 
 
-def _field(heading: str) -> Column:
+def _field(heading: str | Column) -> Column:
     """Return a record's field under this heading, as written; null if it is absent."""
     return F.get("fields", F.array_position("header", heading).cast("int") - 1)
 
@@ -75,6 +75,20 @@ class Layout:
         """Tell whether a record's file has all the required headings."""
         return reduce(and_, (F.array_contains("header", heading) for heading in self.required))
 
+    def declaring(self, headings: Iterable[str]) -> "Layout":
+        """Return the layout with only these of its headings."""
+        return Layout({heading: self.types[heading] for heading in headings}, self.required)
+
+    def undeclared_headings(self) -> Column:
+        """Return the headings of a record's file that the layout does not know."""
+        return F.array_except("header", F.lit(list(self.types)))
+
+    def undeclared_fields(self) -> Column:
+        """Return a map from those headings to the record's text; null if empty or absent."""
+        headings = self.undeclared_headings()
+        texts = F.transform(headings, lambda heading: _PARSERS["string"](unquote(_field(heading))))
+        return F.map_from_arrays(headings, texts)
+
     def parse(self, records: DataFrame, *only: str) -> DataFrame:
         """Add the typed columns of all or ``only`` some headings; null if empty or unparsable."""
         headings = {column_name(heading): heading for heading in only or self.types}

@@ -1,5 +1,7 @@
 """Answer the dashboard's five reports from a warehouse and publish them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,33 @@ from reelmarket.warehouse.audit import first_present, summarize
 from reelmarket.warehouse.store import Warehouse
 
 TABLES = ("dim_movie", "dim_company_sector", "fact_sector_performance")
+_MOVIES, _COMPANIES, _FACT = TABLES
 
 # The genre flags that the dashboard looks for in the movie dimension.
 REQUIRED_COLUMNS = {"dim_movie": [flag_name(genre) for genre in USUAL_GENRES if genre != "Action"]}
 
+# Each report, and the tables that it takes.
+REPORTS = {
+    "top_companies": (reports.top_companies, _FACT, _COMPANIES),
+    "companies_by_sector": (reports.companies_by_sector, _FACT, _COMPANIES),
+    "latest_movies": (reports.latest_movies, _MOVIES),
+    "movies_by_tag": (reports.movies_newest_first, _MOVIES),
+    "sector_impact_by_movie": (reports.sector_impact_by_movie, _MOVIES, _FACT),
+}
+
+
+def report(warehouse: Warehouse, name: str) -> DataFrame:
+    """Answer one report, in its order, from just the tables it needs. Nothing is published."""
+    if name not in REPORTS:
+        raise ValueError(f"No report {name!r}; there are {', '.join(REPORTS)}.")
+
+    def read(table: str) -> DataFrame:
+        rows = warehouse.read(table)
+        return star.with_sector_name(rows, read(_COMPANIES)) if table == _FACT else rows
+
+    answer, *tables = REPORTS[name]
+    return answer(*map(read, tables))
+
 
 def refresh(warehouse: Warehouse) -> DataFrame:
     """Publish the reports in the ``reports`` area and describe each as it was stored.
@@ -21,15 +46,7 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     results stay. The warehouse's tables are left registered by name, for a caller's own SQL.
     """
     warehouse.register_tables()
-    entries, companies, performance = map(warehouse.read, TABLES)
-    levels = star.with_sector_name(performance, companies)
-    builders = {
-        "top_companies": lambda: reports.top_companies(levels, companies),
-        "companies_by_sector": lambda: reports.companies_by_sector(levels, companies),
-        "latest_movies": lambda: reports.latest_movies(entries),
-        "movies_by_tag": lambda: reports.movies_newest_first(entries),
-        "sector_impact_by_movie": lambda: reports.sector_impact_by_movie(entries, levels),
-    }
+    builders = {name: partial(report, warehouse, name) for name in REPORTS}
     published = warehouse.area("reports")
     published.replace_together(builders)
     summary = summarize(published, builders, _headline_figures)

@@ -3,54 +3,119 @@
 What had to be left out is reported in the tables of the warehouse's ``intake`` area.
 """
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelmarket.concurrency import run_each
+from reelmarket.functions.paths import stem
 from reelmarket.operators.cleaning import stack
 from reelmarket.plans import deliveries, file_audit, reports, staging, star
 from reelmarket.scratch import materialize
-from reelmarket.sources import archives
-from reelmarket.sources.csv_records import read_records
+from reelmarket.sources import archives, layouts
+from reelmarket.sources.csv_records import FileChoice, read_headers, read_records
 from reelmarket.sources.layouts import Layout
 from reelmarket.warehouse.build import rebuild_star
 from reelmarket.warehouse.formats import PARQUET_OF_FILES
 from reelmarket.warehouse.store import Warehouse
 
 INTAKE = "intake"
+LAYOUTS = {"movies": layouts.MOVIES, "stocks": layouts.PRICES, "symbols": layouts.DIRECTORY}
+
+_MEMBERS, _DAMAGE = "archive_members", "damage"
 
 
-def unpack(warehouse: Warehouse, downloads_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Store the archives' CSV members; return those of the intact ones, and the broken archives."""
+def unpack(
+    warehouse: Warehouse, downloads_dir: str, kinds: Mapping[str, FileChoice]
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Check every member of the archives, and store those of the wanted ``kinds`` apart.
+
+    Returns the members of the intact archives by kind, and the broken archives.
+    """
     intake = warehouse.area(INTAKE, PARQUET_OF_FILES)
+    conditions = {kind: choice.condition for kind, choice in kinds.items()}
+    conditions[_DAMAGE] = F.isnotnull("damage")
+    matching = F.array_compact(F.array(*(F.when(met, kind) for kind, met in conditions.items())))
     extracted = archives.extract_blocks(warehouse.spark, downloads_dir)
-    blocks = intake.replace("archive_members", extracted)
-    broken = intake.replace("broken_archives", archives.broken_archives(blocks))
-    return archives.intact_blocks(blocks, broken), broken
+    named = extracted.withColumn("file_path", F.col("member_path"))
+    wanted = named.select(*extracted.columns, F.explode(matching).alias("kind"))
+    intake.replace(_MEMBERS, wanted, F.col("kind"))
+
+    damage = intake.read(_MEMBERS, [_DAMAGE])
+    broken = intake.replace("broken_archives", archives.broken_archives(damage))
+    intact = {kind: archives.intact_blocks(intake.read(_MEMBERS, [kind]), broken) for kind in kinds}
+    return intact, broken
 
 
 def load_downloads(
     warehouse: Warehouse, downloads_dir: str, sector_map: DataFrame, watch_list: DataFrame
 ) -> None:
     """Build or replace the whole warehouse from a folder of downloaded archives."""
-    members, _ = unpack(warehouse, downloads_dir)
+    kinds = _market_files(sector_map) | {"movies": deliveries.movie_members()}
+    members, _ = unpack(warehouse, downloads_dir, kinds)
+    _load(
+        warehouse,
+        lambda table: archives.member_records(members[table], kinds[table]),
+        lambda table: archives.member_headers(members[table], kinds[table]),
+        sector_map,
+        watch_list,
+    )
 
-    def movies() -> DataFrame:
-        records = archives.member_records(members, deliveries.movie_members())
-        return _stage_movies(warehouse, records)
 
-    def stocks() -> DataFrame:
-        tickers = deliveries.ticker_files(sector_map)
-        return deliveries.price_lines(archives.member_records(members, tickers))
+def load_folders(
+    warehouse: Warehouse,
+    movies_dir: str,
+    prices_dir: str,
+    sector_map: DataFrame,
+    watch_list: DataFrame,
+) -> None:
+    """Build or replace the whole warehouse from loose files. The directory is among the prices."""
+    sources = _folder_sources(movies_dir, prices_dir, sector_map)
+    _load(
+        warehouse,
+        lambda table: read_records(warehouse.spark, *sources[table]),
+        lambda table: read_headers(warehouse.spark, *sources[table]),
+        sector_map,
+        watch_list,
+    )
+
+
+def stage_without_loss(
+    warehouse: Warehouse,
+    movies_dir: str,
+    prices_dir: str,
+    sector_map: DataFrame,
+    declared: Mapping[str, Sequence[str]],
+) -> DataFrame:
+    """Stage loose files, typing the ``declared`` headings of each table and keeping all others.
+
+    Returns a description of the other headings.
+    """
+    sources = _folder_sources(movies_dir, prices_dir, sector_map)
+
+    def typed(table: str) -> DataFrame:
+        records = read_records(warehouse.spark, *sources[table])
+        if table == "movies":
+            records = records.where(layouts.MOVIES.accepts_header())
+        return deliveries.with_undeclared(records, LAYOUTS[table].declaring(declared[table]))
 
     warehouse.replace_together(
-        {"movies": movies, "stocks": stocks, "symbols": lambda: _stage_symbols(members, sector_map)}
+        {
+            "movies": lambda: typed("movies").dropna(subset="release_date"),
+            "stocks": lambda: typed("stocks").withColumn("stock_id", stem("file_path")),
+            "symbols": lambda: staging.keep_listed(typed("symbols"), sector_map),
+        }
     )
-    rebuild_star(warehouse, watch_list)
+    return _per_table(lambda table: deliveries.describe_undeclared(warehouse.read(table)))
 
 
 def load_directory(warehouse: Warehouse, downloads_dir: str, sector_map: DataFrame) -> DataFrame:
     """Replace ``symbols`` from the editions of the security directory in the archives."""
-    members, _ = unpack(warehouse, downloads_dir)
-    return warehouse.replace("symbols", _stage_symbols(members, sector_map))
+    editions = deliveries.directory_files()
+    members, _ = unpack(warehouse, downloads_dir, {"symbols": editions})
+    records = archives.member_records(members["symbols"], editions)
+    return warehouse.replace("symbols", _stage_symbols(records, sector_map))
 
 
 def load_movie_folder(warehouse: Warehouse, movies_dir: str) -> DataFrame:
@@ -70,12 +135,14 @@ def report_from_folders(
 ) -> DataFrame:
     """Write the release-day report straight from two folders of files, staging nothing."""
     spark = warehouse.spark
-    movies = deliveries.movies(read_records(spark, movies_dir))
+    catalogue = deliveries.movies(read_records(spark, movies_dir))
+    movies = materialize(catalogue.select("title", "release_date", "genres"))
     tickers = read_records(spark, prices_dir, deliveries.ticker_files(sector_map))
     editions = read_records(spark, prices_dir, deliveries.directory_files())
     symbols = staging.listed_sectors(deliveries.directory_symbols(editions), sector_map)
-    levels = star.sector_days(deliveries.price_lines(tickers), symbols)
-    report = reports.sector_impact_by_movie(star.genre_entries(movies), levels)
+    lines = deliveries.price_lines(tickers).select("stock_id", "trade_date", "close", "volume")
+    levels = star.sector_days(materialize(lines), materialize(symbols))
+    report = reports.sector_impacts(star.genre_entries(movies), levels)
     return warehouse.area("reports").replace("sector_impact_by_movie", report)
 
 
@@ -92,13 +159,55 @@ def audit_folders(warehouse: Warehouse, sources: dict[str, tuple[str, Layout]])
     return file_audit.file_accounts(tallies)
 
 
+def _market_files(sector_map: DataFrame) -> dict[str, FileChoice]:
+    return {"stocks": deliveries.ticker_files(sector_map), "symbols": deliveries.directory_files()}
+
+
+def _folder_sources(
+    movies_dir: str, prices_dir: str, sector_map: DataFrame
+) -> dict[str, tuple[str, FileChoice]]:
+    market = {table: (prices_dir, choice) for table, choice in _market_files(sector_map).items()}
+    return market | {"movies": (movies_dir, deliveries.all_files())}
+
+
+def _load(
+    warehouse: Warehouse,
+    records: Callable[[str], DataFrame],
+    headers: Callable[[str], DataFrame],
+    sector_map: DataFrame,
+    watch_list: DataFrame,
+) -> None:
+    """Build all tables from each staged table's records, and name the headings that are lost."""
+
+    def build() -> None:
+        staged = {
+            "movies": lambda: _stage_movies(warehouse, records("movies")),
+            "stocks": lambda: deliveries.price_lines(records("stocks")),
+            "symbols": lambda: _stage_symbols(records("symbols"), sector_map),
+        }
+        warehouse.replace_together(staged)
+        rebuild_star(warehouse, watch_list)
+
+    def undeclared(table: str) -> DataFrame:
+        found = headers(table).withColumn("heading", F.explode(LAYOUTS[table].undeclared_headings()))
+        return found.groupBy("heading").agg(F.count("*").alias("file_count"))
+
+    def report() -> None:
+        warehouse.area(INTAKE).replace("undeclared_headings", _per_table(undeclared))
+
+    run_each(warehouse.spark, lambda step: step(), [build, report])
+
+
+def _per_table(describe: Callable[[str], DataFrame]) -> DataFrame:
+    return stack(describe(table).select(F.lit(table).alias("table_name"), "*") for table in LAYOUTS)
+
+
 def _stage_movies(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     catalogue = deliveries.catalogue(records)
     warehouse.area(INTAKE).replace("rejected_files", catalogue.rejected_files)
     return catalogue.movies
 
 
-def _stage_symbols(members: DataFrame, sector_map: DataFrame) -> DataFrame:
-    records = archives.member_records(members, deliveries.directory_files())
+def _stage_symbols(records: DataFrame, sector_map: DataFrame) -> DataFrame:
     entries = deliveries.directory_entries(records)
     return staging.symbols_table(entries, staging.check_sector_map(sector_map))

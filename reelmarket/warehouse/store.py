@@ -80,6 +80,10 @@ class Warehouse:
         """Tell whether the table is published. A half-written table is not."""
         return self._current(name) is not None
 
+    def version(self, name: str) -> int:
+        """Return a number that rises whenever the table may have changed."""
+        return self._last_number(name)
+
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """Return the table as it is now, or only the given partitions of it."""
         version = self._require(name, None if partitions is None else _PARTITIONED)

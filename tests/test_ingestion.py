@@ -7,8 +7,10 @@ from itertools import zip_longest
 
 import pytest
 
+from reelmarket.cli import ANSWERS
 from reelmarket.jobs import ingestion, streams
 from reelmarket.plans.genre_flags import flag_columns
+from reelmarket.warehouse import dashboard, studies
 from reelmarket.warehouse.build import STAR_TABLES
 from tests import brute_force, datasets
 from tests.support import assert_same_rows, assert_same_table, defined, tuples
@@ -196,3 +198,53 @@ def test_delivered_closes_are_reconciled_with_the_loaded_ones(spark, data_dir):
         counts = (len(days), len(days) - len(gaps), sum(gap > 0.1 for gap in gaps))
         expected.append((symbol, *counts, max(gaps, default=None)))
     assert_same_rows(ingestion.reconcile_price_files(spark, data_dir), expected)
+
+
+def test_warehouse_from_folders_answers_reports_and_studies_alone(
+    spark, awkward_dir, warehouse, tmp_path
+):
+    files = (brute_force.csv_files(awkward_dir, name) for name in ingestion.DELIVERIES)
+    raw_dir = as_raw_tables(awkward_dir, tmp_path, *files)
+    answers = ingestion.report_from_warehouse(spark, awkward_dir, warehouse.root)
+    for name in STAR_TABLES:
+        assert_same_table(warehouse.read(name), defined(raw_dir, name))
+    for name in dashboard.REPORTS:
+        expected = defined(raw_dir, name)
+        columns = [column.removeprefix("movie_") for column in expected.column_names]
+        assert_same_rows(answers.where(answers.report_name == name).select(columns), tuples(expected))
+    with pytest.raises(ValueError, match="No report"):
+        dashboard.report(warehouse, "unknown")
+
+    assert ANSWERS["latest_movies_with_flags"](warehouse).columns[0] == "movie_id"
+    windows = ANSWERS["release_window_returns"](warehouse).toArrow().group_by("sector_name")
+    study = ANSWERS["release_study"](warehouse).where("topic = 'release'").groupBy("sector_name")
+    assert_same_rows(study.sum("movie_count"), tuples(windows.aggregate([("movie_id", "count")])))
+    assert warehouse.area(studies.STUDIES).superseded_folders(studies.DAILY_RETURNS) == []
+
+
+def test_undeclared_columns_are_kept_and_named(spark, warehouse, tmp_path):
+    movies = 'Release_Date,Genre,Studio\n2021-01-04,Drama," É, ""x"""\nundated,Drama,lost\n'
+    market = {
+        "stocks/A.csv": "Note,Date,Close\nab,2021-01-04,1\n,2021-01-05,2\ntoo,many,fields,here\n",
+        "more/stocks/A.csv": "Date,Close,Note\n2021-01-06\n",
+        "stocks/UNMAPPED.csv": "Date,Close,Other\n2021-01-04,1,x\n",
+        brute_force.DIRECTORY: "Symbol,ETF\nA,N\nA,N\nUNMAPPED,Y\n",
+    }
+    tables = {
+        "movie_files": [{"file_path": "movies/a.csv", "content": movies}],
+        "price_files": [{"file_path": path, "content": text} for path, text in market.items()],
+        "sector_map": [{"symbol": "A", "sector_name": "Banks"}] * 2,
+    }
+    data_dir = datasets.write(tmp_path, tables)
+    expected = [
+        ("movies", "Studio", 1, 1, 0, 7),
+        ("stocks", "Note", 2, 1, 2, 2),
+        ("symbols", "ETF", 1, 2, 0, 2),
+    ]
+    assert_same_rows(ingestion.keep_undeclared_columns(spark, data_dir), expected)
+
+    ingestion.warehouse_from_folders(spark, data_dir, warehouse.root)
+    named = warehouse.area("intake").read("undeclared_headings")
+    assert_same_rows(named, [("movies", "Studio", 1), ("stocks", "Note", 2)])
+    reconciled = ingestion.reconcile_price_files(spark, data_dir)
+    assert_same_rows(reconciled, [("A", 2, 2, 0, None), ("UNMAPPED", 1, 1, 0, None)])

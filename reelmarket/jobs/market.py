@@ -1,9 +1,10 @@
 """Jobs that describe how sectors and single tickers perform."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmarket.jobs.inputs import Inputs
-from reelmarket.plans import sectors, symbols
+from reelmarket.plans import returns, sectors, symbols
 
 
 def sector_percent_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,14 @@ def sector_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.return_index(Inputs(spark, data_dir).sector_returns)
 
 
+def split_adjusted_sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the equal-weight sector index with splits taken out, so that they are no crashes."""
+    inputs = Inputs(spark, data_dir)
+    moves = returns.split_adjusted_returns(inputs.price_lines)
+    adjusted = F.count_if("is_adjusted").alias("adjusted_count")
+    return sectors.return_index(returns.sector_returns(moves, inputs.sector_map, adjusted))
+
+
 def sector_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sectors move together from day to day."""
     return sectors.return_correlations(Inputs(spark, data_dir).sector_returns)

@@ -42,6 +42,12 @@ def release_day_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.day_significance(inputs.major_releases, inputs.sector_returns)
 
 
+def release_placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each sector's release-day return among those of the schedule moved by whole weeks."""
+    inputs = Inputs(spark, data_dir)
+    return releases.placebo_test(inputs.major_releases, inputs.sector_returns)
+
+
 def popularity_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the popularity released on a day with each sector's next returns."""
     inputs = Inputs(spark, data_dir)

@@ -24,6 +24,7 @@ SECTOR = "sector_name"
 MAX_WAIT_DAYS = 7
 EVENT_WINDOW = 5
 USUAL_VOLUME_DAYS = 20
+TIE_TOLERANCE = 1e-12
 
 
 def major_releases(movies: DataFrame) -> DataFrame:
@@ -300,3 +301,43 @@ def symbol_reaction(majors: DataFrame, returns: DataFrame) -> DataFrame:
             F.stddev_samp(excess).alias("excess_stddev"),
         )
     )
+
+
+def placebo_test(majors: DataFrame, sector_returns: DataFrame) -> DataFrame:
+    """Rank each sector's mean day 0 return among those of its days 0 moved by whole weeks.
+
+    Days wrap around at the end of the sector's period, so every placebo keeps the schedule's
+    weekdays and spacing. The two-sided ``p_value`` assumes nothing about the returns' tails.
+    """
+    period = Window.partitionBy(SECTOR)
+    first, last = F.min("trade_date").over(period), F.max("trade_date").over(period)
+    days = materialize(
+        with_release_count(sector_returns, majors).withColumns(
+            {"day": F.datediff("trade_date", first), "weeks": F.floor(F.datediff(last, first) / 7) + 1}
+        )
+    )
+    shift = F.explode(F.sequence(F.lit(1), "weeks")).alias("shift")
+    placebos = (
+        days.where(F.col("releases") > 0)
+        .select(SECTOR, "day", "weeks", shift)
+        .where(F.col("shift") < F.col("weeks"))
+        .withColumn("day", (F.col("day") + 7 * F.col("shift")) % (7 * F.col("weeks")))
+        .join(days.select(SECTOR, "day", "sector_return"), [SECTOR, "day"])
+        .groupBy(SECTOR, "shift")
+        .agg(F.avg("sector_return").alias("placebo"))
+    )
+    on_release = F.when(F.col("releases") > 0, F.col("sector_return"))
+    actual = days.groupBy(SECTOR).agg(
+        F.count(on_release).alias("release_days"), F.avg(on_release).alias("release_mean")
+    )
+    excess, count = F.col("placebo") - F.col("release_mean"), F.count("placebo")
+    tail = F.least(F.count_if(excess >= -TIE_TOLERANCE), F.count_if(excess <= TIE_TOLERANCE))
+    return (
+        actual.join(placebos, SECTOR, "left")
+        .groupBy(*actual.columns)
+        .agg(
+            count.alias("placebo_count"),
+            F.avg("placebo").alias("placebo_mean"),
+            F.when(count > 0, F.least(2 * (tail + 1) / (count + 1), F.lit(1.0))).alias("p_value"),
+        )
+    )

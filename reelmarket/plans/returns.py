@@ -12,6 +12,7 @@ from reelmarket.operators.timeseries import by_day
 from reelmarket.plans.staging import symbol_sectors
 
 SYMBOL_DAY = ("symbol", "trade_date")
+MIN_ADJUSTMENT = 1.15
 
 
 def usable_closes(lines: DataFrame) -> DataFrame:
@@ -47,12 +48,29 @@ def daily_returns(closes: DataFrame) -> DataFrame:
     return returns.where(F.col("daily_return").isNotNull())
 
 
-def sector_returns(returns: DataFrame, sector_map: DataFrame) -> DataFrame:
+def split_adjusted_returns(lines: DataFrame, min_ratio: float = MIN_ADJUSTMENT) -> DataFrame:
+    """Like ``daily_returns``, but where ``is_adjusted`` marks a split, the adjusted close counts.
+
+    A split makes close and adjusted close part by more than ``min_ratio``, which dividends do not.
+    """
+    closes = daily_closes(lines.where(is_positive("adj_close")), ["close", "adj_close"])
+    plain, adjusted = (F.col(c) / F.lag(c).over(by_day("symbol")) for c in ("close", "adj_close"))
+    is_split = F.greatest(F.try_divide(plain, adjusted), F.try_divide(adjusted, plain)) > min_ratio
+    daily_return = F.when(is_split, adjusted).otherwise(plain) - 1
+    moves = closes.withColumns({"daily_return": daily_return, "is_adjusted": is_split})
+    return moves.where(F.isnotnull("daily_return")).drop("close", "adj_close")
+
+
+def sector_returns(returns: DataFrame, sector_map: DataFrame, *counts: Column) -> DataFrame:
     """Return each day's ``sector_return``, the mean over the ``symbol_count`` symbols with one."""
     return (
         returns.join(symbol_sectors(sector_map), "symbol")
         .groupBy("sector_name", "trade_date")
-        .agg(F.count("*").alias("symbol_count"), F.avg("daily_return").alias("sector_return"))
+        .agg(
+            F.count("*").alias("symbol_count"),
+            *counts,
+            F.avg("daily_return").alias("sector_return"),
+        )
     )
 
 

@@ -1,14 +1,16 @@
 """Jobs that build, update and export a stored warehouse."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmarket.functions.dates import utc_day
 from reelmarket.jobs.inputs import Inputs
 from reelmarket.operators.cleaning import stack
 from reelmarket.plans import staging
-from reelmarket.warehouse import audit, build, export, updates
+from reelmarket.warehouse import audit, build, daily_load, export, updates
 from reelmarket.warehouse.formats import CSV
 from reelmarket.warehouse.store import Warehouse
 
@@ -113,6 +115,33 @@ def upsert_movies(
     return updates.merge_movies(warehouse, inputs.table("movie_updates"))
 
 
+def movie_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep every version of each movie's figures, with the span of updates for which it held."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    if not warehouse.exists(updates.MOVIE_HISTORY):
+        updates.start_movie_history(warehouse, inputs.table("movie_rows"))
+    return updates.extend_movie_history(warehouse, inputs.table("movie_updates"))
+
+
+def warehouse_daily_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, through: date = date.max
+) -> DataFrame:
+    """Apply each day's delivery to the whole warehouse once, and list what each one changed.
+
+    ``through`` is the last UTC day whose delivery is complete; later rows wait for a later run.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    if not all(map(warehouse.exists, build.ALL_TABLES)):
+        build.rebuild(warehouse, inputs.raw_data)
+    arrived = (
+        inputs.table(name).where(utc_day("received_at") <= through)
+        for name in ("price_updates", "movie_updates")
+    )
+    return daily_load.run(warehouse, *arrived, inputs.sector_map, inputs.watch_list)
+
+
 def refresh_sector_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

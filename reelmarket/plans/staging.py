@@ -72,12 +72,12 @@ def keep_listed(rows: DataFrame, symbol_list: DataFrame) -> DataFrame:
     return lookup_join(rows, symbol_list.select("symbol"), "symbol", "left_semi")
 
 
-def stocks_table(lines: DataFrame, sector_map: DataFrame) -> DataFrame:
+def stocks_table(lines: DataFrame, sector_map: DataFrame, *more_columns: str) -> DataFrame:
     """Return the staged stocks: all lines of allow-listed symbols, typed."""
     lines = add_column_if_absent(lines, "line_id", "bigint")
     lines = add_column_if_absent(lines, "adj_close", "double")
     allowed = keep_listed(lines, sector_map).withColumnRenamed("symbol", "stock_id")
-    return type_prices(allowed.select("line_id", *STOCK_COLUMNS))
+    return type_prices(allowed.select("line_id", *STOCK_COLUMNS, *more_columns))
 
 
 def check_sector_map(sector_map: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def resume(warehouse: Warehouse, raw: RawData) -> dict[str, str]:
     warehouse.replace_together(_staged_builders(raw))
     actions = dict.fromkeys(STAGED_TABLES, "replaced")
     stored_companies = partial(warehouse.read, "dim_company_sector")
-    for name, build in _star_builders(warehouse, raw.watch_list, stored_companies).items():
+    for name, build in _star_builders(warehouse.read, raw.watch_list, stored_companies).items():
         actions[name] = "kept" if warehouse.exists(name) else "created"
         warehouse.create_if_absent(name, build)
     return actions
@@ -67,8 +67,13 @@ def rebuild_star(warehouse: Warehouse, watch_list: DataFrame) -> None:
 
     New input shifts the surrogate keys, so no table is published until all five are written.
     """
-    sectors = star.with_sector_id(staging.symbol_sectors(warehouse.read("symbols")))
-    warehouse.replace_together(_star_builders(warehouse, watch_list, lambda: sectors))
+    warehouse.replace_together(star_builders(warehouse.read, watch_list))
+
+
+def star_builders(staged: Callable[[str], DataFrame], watch_list: DataFrame) -> Builders:
+    """Return independent builders of the star tables from the ``staged`` tables by name."""
+    sectors = star.with_sector_id(staging.symbol_sectors(staged("symbols")))
+    return _star_builders(staged, watch_list, lambda: sectors)
 
 
 def _staged_builders(raw: RawData) -> Builders:
@@ -82,13 +87,13 @@ def _staged_builders(raw: RawData) -> Builders:
 
 
 def _star_builders(
-    warehouse: Warehouse, watch_list: DataFrame, sector_ids: Callable[[], DataFrame]
+    staged: Callable[[str], DataFrame], watch_list: DataFrame, sector_ids: Callable[[], DataFrame]
 ) -> Builders:
-    movies = from_flags(warehouse.read("movies"), MAIN_GENRES)
-    stocks = warehouse.read("stocks")
+    movies = from_flags(staged("movies"), MAIN_GENRES)
+    stocks = staged("stocks")
     return {
         "dim_movie": lambda: star.dim_movie(movies),
-        "dim_company_sector": lambda: star.dim_company_sector(warehouse.read("symbols")),
+        "dim_company_sector": lambda: star.dim_company_sector(staged("symbols")),
         "fact_sector_performance": lambda: star.fact_sector_performance(stocks, sector_ids()),
         "fact_movie_impact": lambda: star.fact_movie_impact(movies, sector_ids(), watch_list),
         "dim_time": lambda: star.dim_time(movies, stocks),

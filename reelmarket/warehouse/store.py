@@ -118,15 +118,20 @@ class Warehouse:
         self._publish(name, self._write(name, rows, partition))
         return self.read(name)
 
-    def replace_together(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
+    def replace_together(
+        self, builders: Mapping[str, Callable[[], DataFrame]], appended: Container[str] = ()
+    ) -> None:
         """Build and write several tables concurrently, and publish all of them or none.
 
         Their versions name one commit record, and count only once that is written, which is last.
+        The tables named in ``appended`` keep their rows and gain the built ones.
         """
         written = run_each(self.spark, lambda name: self._write(name, builders[name]()), builders)
         commit = uuid.uuid4().hex
         for name, version in written.items():
-            self._publish(name, replace(version, commit=commit))
+            schema = StructType.fromJson(version.schema)
+            old = self._require(name, _PLAIN, schema) if name in appended else _Version({})
+            self._publish(name, replace(version, commit=commit), old.folders, old.loads)
         filesystem.write_text(self.spark, self._commit_file(commit), "")
 
     def create_if_absent(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmarket.concurrency import run_each
+from reelmarket.operators.joins import lookup_join
 from reelmarket.operators.numbering import number_rows
 from reelmarket.operators.ranking import latest_per_key
-from reelmarket.plans import staging, star
+from reelmarket.plans import history, staging, star
 from reelmarket.plans.returns import SYMBOL_DAY
 from reelmarket.scratch import materialize, materialize_and_measure
 from reelmarket.warehouse.store import Warehouse
@@ -17,6 +18,7 @@ from reelmarket.warehouse.store import Warehouse
 MOVIE_LOADS = "movie_loads"
 PRICE_LOADS = "price_loads"
 CURRENT_MOVIES = "current_movies"
+MOVIE_HISTORY = "movie_history"
 CURRENT_PRICES = "current_prices"
 PRICES_BY_SYMBOL = "prices_by_symbol"
 SECTOR_PERFORMANCE = "sector_performance"
@@ -105,6 +107,44 @@ def merge_movies(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     return warehouse.replace(CURRENT_MOVIES, _overlay(stored, known.unionByName(new), ["movie_id"]))
 
 
+def start_movie_history(warehouse: Warehouse, catalogue: DataFrame) -> DataFrame:
+    """Start the table of movie versions with each movie's latest catalogue values."""
+    movies = _number_releases(_releases(catalogue, "row_id"), after=0)
+    first_versions = movies.select(
+        "movie_id",
+        F.lit(1).alias("version"),
+        *_RELEASE,
+        *_MOVIE_VALUES,
+        *(F.lit(None).cast("bigint").alias(name) for name in ("from_update_id", "to_update_id")),
+        *(F.lit(None).cast("timestamp").alias(name) for name in ("valid_from", "valid_to")),
+        F.lit(True).alias("is_current"),
+    )
+    return warehouse.replace(MOVIE_HISTORY, first_versions)
+
+
+def extend_movie_history(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+    """Open a version for each update that changes a movie, and close the one before it.
+
+    An update that is no later than the movie's current version has been applied, and is ignored.
+    """
+    stored, release = warehouse.read(MOVIE_HISTORY), F.struct(*_RELEASE).alias("release")
+    current = stored.where("is_current").select(release, "movie_id", "from_update_id")
+    last_id = stored.agg(F.coalesce(F.max("movie_id"), F.lit(0))).first()[0]
+    unknown = _releases(updates, "update_id").select("*", release).join(current, "release", "anti")
+    new = _number_releases(unknown, after=last_id).select(release, "movie_id")
+    movies = materialize(current.unionByName(new, allowMissingColumns=True))
+
+    pending = (
+        lookup_join(staging.clean_movies(updates).select("*", release), movies, "release")
+        .where(F.isnull("from_update_id") | (F.col("update_id") > F.col("from_update_id")))
+        .withColumns({"from_update_id": F.col("update_id"), "valid_from": F.col("received_at")})
+    )
+    columns = ["movie_id", *_RELEASE, *_MOVIE_VALUES, "from_update_id", "valid_from"]
+    states = stored.select(columns).union(pending.select(columns).distinct())
+    versions = history.versions(states, "movie_id", _MOVIE_VALUES)
+    return warehouse.replace(MOVIE_HISTORY, versions.select(*stored.columns))
+
+
 def _releases(catalogue: DataFrame, version: str) -> DataFrame:
     latest = (F.max_by(name, version).alias(name) for name in _MOVIE_VALUES)
     grouped = staging.clean_movies(catalogue).groupBy(*_RELEASE)

@@ -121,6 +121,7 @@ def test_wide_report_shows_the_flags_that_the_stored_table_has(spark, worked_dir
         maintenance.store_prices_per_symbol,
         maintenance.upsert_movies,
         maintenance.upsert_prices,
+        maintenance.movie_history,
     ],
 )
 def test_running_an_update_again_changes_nothing(spark, awkward_dir, warehouse, job):

@@ -6,7 +6,7 @@ well it predicts values that it has not seen.
 
 import math
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +26,7 @@ PRIOR_MOVIES = 10
 _WEIGHT_UNIT = 1e-9
 
 RATING_SCALE = (0.0, 10.0)
-
-# Genres, languages and decades are hashed to this many coefficients, so none is left out.
-TRAIT_SLOTS = 1 << 16
-SOLVER_STEPS = 40
+RIDGE_PENALTY = 0.01
 
 
 def _is_held_out() -> Column:
@@ -117,24 +114,34 @@ def predict_ratings(movies: DataFrame) -> DataFrame:
     )
     is_scored = F.isnull("actual_vote") | _is_held_out()
     lowest, highest = RATING_SCALE
-    training_count = described.where(~is_scored).count()
-    if training_count == 0:
+    if described.where(~is_scored).isEmpty():
         estimates = described.withColumn("prediction", F.lit((lowest + highest) / 2))
     else:
-        # Unstandardized, the penalty shrinks a trait the more, the fewer movies have it.
-        estimator = LinearRegression(
-            labelCol="actual_vote",
-            regParam=PRIOR_MOVIES / training_count,
-            standardization=False,
-            maxIter=SOLVER_STEPS,
-        )
-        encoded = _encode(described)
-        estimates = estimator.fit(encoded.where(~is_scored)).transform(encoded.where(is_scored))
+        measures = ["log_popularity", "year"]
+        rough = _regress(described, measures, ~is_scored).where(~is_scored)
+        informed = _with_trait_effect(described, rough)
+        estimates = _regress(informed, [*measures, "trait_effect"], ~is_scored).where(is_scored)
     on_scale = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return estimates.select("row_id", "actual_vote", F.round(on_scale, 6).alias("predicted_vote"))
 
 
-def _encode(described: DataFrame) -> DataFrame:
-    flags = HashingTF(numFeatures=TRAIT_SLOTS, binary=True, inputCol="traits", outputCol="flags")
-    features = VectorAssembler(inputCols=["log_popularity", "year", "flags"], outputCol="features")
-    return features.transform(flags.transform(described))
+def _regress(movies: DataFrame, features: list[str], is_training: Column) -> DataFrame:
+    encoded = VectorAssembler(inputCols=features, outputCol="features").transform(movies)
+    estimator = LinearRegression(labelCol="actual_vote", regParam=RIDGE_PENALTY)
+    return estimator.fit(encoded.where(is_training)).transform(encoded)
+
+
+def _with_trait_effect(movies: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Add up by how much the ``fitted`` movies with each of a movie's traits beat their estimate.
+
+    The effects are a table, so every trait has one. That of a rare trait is shrunk towards zero.
+    """
+    surprise = F.sum(F.col("actual_vote") - F.col("prediction")) / (F.count("*") + PRIOR_MOVIES)
+    by_trait = fitted.withColumn("trait", F.explode("traits")).groupBy("trait")
+    effects = materialize(by_trait.agg(surprise.alias("effect")))
+    traits = movies.withColumn("trait", F.explode("traits")).drop("traits")
+    return materialize(
+        lookup_join(traits, effects, "trait", "left")
+        .groupBy(*movies.drop("traits").columns)
+        .agg(F.coalesce(F.sum("effect"), F.lit(0.0)).alias("trait_effect"))
+    )

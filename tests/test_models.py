@@ -182,7 +182,7 @@ def test_garch_recovers_the_simulated_model(spark, monthly_releases):
     series["calm 0"][500] = -0.5
     series |= {"constant": np.zeros(3_000), "short": simulate(1, 60)}
     returns = long_table(spark, series, "daily_return")
-    fits = frame(garch.fit_release_volatility(monthly_releases, returns))
+    fits = frame(garch.fit_release_volatility(monthly_releases, returns, max_move=8))
 
     assert len(fits) == returns.select("symbol").distinct().count()
     assert ((fits["status"] == garch.FITTED) == fits["omega"].notna()).all()

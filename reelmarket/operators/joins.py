@@ -56,7 +56,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
 
 def join_calendar(rows: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``days``, a summary with one row per ``trade_date``, after measuring its size."""
+    """Join ``days``, a summary with one row per ``trade_date``, after measuring its size.
+
+    For a summary of ``rows`` themselves, a plain join is better: both sides then share their
+    shuffles, and adaptive execution does the measuring.
+    """
     return lookup_join(rows, materialize(days), "trade_date", how)
 
 

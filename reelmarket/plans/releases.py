@@ -283,7 +283,8 @@ def volume_surge(
 def symbol_reaction(majors: DataFrame, returns: DataFrame) -> DataFrame:
     """Describe each symbol's return in excess of the market's on the market's days 0."""
     first_days = (
-        join_calendar(_waiting_days(majors), market_returns(returns))
+        _waiting_days(majors)
+        .join(market_returns(returns), "trade_date")
         .groupBy("release_date")
         .agg(
             F.min("trade_date").alias("trade_date"),
@@ -293,7 +294,7 @@ def symbol_reaction(majors: DataFrame, returns: DataFrame) -> DataFrame:
     event_days = first_days.select("trade_date", "market_return").distinct()
     excess = F.col("daily_return") - F.col("market_return")
     return (
-        join_calendar(returns, event_days)
+        returns.join(event_days, "trade_date")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("event_days"),

@@ -160,7 +160,7 @@ def market_model(returns: DataFrame, min_returns: int = MIN_RETURNS_TO_FIT) -> D
     """Fit each symbol's return to the market's by least squares."""
     own, market = "daily_return", "market_return"
     fits = (
-        join_calendar(returns, market_returns(returns))
+        returns.join(market_returns(returns), "trade_date")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("return_count"),

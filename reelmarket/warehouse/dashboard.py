@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmarket.functions.genres import USUAL_GENRES, flag_name
 from reelmarket.plans import reports, star
 from reelmarket.warehouse.audit import first_present, summarize
-from reelmarket.warehouse.store import Warehouse
+from reelmarket.warehouse.store import MissingTableError, Warehouse
 
 TABLES = ("dim_movie", "dim_company_sector", "fact_sector_performance")
 _MOVIES, _COMPANIES, _FACT = TABLES
@@ -45,6 +45,8 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     None is published until all are written. If one fails, its error is raised and the earlier
     results stay. The warehouse's tables are left registered by name, for a caller's own SQL.
     """
+    if missing := [name for name in TABLES if not warehouse.exists(name)]:
+        raise MissingTableError(f"No {', '.join(missing)} in {warehouse.root}")
     warehouse.register_tables()
     builders = {name: partial(report, warehouse, name) for name in REPORTS}
     published = warehouse.area("reports")

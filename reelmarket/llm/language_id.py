@@ -115,7 +115,9 @@ def fit(
                 distinct, counts = np.unique(grams.take(places), return_counts=True)
                 yield {"language": np.full(len(counts), number), "gram": distinct, "count": counts}
 
-    tallies = map_texts(labelled, tally, "language int, gram long, count long", _TRAINING_CHUNK_BYTES)
+    tallies = map_texts(
+        labelled, tally, "language int, gram long, count long", _TRAINING_CHUNK_BYTES
+    )
     counts = store(tallies.groupBy("language", "gram").agg(F.sum("count").alias("count")))
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
     rate = F.col("count") / F.col("total")
@@ -139,7 +141,9 @@ def _build_filters(languages: list[str], members: DataFrame, slot_count: int) ->
             bits[np.concatenate(_slots(grams[start:end], slot_count))] = True
             yield {"language": [numbers[start]], "bits": [np.packbits(bits).tobytes()]}
 
-    filled = map_groups(members.repartition("language"), "language", fill, "language int, bits binary")
+    filled = map_groups(
+        members.repartition("language"), "language", fill, "language int, bits binary"
+    )
     planes = np.zeros((-(-len(languages) // 8), slot_count), np.uint8)
     fill_ratios = np.zeros(len(languages))
     for number, packed in zip(*fetch(filled).to_pydict().values()):

@@ -61,7 +61,7 @@ _PARTIAL_SCORES = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``counts`` is the table ``(word, count)``; the end token is the empty word."""
+    """A trained model. ``counts`` is a table ``(word, count)``; the empty word ends a text."""
 
     counts: DataFrame
     token_count: int

@@ -19,7 +19,7 @@ def repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
     Lines end at line feeds and compare exactly. A line goes if it lies in a window that occurred
     earlier: in a document with a smaller id, or further up in its own. Windows are judged on the
-    input. ``removed`` lists the merged ranges of lines, from ``start`` up to ``end``, counted from 0.
+    input. ``removed`` lists the merged ranges, from line ``start`` up to ``end``, counted from 0.
 
     A window of blank lines is no repeat. A text with fewer lines than a window stays as it is;
     null stays null and has no lines. A null id counts as the largest, different texts under one id

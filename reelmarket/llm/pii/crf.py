@@ -148,7 +148,7 @@ class Lattice:
         return slopes.reshape(-1, _OUTSIDE), self._true_transitions - transitions
 
     def expectations(self, model: SegmentModel) -> tuple[np.ndarray, np.ndarray]:
-        """Return each candidate's probability by kind, and the expected count of each transition."""
+        """Return each candidate's probability by kind, and each transition's expected count."""
         length, _, line_count, label_count = self._shape
         scores = model.scores(self.features)
         # emit[first token, length - 1, line, label]
@@ -174,7 +174,8 @@ class Lattice:
 
         first, extent, line = self._places
         around = entering[first, line] + after[first + extent + 1, line] - total[line]
-        passes = np.exp((ended - total)[..., None] + moves + leaving[:, :, None, :]).sum(axis=(0, 1))
+        joints = (ended - total)[..., None] + moves + leaving[:, :, None, :]
+        passes = np.exp(joints).sum(axis=(0, 1))
         return np.exp(around[:, :_OUTSIDE] + scores), passes[:_OUTSIDE, :_OUTSIDE]
 
 

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmarket.llm.documents import numbered_texts
 from reelmarket.llm.pii.crf import SegmentModel, train

@@ -67,12 +67,13 @@ FORMS = {
 
 # Numbers and codes that are not personal. Runs as long as a card's are made to fail its check.
 DECOYS = (
-    "#", "##", "###", "####", "######", "#########", "##########",
-    "#.#", "#.#.#", "version #", "v#.##.#", "#.#.###.####", "9##.{byte}.{byte}.{byte}",
-    "20##-0#-1#", "##/##/####", "##.##.####", "19##-20##", "##:##", "##:##:##",
-    "$#,###.##", "###,###,###", "##%", "##.#####", "(19##)", "[##]", "pp. ###-###",
-    "## ## ###", "# {Word} {Word}", "{word}-#", "@{word}", "{word} dot {word}", "ISBN 978-#-###-#####-#",
-    "################", "#### #### #### ####", "{hex}{hex}{hex}{hex}", '{word} = "{hex}{hex}{hex}"',
+    *("#", "##", "###", "####", "######", "#########", "##########"),
+    *("#.#", "#.#.#", "version #", "v#.##.#", "#.#.###.####", "9##.{byte}.{byte}.{byte}"),
+    *("20##-0#-1#", "##/##/####", "##.##.####", "19##-20##", "##:##", "##:##:##"),
+    *("$#,###.##", "###,###,###", "##%", "##.#####", "(19##)", "[##]", "pp. ###-###"),
+    *("## ## ###", "# {Word} {Word}", "{word}-#", "@{word}", "{word} dot {word}"),
+    *("ISBN 978-#-###-#####-#", "################", "#### #### #### ####"),
+    *("{hex}{hex}{hex}{hex}", '{word} = "{hex}{hex}{hex}"'),
 )
 
 _EXCERPT_CHARACTERS = 160
@@ -86,7 +87,8 @@ def weak_examples(docs: DataFrame, count: int = 3000) -> DataFrame:
 
     Up to ``count`` documents lend an excerpt each; fewer are used several times.
     """
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1)))
+    room = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))
+    start = F.pmod(F.xxhash64("doc_id"), room)
     excerpt = F.substring("text", start.cast("int") + 1, _EXCERPT_CHARACTERS)
     sample = bounded_sample(numbered_texts(docs).withColumn("text", excerpt), count, "doc_id")
     excerpts = sample.agg(F.sort_array(F.collect_list("text")).alias("all"))
@@ -109,7 +111,9 @@ def plant(excerpt: str, rng: random.Random) -> tuple[str, list[dict]]:
         form = rng.choice(FORMS.get(kind, DECOYS))
         parts = re.split("[<>]", form) if "<" in form else ["", form, ""]
         before, entity, behind = (_invent(part, kind, vocabulary, rng) for part in parts)
-        opening, closing = rng.choice([("(", ")"), ('"', '"'), ("", "."), ("", ","), *[("", "")] * 6])
+        opening, closing = rng.choice(
+            [("(", ")"), ('"', '"'), ("", "."), ("", ","), *[("", "")] * 6]
+        )
         text += opening + before
         if kind:
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(entity)})

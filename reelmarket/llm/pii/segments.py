@@ -111,13 +111,17 @@ class Tokens:
         numbers = {word: number for number, word in enumerate(dict.fromkeys(words))}
         codes = np.array([numbers[word] for word in words])
         labels = [(*_shapes_of(word), word.lower()) for word in numbers]
-        hashed = np.array([[zlib.crc32(text.encode()) for text in row] for row in labels], np.uint64)
+        hashed = np.array(
+            [[zlib.crc32(text.encode()) for text in row] for row in labels], np.uint64
+        )
         self._fine, self._coarse, self._words = hashed[codes].T
         self._spaced = (self.starts != np.roll(self.ends, 1)) | self.is_break
         self._shapes = SpanHasher(mix(self._fine * 2 + self._spaced))
         self._outlines = SpanHasher(mix(self._coarse * 2 + self._spaced))
 
-        traits = [_traits_of(word, fine, coarse) for word, (fine, coarse, _) in zip(numbers, labels)]
+        traits = [
+            _traits_of(word, fine, coarse) for word, (fine, coarse, _) in zip(numbers, labels)
+        ]
         values = {name: np.array([row[name] for row in traits])[codes] for name in traits[0]}
         values |= {"break": self.is_break, "trigger": is_trigger, "spaced": self._spaced}
         self._totals = {name: offsets_of(column) for name, column in values.items()}

@@ -48,7 +48,7 @@ class Phrases:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "Phrases":
-        """Take every run of ``width`` words. A shorter text is one phrase, and an empty one none."""
+        """Take every run of ``width`` words. A shorter text is one phrase, an empty one none."""
         words = split_words(texts, ALPHANUMERIC)
         encoded = words.strings().dictionary_encode()
         queries, firsts, ends = words.shingles(width)

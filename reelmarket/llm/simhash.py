@@ -83,7 +83,9 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 def close_links(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Return links that connect just those distinct fingerprints ``node`` that close pairs do."""
-    keyed = map_batches(nodes.select("node"), partial(_keys, max_distance), "bucket long, node long")
+    keyed = map_batches(
+        nodes.select("node"), partial(_keys, max_distance), "bucket long, node long"
+    )
     return map_groups(keyed.repartition("bucket"), "bucket", partial(_verify, max_distance), LINKS)
 
 

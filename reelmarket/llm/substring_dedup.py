@@ -137,7 +137,9 @@ def _decide(packs: DataFrame, choose: Callable[[pa.Table], _Picks], shard_count:
     return store(_map_shards(replies, gather, "doc_id long, keys array<long>"))
 
 
-def _map_shards(packs: DataFrame, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def _map_shards(
+    packs: DataFrame, function: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
     def each_shard(table: pa.Table) -> Iterator[Columns]:
         offsets = run_offsets(table["shard"].to_numpy())
         return (function(table[start:end]) for start, end in zip(offsets, offsets[1:]))

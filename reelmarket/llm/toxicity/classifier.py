@@ -22,7 +22,9 @@ class Classifier:
 
     def probabilities(self, evidence: Evidence) -> np.ndarray:
         measures, values = _features(self.voters, evidence)
-        from_cues = np.bincount(evidence.rows, values * self.cue_weights[evidence.cues], len(measures))
+        from_cues = np.bincount(
+            evidence.rows, values * self.cue_weights[evidence.cues], len(measures)
+        )
         return sigmoid(_CLEAN_LOG_ODDS + measures @ self.measure_weights + from_cues)
 
 

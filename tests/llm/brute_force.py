@@ -51,7 +51,8 @@ def cosine_groups(rows, threshold):
     ids, vectors, labels = map(np.array, zip(*rows))
     vectors = vectors.astype(np.float32).astype(float)
     norms = np.linalg.norm(vectors, axis=1)
-    linked = (vectors @ vectors.T / np.outer(norms, norms) >= threshold) & (labels[:, None] == labels)
+    cosines = vectors @ vectors.T / np.outer(norms, norms)
+    linked = (cosines >= threshold) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
     found = zip(ids.tolist(), linked.sum(axis=1).tolist(), least_reachable(ids, linked))
     return [(own, links, least, own == least) for own, links, least in found]
@@ -140,7 +141,9 @@ def strict_personal_data(text):
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
     def luhn(values):
-        return sum(sum(divmod(value * (1 + place % 2), 10)) for place, value in enumerate(values[::-1]))
+        return sum(
+            sum(divmod(value * (1 + place % 2), 10)) for place, value in enumerate(values[::-1])
+        )
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda match: True),

@@ -19,7 +19,9 @@ ODD_TEXTS = [None, "", " \t\r\n", "\n\n\n\n", "one", "ÀÉ 😀 x y\x00z \x1c
 def table(spark: SparkSession, rows: Sequence[tuple], *more: str) -> DataFrame:
     """Return ``(doc_id, text, *more)`` rows in several partitions, with clashing extra columns."""
     fields = [("doc_id", pa.int64()), *((name, pa.string()) for name in ("text", *more))]
-    columns = {name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(fields)}
+    columns = {
+        name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(fields)
+    }
     docs = spark.createDataFrame(pa.table(columns)).repartition(3)
     return docs.withColumns({name: F.lit("extra") for name in CLASHING})
 

@@ -38,7 +38,8 @@ def test_words_equal_those_of_a_regular_expression(spelling, split, texts):
 
 
 def test_word_hashes_see_every_byte_and_their_order():
-    variants = ["x" * place + "y" + "x" * (40 - place) for place in range(41)] + ["a", "a\0", "a\0\0"]
+    variants = ["x" * place + "y" + "x" * (40 - place) for place in range(41)]
+    variants += ["a", "a\0", "a\0\0"]
     assert len(set(split_words(pa.array(variants), AS_WRITTEN).hashes())) == len(variants)
 
 
@@ -58,7 +59,9 @@ def test_only_overlapping_spans_merge():
 
 def test_chunks_are_bounded_and_keep_long_texts_whole():
     texts = ["a" * 100] * 50 + ["b" * 9000] + [None] * 200
-    chunks = [chunk["text"].to_pylist() for chunk in text_chunks([pa.record_batch({"text": texts})], 1000)]
+    chunks = [
+        chunk["text"].to_pylist() for chunk in text_chunks([pa.record_batch({"text": texts})], 1000)
+    ]
     assert [text for chunk in chunks for text in chunk] == texts
     assert max(map(len, chunks)) <= 16
 

@@ -49,7 +49,9 @@ def test_recall_at_the_threshold_and_nothing_below_it(spark):
     for pair, base in enumerate(rng.standard_normal((600, 64))):
         partner = turned(rng, base, 0.9301 if pair < 400 else 0.9299)
         rows += [(2 * pair, base.tolist(), 0), (2 * pair + 1, partner.tolist(), 0)]
-    links = {row[0]: row[1] for row in tuples(embedding_dedup.near_duplicates(vectors(spark, rows)))}
+    links = {
+        row[0]: row[1] for row in tuples(embedding_dedup.near_duplicates(vectors(spark, rows)))
+    }
     assert sum(links[own] == 1 for own in range(800)) >= 0.98 * 800
     assert not any(links[own] for own in range(800, 1200))
 
@@ -66,7 +68,9 @@ def test_odd_rows(spark, no_broadcast):
     rows = [(own, vector, 1) for own, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (None, [1.0, 2.0], 1)]
     alone = [(own, 0, own, True) for own, _, _ in rows]
-    rows += [(31, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (30, [1e30, 2e30], 1), (32, [1.0, 2.0, 0.0], 1)]
+    rows += [
+        (31, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (30, [1e30, 2e30], 1), (32, [1.0, 2.0, 0.0], 1)
+    ]
     linked = [(31, 2, 30, False), (31, 2, 30, False), (30, 2, 30, True), (32, 0, 32, True)]
     assert_same_rows(embedding_dedup.near_duplicates(vectors(spark, rows)), alone + linked)
 

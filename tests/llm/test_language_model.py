@@ -27,14 +27,18 @@ def training_texts():
 
 @pytest.fixture(scope="module")
 def model(spark, training_texts):
-    return language_model.fit(table(spark, list(enumerate(training_texts))), table_bits=16, rounds=2)
+    return language_model.fit(
+        table(spark, list(enumerate(training_texts))), table_bits=16, rounds=2
+    )
 
 
 @pytest.mark.parametrize("max_broadcast_words", [1, 100, 1 << 20])
 def test_base_scores_are_exact_however_counts_are_looked_up(
     spark, rng, model, training_texts, max_broadcast_words
 ):
-    docs = [*enumerate([*ODD_TEXTS, "never seen", prose(rng, 500)]), (None, "one"), *[(3, "ONE")] * 2]
+    docs = [
+        *enumerate([*ODD_TEXTS, "never seen", prose(rng, 500)]), (None, "one"), *[(3, "ONE")] * 2
+    ]
     found = model.score(table(spark, docs), max_broadcast_words)
     assert_same_rows(found.drop("score"), brute_force.unigram_scores(training_texts, docs))
     assert all(-math.inf < score < 0 for (score,) in tuples(found.select("score")))

@@ -26,7 +26,9 @@ def test_overlapping_windows_merge_into_ranges(spark):
 
 def test_removal_keeps_columns_and_drops_only_what_it_empties(spark):
     shared = "a\nb\nc"
-    docs = table(spark, [(7, shared), (7, shared), (None, f"{shared}\nz"), (8, shared), (9, None), (3, "")])
+    docs = table(
+        spark, [(7, shared), (7, shared), (None, f"{shared}\nz"), (8, shared), (9, None), (3, "")]
+    )
     kept = line_dedup.remove_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
     expected = [(7, shared), (7, shared), (None, "z"), (9, None), (3, "")]

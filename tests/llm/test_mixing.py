@@ -23,7 +23,9 @@ def test_weights_are_dealt_by_code_point_with_null_last(spark):
 
 def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark, rng, no_broadcast):
     sources = ["tiny"] * 2 + ["small"] * 22 + ["large"] * 146 + [None] * 30
-    docs = table(spark, [(own, prose(rng, 10), source) for own, source in enumerate(sources)], "source")
+    docs = table(
+        spark, [(own, prose(rng, 10), source) for own, source in enumerate(sources)], "source"
+    )
     wanted = weights(spark, {"tiny": 5.0, "small": 2.0, "large": 1.0, None: 1.0})
     plan = mixing.plan_mix(docs, wanted)
     # Of 2,000 words, "tiny" can take 60. "small" is then due 970 and can take 660.
@@ -57,16 +59,19 @@ def test_draws_follow_quality(spark):
     docs = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.lit("word").alias("text"), F.lit("a").alias("source")
     )
-    quality = F.array(*map(F.lit, [1.0, 3.0, None, float("nan")]))[(F.col("doc_id") % 4).cast("int")]
+    quality = F.lit([1.0, 3.0, None, float("nan")])[(F.col("doc_id") % 4).cast("int")]
     # Keys below ln 2 take half of the documents of weight 1 and 7/8 of those of weight 3.
     mix = mixing.mix_sources(docs, weights(spark, {"a": 1.0}), (1 / 2 + 7 / 8) / 4, quality=quality)
     taken = Counter(row[0] % 4 for row in tuples(mix))
     assert taken.total() == 6875
-    assert [taken[kind] / 5000 for kind in range(4)] == pytest.approx([1 / 2, 7 / 8, 0, 0], abs=0.02)
+    shares = [taken[kind] / 5000 for kind in range(4)]
+    assert shares == pytest.approx([1 / 2, 7 / 8, 0, 0], abs=0.02)
 
 
 def test_mix_repeats_whole_rows(spark):
-    rows = [(1, "a", None), (1, "a", None), (None, "b", None), (2, None, None), (1, "a", "unweighted")]
+    rows = [
+        (1, "a", None), (1, "a", None), (None, "b", None), (2, None, None), (1, "a", "unweighted")
+    ]
     docs = table(spark, rows, "source").withColumn("epoch", F.lit("replaced"))
     mix = mixing.mix_sources(docs, weights(spark, {None: 1.0}), share=1.5)
     assert mix.columns == docs.columns

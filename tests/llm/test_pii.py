@@ -21,7 +21,9 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, prose, table
 from tests.support import assert_same_rows, tuples
 
-PIECES = ["a", "_", "@", "@b.c", ".", "-", " ", "+", "(", "1", "1.2", "0255", "256", "4111 1111", "٣"]
+PIECES = [
+    "a", "_", "@", "@b.c", ".", "-", " ", "+", "(", "1", "1.2", "0255", "256", "4111 1111", "٣"
+]
 
 
 @pytest.fixture(scope="module")
@@ -57,10 +59,14 @@ def test_inference_equals_enumeration(seed):
     tokens = Tokens([text])
     firsts, ends = tokens.candidates(0, len(tokens))
     scores = model.scores(tokens.features(firsts, ends))
-    segments = [(firsts[row], ends[row], kind, float(s)) for (row, kind), s in np.ndenumerate(scores)]
+    segments = [
+        (firsts[row], ends[row], kind, float(s)) for (row, kind), s in np.ndenumerate(scores)
+    ]
     paths = dict(segmentations(segments, model.transitions))
 
-    best = [(kind, tokens.starts[a], tokens.ends[b - 1]) for a, b, kind, _ in max(paths, key=paths.get)]
+    best = [
+        (kind, tokens.starts[a], tokens.ends[b - 1]) for a, b, kind, _ in max(paths, key=paths.get)
+    ]
     assert model.decode([text]) == [best]
 
     everything, chances = sum(map(math.exp, paths.values())), Counter()
@@ -77,7 +83,9 @@ def test_inference_equals_enumeration(seed):
 def test_held_out_precision_and_recall(model, rng):
     texts, spans = zip(*(plant(prose(rng, 20, "be di fu go ha pe"), rng) for _ in range(600)))
     truth = {(row, *span.values()) for row, own in enumerate(spans) for span in own}
-    found = {(row, KINDS[k], a, b) for row, own in enumerate(model.decode(texts)) for k, a, b in own}
+    found = {
+        (row, KINDS[k], a, b) for row, own in enumerate(model.decode(texts)) for k, a, b in own
+    }
     assert len(found & truth) >= 0.95 * max(len(found), len(truth))
 
 
@@ -91,7 +99,9 @@ def test_model_finds_what_the_patterns_miss(spark, model):
         "both 4111111111111111 5555555555554444 work": "both [CARD] [CARD] work",
         "from +1 (202) 555-0142 192.0.2.44 came": "from [PHONE] [IP] came",
     }
-    harmless = ["version 3.2.1 of 2021-04-05 costs $1,200.50", "order 4111111111111112 left at 10:30"]
+    harmless = [
+        "version 3.2.1 of 2021-04-05 costs $1,200.50", "order 4111111111111112 left at 10:30"
+    ]
     cases = [*redactions.items(), *zip(harmless, harmless), (None, None)]
     found = pii.redact(table(spark, [(own, case[0]) for own, case in enumerate(cases)]), model)
     assert_same_rows(found, [(own, case[1]) for own, case in enumerate(cases)])

@@ -61,7 +61,9 @@ def test_personal_data(spark, medium_dir, pairs):
     for doc_id, text in pairs:
         spans, row = brute_force.strict_personal_data(text), found[doc_id]
         listed = [":".join(map(str, span)) for span in spans]
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = [
+            sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")
+        ]
         assert [*row[1:6]] == [*counts, brute_force.sha256(",".join(listed))]
         assert set(listed) <= set(row.spans.split(","))
     assert sum(bool(row.spans) and not any(row[1:5]) for row in found.values()) <= len(pairs) / 200
@@ -112,9 +114,12 @@ def test_toxicity_scores(spark, medium_dir):
 
 
 def test_every_stage_removes_its_own_case_and_nothing_else(spark, rng, tmp_path):
-    lines, post, question = "\n".join(prose(rng, 6) for _ in range(3)), prose(rng, 90), prose(rng, 14)
+    lines = "\n".join(prose(rng, 6) for _ in range(3))
+    post, question = prose(rng, 90), prose(rng, 14)
     texts = {own: prose(rng, 40) for own in range(100)}
-    texts |= {100: f"{lines}\nfirst", 101: f"{lines}\nsecond", 102: lines, 103: post, 104: post.upper()}
+    texts |= {
+        100: f"{lines}\nfirst", 101: f"{lines}\nsecond", 102: lines, 103: post, 104: post.upper()
+    }
     texts |= {105: f"{prose(rng, 30_000)} {question}", 106: None, 107: "", None: prose(rng, 9)}
     # The abuse is made up for the test.
     texts |= {own: f"{prose(rng, 30)} you stupid idiot, you moron" for own in range(200, 215)}

@@ -55,13 +55,17 @@ def test_unrelated_fingerprints_do_not_meet(rng):
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_crowded_buckets_lose_no_link(spark, rng, distance):
     base = rng.getrandbits(64)
-    changes = {sum(1 << bit for bit in rng.sample(range(46), rng.randint(2, 5))) for _ in range(2500)}
+    changes = {
+        sum(1 << bit for bit in rng.sample(range(46), rng.randint(2, 5))) for _ in range(2500)
+    }
     prints = np.array([base ^ change for change in changes], np.uint64)
     _, keys = golay.fuzzy_keys(prints, distance)
     assert np.unique(keys, return_counts=True)[1].max() > simhash.MAX_COMPARED
 
     nodes = np.sort(prints.view(np.int64))
-    links = simhash.close_links(spark.createDataFrame(pa.table({"node": nodes})), distance).toArrow()
+    links = simhash.close_links(
+        spark.createDataFrame(pa.table({"node": nodes})), distance
+    ).toArrow()
     forest = Forest(len(nodes))
     forest.link(*(np.searchsorted(nodes, column) for column in links.columns))
     expected = brute_force.hamming_groups(range(len(nodes)), nodes.view(np.uint64), distance)
@@ -84,11 +88,15 @@ def test_groups_of_documents(spark, rng, no_broadcast):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(5, "a b c"), (5, "a b c"), (None, "A b c"), (None, "d e f"), (5, "g h"), (9, None), (8, "")]
+    rows = [
+        (5, "a b c"), (5, "a b c"), (None, "A b c"), (None, "d e f"), (5, "g h"), (9, None), (8, "")
+    ]
     docs = table(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), [(5, "a b c"), (None, "d e f"), (5, "g h"), (8, "")])
+    assert_same_rows(
+        kept.select("doc_id", "text"), [(5, "a b c"), (None, "d e f"), (5, "g h"), (8, "")]
+    )
 
 
 def test_no_rows(spark):

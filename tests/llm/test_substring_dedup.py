@@ -10,7 +10,9 @@ from tests.support import assert_same_rows, tuples
 
 def assert_matches_brute_force(spark, docs, width):
     found = tuples(substring_dedup.repeated_passages(table(spark, docs), width))
-    spaced = sorted((own, " ".join(brute_force.words(text)), *counts) for own, text, *counts, _ in found)
+    spaced = sorted(
+        (own, " ".join(brute_force.words(text)), *counts) for own, text, *counts, _ in found
+    )
     expected = brute_force.without_repeated_passages(docs, width)
     assert spaced == expected
     assert 0 < sum(row[3] for row in expected) < sum(row[2] for row in expected)
@@ -41,7 +43,14 @@ def test_the_first_holder_of_a_block_need_not_be_the_source(spark, rng):
 
 
 def test_kept_text_spans_and_odd_ids(spark):
-    docs = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, " x\n\na  b\tc\ny a b c "), (2, "q"), (3, None)]
+    docs = [
+        (1, "a b c"),
+        (1, "a b c"),
+        (None, "a b c"),
+        (2, " x\n\na  b\tc\ny a b c "),
+        (2, "q"),
+        (3, None),
+    ]
     spans = [{"start": 1, "end": 4}, {"start": 5, "end": 8}]
     expected = [(own, "a b c", 3, 0, []) for own in (1, 1, None)]
     expected += [(2, " x\n\ny ", 8, 6, spans), (2, "q", 1, 0, []), (3, None, 0, 0, [])]

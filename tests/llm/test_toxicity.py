@@ -29,7 +29,9 @@ def flagged(scores):
 def test_label_model_recovers_accuracies_and_echoes_without_labels():
     rng = np.random.default_rng(0)
     truth = rng.random(60_000) < 0.25
-    rates = np.where(truth[:, None], [0.9, 0.8, 0.85, 0.7, 0.8, 0.5], [0.03, 0.05, 0.02, 0.04, 0.1, 0.1])
+    rates = np.where(
+        truth[:, None], [0.9, 0.8, 0.85, 0.7, 0.8, 0.5], [0.03, 0.05, 0.02, 0.04, 0.1, 0.1]
+    )
     votes = rng.random(rates.shape) < rates
     votes = np.column_stack([votes, votes[:, 5] ^ (rng.random(len(truth)) < 0.01)])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
@@ -47,7 +49,9 @@ def test_unlisted_abuse_is_learned_and_copies_mislead_nothing(spark, rng):
     texts = [abusive(rng, INVENTED_SLURS) if own % 8 == 0 else prose(rng, 80) for own in range(800)]
     rant = f"harmless bystander {abusive(rng, INVENTED_SLURS, 300)}"
     texts += [f"{rant} {prose(rng, 1)}" for _ in range(100)]
-    known = [*((own, int(own % 8 == 0)) for own in range(200)), *((own, 1) for own in range(800, 900))]
+    known = [
+        *((own, int(own % 8 == 0)) for own in range(200)), *((own, 1) for own in range(800, 900))
+    ]
     odd_labels = [(0, 0), (1, None), (None, 1), (5000, 1)]
     model = toxicity.fit(table(spark, list(enumerate(texts))), labels(spark, known + odd_labels))
 
@@ -62,7 +66,9 @@ def test_unlisted_abuse_is_learned_and_copies_mislead_nothing(spark, rng):
 
 
 def test_lexicons_alone_supervise_and_odd_rows_pass(spark, rng):
-    clean = [*enumerate([*ODD_TEXTS, *(prose(rng, 60) for _ in range(200))]), (None, "a"), (4, "one")]
+    clean = [
+        *enumerate([*ODD_TEXTS, *(prose(rng, 60) for _ in range(200))]), (None, "a"), (4, "one")
+    ]
     toxic = [(own, abusive(rng, ENGLISH_ABUSE)) for own in [None, 4, *range(1000, 1030)]]
     docs = table(spark, clean + toxic + toxic[:3])
     kept = toxicity.drop_toxic(docs, labels(spark, []))
@@ -72,5 +78,7 @@ def test_lexicons_alone_supervise_and_odd_rows_pass(spark, rng):
 
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["no rows", "nothing toxic"])
 def test_corpus_without_abuse(spark, texts):
-    scores = tuples(toxicity.score_toxicity(table(spark, list(enumerate(texts))), labels(spark, [(0, 0)])))
+    scores = tuples(
+        toxicity.score_toxicity(table(spark, list(enumerate(texts))), labels(spark, [(0, 0)]))
+    )
     assert len(scores) == len(texts) and all(0 <= score < 0.5 for _, score in scores)

@@ -40,7 +40,9 @@ def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     stocks = staging.stocks_table(inputs.price_lines, inputs.sector_map)
-    days = materialize(stocks.groupBy("stock_id", "trade_date").agg(F.count("*").alias(audit.COPIES)))
+    days = materialize(
+        stocks.groupBy("stock_id", "trade_date").agg(F.count("*").alias(audit.COPIES))
+    )
     listed = inputs.listed_sectors.withColumnRenamed("symbol", "stock_id")
     builders = inputs.star_builders() | {
         "movies": lambda: inputs.numbered_movies,

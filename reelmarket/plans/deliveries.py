@@ -112,7 +112,9 @@ def catalogue(records: DataFrame) -> Catalogue:
 def with_undeclared(records: DataFrame, layout: layouts.Layout) -> DataFrame:
     """Return the typed data records, with all other fields in the map ``undeclared``."""
     typed = layout.parse(records.where(layouts.is_data()))
-    return typed.select("file_path", *layout.columns, layout.undeclared_fields().alias("undeclared"))
+    return typed.select(
+        "file_path", *layout.columns, layout.undeclared_fields().alias("undeclared")
+    )
 
 
 def describe_undeclared(staged: DataFrame) -> DataFrame:

@@ -41,8 +41,12 @@ def to_flags(movies: DataFrame, genres: Sequence[str]) -> DataFrame:
     """Replace the ``genres`` array with a flag for each of the given genres, in their order."""
     others = movies.drop("genres").schema
     names = name_flags(genres, others.names)
-    flags = [f"int(array_contains(genres, {_literal(genre)})) AS `{names[genre]}`" for genre in names]
-    fields = [StructField(names[genre], IntegerType(), True, {_GENRE_KEY: genre}) for genre in names]
+    flags = [
+        f"int(array_contains(genres, {_literal(genre)})) AS `{names[genre]}`" for genre in names
+    ]
+    fields = [
+        StructField(names[genre], IntegerType(), True, {_GENRE_KEY: genre}) for genre in names
+    ]
     return movies.selectExpr("*", *flags).to(StructType([*others, *fields]))
 
 

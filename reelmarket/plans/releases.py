@@ -126,7 +126,9 @@ def release_groups(movies: DataFrame, genre_entries: DataFrame) -> DataFrame:
     )
 
 
-def group_study(groups: DataFrame, sector_returns: DataFrame, span: int = EVENT_WINDOW) -> DataFrame:
+def group_study(
+    groups: DataFrame, sector_returns: DataFrame, span: int = EVENT_WINDOW
+) -> DataFrame:
     """Average each sector's returns and volatility around day 0 over the ``release_groups``."""
     deviation = F.stddev_samp("sector_return")
     before = over_full_span(deviation, SECTOR, -span, -1)
@@ -312,11 +314,10 @@ def placebo_test(majors: DataFrame, sector_returns: DataFrame) -> DataFrame:
     """
     period = Window.partitionBy(SECTOR)
     first, last = F.min("trade_date").over(period), F.max("trade_date").over(period)
-    days = materialize(
-        with_release_count(sector_returns, majors).withColumns(
-            {"day": F.datediff("trade_date", first), "weeks": F.floor(F.datediff(last, first) / 7) + 1}
-        )
-    )
+    place = {
+        "day": F.datediff("trade_date", first), "weeks": F.floor(F.datediff(last, first) / 7) + 1
+    }
+    days = materialize(with_release_count(sector_returns, majors).withColumns(place))
     shift = F.explode(F.sequence(F.lit(1), "weeks")).alias("shift")
     placebos = (
         days.where(F.col("releases") > 0)

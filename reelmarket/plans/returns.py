@@ -30,7 +30,7 @@ def daily_closes(lines: DataFrame, values: Sequence[str] = ("close",)) -> DataFr
 
 
 def mean_closes(stocks: DataFrame) -> DataFrame:
-    """Return the daily closes of staged lines. Those from files have no order, so the mean counts."""
+    """Return the daily closes of staged lines. These may have no order, so the mean counts."""
     usable = stocks.where(F.isnotnull("trade_date") & is_positive("close"))
     days = usable.groupBy(F.col("stock_id").alias("symbol"), "trade_date")
     return days.agg(F.avg("close").alias("close"))

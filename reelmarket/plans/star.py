@@ -97,7 +97,7 @@ def sector_days(prices: DataFrame, symbols: DataFrame, sector: str = "sector_nam
 
 
 def _with_level(totals: DataFrame) -> DataFrame:
-    """Derive the measures. The volume is summed exactly, and null only if it ends beyond 64 bits."""
+    """Derive the measures. The volume is null only if its exact sum ends beyond 64 bits."""
     level, volume = F.try_divide("close_sum", "close_count"), F.col("volume_sum").try_cast("bigint")
     return totals.withColumns({"volume": volume, "average_close_price": level})
 

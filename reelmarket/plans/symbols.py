@@ -15,7 +15,13 @@ from reelmarket.functions.numbers import (
 from reelmarket.functions.statistics import correlation, varies
 from reelmarket.operators.joins import join_calendar
 from reelmarket.operators.ranking import top_per_group
-from reelmarket.operators.timeseries import by_day, over_full_span, pack_series, with_fading_mean, with_history
+from reelmarket.operators.timeseries import (
+    by_day,
+    over_full_span,
+    pack_series,
+    with_fading_mean,
+    with_history,
+)
 from reelmarket.plans.returns import SYMBOL_DAY, daily_closes, market_returns, usable_closes
 
 # The daily decay of the RiskMetrics volatility estimate.

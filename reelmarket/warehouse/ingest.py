@@ -189,7 +189,9 @@ def _load(
         rebuild_star(warehouse, watch_list)
 
     def undeclared(table: str) -> DataFrame:
-        found = headers(table).withColumn("heading", F.explode(LAYOUTS[table].undeclared_headings()))
+        found = headers(table).withColumn(
+            "heading", F.explode(LAYOUTS[table].undeclared_headings())
+        )
         return found.groupBy("heading").agg(F.count("*").alias("file_count"))
 
     def report() -> None:

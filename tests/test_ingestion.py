@@ -184,7 +184,8 @@ def test_delivered_closes_are_reconciled_with_the_loaded_ones(spark, data_dir):
     loaded = {(row["symbol"], row["trade_date"]): row["close"] for row in closes}
     delivered = defaultdict(lambda: defaultdict(list))
     files = brute_force.csv_files(data_dir, "price_files")
-    for line in brute_force.prices(files, brute_force.sectors(data_dir)):
+    every_symbol = [path.split("/")[-1].removesuffix(".csv") for path, _ in files]
+    for line in brute_force.prices(files, every_symbol):
         if line["trade_date"] and (line["close"] or 0) > 0:
             delivered[line["symbol"]][line["trade_date"]].append(line["close"])
 
@@ -211,7 +212,9 @@ def test_warehouse_from_folders_answers_reports_and_studies_alone(
     for name in dashboard.REPORTS:
         expected = defined(raw_dir, name)
         columns = [column.removeprefix("movie_") for column in expected.column_names]
-        assert_same_rows(answers.where(answers.report_name == name).select(columns), tuples(expected))
+        assert_same_rows(
+            answers.where(answers.report_name == name).select(columns), tuples(expected)
+        )
     with pytest.raises(ValueError, match="No report"):
         dashboard.report(warehouse, "unknown")
 

@@ -179,4 +179,6 @@ def test_connected_groups_equal_those_of_merging_sets(spark):
 
 def test_calendar_is_not_broadcast_against_the_threshold(spark, no_broadcast):
     rows, calendar = table(spark, trade_date=days(9)), table(spark, trade_date=days(5), n=range(5))
-    assert not re.search(r"BroadcastHashJoin \[trade_date", final_plan(joins.join_calendar(rows, calendar)))
+    assert not re.search(
+        r"BroadcastHashJoin \[trade_date", final_plan(joins.join_calendar(rows, calendar))
+    )

@@ -138,7 +138,9 @@ def test_quote_inside_a_field_tears_no_record_and_enlarges_no_block(spark, tmp_p
     (tmp_path / "movies").mkdir()
     (tmp_path / "movies" / "a.csv").write_text(text)
     expected = expected_records([("movies/a.csv", text)])
-    assert_same_rows(by_place(read_records(spark, str(tmp_path), block_bytes=block_bytes)), expected)
+    assert_same_rows(
+        by_place(read_records(spark, str(tmp_path), block_bytes=block_bytes)), expected
+    )
     loose = read_blocks(list_files(spark, str(tmp_path / "movies")), block_bytes, len(text))
 
     (tmp_path / "a.zip").write_bytes(datasets.archive({"movies/a.csv": text}))

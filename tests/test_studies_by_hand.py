@@ -32,11 +32,16 @@ def march(tmp_path_factory) -> str:
     Saturday's hit waits 2 days for Media, and 8 for Banks, which is too long. Sunday's flop waits
     1 day for Media and 7 for Banks.
     """
-    media = dict.fromkeys(range(1, 6), 100.0) | {8: 110.0} | dict.fromkeys([9, 10, 11, 12, 15], 88.0)
-    movies = [(1, 6, "Hit", 30.0, "Action"), (2, 7, "Flop", 1.0, "Drama"), (3, 9, "Late", 10.0, "Action")]
+    media = dict.fromkeys(range(1, 6), 100.0) | {8: 110.0}
+    media |= dict.fromkeys([9, 10, 11, 12, 15], 88.0)
+    movies = [
+        (1, 6, "Hit", 30.0, "Action"), (2, 7, "Flop", 1.0, "Drama"), (3, 9, "Late", 10.0, "Action")
+    ]
     tables = {
         "price_rows": lines("M", media, volume=5.0) + lines("B", {1: 7.0, 14: 7.0, 15: 7.0}),
-        "sector_map": [{"symbol": "M", "sector_name": "Media"}, {"symbol": "B", "sector_name": "Banks"}],
+        "sector_map": [
+            {"symbol": "M", "sector_name": "Media"}, {"symbol": "B", "sector_name": "Banks"}
+        ],
         "symbol_meta": [{"symbol": "M"}],
         "movie_rows": [
             dict(row_id=own, release_date=str(day(n)), title=title, popularity=fame, genre=genre)

@@ -192,9 +192,13 @@ def test_flag_names_never_collide():
 def test_thousands_of_genres_all_get_a_flag(spark, warehouse):
     genres = [f"it's {number}" for number in range(6_000)]
     movies = spark.createDataFrame(pa.table({"genres": [genres[:-1], genres[-1:]]})).coalesce(1)
-    stored = warehouse.replace("movies", genre_flags.to_flags(movies, genre_flags.find_genres(movies)))
+    stored = warehouse.replace(
+        "movies", genre_flags.to_flags(movies, genre_flags.find_genres(movies))
+    )
     assert list(genre_flags.flag_columns(stored)) == sorted(genres)
-    assert tuples(genre_flags.from_flags(stored, genres[-2:])) == [([genre],) for genre in genres[-2:]]
+    assert tuples(
+        genre_flags.from_flags(stored, genres[-2:])
+    ) == [([genre],) for genre in genres[-2:]]
 
 
 def test_each_new_delivery_is_applied_once(spark, warehouse, tmp_path):

@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmarket.llm.tasks import store
+
 KEY_TYPE = "struct<unnumbered: boolean, doc_id: bigint, text_hash: bigint>"
 
+# The 64-bit words of a bitmap of keys. It rules out most rows up to tens of millions of keys.
+BITMAP_WORDS = 1 << 20
+
 
 def document_key() -> Column:
     """Identify a document even where ids are null or reused.
@@ -31,14 +36,33 @@ def numbered_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def join_results(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
-    """Join on the document key, with the caller's columns out of the way in the struct ``row``."""
-    return docs.select(document_key(), F.struct("*").alias("row")).join(results, "key", how)
+def packed(docs: DataFrame) -> DataFrame:
+    """Return the ``key``, with the caller's columns out of the way in the struct ``row``."""
+    return docs.select(document_key(), F.struct("*").alias("row"))
+
+
+def join_affected(docs: DataFrame, results: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Left-join stored ``results`` that concern a minority of ``docs``, shuffling few other texts.
+
+    Returns the packed rows that a bitmap of the keys rules out, and the others with their results.
+    Only the bitmap, whose size is fixed, is broadcast. The fuller it is, the more rows are joined.
+    """
+    word, bit = F.pmod(F.xxhash64("key"), F.lit(BITMAP_WORDS)), F.pmod(F.hash("key"), F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = store(results.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+    marked = packed(docs).withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    is_suspect = F.getbit("bits", bit).eqNullSafe(1)
+    clear, suspects = (
+        marked.where(side).select("key", "row") for side in (~is_suspect, is_suspect)
+    )
+    return clear, suspects.join(results.hint("merge"), "key", "left")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Return the rows of ``docs`` whose key is not among the ``rejected``."""
-    return join_results(docs, rejected.select("key").distinct(), "left_anti").select("row.*")
+    marks = store(rejected.select("key", F.lit(True).alias("rejected")).distinct())
+    clear, judged = join_affected(docs, marks)
+    return clear.select("row.*").union(judged.where(F.isnull("rejected")).select("row.*"))
 
 
 def as_report(results: DataFrame) -> DataFrame:

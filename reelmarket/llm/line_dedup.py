@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmarket.functions.columns import computed_once
-from reelmarket.llm.documents import join_results, keyed_texts
+from reelmarket.llm.documents import join_affected, keyed_texts
 from reelmarket.llm.tasks import store
 from reelmarket.operators.joins import lookup_join
 
@@ -88,7 +88,8 @@ def _merged_ranges(starts: Column, width: int) -> Column:
 def _cut(docs: DataFrame, width: int) -> DataFrame:
     if width < 1:
         raise ValueError("A window needs at least one line.")
-    joined = join_results(docs, _later_occurrences(docs, width), "left")
+    clear, judged = join_affected(docs, _later_occurrences(docs, width))
+    joined = judged.unionByName(clear, allowMissingColumns=True)
     removed = F.coalesce(_merged_ranges(F.col("starts"), width), F.array())
     split = joined.select(
         "key", "row", computed_once(lines=F.split("row.text", "\n"), removed=removed)

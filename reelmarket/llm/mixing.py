@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmarket.functions.columns import computed_once
-from reelmarket.llm.documents import document_key, join_results
+from reelmarket.llm.documents import document_key, packed
 from reelmarket.llm.tasks import store, uniform
 from reelmarket.operators.joins import lookup_join
 from reelmarket.operators.numbering import with_dense_id
@@ -72,7 +72,7 @@ def mix_sources(
     """
     decided = _decide(docs, weights, share, max_epochs, quality, seed)
     chosen = decided.where(F.col("copies") > 0).groupBy("key", "origin").agg(F.max("copies"))
-    joined = join_results(docs.drop("epoch"), chosen.toDF("key", "origin", "copies"), "inner")
+    joined = packed(docs.drop("epoch")).join(chosen.toDF("key", "origin", "copies"), "key")
     return joined.where(F.col("row.source").eqNullSafe(F.col("origin.source"))).select(
         "row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("epoch")
     )

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from reelmarket.llm.arrays import offsets_of, run_offsets
 from reelmarket.llm.components import LINKS, Forest, least_reachable
-from reelmarket.llm.documents import KEY_TYPE, join_results, keyed_texts
+from reelmarket.llm.documents import KEY_TYPE, join_affected, keyed_texts
 from reelmarket.llm.golay import MAX_DISTANCE, fuzzy_keys
 from reelmarket.llm.tasks import Columns, map_batches, map_groups, map_texts, store
 from reelmarket.llm.words import LOWER_CASE, split_words
@@ -53,9 +53,12 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicates``, with all its columns."""
-    _, classes = _group(docs, shingle_words, max_distance)
-    keepers = classes.select(F.col("keeper").alias("key")).distinct()
-    return join_results(docs, keepers, "left_semi").dropDuplicates(["key"]).select("row.*")
+    prints, classes = _group(docs, shingle_words, max_distance)
+    is_keeper = (F.col("key") == F.col("keeper")).alias("kept")
+    verdicts = lookup_join(prints, classes, "node").groupBy("key", is_keeper).count()
+    clear, judged = join_affected(docs, store(verdicts.where("NOT kept OR count > 1")))
+    survivors = judged.where("kept IS NOT FALSE").dropDuplicates(["key"])
+    return clear.select("row.*").union(survivors.select("row.*"))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmarket.llm.documents import KEY_TYPE, as_report, numbered_texts, without
-from reelmarket.llm.tasks import Columns, bounded_sample, fetch, map_batches, store
+from reelmarket.llm.tasks import Columns, bounded_sample, fetch, map_batches
 from reelmarket.llm.toxicity.classifier import Classifier, fit_classifier
 from reelmarket.llm.toxicity.cues import gather_evidence, mine_cues
 from reelmarket.llm.toxicity.development import development_set
@@ -72,7 +72,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> Da
     """Return the rows of ``docs``, with all their columns, that score below ``threshold``."""
     model, evidence = _fit(docs, labels, MAX_LABELLED, MAX_TRAINING_ROWS)
     rejected = _scores(model.classifier, evidence).where(F.col("score") >= threshold)
-    return without(docs, store(rejected))
+    return without(docs, rejected)
 
 
 def _fit(

@@ -172,8 +172,9 @@ def _train_round(
         yield {"block": blocks[offsets[:-1]], "updates": parts}
 
     by_shard = map_partitions(shards, descend, "block long, updates binary")
-    averaged = fetch(map_groups(by_shard.repartition("block"), "block", _average, "updates binary"))
-    updates = _read_updates(averaged)
+    averaged = map_groups(by_shard.repartition("block"), "block", _average, "updates binary")
+    # Storing frees the round's shuffled texts and updates, which collecting alone would not.
+    updates = _read_updates(fetch(store(averaged)))
     weights, visits = maxent.weights.copy(), earlier_visits.copy()
     weights[updates["row"]] += updates["change"]
     visits[updates["row"]] += updates["visits"]

@@ -25,8 +25,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from reelmarket.operators.joins import lookup_join
 from reelmarket.scratch import materialize_and_measure
 from reelmarket.sources import csv_records
-from reelmarket.sources.files import in_batches, list_files, open_in_task
+from reelmarket.sources.files import in_batches, list_files
 from reelmarket.sources.quoting import MAY_OPEN, QUOTED, state_after
+from reelmarket.sources.storage import Storage
 
 # The uncompressed bytes that one task inflates from one archive.
 SHARE_BYTES = 128 * 1024 * 1024
@@ -80,9 +81,10 @@ def extract_blocks(
     archives, total_bytes = materialize_and_measure(listing, F.coalesce(F.sum("size"), F.lit(0)))
     expected_shares = total_bytes * _USUAL_INFLATION // SHARE_BYTES
     tasks = max(spark.sparkContext.defaultParallelism, expected_shares)
-    shares = archives.mapInArrow(partial(_deal, share_bytes), from_arrow_schema(_SHARES))
+    storage = Storage.of(spark)
+    shares = archives.mapInArrow(partial(_deal, storage, share_bytes), from_arrow_schema(_SHARES))
     return shares.repartition(tasks).mapInArrow(
-        partial(_inflate, block_bytes), from_arrow_schema(_BLOCKS)
+        partial(_inflate, storage, block_bytes), from_arrow_schema(_BLOCKS)
     )
 
 
@@ -129,8 +131,8 @@ def member_headers(intact: DataFrame, keep: csv_records.FileChoice) -> DataFrame
 
 
 @contextmanager
-def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
-    system, path = open_in_task(uri)
+def _open_archive(storage: Storage, uri: str) -> Iterator[zipfile.ZipFile]:
+    system, path = storage.locate(uri)
     with system.open_input_file(path) as file:
         # A small archive is fetched in one request instead of one per member.
         source = io.BytesIO(file.read()) if file.size() <= _SMALL_ARCHIVE_BYTES else file
@@ -138,20 +140,22 @@ def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
             yield archive
 
 
-def _deal(share_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(
+    storage: Storage, share_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shares = [
             {"uri": file["uri"], "zip_name": file["file_path"], "start": start, "stop": stop}
             for file in batch.to_pylist()
-            for start, stop in _member_ranges(file["uri"], share_bytes)
+            for start, stop in _member_ranges(storage, file["uri"], share_bytes)
         ]
         yield pa.RecordBatch.from_pylist(shares, _SHARES)
 
 
-def _member_ranges(uri: str, share_bytes: int) -> Iterator[tuple[int, int]]:
+def _member_ranges(storage: Storage, uri: str, share_bytes: int) -> Iterator[tuple[int, int]]:
     """Cut an archive's members into runs. An unreadable archive is one run, reported later."""
     try:
-        with _open_archive(uri) as archive:
+        with _open_archive(storage, uri) as archive:
             sizes = [member.file_size for member in archive.infolist()]
     except _DAMAGE:
         sizes = []
@@ -164,20 +168,22 @@ def _member_ranges(uri: str, share_bytes: int) -> Iterator[tuple[int, int]]:
     yield start, len(sizes)
 
 
-def _inflate(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _inflate(
+    storage: Storage, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks = (
             {"zip_name": share["zip_name"], **block}
             for share in batch.to_pylist()
-            for block in _share_blocks(share, block_bytes)
+            for block in _share_blocks(storage, share, block_bytes)
         )
         yield from in_batches(blocks, _BLOCKS)
 
 
-def _share_blocks(share: dict, block_bytes: int) -> Iterator[dict]:
+def _share_blocks(storage: Storage, share: dict, block_bytes: int) -> Iterator[dict]:
     """Read every member of a share, to check it, and give the blocks of the CSV members."""
     try:
-        with _open_archive(share["uri"]) as archive:
+        with _open_archive(storage, share["uri"]) as archive:
             for member in archive.infolist()[share["start"] : share["stop"]]:
                 # Of entries with one path, the last counts, as when unpacking into a folder.
                 is_current = archive.getinfo(member.filename) is member

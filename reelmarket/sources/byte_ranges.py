@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from reelmarket.sources.files import in_batches, open_in_task
+from reelmarket.sources.files import in_batches
 from reelmarket.sources.quoting import MAY_OPEN, STATES, first_record_end, state_after
+from reelmarket.sources.storage import Storage
 
 TASK_BYTES = 128 * 1024 * 1024
 
@@ -81,9 +82,10 @@ def _map_ranges(
 ) -> DataFrame:
     """Read each row's bytes from ``start`` to ``stop`` and add what ``describe`` makes of them."""
     schema = pa.schema([*to_arrow_schema(ranges.schema), *added.items()])
+    storage = Storage.of(ranges.sparkSession)
 
     def read_range(row: dict) -> dict:
-        system, path = open_in_task(row["uri"])
+        system, path = storage.locate(row["uri"])
         with system.open_input_file(path) as file:
             data = file.read_at(row["stop"] - row["start"], row["start"])
         return row | dict(zip(added, describe(row["start"], data)))

@@ -5,14 +5,15 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmarket.sources import filesystem
+from reelmarket.sources.storage import SCHEME_AND_HOST, Storage
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -21,21 +22,17 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 _UNSAFE_IN_PATH = re.compile(r"(?:\A|(?<=/))[._/]|/\Z|[:%]")
 _ESCAPES = {"%2E": ".", "%5F": "_", "%2F": "/", "%3A": ":", "%25": "%"}
 
-_SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 _ENTRIES = "uri string, size bigint"
 _BATCH_BYTES = 16 * 1024 * 1024
 
-# Connecting to a remote store can take longer than reading a small file from it.
-_connections: dict[str, tuple[FileSystem, str]] = {}
-
 
 def relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
     """Return a scanned file's path below ``folder``.
 
     A filter on this column is applied to the file listing, so files that fail it are never opened.
     """
-    root = re.sub(_SCHEME_AND_HOST, "", filesystem.qualify(spark, folder)).rstrip("/")
-    below = F.regexp_replace(uri, rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{root.count('/')}}}/", "")
+    root = re.sub(SCHEME_AND_HOST, "", filesystem.qualify(spark, folder)).rstrip("/")
+    below = F.regexp_replace(uri, rf"{SCHEME_AND_HOST}(?:/[^/]+){{{root.count('/')}}}/", "")
     path = F.url_decode(F.regexp_replace(below, r"\+", "%2B"))
     for escape, character in _ESCAPES.items():
         path = F.replace(path, F.lit(escape), F.lit(character))
@@ -50,9 +47,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = F.lit(_escaped_uri(spark, folder)).alias("uri")
     start = spark.range(0, 1, 1, 1).select(root, F.lit(None).cast("long").alias("size"))
-    top = start.mapInArrow(partial(_expand_folders, False), _ENTRIES)
+    storage = Storage.of(spark)
+    top = start.mapInArrow(partial(_expand_folders, storage, False), _ENTRIES)
     spread = top.repartition(spark.sparkContext.defaultParallelism, "uri")
-    files = spread.mapInArrow(partial(_expand_folders, True), _ENTRIES).dropna()
+    files = spread.mapInArrow(partial(_expand_folders, storage, True), _ENTRIES).dropna()
     return files.select(relative_path(spark, folder, "uri").alias("file_path"), "uri", "size")
 
 
@@ -69,15 +67,6 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def open_in_task(uri: str) -> tuple[FileSystem, str]:
-    """Return the Arrow file system and path for an escaped Hadoop URI."""
-    host, path = re.fullmatch(f"({_SCHEME_AND_HOST})(.*)", uri).groups()
-    if host not in _connections:
-        _connections[host] = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", host) + "/")
-    system, root = _connections[host]
-    return system, root.rstrip("/") + unquote(path)
-
-
 def land_files(files: DataFrame, folder: str) -> str:
     """Write a table of ``file_path`` and ``content`` out as files, and return their folder.
 
@@ -88,10 +77,10 @@ def land_files(files: DataFrame, folder: str) -> str:
     spark = files.sparkSession
     if filesystem.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    root_uri = _escaped_uri(spark, folder)
+    storage, root_uri = Storage.of(spark), _escaped_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_in_task(root_uri)
+        system, root = storage.locate(root_uri)
         draft = f"{root}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
             paths = [f"{root}/{_escape(path)}" for path in batch["file_path"].to_pylist()]
@@ -112,12 +101,14 @@ def _escaped_uri(spark: SparkSession, folder: str) -> str:
     return quote(filesystem.qualify(spark, folder), safe="/:@").rstrip("/")
 
 
-def _expand_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expand_folders(
+    storage: Storage, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Replace each folder, which is an entry without a size, with the entries in it."""
     for batch in batches:
         yield batch.drop_null()
         for uri in batch["uri"].filter(batch["size"].is_null()).to_pylist():
-            system, path = open_in_task(uri)
+            system, path = storage.locate(uri)
             entries = [
                 {"uri": uri + quote(entry.path[len(path) :]), "size": entry.size}
                 for entry in system.get_file_info(FileSelector(path, recursive=recursive))

@@ -9,6 +9,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def settings(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Return the Hadoop settings, the session's own included, whose names match a Java pattern."""
+    return dict(spark._jsparkSession.sessionState().newHadoopConf().getValByRegex(pattern))
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """Return the absolute path with its scheme, such as ``hdfs://host/data``."""
     system, location = _locate(spark, path)

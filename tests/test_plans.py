@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from reelmarket.jobs import market, release_studies
+from reelmarket.jobs import auditing, market, release_studies
 from reelmarket.jobs.registry import JOBS
+from reelmarket.warehouse.store import Warehouse
 from tests.support import final_plan, tuples
 
 STUDIES = [name for name in JOBS if name in vars(market) or name in vars(release_studies)]
@@ -63,3 +64,16 @@ def test_reports_keep_one_order_over_any_number_of_tasks(spark, configure, awkwa
     in_one_task = [row[:3] for row in tuples(JOBS[name](spark, awkward_dir))]
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert [row[:3] for row in tuples(JOBS[name](spark, awkward_dir))] == in_one_task
+
+
+def test_quarantine_scans_the_prices_once(spark, configure, monkeypatch, small_dir):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, replace = [], Warehouse.replace
+
+    def note_plan(warehouse, name, rows, *partition):
+        plans.append(final_plan(rows))
+        return replace(warehouse, name, rows, *partition)
+
+    monkeypatch.setattr(Warehouse, "replace", note_plan)
+    plans.append(final_plan(auditing.quarantine_price_lines(spark, small_dir)))
+    assert sum(plan.count("price_rows.parquet") for plan in plans) == 1

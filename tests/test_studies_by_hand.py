@@ -1,7 +1,7 @@
 """Studies and audits against figures worked out by hand, on a market made up for the tests."""
 
 import math
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -130,3 +130,49 @@ def test_split_is_found_and_leaves_the_index_alone_but_a_bad_tick_is_none(spark,
     assert_same_rows(plain, [(100.0, 0.0), (50.0, -0.5), (50.0, -0.5)])
     adjusted = [("Media", day(n), 1, int(n == 3), 0.0, 100.0, 0.0) for n in (2, 3, 4)]
     assert_same_rows(market.split_adjusted_sector_index(spark, data_dir), adjusted)
+
+
+def test_usual_volume_needs_twenty_days_and_takes_the_last_line_sent(spark, tmp_path):
+    volumes = {
+        "BUSY": dict.fromkeys(range(1, 21), 10.0) | {1: 30.0, 22: 5.0},
+        "IDLE": dict.fromkeys(range(1, 21), 0.0) | {21: 4.0},
+        "YOUNG": dict.fromkeys(range(2, 21), 1.0) | {28: 2.0},
+        "HALTED": {20: 1.0, 29: 1.0},
+    }
+    prices = [
+        line
+        for symbol, history in volumes.items()
+        for number, volume in history.items()
+        for line in lines(symbol, {number: 1.0}, volume=volume)
+    ]
+    prices += lines("BUSY", {22: 1.0}, line_id=98, volume=33.0)
+    prices += lines("BUSY", {22: 1.0}, line_id=99, volume=-1.0)
+    tables = {
+        "price_rows": prices,
+        "sector_map": [{"symbol": symbol, "sector_name": symbol.title()} for symbol in volumes],
+        "movie_rows": [dict(row_id=1, release_date=str(day(21)), title="Hit", popularity=9.0)],
+    }
+    expected = [
+        (1, "Hit", "Busy", day(22), 33.0, 11.0, 3.0),
+        (1, "Hit", "Idle", day(21), 4.0, 0.0, None),
+        (1, "Hit", "Young", day(28), 2.0, None, None),
+    ]
+    surges = release_studies.release_volume_surge(spark, datasets.write(tmp_path, tables))
+    assert_same_rows(surges, expected)
+
+
+def test_a_line_restates_its_day_from_midnight_on(spark, tmp_path):
+    arrivals = [(1, 10.0, (1, 23, 59)), (1, 20.0, (4, 8)), (2, 7.0, (3, 0)), (3, 9.0, (3, 18))]
+    prices = [
+        line
+        for number, close, time in arrivals
+        for line in lines("M", {number: close}, received_at=datetime(2021, 3, *time, tzinfo=UTC))
+    ]
+    tables = {
+        "price_rows": prices,
+        "sector_map": [{"symbol": "M", "sector_name": "Media"}],
+        "symbol_meta": [{"symbol": "M"}],
+    }
+    expected = [("Media", day(1), 1, 3, 10.0, 15.0, 50.0), ("Media", day(2), 1, 1, None, 7.0, None)]
+    restated = auditing.sector_level_restatements(spark, datasets.write(tmp_path, tables))
+    assert_same_rows(restated, expected)

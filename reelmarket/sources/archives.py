@@ -12,9 +12,9 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from itertools import count
 
 import pyarrow as pa
@@ -189,7 +189,8 @@ def _share_blocks(storage: Storage, share: dict, block_bytes: int) -> Iterator[d
                 is_current = archive.getinfo(member.filename) is member
                 with archive.open(member) as stream:
                     if is_current and member.filename.endswith(".csv"):
-                        yield from _member_blocks(stream, block_bytes)
+                        quotes_end = cache(partial(_end_of_quotes, archive, member, block_bytes))
+                        yield from _member_blocks(stream, block_bytes, quotes_end)
                     while stream.read(block_bytes):
                         continue
     except _DAMAGE as error:
@@ -200,11 +201,13 @@ def _share_blocks(storage: Storage, share: dict, block_bytes: int) -> Iterator[d
         yield {"damage": repr(error)}
 
 
-def _member_blocks(stream: zipfile.ZipExtFile, block_bytes: int) -> Iterator[dict]:
+def _member_blocks(
+    stream: zipfile.ZipExtFile, block_bytes: int, quotes_end: Callable[[], int]
+) -> Iterator[dict]:
     digest = hashlib.sha256()
     size = 0
     for number in count():
-        content = _read_records(stream, block_bytes, number == 0)
+        content = _read_records(stream, block_bytes, number == 0, quotes_end)
         digest.update(content)
         size += len(content)
         block = {"member_path": stream.name, "block": number, "content": content}
@@ -214,12 +217,31 @@ def _member_blocks(stream: zipfile.ZipExtFile, block_bytes: int) -> Iterator[dic
         yield block
 
 
-def _read_records(stream: zipfile.ZipExtFile, at_least: int, is_first: bool) -> bytes:
-    """Read this many bytes, and on to the first line end that is not inside quotes."""
+def _read_records(
+    stream: zipfile.ZipExtFile, at_least: int, is_first: bool, quotes_end: Callable[[], int]
+) -> bytes:
+    """Read this many bytes, and on to the first line end that is not inside quotes.
+
+    ``quotes_end`` tells whether an open quote is ever closed. That takes a pass of its own over the
+    member, so it is asked only once the block has doubled.
+    """
     pieces = [stream.read(at_least) + stream.readline()]
     if stream.peek(1):
         state = state_after(MAY_OPEN, pieces[0].removeprefix(codecs.BOM_UTF8 if is_first else b""))
+        doubled = stream.tell() + at_least
         while state == QUOTED and (line := stream.readline()):
             pieces.append(line)
             state = state_after(state, line)
+            if stream.tell() >= doubled and stream.tell() >= quotes_end():
+                break
     return b"".join(pieces)
+
+
+def _end_of_quotes(archive: zipfile.ZipFile, member: zipfile.ZipInfo, piece_bytes: int) -> int:
+    """Return the offset behind the member's last quote."""
+    end = 0
+    with archive.open(member) as stream:
+        while piece := stream.read(piece_bytes):
+            if b'"' in piece:
+                end = stream.tell() - len(piece) + piece.rindex(b'"') + 1
+    return end

@@ -17,11 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from reelmarket.sources.files import in_batches
-from reelmarket.sources.quoting import MAY_OPEN, STATES, first_record_end, state_after
+from reelmarket.sources.quoting import (
+    MAY_OPEN,
+    QUOTED,
+    STATES,
+    UNQUOTED,
+    first_record_end,
+    state_after,
+)
 from reelmarket.sources.storage import Storage
 
 TASK_BYTES = 128 * 1024 * 1024
 
+_BY_STATE = pa.list_(pa.int64())
+_FINDINGS = {"record_starts": _BY_STATE, "end_states": _BY_STATE, "has_quote": pa.bool_()}
+
 
 def read_whole(files: DataFrame, total_bytes: int) -> DataFrame:
     """Replace the ``uri`` and ``size`` of files with their ``content``; other columns are kept.
@@ -36,8 +46,7 @@ def read_blocks(files: DataFrame, block_bytes: int, total_bytes: int) -> DataFra
     step = max(block_bytes, len(codecs.BOM_UTF8))
     offset = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(step)))
     ranges = files.withColumn("start", offset).withColumn("stop", F.col("start") + step)
-    findings = dict.fromkeys(["record_starts", "end_states"], pa.list_(pa.int64()))
-    probed = _map_ranges(ranges, total_bytes, _probe, findings)
+    probed = _map_ranges(ranges, total_bytes, _probe, _FINDINGS)
     starts = probed.groupBy("uri").applyInArrow(_chain, ranges.drop("stop").schema)
 
     in_order = Window.partitionBy("uri").orderBy("start")
@@ -55,22 +64,29 @@ def _read(ranges: DataFrame, total_bytes: int) -> DataFrame:
     return contents.drop("uri", "size", "start", "stop")
 
 
-def _probe(start: int, data: bytes) -> list[list[int | None]]:
-    """Return the range's first record start and its end state, for each state at its start."""
+def _probe(start: int, data: bytes) -> list:
+    """Return the range's ``_FINDINGS``; starts and ends are given for each state at its start."""
+    has_quote = b'"' in data
     if start == 0:
-        return [[0], [state_after(MAY_OPEN, data.removeprefix(codecs.BOM_UTF8))]]
+        return [[0], [state_after(MAY_OPEN, data.removeprefix(codecs.BOM_UTF8))], has_quote]
     ends = [first_record_end(state, data) for state in STATES]
-    return [[end and start + end for end in ends], [state_after(state, data) for state in STATES]]
+    end_states = [state_after(state, data) for state in STATES]
+    return [[end and start + end for end in ends], end_states, has_quote]
 
 
 def _chain(ranges: pa.Table) -> pa.Table:
     """Follow the states through one file's ranges, and keep the true record starts."""
     ranges = ranges.sort_by("start")
+    findings = ranges.select(list(_FINDINGS)).to_pylist()
+    ranges_with_quotes = sum(found["has_quote"] for found in findings)
     state, starts = MAY_OPEN, []
-    for found in ranges.select(["record_starts", "end_states"]).to_pylist():
+    for found in findings:
+        if state == QUOTED and not ranges_with_quotes:
+            state = UNQUOTED
+        ranges_with_quotes -= found["has_quote"]
         starts.append(found["record_starts"][state])
         state = found["end_states"][state]
-    files = ranges.drop_columns(["start", "stop", "record_starts", "end_states"])
+    files = ranges.drop_columns(["start", "stop", *_FINDINGS])
     return files.append_column("start", pa.array(starts, pa.int64())).drop_null()
 
 

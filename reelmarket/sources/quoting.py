@@ -2,6 +2,7 @@
 
 A quote opens a quoted part only at the start of a field, or right behind the quote that closed
 one, which is how a doubled quote reads. Anywhere else it is text, as in ``The 12" Single``.
+So is a quote that nothing closes: behind a file's last quote, callers must leave ``QUOTED``.
 """
 
 import re

@@ -169,3 +169,21 @@ def test_names_that_spark_would_hide_are_read(spark, tmp_path):
     for path in paths:
         (tmp_path / path).write_text("Title\n")
     assert_same_rows(read_records(spark, str(tmp_path)).select("file_path"), zip(paths))
+
+
+@pytest.mark.parametrize("block_bytes", [5, 64])
+def test_quote_that_is_never_closed_is_text_and_leaves_blocks_small(spark, tmp_path, block_bytes):
+    text = 'Title,Year\n"a\nb\nc\nd\ne\nf\ng",0\n"Unfinished,1\n' + "plain,2\n" * 200
+    (tmp_path / "movies").mkdir()
+    (tmp_path / "movies" / "a.csv").write_text(text)
+    (tmp_path / "zips").mkdir()
+    (tmp_path / "zips" / "a.zip").write_bytes(datasets.archive({"movies/a.csv": text}))
+    whole = tuples(by_place(read_records(spark, str(tmp_path))))
+    assert len(whole) == 203
+
+    zipped, _ = unpack(spark, tmp_path / "zips", block_bytes=block_bytes)
+    assert_same_rows(by_place(archives.member_records(zipped, deliveries.movie_members())), whole)
+    assert_same_rows(by_place(read_records(spark, str(tmp_path), block_bytes=block_bytes)), whole)
+    loose = read_blocks(list_files(spark, str(tmp_path / "movies")), block_bytes, len(text))
+    for blocks in (loose, zipped):
+        assert blocks.agg(F.max(F.length("content"))).first()[0] <= 2 * block_bytes + 30

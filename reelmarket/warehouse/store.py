@@ -66,6 +66,7 @@ class Warehouse:
         self.spark = spark
         self.root = filesystem.qualify(spark, root) if root else scratch.new_folder(spark, "tables")
         self.file_format = file_format
+        self._last_seen: dict[str, int] = {}
 
     def area(self, name: str, file_format: FileFormat = PARQUET) -> "Warehouse":
         """Return a separate set of tables inside this warehouse, such as its reports."""
@@ -210,15 +211,22 @@ class Warehouse:
         return f"{self.root}/commit-records/{commit}"
 
     def _last_number(self, name: str) -> int:
-        """Versions have no gaps, so bisection finds the last without listing the folder."""
+        """Versions have no gaps, so bisection finds the last without listing the folder.
+
+        The search goes on from the last version seen, so its cost does not grow as a stream runs.
+        """
 
         def is_missing(number: int) -> bool:
             return not filesystem.exists(self.spark, self._version_file(name, number))
 
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        seen, step = self._last_seen.get(name, 0), 1
+        if seen and is_missing(seen):
+            seen = 0
+        while not is_missing(seen + step):
+            step *= 2
+        last = bisect_left(range(seen + step), True, lo=seen + step // 2 + 1, key=is_missing) - 1
+        self._last_seen[name] = last
+        return last
 
     def _current(self, name: str) -> _Version | None:
         for number in range(self._last_number(name), 0, -1):

@@ -4,6 +4,7 @@ import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -176,6 +177,28 @@ def test_last_of_many_versions_is_found_without_a_listing(spark, warehouse, monk
     assert warehouse.read("numbers").count() == 2
 
 
+@pytest.mark.parametrize("versions", [3, 3_000])
+def test_repeated_lookup_costs_the_same_for_any_history(warehouse, monkeypatch, versions):
+    folder = Path(urlparse(warehouse.root).path, "numbers")
+    folder.mkdir(parents=True)
+    for number in range(1, versions + 1):
+        (folder / f"version-{number}.json").touch()
+    assert warehouse.version("numbers") == versions
+
+    probe = Mock(wraps=filesystem.exists)
+    monkeypatch.setattr(filesystem, "exists", probe)
+    assert warehouse.version("numbers") == versions and probe.call_count == 2
+
+
+def test_reader_follows_what_another_writer_publishes(spark, warehouse):
+    writer = store.Warehouse(spark, warehouse.root)
+    assert not warehouse.exists("numbers")
+    for sizes in ([1], [2, 3, 4]):
+        for size in sizes:
+            writer.replace("numbers", spark.range(size))
+        assert warehouse.read("numbers").count() == sizes[-1]
+
+
 def test_appended_folders_are_merged_in_tiers(spark, warehouse, monkeypatch):
     monkeypatch.setattr(store, "MERGED_AT_ONCE", 2)
     warehouse.create_empty("numbers", spark.range(0).schema)

@@ -18,6 +18,13 @@ def release_window_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.window_returns(inputs.movies, inputs.sector_returns)
 
 
+def split_adjusted_release_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the returns around every release with splits taken out, so none is its effect."""
+    inputs = Inputs(spark, data_dir)
+    moves = returns.split_adjusted_returns(inputs.price_lines)
+    return releases.window_returns(inputs.movies, returns.sector_returns(moves, inputs.sector_map))
+
+
 def major_release_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each sector's mean abnormal return over the days around major releases."""
     inputs = Inputs(spark, data_dir)

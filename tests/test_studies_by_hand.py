@@ -176,3 +176,18 @@ def test_a_line_restates_its_day_from_midnight_on(spark, tmp_path):
     expected = [("Media", day(1), 1, 3, 10.0, 15.0, 50.0), ("Media", day(2), 1, 1, None, 7.0, None)]
     restated = auditing.sector_level_restatements(spark, datasets.write(tmp_path, tables))
     assert_same_rows(restated, expected)
+
+
+def test_split_on_a_release_day_is_not_its_effect(spark, tmp_path):
+    before = lines("M", dict.fromkeys(range(1, 7), 20.0), adj_close=10.0)
+    after = lines("M", dict.fromkeys(range(7, 13), 11.0), adj_close=11.0)
+    tables = {
+        "price_rows": before + after,
+        "sector_map": [{"symbol": "M", "sector_name": "Media"}],
+        "movie_rows": [{"row_id": 1, "release_date": str(day(7))}],
+    }
+    data_dir = datasets.write(tmp_path, tables)
+    plain = release_studies.release_window_returns(spark, data_dir)
+    assert_same_rows(plain, [(1, "Media", day(7), 0.0, -0.45, 0.0)])
+    adjusted = release_studies.split_adjusted_release_study(spark, data_dir)
+    assert_same_rows(adjusted, [(1, "Media", day(7), 0.0, 0.1, 0.0)])

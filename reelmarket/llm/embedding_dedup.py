@@ -8,11 +8,15 @@ a count per vector and one link to its group. Three things keep large groups aff
 - A *core* is a dense spot of the data. Its members lie within half the linking angle of its
   centre, so all of them link with each other, and they are counted instead of compared.
 - A crowded bucket is cut into blocks, and each pair of blocks is a *tile* for a task of its own.
+
+The number of tables grows with the data. They are worked through a few at a time, so the shuffle
+files on disk never hold more than those few tables' copies of a vector.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,31 @@ MIN_CORE_SAMPLE = 8
 
 _NO_CORE = -1
 _ROUNDING_MARGIN = 1e-9
+_FIXED_POINT = 2.0**18
+
+
+@dataclass(frozen=True)
+class Hyperplanes:
+    """The random projections of ``tables`` hash tables, ``bits`` for each."""
+
+    tables: int
+    bits: int
+    seed: int
+
+    def normals(self, dimension: int) -> np.ndarray:
+        """Return a column per plane, table by table."""
+        shape = (dimension, self.tables * self.bits)
+        return np.rint(np.random.default_rng(self.seed).standard_normal(shape) * _FIXED_POINT)
+
+    def signatures(self, units: np.ndarray, normals: np.ndarray) -> np.ndarray:
+        """Return each unit vector's signature in every table that ``normals`` covers.
+
+        The products are of whole numbers and so exact: every task gives a vector the same signs,
+        in whichever order its matrix library adds.
+        """
+        signs = np.rint(units * _FIXED_POINT) @ normals > 0
+        by_table = signs.reshape(len(units), normals.shape[1] // self.bits, self.bits)
+        return by_table @ (1 << np.arange(self.bits))
 
 
 def near_duplicates(
@@ -43,13 +72,15 @@ def near_duplicates(
     block_size: int = 1024,
     core_sample: int = 2048,
     seed: int = 0,
+    tables_per_pass: int = 2,
 ) -> DataFrame:
     """Link the rows of ``vectors(vec_id, embedding, label)`` whose cosine reaches ``threshold``.
 
     Returns for every row ``vec_id``, ``n_links`` (the other rows linked directly),
     ``component_id`` (the smallest id reachable) and ``kept`` (that id is its own). No pair below
     the threshold is linked. One exactly at it is found with probability ``recall`` at any data
-    size, and closer ones more surely. Cores are sought among ``core_sample`` vectors.
+    size, and closer ones more surely. Cores are sought among ``core_sample`` vectors. More
+    ``tables_per_pass`` take more disk and fewer jobs, and give the same result.
 
     Only rows of equal label and dimension are compared. A row links with nothing if its id, label
     or vector is null, or if the vector is empty, zero or has a null or non-finite component.
@@ -57,19 +88,25 @@ def near_duplicates(
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie strictly between 0 and 1.")
+    if tables_per_pass < 1:
+        raise ValueError("A pass needs at least one table.")
     rows = _with_digest(vectors)
     usable = rows.where(F.col("digest").isNotNull())
     largest_label = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    shape = table_shape(largest_label, threshold, recall)
+    planes = Hyperplanes(*table_shape(largest_label, threshold, recall), seed)
     sample = fetch(bounded_sample(usable, core_sample, "vec_id", "digest").select("embedding"))
     centres = {
         units.shape[1]: _core_centres(units, threshold) for _, units in _units(sample["embedding"])
     }
-    classes = store(_hashed_classes(usable, shape, centres, threshold, seed))
+    classes = store(_hashed_classes(usable, planes, centres, threshold))
+
+    def search(first_table: int) -> DataFrame:
+        tiles = _tiles(classes, first_table, tables_per_pass, block_size).repartition("tile")
+        compare = partial(_compare, planes, threshold)
+        return store(map_groups(tiles, "tile", compare, f"{LINKS}, found long"))
 
-    tiles = _tiles(classes, block_size).repartition("tile")
-    compared = map_groups(tiles, "tile", partial(_compare, threshold), f"{LINKS}, found long")
-    findings = store(compared.unionByName(_core_findings(classes)))
+    passes = map(search, range(0, planes.tables, tables_per_pass))
+    findings = reduce(DataFrame.unionByName, passes, store(_core_findings(classes)))
     links = findings.where(F.col("node") != F.col("target")).select("node", "target")
     results = (
         classes.join(least_reachable(classes, links, "first_id"), "node", "left")
@@ -145,30 +182,23 @@ def _core_centres(units: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _hashed_classes(
-    usable: DataFrame,
-    shape: tuple[int, int],
-    centres: dict[int, np.ndarray],
-    threshold: float,
-    seed: int,
+    usable: DataFrame, planes: Hyperplanes, centres: dict[int, np.ndarray], threshold: float
 ) -> DataFrame:
     """Return one numbered row per distinct vector, with its signatures and its core."""
-    tables, bits = shape
     classes = usable.groupBy("digest", "space", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     )
 
     def sign(batch: pa.RecordBatch) -> Columns:
-        signatures = np.empty((len(batch), tables), np.int64)
+        signatures = np.empty((len(batch), planes.tables), np.int64)
         cores = np.full(len(batch), _NO_CORE)
         for rows, units in _units(batch["embedding"]):
             dimension = units.shape[1]
-            planes = np.random.default_rng(seed).standard_normal((dimension, tables * bits))
-            signs = (units @ planes > 0).reshape(-1, tables, bits)
-            signatures[rows] = signs @ (1 << np.arange(bits))
+            signatures[rows] = planes.signatures(units, planes.normals(dimension))
             if len(centres.get(dimension, ())):
                 inside = units @ centres[dimension].T >= _core_cosine(threshold)
                 cores[rows] = np.where(inside.any(axis=1), inside.argmax(axis=1), _NO_CORE)
-        listed = as_lists(signatures.ravel(), np.arange(len(batch) + 1) * tables)
+        listed = as_lists(signatures.ravel(), np.arange(len(batch) + 1) * planes.tables)
         return dict(zip(batch.column_names, batch.columns), signatures=listed, core=cores)
 
     kept = ", ".join(f"{name} {kind}" for name, kind in classes.dtypes)
@@ -186,14 +216,16 @@ def _core_findings(classes: DataFrame) -> DataFrame:
     return lookup_join(members, store(cores), "spot").select("node", "target", found)
 
 
-def _tiles(classes: DataFrame, block_size: int) -> DataFrame:
+def _tiles(classes: DataFrame, first_table: int, tables: int, block_size: int) -> DataFrame:
     """Send every vector to one bucket per table, and in a crowded one to the tiles of its block.
 
     The largest core of a crowded bucket gets blocks of its own, which meet only the open blocks.
     """
-    entries = classes.select("*", F.posexplode("signatures").alias("table", "signature")).select(
-        F.xxhash64("space", "table", "signature").alias("bucket"),
-        *("table", "node", "copies", "core", "signatures", "embedding"),
+    signatures, table = F.slice("signatures", first_table + 1, tables), F.col("place") + first_table
+    entries = classes.select("*", F.posexplode(signatures).alias("place", "signature")).select(
+        F.xxhash64("space", table, "signature").alias("bucket"),
+        table.alias("table"),
+        *("node", "copies", "core", "embedding"),
     )
     largest_core = F.max(F.when(F.col("core") != _NO_CORE, F.struct("count", "core")))
     core_size = F.coalesce("largest.count", F.lit(0))
@@ -226,17 +258,22 @@ def _tiles(classes: DataFrame, block_size: int) -> DataFrame:
     return visits.withColumns({"tile": tile, "side": side}).drop("bucket", "block", "partner")
 
 
-def _compare(threshold: float, tiles: pa.Table) -> Iterator[Columns]:
+def _compare(planes: Hyperplanes, threshold: float, tiles: pa.Table) -> Iterator[Columns]:
     for rows, units in _units(tiles["embedding"]):
-        yield _compare_units(tiles.drop_columns("embedding").take(rows), units, threshold)
+        yield _compare_units(tiles.drop_columns("embedding").take(rows), units, planes, threshold)
 
 
-def _compare_units(tiles: pa.Table, units: np.ndarray, threshold: float) -> Columns:
-    """Verify the pairs of each tile. A pair counts only in the first table where it meets."""
+def _compare_units(
+    tiles: pa.Table, units: np.ndarray, planes: Hyperplanes, threshold: float
+) -> Columns:
+    """Verify the pairs of each tile. A pair counts only in the first table where it meets.
+
+    Signatures of earlier tables can outweigh a vector, so they are worked out again, not shuffled.
+    """
     table, side, core, copies = (
         tiles[name].to_numpy() for name in ("table", "side", "core", "copies")
     )
-    signatures = pc.list_flatten(tiles["signatures"]).to_numpy().reshape(len(units), -1)
+    normals = planes.normals(units.shape[1])
     names, members = np.unique(tiles["node"].to_numpy(), return_inverse=True)
     forest, found = Forest(len(names)), np.zeros(len(names), np.int64)
 
@@ -248,9 +285,12 @@ def _compare_units(tiles: pa.Table, units: np.ndarray, threshold: float) -> Colu
         left, right = lefts[down], rights[across]
         once = (side[left] != 0) | (left < right)
         is_new = once & ((core[left] == _NO_CORE) | (core[left] != core[right]))
-        for earlier in signatures.T[: table[rows[0]]]:
+        if not is_new.any():
+            continue
+        first = rows[0]
+        for earlier in planes.signatures(units[rows], normals[:, : table[first] * planes.bits]).T:
             left, right = left[is_new], right[is_new]
-            is_new = earlier[left] != earlier[right]
+            is_new = earlier[left - first] != earlier[right - first]
         left, right = left[is_new], right[is_new]
         np.add.at(found, members[left], copies[right])
         np.add.at(found, members[right], copies[left])

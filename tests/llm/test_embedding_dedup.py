@@ -77,3 +77,14 @@ def test_odd_rows(spark, no_broadcast):
 
 def test_no_rows(spark):
     assert embedding_dedup.near_duplicates(vectors(spark, [])).count() == 0
+
+
+def test_pairs_that_meet_in_many_passes_count_once(spark):
+    rng = np.random.default_rng(1)
+    points = np.repeat(rng.standard_normal((60, 32)), 3, axis=0) + rng.normal(0, 0.05, (180, 32))
+    rows = [(own, point.tolist(), 0) for own, point in enumerate(points)]
+    triplets = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    expected = [(own, 2, own - own % 3, own % 3 == 0) for own in range(180)]
+    for tables_per_pass in (4, 100):
+        found = embedding_dedup.near_duplicates(triplets, tables_per_pass=tables_per_pass)
+        assert_same_rows(found, expected)

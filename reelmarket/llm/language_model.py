@@ -28,7 +28,6 @@ from reelmarket.llm.tasks import (
     Columns,
     fetch,
     map_batches,
-    map_groups,
     map_partitions,
     map_texts,
     store,
@@ -49,7 +48,8 @@ SHARD_TOKENS = 2_600_000
 # Longer words are never broadcast, which bounds the bytes as well as the number.
 _COMMON_BYTES = 32
 
-_UPDATE = np.dtype([("row", np.int32), ("visits", np.int32), ("change", np.float16, BRANCHES)])
+# What a shard reports about one row of weights.
+UPDATE = np.dtype([("row", np.int32), ("visits", np.int32), ("change", np.float16, BRANCHES)])
 _UPDATE_BLOCKS = 4096
 
 # ``unseen_score`` treats every token as unseen, and ``lift`` is what the common ones' counts add.
@@ -134,6 +134,29 @@ def fit(docs: DataFrame, table_bits: int = 18, rounds: int = 4) -> LanguageModel
     return LanguageModel(counts, int(tokens.sum()), int(types.sum()), slot_masses, maxent)
 
 
+def average_updates(table_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Reduce packed ``updates`` to one per weight row: their mean, weighted by visits.
+
+    The number of shards grows with the corpus, so their updates are folded into running sums as
+    they arrive. A task holds one batch and one table of sums, never all updates of a row.
+    """
+    changes = np.zeros((table_rows, BRANCHES))
+    visits, shards = np.zeros((2, table_rows))
+    for updates in map(_read_updates, batches):
+        updates = updates[np.argsort(updates["row"])]
+        offsets = run_offsets(updates["row"])
+        starts, weights = offsets[:-1], updates["visits"].astype(np.float64)
+        rows = updates["row"][starts]
+        changes[rows] += np.add.reduceat(updates["change"] * weights[:, None], starts)
+        visits[rows] += np.add.reduceat(weights, starts)
+        shards[rows] += np.diff(offsets)
+    rows = np.flatnonzero(shards)
+    mean = np.empty(len(rows), UPDATE)
+    mean["row"], mean["visits"] = rows, visits[rows] // shards[rows]
+    mean["change"] = changes[rows] / visits[rows, None]
+    yield {"updates": [mean.tobytes()]}
+
+
 def _count_tokens(chunk: pa.RecordBatch) -> Iterator[Columns]:
     words, counts = tokenize(chunk["text"]).strings().value_counts().flatten()
     yield {"word": words, "count": counts}
@@ -163,7 +186,7 @@ def _train_round(
         for chunk in text_chunks(batches):
             local.descend(tokenize(chunk["text"]), visits, rng)
         rows = np.flatnonzero(visits > earlier_visits)
-        updates = np.empty(len(rows), _UPDATE)
+        updates = np.empty(len(rows), UPDATE)
         updates["row"], updates["visits"] = rows, (visits - earlier_visits)[rows]
         updates["change"] = local.weights[rows] - maxent.weights[rows]
         blocks = rows * _UPDATE_BLOCKS // len(visits)
@@ -172,7 +195,8 @@ def _train_round(
         yield {"block": blocks[offsets[:-1]], "updates": parts}
 
     by_shard = map_partitions(shards, descend, "block long, updates binary")
-    averaged = map_groups(by_shard.repartition("block"), "block", _average, "updates binary")
+    average = partial(average_updates, len(earlier_visits))
+    averaged = map_partitions(by_shard.repartition("block"), average, "updates binary")
     # Storing frees the round's shuffled texts and updates, which collecting alone would not.
     updates = _read_updates(fetch(store(averaged)))
     weights, visits = maxent.weights.copy(), earlier_visits.copy()
@@ -181,20 +205,8 @@ def _train_round(
     return replace(maxent, weights=weights), visits
 
 
-def _read_updates(table: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(table["updates"].to_pylist()), _UPDATE)
-
-
-def _average(blocks: pa.Table) -> Iterator[Columns]:
-    updates = _read_updates(blocks)
-    updates = updates[np.argsort(updates["row"])]
-    offsets = run_offsets(updates["row"])
-    starts, visits = offsets[:-1], updates["visits"].astype(np.float64)
-    totals = np.add.reduceat(visits, starts)
-    mean = updates[starts]
-    mean["change"] = np.add.reduceat(updates["change"] * visits[:, None], starts) / totals[:, None]
-    mean["visits"] = totals // np.diff(offsets)
-    yield {"updates": [mean.tobytes()]}
+def _read_updates(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(table["updates"].to_pylist()), UPDATE)
 
 
 def _score_texts(

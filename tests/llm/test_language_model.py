@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -82,3 +83,18 @@ def test_no_rows(spark):
     assert tuples(untrained.score(table(spark, []))) == []
     expected = [(1, 2, 0, 0.0, -2 * math.log10(maxent.SLOTS))]
     assert_same_rows(untrained.score(table(spark, [(1, "a")])), expected, tolerance=1e-6)
+
+
+def test_updates_of_many_shards_are_averaged_in_bounded_memory():
+    def shard(visits, change):
+        updates = np.zeros(1000, language_model.UPDATE)
+        updates["row"], updates["visits"], updates["change"] = np.arange(1000), visits, change
+        return pa.record_batch({"updates": [updates.tobytes()]})
+
+    batches = [shard(1, 8.0), shard(3, -4.0)] * 500
+    tracemalloc.start()
+    [result] = language_model.average_updates(1024, iter(batches))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert result["updates"] == shard(2, -1.0)["updates"].to_pylist()
+    assert peak < sum(batch.nbytes for batch in batches) / 20

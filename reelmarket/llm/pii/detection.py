@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmarket.llm.documents import numbered_texts
 from reelmarket.llm.pii.crf import SegmentModel, train
 from reelmarket.llm.pii.examples import SPANS_TYPE
 from reelmarket.llm.pii.patterns import KINDS, Span, base_spans
 from reelmarket.llm.pii.segments import TRIGGER
-from reelmarket.llm.tasks import Columns, bounded_sample, fetch, map_texts, store
+from reelmarket.llm.tasks import Columns, bounded_sample, fetch, map_texts, store, text_chunks
 
 
 def fit(examples: DataFrame, max_examples: int = 3000, epochs: int = 3) -> SegmentModel:
@@ -50,17 +51,21 @@ def find_personal_data(docs: DataFrame, model: SegmentModel) -> DataFrame:
 
 
 def redact(docs: DataFrame, model: SegmentModel) -> DataFrame:
-    """Return ``doc_id`` and the ``text`` with each span replaced by its kind, such as ``[EMAIL]``.
+    """Return ``docs`` with each span of ``text`` replaced by its kind, such as ``[EMAIL]``.
 
-    Overlapping spans become one, of the kind that starts first. A null text stays null.
+    Overlapping spans become one, of the kind that starts first. A null text stays null. All other
+    columns stay as they are, so the result can go on to any other operator.
     """
 
-    def replace(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        _, spans = _spans(chunk["text"], model)
-        texts = list(map(_redacted, chunk["text"].to_pylist(), spans))
-        yield {"doc_id": chunk["doc_id"], "text": texts}
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.string())]
+        for chunk in text_chunks([pa.record_batch({"text": texts})]):
+            _, spans = _spans(chunk["text"], model)
+            parts.append(pa.array(map(_redacted, chunk["text"].to_pylist(), spans), pa.string()))
+        return pa.concat_arrays(parts)
 
-    return map_texts(numbered_texts(docs), replace, "doc_id long, text string")
+    return docs.withColumn("text", redacted(F.col("text").cast("string")))
 
 
 def _spans(texts: pa.Array, model: SegmentModel) -> tuple[list[list[Span]], list[list[Span]]]:

@@ -19,7 +19,7 @@ from reelmarket.llm.pii.patterns import KINDS, base_spans
 from reelmarket.llm.pii.segments import FEATURE_BITS, Tokens
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, prose, table
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, assert_same_table, tuples
 
 PIECES = [
     "a", "_", "@", "@b.c", ".", "-", " ", "+", "(", "1", "1.2", "0255", "256", "4111 1111", "٣"
@@ -103,8 +103,14 @@ def test_model_finds_what_the_patterns_miss(spark, model):
         "version 3.2.1 of 2021-04-05 costs $1,200.50", "order 4111111111111112 left at 10:30"
     ]
     cases = [*redactions.items(), *zip(harmless, harmless), (None, None)]
-    found = pii.redact(table(spark, [(own, case[0]) for own, case in enumerate(cases)]), model)
-    assert_same_rows(found, [(own, case[1]) for own, case in enumerate(cases)])
+    before, after = (table(spark, list(enumerate(texts))) for texts in zip(*cases))
+    assert_same_table(pii.redact(before, model), after)
+
+
+def test_redaction_leaves_odd_rows_and_other_columns_alone(spark, model):
+    docs = table(spark, [*enumerate(ODD_TEXTS), (None, "a"), (None, "a")])
+    assert_same_table(pii.redact(docs, model), docs)
+    assert tuples(pii.redact(table(spark, []), model)) == []
 
 
 def test_base_spans_stay_in_long_and_odd_rows(spark, model):

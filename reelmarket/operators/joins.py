@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from reelmarket.functions.columns import array_literal
 from reelmarket.scratch import materialize, materialize_and_measure
@@ -78,11 +79,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
         marked = table.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         return marked.select(*table.columns, salt.alias(_SALT))
 
-    salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    values = [field.name for field in rows.schema if _is_hashable(field.dataType)]
+    salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *values), salts))
     replicated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [key, _SALT], how).drop(_SALT)
 
 
+def _is_hashable(kind: DataType) -> bool:
+    """Spark refuses to hash maps and variants, however deeply they are nested."""
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """Share a fixed budget of salts among the keys, and return those that get more than one.
 

@@ -53,6 +53,13 @@ def test_salted_join_spreads_even_exact_copies(spark, no_broadcast, separate_tas
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize("extra", ["map('a', id)", "array(struct(map(1, 2)))", "parse_json('1')"])
+def test_salted_join_carries_columns_that_cannot_be_hashed(spark, no_broadcast, extra):
+    rows = spark.range(10).selectExpr("id % 2 AS key", f"{extra} AS extra")
+    joined = joins.lookup_join(rows, spark.range(1).toDF("key"), "key")
+    assert joined.dtypes == rows.dtypes and len(joined.collect()) == 5
+
+
 def test_small_summary_of_a_large_table_is_broadcast_once_measured(spark):
     lookup = spark.range(5_000_000).select((F.col("id") % 3).alias("key")).distinct()
     assert not joins.fits_broadcast(lookup)

@@ -80,7 +80,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
         return marked.select(*table.columns, salt.alias(_SALT))
 
     values = [field.name for field in rows.schema if _is_hashable(field.dataType)]
-    salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *values), salts))
+    # Added rather than hashed, the partition deals a row's copies to the salts in turn.
+    draw = F.pmod(F.xxhash64(*values), salts) + F.spark_partition_id()
+    salted = with_salt(rows, F.pmod(draw, salts))
     replicated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [key, _SALT], how).drop(_SALT)
 
@@ -100,7 +102,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     The shares add up to the budget, so the budget also bounds the number of rows returned.
     """
     budget = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.col(key).alias("_hot_key")).sample(KEY_SAMPLE, seed=0)
+    sample = rows.select(F.col(key).alias("_hot_key")).sample(fraction=KEY_SAMPLE, seed=0)
     counts = sample.groupBy("_hot_key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     salts = counts.select("_hot_key", F.floor(share * budget).alias("_salts"))

@@ -69,7 +69,8 @@ def _sample_cuts(keys: DataFrame, row_count: int) -> list[Row]:
     if ranges <= 1:
         return []
     wanted = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLES // 2)
-    drawn = keys.sample(wanted / row_count, seed=0)
+    # PySpark ignores a named seed unless the fraction is named too.
+    drawn = keys.sample(fraction=wanted / row_count, seed=0)
     sample = drawn.orderBy(*keys.columns).limit(2 * wanted).collect()
     return [sample[len(sample) * cut // ranges] for cut in range(1, ranges)]
 

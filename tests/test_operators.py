@@ -60,6 +60,18 @@ def test_salted_join_carries_columns_that_cannot_be_hashed(spark, no_broadcast,
     assert joined.dtypes == rows.dtypes and len(joined.collect()) == 5
 
 
+def test_reruns_deal_rows_to_the_same_tasks(spark, no_broadcast, separate_tasks):
+    rows = spark.range(0, 20_000, numPartitions=4).withColumn("key", F.col("id") % 5)
+    lookup = spark.range(5).toDF("key")
+
+    def tasks(dealt):
+        return sorted(tuples(dealt.select("*", F.spark_partition_id())))
+
+    joined = [tasks(joins.lookup_join(rows, lookup, "key")) for _ in range(2)]
+    numbered = [tasks(numbering.number_rows(rows, ["id"], "place")) for _ in range(2)]
+    assert joined[0] == joined[1] and numbered[0] == numbered[1]
+
+
 def test_small_summary_of_a_large_table_is_broadcast_once_measured(spark):
     lookup = spark.range(5_000_000).select((F.col("id") % 3).alias("key")).distinct()
     assert not joins.fits_broadcast(lookup)

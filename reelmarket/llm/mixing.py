@@ -7,6 +7,9 @@ documents are taken in the order of their keys until their sizes add up to that
 No source is sorted in one task. Its keys are cut into slices whose totals are summed in order,
 and only the slice in which the budget runs out is summed document by document. Both sums run over
 about the square root of the source's documents.
+
+The outcome is a *quota* per source: its epochs and the last key that it takes. A document can be
+held against that where it is read, so no text is shuffled while the quotas can be broadcast.
 """
 
 import math
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmarket.functions.columns import computed_once
-from reelmarket.llm.documents import document_key, packed
+from reelmarket.llm.documents import document_key
 from reelmarket.llm.tasks import store, uniform
 from reelmarket.operators.joins import lookup_join
 from reelmarket.operators.numbering import with_dense_id
@@ -39,7 +42,7 @@ def plan_mix(
 
     The sources split ``share`` of all words by ``weights(source, weight)``. A target stops at
     ``max_epochs`` times its source's size, and the excess goes to the others by weight. ``quality``
-    is an expression over ``docs``; by default it is the variety of a text's words.
+    is a deterministic expression over ``docs``; by default it is the variety of a text's words.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``copies`` and
     ``taken`` (words, repeats counted). Documents are taken whole, so a source misses its target by
@@ -49,8 +52,8 @@ def plan_mix(
     texts have size 0 and no copies. Ids may be null. Repeated rows all count, and are taken or left
     together.
     """
-    decided = _decide(docs, weights, share, max_epochs, quality, seed)
-    return decided.select(
+    draws = store(_draws(docs, quality, seed).drop("row"))
+    return _with_copies(draws, _quotas(draws, weights, share, max_epochs)).select(
         "key.doc_id",
         "origin.source",
         *("size", "source_size", "target", "copies"),
@@ -70,12 +73,11 @@ def mix_sources(
 
     A column of that name in ``docs`` is replaced.
     """
-    decided = _decide(docs, weights, share, max_epochs, quality, seed)
-    chosen = decided.where(F.col("copies") > 0).groupBy("key", "origin").agg(F.max("copies"))
-    joined = packed(docs.drop("epoch")).join(chosen.toDF("key", "origin", "copies"), "key")
-    return joined.where(F.col("row.source").eqNullSafe(F.col("origin.source"))).select(
-        "row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("epoch")
-    )
+    draws = _draws(docs, quality, seed)
+    quotas = _quotas(store(draws.drop("row")), weights, share, max_epochs)
+    chosen = _with_copies(draws, quotas).where(F.col("copies") > 0)
+    epoch = F.explode(F.sequence(F.lit(1), "copies")).alias("epoch")
+    return chosen.withColumn("row", F.col("row").dropFields("epoch")).select("row.*", epoch)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -90,41 +92,44 @@ def _origin() -> Column:
     return F.struct(F.col("source").alias("source")).alias("origin")
 
 
-def _decide(
-    docs: DataFrame,
-    weights: DataFrame,
-    share: float,
-    max_epochs: int,
-    quality: Column | None,
-    seed: int,
-) -> DataFrame:
+def _quotas(draws: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Return each source's budget and ``cutoff``, given the stored ``draws`` of all documents."""
     if share < 0 or max_epochs < 1:
         raise ValueError("The share cannot be negative, and one epoch must be allowed.")
-    draws = store(_draws(docs, quality, seed))
     budgets = store(_budgets(draws, weights, share, max_epochs))
-    # The logarithm of an exponential has a density of at most 1/e, whatever it is scaled by. So
-    # these slices stay small for any distribution of qualities.
-    sliced = lookup_join(draws, budgets, "origin").withColumn(
-        "slice", F.floor(F.col("log_key") * F.sqrt("documents"))
-    )
-    is_drawn = F.struct("slice", "log_key") <= F.col("cutoff")
+    sliced = lookup_join(draws, budgets, "origin").select("*", _slice())
+    return store(budgets.join(_cutoffs(sliced), "origin", "left"))
+
+
+def _slice() -> Column:
+    """Number the slice of its source's keys in which a document lies.
+
+    The logarithm of an exponential has a density of at most 1/e, whatever it is scaled by. So the
+    slices stay small for any distribution of qualities.
+    """
+    return F.floor(F.col("log_key") * F.sqrt("documents")).alias("slice")
+
+
+def _with_copies(draws: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Add the source's quota, and the number of ``copies`` that it grants each row."""
+    is_drawn = F.struct(_slice(), "log_key") <= F.col("cutoff")
     copies = F.col("epochs") + F.when(is_drawn, 1).otherwise(0)
-    return lookup_join(sliced, store(_cutoffs(sliced)), "origin", "left").withColumn(
+    return lookup_join(draws, quotas, "origin").withColumn(
         "copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("int")
     )
 
 
 def _draws(docs: DataFrame, quality: Column | None, seed: int) -> DataFrame:
-    """Return each row's ``key``, ``origin`` and ``size``, and the logarithm of its sampling key."""
+    """Return each ``row`` with ``key``, ``origin``, ``size`` and its sampling key's logarithm."""
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), 0)
     given = [] if quality is None else [quality.cast("double").alias("quality")]
-    split = docs.select(document_key(), _origin(), *given, computed_once(words=words))
+    row = F.struct("*").alias("row")
+    split = docs.select(row, document_key(), _origin(), *given, computed_once(words=words))
     weight = _variety(F.col("words")) if quality is None else F.col("quality")
     usable = F.greatest(F.when(F.col("weight") < math.inf, F.col("weight")), F.lit(MIN_QUALITY))
-    exponential = -F.log(uniform(F.lit(seed), "key"))
-    return split.select(
-        "key", "origin", F.size("words").cast("long").alias("size"), weight.alias("weight")
-    ).select("key", "origin", "size", (F.log(exponential) - F.log(usable)).alias("log_key"))
+    log_key = F.log(-F.log(uniform(F.lit(seed), "key"))) - F.log(usable)
+    measured = split.withColumns({"size": F.size("words").cast("long"), "weight": weight})
+    return measured.select("row", "key", "origin", "size", log_key.alias("log_key"))
 
 
 def _variety(words: Column) -> Column:

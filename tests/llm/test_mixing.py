@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmarket.llm import mixing
+from reelmarket.llm.tasks import store
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, prose, table
 from tests.support import assert_same_rows, final_plan, tuples
@@ -79,6 +80,23 @@ def test_mix_repeats_whole_rows(spark):
     assert_same_rows(mix.select("doc_id", "text", "source", "epoch"), expected)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["quotas broadcast", "quotas joined"])
+def test_mix_follows_the_plan_and_moves_texts_only_if_it_must(spark, rng, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 60)) for _ in range(300))]
+    rows = [(own, text, rng.choice(["a", "b", None])) for own, text in enumerate(texts)]
+    tags = F.create_map(F.lit("from"), "source")
+    docs = store(table(spark, rows, "source").withColumn("tags", tags))
+    wanted = weights(spark, {"a": 5.0, "b": 2.0, None: 1.0})
+
+    mix = mixing.mix_sources(docs, wanted)
+    assert mix.dtypes == [*docs.dtypes, ("epoch", "int")]
+    assert ("Exchange hashpartitioning" in final_plan(mix)) == (threshold == "-1")
+    planned = mixing.plan_mix(docs, wanted).where("copies > 0").select("doc_id", "copies")
+    assert_same_rows(mix.groupBy("doc_id").count(), tuples(planned))
+
+
 def test_no_rows(spark):
     docs = table(spark, [], "source")
-    assert tuples(mixing.plan_mix(docs, mixing.cyclic_weights(docs, (5, 2, 1)))) == []
+    wanted = mixing.cyclic_weights(docs, (5, 2, 1))
+    assert tuples(mixing.plan_mix(docs, wanted)) == tuples(mixing.mix_sources(docs, wanted)) == []

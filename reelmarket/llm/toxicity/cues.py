@@ -50,8 +50,8 @@ class MinedCue:
     lift: float
 
 
-def mine_cues(labelled: DataFrame, max_cues: int) -> list[MinedCue]:
-    """Return the cues most typical of the toxic rows of ``labelled(text, toxic)``, best first.
+def mine_cues(labelled: DataFrame) -> list[MinedCue]:
+    """Return every cue that is typical of the toxic rows of ``labelled(text, toxic)``, best first.
 
     A word counts once per document, and a stem once for each different word that begins with it.
     """
@@ -82,7 +82,7 @@ def mine_cues(labelled: DataFrame, max_cues: int) -> list[MinedCue]:
         .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("lift") >= MIN_LIFT))
         .orderBy(F.desc("evidence"), *narrowest_first)
     )
-    return [MinedCue(**row) for row in fetch(ranked.limit(max_cues)).to_pylist()]
+    return [MinedCue(**row) for row in fetch(ranked).to_pylist()]
 
 
 def gather_evidence(docs: DataFrame, terms: list[str]) -> DataFrame:
@@ -90,14 +90,18 @@ def gather_evidence(docs: DataFrame, terms: list[str]) -> DataFrame:
     forms = {length: {} for length in (None, *STEM_LENGTHS)}
     for number, term in enumerate(terms):
         forms[len(term) - 1 if term.endswith("*") else None][term.rstrip("*")] = number
+    lookups = [
+        (length, pa.array(list(numbers), pa.string()), np.array([*numbers.values(), -1], np.int32))
+        for length, numbers in forms.items()
+    ]
 
     def count(chunk: pa.RecordBatch) -> Iterator[Columns]:
         word_counts, owners, words = _encoded_words(chunk["text"])
         codes, found = words.indices.to_numpy(), []
-        for length, numbers in forms.items():
+        for length, spellings, numbers in lookups:
             shaped = pc.utf8_slice_codeunits(words.dictionary, 0, length or 2**31)
-            places = pc.index_in(shaped, pa.array(list(numbers), pa.string())).fill_null(-1)
-            cue_of_word = np.array([*numbers.values(), -1], np.int32)[places.to_numpy()]
+            places = pc.index_in(shaped, spellings).fill_null(-1)
+            cue_of_word = numbers[places.to_numpy()]
             tokens = np.flatnonzero((cue_of_word >= 0)[codes])
             found.append(owners[tokens] * len(terms) + cue_of_word[codes[tokens]])
         pairs, hits = np.unique(np.concatenate(found), return_counts=True)

@@ -26,7 +26,6 @@ from reelmarket.llm.toxicity.voters import VOTERS, Evidence, Voters
 
 MAX_LABELLED = 20_000
 MAX_TRAINING_ROWS = 50_000
-MAX_MINED_CUES = 2_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,7 @@ def _fit(
     docs: DataFrame, labels: DataFrame, max_labelled: int, max_training_rows: int
 ) -> tuple[ToxicityModel, DataFrame]:
     known = F.broadcast(development_set(docs, labels, max_labelled))
-    voters = Voters.of(mine_cues(numbered_texts(docs).join(known, "doc_id"), MAX_MINED_CUES))
+    voters = Voters.of(mine_cues(numbered_texts(docs).join(known, "doc_id")))
     evidence = gather_evidence(docs, voters.terms)
     with_labels = evidence.join(known, F.col("key.doc_id") == F.col("doc_id"), "left")
     label_model = _fit_to_all_votes(voters, with_labels)

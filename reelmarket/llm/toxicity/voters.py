@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelmarket.llm.arrays import owners_of
-from reelmarket.llm.toxicity.cues import LEXICONS, PATTERNS, MinedCue
+from reelmarket.llm.toxicity.cues import LEXICONS, PATTERNS, STEM_LENGTHS, MinedCue
 
 # Mined cues that reach this evidence and lift form a lexicon. Weaker ones are only features.
 TRUSTED_EVIDENCE, TRUSTED_LIFT = 12.0, 15.0
@@ -55,7 +55,8 @@ class Voters:
         """Add a lexicon of the trusted ``mined`` cues to the listed ones."""
         members = [*(words.split() for words in LEXICONS.values()), _trusted(mined)]
         terms = list(dict.fromkeys(chain(*members, (cue.term for cue in mined))))
-        return cls(terms, np.array([np.isin(terms, lexicon) for lexicon in members]))
+        belongs = [[term in lexicon for term in terms] for lexicon in map(set, members)]
+        return cls(terms, np.array(belongs))
 
     def votes(self, evidence: Evidence) -> np.ndarray:
         """Tell for every document which of the ``VOTERS`` call it toxic. The others abstain."""
@@ -88,13 +89,13 @@ def density(hits: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
 
 def _trusted(mined: list[MinedCue]) -> list[str]:
     """Return the strong cues, less those that would count the same word as a better one."""
-
-    def covers(stem: str, term: str) -> bool:
-        return stem.endswith("*") and term.startswith(stem[:-1])
-
-    kept: list[str] = []
+    kept: dict[str, None] = {}
+    stems_of_kept: set[str] = set()
     for cue in mined:
         is_strong = cue.evidence >= TRUSTED_EVIDENCE and cue.lift >= TRUSTED_LIFT
-        if is_strong and not any(covers(cue.term, term) or covers(term, cue.term) for term in kept):
-            kept.append(cue.term)
-    return kept
+        letters = cue.term.rstrip("*")
+        stems = [f"{letters[:length]}*" for length in STEM_LENGTHS if length <= len(letters)]
+        if is_strong and cue.term not in stems_of_kept and not any(stem in kept for stem in stems):
+            kept[cue.term] = None
+            stems_of_kept.update(stems)
+    return list(kept)

@@ -1,5 +1,7 @@
 """The label model on simulated voters, and the classifier on held-out documents."""
 
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +67,25 @@ def test_unlisted_abuse_is_learned_and_copies_mislead_nothing(spark, rng):
     assert flagged(scores) == {*range(200, 800, 8), 900, 901}
 
 
+def test_rare_abuse_is_learned_beside_thousands_of_commoner_terms(spark, rng):
+    # Random letters, made up for the test, stand for the abuse of a large and a small language.
+    terms = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(2140)]
+    common, rare = terms[:2100], terms[2100:]
+    toxic = []
+    for language in [common] * 18 + [rare] * 12:
+        mixed = rng.sample(language, len(language))
+        groups = (mixed[start : start + 10] for start in range(0, len(mixed), 10))
+        toxic += [f"{prose(rng, 20)} {' '.join(group)}" for group in groups]
+    texts = [*toxic, *(prose(rng, 30) for _ in range(9000))]
+    known = labels(spark, [(own, int(own < len(toxic))) for own in range(len(texts))])
+    model = toxicity.fit(table(spark, list(enumerate(texts))), known)
+
+    unseen = [f"{prose(rng, 26)} {' '.join(rare[start::10])}" for start in range(10)]
+    unseen += [prose(rng, 30) for _ in range(50)]
+    assert flagged(model.score(table(spark, list(enumerate(unseen))))) == set(range(10))
+    assert set(terms) <= set(model.classifier.voters.terms)
+
+
 def test_lexicons_alone_supervise_and_odd_rows_pass(spark, rng):
     clean = [
         *enumerate([*ODD_TEXTS, *(prose(rng, 60) for _ in range(200))]), (None, "a"), (4, "one")

@@ -16,17 +16,21 @@ _MARKS = ("first_mark", "second_mark", "third_mark")
 _MARK_WORDS = 5
 
 
-def development_set(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Return ``(doc_id, toxic)`` for at most ``size`` labelled documents, half of each class.
-
-    Of texts that are mostly the same, about one stays. Otherwise every harmless word of a toxic
-    text that was posted a hundred times would look like abuse.
-    """
-    usable = store(
+def usable_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Return one ``(doc_id, toxic)`` for each labelled id of ``docs``; toxic wins a conflict."""
+    return store(
         labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
+
+
+def development_set(docs: DataFrame, usable: DataFrame, size: int) -> DataFrame:
+    """Return ``(doc_id, toxic)`` for at most ``size`` of the ``usable`` labels, half of each class.
+
+    Of texts that are mostly the same, about one stays. Otherwise every harmless word of a toxic
+    text that was posted a hundred times would look like abuse.
+    """
     clean, toxic = (
         bounded_sample(usable.where(F.col("toxic") == label), size // 2, "doc_id")
         for label in (0, 1)

@@ -2,11 +2,12 @@
 
 1. Hand labels, if any, are only used to mine cues and to anchor the label model.
 2. One pass reduces every text to its cue counts.
-3. The label model is fitted to the voting patterns of all documents.
+3. The label model is fitted to the voting patterns of all documents, with all their hand labels.
 4. The classifier is fitted to that model's posterior labels, and scores the stored counts.
 
-Two parameters bound what is fitted in one process: ``max_labelled`` hand-labelled documents, half
-from each class at most, and ``max_training_rows`` documents with posterior labels.
+Two parameters bound what is fitted in one process: cues are mined from ``max_labelled``
+hand-labelled documents, half from each class at most, and the classifier sees ``max_training_rows``
+documents with posterior labels.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from reelmarket.llm.documents import KEY_TYPE, as_report, numbered_texts, withou
 from reelmarket.llm.tasks import Columns, bounded_sample, fetch, map_batches
 from reelmarket.llm.toxicity.classifier import Classifier, fit_classifier
 from reelmarket.llm.toxicity.cues import gather_evidence, mine_cues
-from reelmarket.llm.toxicity.development import development_set
+from reelmarket.llm.toxicity.development import development_set, usable_labels
 from reelmarket.llm.toxicity.label_model import LabelModel, fit_label_model
 from reelmarket.llm.toxicity.voters import VOTERS, Evidence, Voters
 
@@ -77,25 +78,31 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> Da
 def _fit(
     docs: DataFrame, labels: DataFrame, max_labelled: int, max_training_rows: int
 ) -> tuple[ToxicityModel, DataFrame]:
-    known = F.broadcast(development_set(docs, labels, max_labelled))
+    usable = usable_labels(docs, labels)
+    known = F.broadcast(development_set(docs, usable, max_labelled))
     voters = Voters.of(mine_cues(numbered_texts(docs).join(known, "doc_id")))
     evidence = gather_evidence(docs, voters.terms)
-    with_labels = evidence.join(known, F.col("key.doc_id") == F.col("doc_id"), "left")
-    label_model = _fit_to_all_votes(voters, with_labels)
+    # The development set evens out the classes, so its labels alone would distort the prior.
+    label_model = _fit_to_all_votes(voters, evidence, usable)
 
     sample = Evidence.of(fetch(bounded_sample(evidence, max_training_rows, "key")))
     classifier = fit_classifier(voters, sample, label_model.posterior(voters.votes(sample)))
     return ToxicityModel(label_model, classifier), evidence
 
 
-def _fit_to_all_votes(voters: Voters, evidence: DataFrame) -> LabelModel:
+def _fit_to_all_votes(voters: Voters, evidence: DataFrame, labels: DataFrame) -> LabelModel:
     """Count the documents by ballot. The voters, not the corpus, bound the number of ballots."""
     bits = 1 << np.arange(len(VOTERS))
 
     def cast(batch: pa.RecordBatch) -> Columns:
-        return {"ballot": voters.votes(Evidence.of(batch)) @ bits, "toxic": batch["toxic"]}
-
-    ballots = map_batches(evidence, cast, "ballot long, toxic double").groupBy("ballot", "toxic")
+        votes = voters.votes(Evidence.of(batch))
+        return {"doc_id": batch["key"].field("doc_id"), "ballot": votes @ bits}
+
+    ballots = (
+        map_batches(evidence, cast, "doc_id long, ballot long")
+        .join(labels, "doc_id", "left")
+        .groupBy("ballot", F.col("toxic").cast("double").alias("toxic"))
+    )
     tally = fetch(ballots.count()).sort_by([("ballot", "ascending"), ("toxic", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in tally.columns)
     return fit_label_model(patterns[:, None] & bits > 0, counts, labels)

@@ -86,6 +86,14 @@ def test_rare_abuse_is_learned_beside_thousands_of_commoner_terms(spark, rng):
     assert set(terms) <= set(model.classifier.voters.terms)
 
 
+def test_prior_is_the_toxic_share_on_both_sides_of_max_labelled(spark, rng):
+    texts = [prose(rng, 80) if own % 10 else abusive(rng, INVENTED_SLURS) for own in range(2000)]
+    docs = table(spark, list(enumerate(texts)))
+    known = labels(spark, [(own, int(own % 10 == 0)) for own in range(1000)])
+    priors = [toxicity.fit(docs, known, size).label_model.prior for size in (100, 2000)]
+    assert priors == pytest.approx([0.1, 0.1], abs=0.005)
+
+
 def test_lexicons_alone_supervise_and_odd_rows_pass(spark, rng):
     clean = [
         *enumerate([*ODD_TEXTS, *(prose(rng, 60) for _ in range(200))]), (None, "a"), (4, "one")

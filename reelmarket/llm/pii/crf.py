@@ -7,6 +7,7 @@ chooses boundaries and kinds together.
 """
 
 import heapq
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,7 +16,9 @@ import numpy as np
 
 from reelmarket.llm.arrays import owners_of, ranges
 from reelmarket.llm.pii.patterns import KINDS, Span
-from reelmarket.llm.pii.segments import FEATURE_BITS, MAX_TOKENS, Tokens
+from reelmarket.llm.pii.segments import FEATURE_BITS, MAX_TOKENS, Tokens, trigger_places
+
+log = logging.getLogger(__name__)
 
 MINIBATCH = 64
 LEARNING_RATE = 0.4
@@ -30,10 +33,14 @@ _ENTITY_COST = 6.0
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """``weights[feature, kind]`` and ``transitions[kind, kind that follows directly]``."""
+    """``weights[feature, kind]`` and ``transitions[kind, kind that follows directly]``.
+
+    A ``gated`` model scores only the segments that hold a trigger.
+    """
 
     weights: np.ndarray
     transitions: np.ndarray
+    gated: bool = True
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Return the score of every segment as every kind."""
@@ -41,7 +48,7 @@ class SegmentModel:
 
     def decode(self, texts: Sequence[str]) -> list[list[Span]]:
         """Return the entities of each text's best segmentation."""
-        tokens = Tokens(texts)
+        tokens = Tokens(texts, self.gated)
         # Leaving out a segment loses its score and two transitions, so no lower one can be chosen.
         floor = -2 * max(self.transitions.max(), 0)
         contenders = []
@@ -88,13 +95,25 @@ def best_segmentation(
 
 
 def train(texts: Sequence[str], spans: Sequence[Sequence[Span]], epochs: int) -> SegmentModel:
-    """Fit the weights to annotated texts by AdaGrad. A span that is no candidate is skipped."""
+    """Fit the weights to annotated texts by AdaGrad.
+
+    The model is gated only if every annotated span holds a trigger. Spans that are no bounded
+    segment of whole tokens cannot be learned, and are counted in a warning.
+    """
+    gated = all(
+        ((start <= places) & (places < end)).any()
+        for places, entities in zip(map(trigger_places, texts), spans)
+        for _, start, end in entities
+    )
     lattices = [
-        Lattice(texts[start : start + MINIBATCH], spans[start : start + MINIBATCH])
+        Lattice(texts[start : start + MINIBATCH], spans[start : start + MINIBATCH], gated)
         for start in range(0, len(texts), MINIBATCH)
     ]
+    if skipped := sum(lattice.skipped_spans for lattice in lattices):
+        log.warning("Skipped %d spans that are too long, cross a line or split a token", skipped)
     kinds = len(KINDS)
-    model = SegmentModel(np.zeros((1 << FEATURE_BITS, kinds), np.float32), np.zeros((kinds, kinds)))
+    weights = np.zeros((1 << FEATURE_BITS, kinds), np.float32)
+    model = SegmentModel(weights, np.zeros((kinds, kinds)), gated)
     weight_squares, transition_squares = np.full_like(model.weights, 0.1), np.ones((kinds, kinds))
     for lattice in lattices * epochs:
         weight_slopes, transition_slopes = lattice.gradient(model)
@@ -109,8 +128,10 @@ def train(texts: Sequence[str], spans: Sequence[Sequence[Span]], epochs: int) ->
 class Lattice:
     """All segmentations of a few annotated texts, with the lines of tokens side by side."""
 
-    def __init__(self, texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> None:
-        tokens = Tokens(texts)
+    def __init__(
+        self, texts: Sequence[str], spans: Sequence[Sequence[Span]], gated: bool = True
+    ) -> None:
+        tokens = Tokens(texts, gated)
         firsts, ends = tokens.candidates(0, len(tokens))
         self.features = tokens.features(firsts, ends)
         self.used_features, self._feature_numbers = np.unique(self.features, return_inverse=True)
@@ -130,6 +151,7 @@ class Lattice:
             for kind, start, end in entities
             if (owner, start, end) in numbers
         ]
+        self.skipped_spans = sum(map(len, spans)) - len(annotated)
         reach, last_kind = 0, 0
         for row, kind in sorted(annotated):
             if firsts[row] >= reach:

@@ -70,7 +70,8 @@ def redact(docs: DataFrame, model: SegmentModel) -> DataFrame:
 
 def _spans(texts: pa.Array, model: SegmentModel) -> tuple[list[list[Span]], list[list[Span]]]:
     """Return each text's base spans and all its spans. Every base span contains a trigger too."""
-    rows = np.flatnonzero(pc.match_substring_regex(texts, TRIGGER).fill_null(False))
+    is_suspect = pc.match_substring_regex(texts, TRIGGER) if model.gated else texts.is_valid()
+    rows = np.flatnonzero(is_suspect.fill_null(False))
     suspects = texts.take(rows).to_pylist()
     base, every = [[]] * len(texts), [[]] * len(texts)
     for row, text, decoded in zip(rows, suspects, model.decode(suspects)):

@@ -29,6 +29,7 @@ FORMS = {
         "{word} dot {word} at {host} dot {tld}",
         "{mailbox} [at] {host} [dot] {tld}",
         "{mailbox}(at){host}(dot){tld}",
+        "{mailbox} [at] {host}.{tld}",
     ),
     "ip": (
         "{byte}.{byte}.{byte}.{byte}",
@@ -65,13 +66,14 @@ FORMS = {
     "address": ("{house} {Word} {street}", "{house} {Word} {Word} {street}"),
 }
 
-# Numbers and codes that are not personal. Runs as long as a card's are made to fail its check.
+# Numbers, codes and words that are not personal. Runs as long as a card's fail its check.
 DECOYS = (
     *("#", "##", "###", "####", "######", "#########", "##########"),
     *("#.#", "#.#.#", "version #", "v#.##.#", "#.#.###.####", "9##.{byte}.{byte}.{byte}"),
     *("20##-0#-1#", "##/##/####", "##.##.####", "19##-20##", "##:##", "##:##:##"),
     *("$#,###.##", "###,###,###", "##%", "##.#####", "(19##)", "[##]", "pp. ###-###"),
     *("## ## ###", "# {Word} {Word}", "{word}-#", "@{word}", "{word} dot {word}"),
+    *("{word} at {word}", "{Word} {Word}", "{Word} {Word} {Word}"),
     *("ISBN 978-#-###-#####-#", "################", "#### #### #### ####"),
     *("{hex}{hex}{hex}{hex}", '{word} = "{hex}{hex}{hex}"'),
 )

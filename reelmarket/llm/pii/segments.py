@@ -1,9 +1,9 @@
 """The candidate segments of a batch of texts, and the features that describe each as a whole.
 
 An entity is bounded: it has at most ``MAX_TOKENS`` tokens and ``MAX_CHARACTERS`` characters on one
-line, and contains a *trigger*, which is a digit, an at sign, a spelled-out dot or a capital after a
-form of address. Text that no such segment can reach is certainly outside every entity, so whole
-texts are searched for triggers but only their surroundings are tokenized.
+line. Most contain a *trigger*: a digit, an at sign, a spelled-out at or dot, or a capital after a
+form of address or a capitalized word. A *gated* search takes only the segments with a trigger, and
+so tokenizes only their surroundings. Otherwise every bounded segment is a candidate.
 """
 
 import re
@@ -23,9 +23,12 @@ TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Dear", "Herr", "Frau", "Mme", "Sra")
 STREET_TYPES = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard")
 
 # Valid both in Python and in RE2. A match ends in the token that is the trigger.
-TRIGGER = rf"[0-9]+|@|\b(?:dot\b|DOT\b|(?:{'|'.join(TITLES)}|name is)\.? [A-ZÀ-Þ])"
+_SIGN = rf"[0-9]+|@|\b(?:(?:at|AT|dot|DOT)\b|(?:{'|'.join(TITLES)}|name is)\.? [A-ZÀ-Þ])"
+_CAPITALIZED_RUN = r"[A-ZÀ-Þ][a-zß-ÿ]+ [A-ZÀ-Þ]"
+TRIGGER = f"{_SIGN}|{_CAPITALIZED_RUN}"
 
-_TRIGGER = re.compile(TRIGGER)
+# Searched one by one, as a run may end in the first letter of a title.
+_TRIGGERS = re.compile(_SIGN), re.compile(_CAPITALIZED_RUN)
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
 _SHORT_HEX = re.compile(r"[0-9a-fA-F]{1,4}")
 _CONTEXT = MAX_CHARACTERS + 20
@@ -40,18 +43,18 @@ _KEYWORDS = {
 
 
 class Tokens:
-    """The tokens around the triggers of some texts, end to end, with breaks between the stretches.
+    """The tokens of some texts, if ``gated`` only near triggers, with breaks between stretches.
 
     Token ``i`` covers the code points from ``starts[i]`` up to ``ends[i]`` of text ``owners[i]``.
     """
 
-    def __init__(self, texts: Sequence[str]) -> None:
+    def __init__(self, texts: Sequence[str], gated: bool = True) -> None:
         places, words, is_trigger = [(0, -1, -1)] * 2, [_BREAK] * 2, [False] * 2
         for owner, text in enumerate(texts):
-            triggers = [match.end() - 1 for match in _TRIGGER.finditer(text)]
+            triggers = trigger_places(text) if gated else np.arange(len(text))
             for start, end, inside in _stretches(triggers):
                 matches = list(_TOKEN.finditer(text, start, end))
-                spans = np.array([match.span() for match in matches])
+                spans = np.array([match.span() for match in matches]).reshape(-1, 2)
                 places += [*((owner, *span) for span in spans.tolist()), *[(owner, -1, -1)] * 2]
                 words += [*(match[0] for match in matches), _BREAK, _BREAK]
                 is_trigger += [*(np.diff(np.searchsorted(inside, spans))[:, 0] > 0), False, False]
@@ -139,9 +142,14 @@ class Tokens:
         return (self._luhn[end % 2, end] - self._luhn[end % 2, first]) % 10 == 0
 
 
-def _stretches(triggers: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+def trigger_places(text: str) -> np.ndarray:
+    """Return, in order, a position within each trigger of ``text``."""
+    return np.sort([match.end() - 1 for regex in _TRIGGERS for match in regex.finditer(text)])
+
+
+def _stretches(triggers: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     """Yield the ranges of text within reach of the triggers, each with its own triggers."""
-    if triggers:
+    if len(triggers):
         for group in np.split(triggers, np.flatnonzero(np.diff(triggers) > 2 * _CONTEXT) + 1):
             yield max(group[0] - _CONTEXT, 0), group[-1] + _CONTEXT, group
 

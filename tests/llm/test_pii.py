@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmarket.llm import pii
-from reelmarket.llm.pii.crf import Lattice, SegmentModel
+from reelmarket.llm.pii.crf import Lattice, SegmentModel, train
 from reelmarket.llm.pii.examples import SPANS_TYPE, plant
 from reelmarket.llm.pii.patterns import KINDS, base_spans
 from reelmarket.llm.pii.segments import FEATURE_BITS, Tokens
@@ -107,6 +107,30 @@ def test_model_finds_what_the_patterns_miss(spark, model):
     assert_same_table(pii.redact(before, model), after)
 
 
+def test_spelled_out_at_is_enough_for_an_email(spark, model):
+    texts = ["write to jane [at] example.com today", "we met at noon in Green Valley again"]
+    redacted = pii.redact(table(spark, list(enumerate(texts))), model).select("doc_id", "text")
+    assert_same_rows(redacted, [(0, "write to [EMAIL] today"), (1, texts[1])])
+
+
+@pytest.mark.parametrize("name", ["Jane Smith", "jane"])
+def test_annotated_names_need_no_title(spark, rng, name):
+    texts, spans = [], []
+    for _ in range(600):
+        before = f"{prose(rng, 3)} contact "
+        entity = prose(rng, 2).title() if name.istitle() else prose(rng, 1)
+        texts.append(f"{before}{entity}, {prose(rng, 3)}")
+        spans.append([(KINDS.index("name"), len(before), len(before) + len(entity))])
+    docs = table(spark, list(enumerate([f"please contact {name}, or not", *ODD_TEXTS])))
+    redacted = pii.redact(docs, train(texts, spans, epochs=3)).select("doc_id", "text")
+    assert_same_rows(redacted, list(enumerate(["please contact [NAME], or not", *ODD_TEXTS])))
+
+
+def test_spans_that_cannot_be_learned_are_reported(caplog):
+    train(["1 " * 30], [[(0, 0, 59)]], epochs=1)
+    assert "Skipped 1 spans" in caplog.text
+
+
 def test_redaction_leaves_odd_rows_and_other_columns_alone(spark, model):
     docs = table(spark, [*enumerate(ODD_TEXTS), (None, "a"), (None, "a")])
     assert_same_table(pii.redact(docs, model), docs)

@@ -131,6 +131,26 @@ def test_fading_mean_follows_its_recurrence_over_a_century(spark, decay):
     assert_same_rows(faded.select("trade_date", "mean"), zip(days(len(values)), expected), 1e-12)
 
 
+@pytest.mark.parametrize("decay", [1e-200, 0.94, 1 - 1e-12])
+def test_fading_mean_remembers_a_huge_first_value_within_its_key(spark, decay):
+    series = {"a": [1e250] + [1.0] * 9_999, "b": [2.0, 0.0, 3.0]}
+    rows, expected = [], []
+    for key, values in series.items():
+        means = accumulate(values, lambda mean, value: decay * mean + (1 - decay) * value)
+        for day, value, mean in zip(days(len(values)), values, means):
+            rows.append((key, day, value))
+            expected.append((key, day, value, mean))
+    given = spark.createDataFrame(rows, "key string, trade_date date, value double")
+    faded = timeseries.with_fading_mean(given, "key", "value", decay, "mean")
+    assert_same_rows(faded, expected, 1e-11)
+
+
+def test_fading_mean_is_null_until_a_value_and_then_counts_nulls_as_zero(spark):
+    rows = table(spark, key="aaaa", trade_date=days(4), value=[None, 8.0, None, 2.0])
+    faded = timeseries.with_fading_mean(rows, "key", "value", 0.5, "mean")
+    assert_same_rows(faded.select("trade_date", "mean"), zip(days(4), [None, 4.0, 2.0, 2.0]))
+
+
 def test_each_date_waits_for_the_next_row_but_not_too_long(spark):
     calendar = days(12)
     rows = table(spark, key="aaa", trade_date=[calendar[2], calendar[3], calendar[10]])

@@ -45,6 +45,11 @@ def test_daily_closes_read_four_columns_and_reduce_before_the_shuffle(spark, con
     assert "GreaterThan(close,0.0)" in plan and "partial_max_by" in plan
 
 
+def test_weighted_volatility_shares_the_sort_of_the_returns(spark, awkward_dir):
+    plan = final_plan(market.symbol_weighted_volatility(spark, awkward_dir))
+    assert plan.count("Sort [") == 1
+
+
 @pytest.mark.parametrize(
     "name", ["symbol_market_model", "symbol_release_reaction", "sample_prices_per_sector"]
 )

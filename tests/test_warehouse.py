@@ -11,10 +11,10 @@ from reelmarket.jobs.inputs import Inputs
 from reelmarket.plans import genre_flags, staging
 from reelmarket.sources.tables import MissingColumnsError
 from reelmarket.warehouse import build, dashboard, export, updates
-from reelmarket.warehouse.formats import CSV
+from reelmarket.warehouse.formats import CSV, FileFormat
 from reelmarket.warehouse.store import Warehouse
 from tests import brute_force, datasets
-from tests.support import assert_same_rows, assert_same_table, defined, tuples
+from tests.support import assert_same_rows, assert_same_table, defined, final_plan, tuples
 
 DEFINED_AS = {"movies": "stage_movies", "stocks": "stage_prices", "symbols": "stage_symbols"}
 TYPE_NAMES = {pa.int32(): "int", pa.int64(): "bigint", pa.date32(): "date"}
@@ -91,6 +91,33 @@ def test_export_goes_on_after_a_failing_table(spark, warehouse, caplog):
     assert "Could not export table nested" in caplog.text
 
 
+def test_export_summary_does_not_read_the_files_again(spark, awkward_dir, built):
+    summary = maintenance.warehouse_export(spark, awkward_dir, built.root)
+    assert "FileScan" not in final_plan(summary)
+    reread = export.count_contents(built.area("csv", CSV), list(build.ALL_TABLES))
+    assert "FileScan" in final_plan(reread)
+    assert summary.schema == reread.schema
+    assert_same_table(summary, reread)
+
+
+def test_export_figures_describe_the_present_copy(spark, warehouse):
+    columns = {"id": [1, 1, None, 2], "text": ["é\n", "é\n", "", None]}
+    rows = spark.createDataFrame(pa.table(columns))
+    warehouse.replace_together({"odd": lambda: rows, "empty": lambda: rows.limit(0)})
+    target = warehouse.area("csv", CSV)
+    names = export.export_tables(warehouse, target, export.content_measures)
+    assert_same_rows(export.count_contents(target, names), [("odd", 4, 3, 4), ("empty", 0, 0, 0)])
+    target.append("odd", rows, "again")
+    assert_same_rows(export.count_contents(target, ["odd"]), [("odd", 8, 6, 8)])
+
+
+def test_measured_export_that_does_not_read_back_is_not_published(spark, warehouse):
+    warehouse.replace("texts", spark.range(1).select(F.lit("two\nlines").alias("text")))
+    lossy = warehouse.area("lossy", FileFormat("csv", stores_types=False))
+    assert export.export_tables(warehouse, lossy, export.content_measures) == []
+    assert lossy.tables() == []
+
+
 def test_dashboard_publishes_the_five_reports(awkward_dir, built):
     dashboard.refresh(built)
     published = built.area("reports")

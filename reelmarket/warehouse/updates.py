@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmarket.concurrency import run_each
+from reelmarket.operators.cleaning import stack
 from reelmarket.operators.joins import lookup_join
 from reelmarket.operators.numbering import number_rows
 from reelmarket.operators.ranking import latest_per_key
 from reelmarket.plans import history, staging, star
 from reelmarket.plans.returns import SYMBOL_DAY
 from reelmarket.scratch import materialize, materialize_and_measure
-from reelmarket.warehouse.store import Warehouse
+from reelmarket.warehouse.month_layout import MonthLayout
+from reelmarket.warehouse.store import WRITER, Warehouse
 
 MOVIE_LOADS = "movie_loads"
 PRICE_LOADS = "price_loads"
@@ -36,6 +38,7 @@ SECTOR_PERFORMANCE_SCHEMA = (
 _RELEASE = ("title", "release_date")
 _MOVIE_VALUES = ("popularity", "vote_count", "vote_average", "original_language", "genre")
 _PRICE_VALUES = ("open", "high", "low", "close", "adj_close", "volume")
+_DEALT_KEY = (WRITER, *SYMBOL_DAY)
 
 
 def delivery_name(source: str, rows: DataFrame) -> str:
@@ -65,8 +68,18 @@ def store_per_symbol(warehouse: Warehouse, lines: DataFrame, watch_list: DataFra
 
 
 def store_prices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Start the table of current prices with the last line of each symbol and day."""
-    latest = latest_per_key(staging.dated_prices(lines), SYMBOL_DAY, "line_id", _PRICE_VALUES)
+    """Start the table of current prices with the last line of each symbol and day.
+
+    Lines go straight to the task that writes them. Only the months that one symbol crowds are
+    reduced first, so that its repeats do not all meet in one task.
+    """
+    dated = staging.dated_prices(lines)
+    layout = MonthLayout(dated)
+    crowded = layout.is_crowded()
+    values = ["line_id", *_PRICE_VALUES]
+    reduced = latest_per_key(dated.where(crowded), SYMBOL_DAY, "line_id", values)
+    dealt = layout.deal(stack([dated.where(~crowded), reduced]))
+    latest = latest_per_key(dealt, _DEALT_KEY, "line_id", _PRICE_VALUES)
     return warehouse.replace(CURRENT_PRICES, latest.withColumn("origin", F.lit("base")), _month())
 
 
@@ -74,13 +87,15 @@ def merge_prices(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Merge each symbol day's last update into the current prices.
 
     A column that the updates lack keeps its stored value. Only the months that have updates are
-    read and written again.
+    read and written again, by the tasks that join them.
     """
     dated = staging.dated_prices(updates)
     values = [name for name in _PRICE_VALUES if name in updates.columns]
     months = [month for (month,) in dated.select(_month()).distinct().collect()]
     stored = warehouse.read(CURRENT_PRICES, months)
-    merged = _overlay(stored, latest_per_key(dated, SYMBOL_DAY, "update_id", values), SYMBOL_DAY)
+    latest = latest_per_key(dated, SYMBOL_DAY, "update_id", values)
+    layout = MonthLayout(stack(rows.select(*SYMBOL_DAY) for rows in (stored, dated)))
+    merged = _overlay(layout.deal(stored), layout.deal(latest), _DEALT_KEY)
     return warehouse.replace_partitions(CURRENT_PRICES, merged, _month())
 
 

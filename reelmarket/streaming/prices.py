stream_distinct_lines: find a batch's id ranges in one pass

Symptom: Each batch wrote its ids to a scratch table, scanned that once per range width tried, and once more for a join.
Evidence: On 0.07 GB of input (4,209,510 lines) the job read 54,572,499 rows in 66 stages with 34 scans, and wrote 267 MB of shuffle.
Fix: Roll the narrowest ranges up to every width in one pass over the batch, drop the scratch table, and join stored ids to the batch's first only when it can be broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 810 -> 720 s, shuffle 3.13 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.04 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3976 -> 3383 s, shuffle 18.12 -> 15.23 GB, spill 5.43 -> 5.43 GB, read 22.29 -> 13.10 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 863 -> 681 s, shuffle 3.08 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.05 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from reelmarket.functions.dates import real_date, utc_day
 from reelmarket.functions.numbers import percent_change
 from reelmarket.operators.cleaning import null_non_finite
+from reelmarket.operators.joins import fits_broadcast
 from reelmarket.operators.ranking import top_per_group
 from reelmarket.plans import deliveries
 from reelmarket.plans.returns import SYMBOL_DAY, usable_closes
@@ -28,6 +29,11 @@ ARRIVALS = "arrivals"
 # The most ranges of ids that are pushed into a scan.
 MAX_ID_RANGES = 64
 
+# The widths of range that are tried, in bits, and the most ranges of one width that are told
+# apart. That is a prime, so that ids a round number apart do not share a slot.
+_RANGE_BITS = range(12, 64, 4)
+_RANGE_SLOTS = 4_093
+
 _STOCK_SCHEMA = (
     "stock_id string, trade_date date, open double, high double, low double, close double, "
     "adj_close double, volume bigint"
@@ -65,9 +71,11 @@ def drop_repeated_lines(warehouse: Warehouse, lines: DataFrame) -> DataStreamWri
     warehouse.create_empty(DISTINCT_LINES, kept.schema)
 
     def append(batch: DataFrame, number: int) -> None:
-        ids = materialize(batch.select("line_id").distinct())
-        nearby = warehouse.read(DISTINCT_LINES).select("line_id").where(in_touched_ranges(ids))
-        known = nearby.join(ids, "line_id", "left_semi")
+        ids = batch.select("line_id")
+        known = warehouse.read(DISTINCT_LINES).select("line_id").where(in_touched_ranges(ids))
+        # Only as a broadcast does this join spare the stored ids their shuffle.
+        if fits_broadcast(batch):
+            known = known.join(ids.distinct(), "line_id", "left_semi")
         new_lines = batch.distinct().join(known, "line_id", "left_anti").select(*kept.columns)
         warehouse.append(DISTINCT_LINES, new_lines, "stream", number)
 
@@ -77,14 +85,26 @@ def drop_repeated_lines(warehouse: Warehouse, lines: DataFrame) -> DataStreamWri
 def in_touched_ranges(ids: DataFrame) -> Column:
     """Return a filter of a few tight ranges that hold every ``line_id`` of ``ids``.
 
-    Ids that are scattered more widely get fewer and wider ranges, never none.
+    Ids that are scattered more widely get fewer and wider ranges, never none. The ids are read
+    once: the narrowest ranges are rolled up to every width, in a fixed number of slots.
     """
-    for range_bits in range(12, 64, 4):
-        groups = ids.dropna().groupBy(F.shiftright("line_id", range_bits))
-        ranges = groups.agg(F.min("line_id"), F.max("line_id")).take(MAX_ID_RANGES + 1)
-        if len(ranges) <= MAX_ID_RANGES:
+    narrowest = (
+        ids.dropna()
+        .groupBy(F.shiftright("line_id", _RANGE_BITS[0]))
+        .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
+    )
+    candidates = (
+        narrowest.withColumn("bits", F.explode(F.lit(list(_RANGE_BITS))))
+        .groupBy("bits", F.pmod(F.expr("shiftright(low, bits)"), F.lit(_RANGE_SLOTS)))
+        .agg(F.min("low"), F.max("high"))
+        .collect()
+    )
+    for range_bits in _RANGE_BITS:
+        ranges = [(low, high) for bits, _, low, high in candidates if bits == range_bits]
+        is_tight = all(low >> range_bits == high >> range_bits for low, high in ranges)
+        if is_tight and len(ranges) <= MAX_ID_RANGES:
             break
-    bounds = (F.col("line_id").between(lowest, highest) for _, lowest, highest in ranges)
+    bounds = (F.col("line_id").between(low, high) for low, high in ranges)
     return reduce(or_, bounds, F.lit(False))
 
 

@@ -10,7 +10,7 @@ from reelmarket.jobs.inputs import Inputs
 from reelmarket.session import shuffle_partitions
 from reelmarket.streaming import prices, releases
 from reelmarket.streaming.replay import catch_up, feed_files, feed_rows, replay
-from reelmarket.streaming.sources import watch_files
+from reelmarket.streaming.sources import watch_files, watch_rows
 from reelmarket.warehouse import updates
 from tests import brute_force
 from tests.support import assert_same_rows, assert_same_table, defined
@@ -131,3 +131,39 @@ def test_one_late_retry_does_not_widen_the_ids_that_are_read(spark):
     assert history.where(prices.in_touched_ranges(batch)).count() == 10_001
     scattered = history.where("line_id % 1000 = 0")
     assert scattered.where(prices.in_touched_ranges(scattered)).count() == 1_000
+
+
+def test_scattered_ids_are_read_once_for_their_ranges(spark):
+    reads = spark.sparkContext.accumulator(0)
+    numbers = spark.sparkContext.parallelize(range(-100, 100), 2)
+    rows = numbers.map(lambda number: reads.add(1) or (number * 10**9,))
+    ids = spark.createDataFrame(rows, "line_id bigint")
+    touched = prices.in_touched_ranges(ids)
+    assert reads.value == 200
+    assert ids.where(touched).count() == 200
+
+
+def test_distant_ids_that_share_a_slot_keep_their_own_ranges(spark):
+    far = prices._RANGE_SLOTS << prices._RANGE_BITS[0]
+    history = spark.range(0, far + 1, far // 4).toDF("line_id")
+    batch = history.where(history.line_id.isin(0, far))
+    assert history.where(prices.in_touched_ranges(batch)).count() == 2
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_odd_ids_are_kept_without_a_scratch_table(
+    spark, warehouse, configure, monkeypatch, tmp_path, threshold
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    scratch_tables = []
+    monkeypatch.setattr(prices, "materialize", lambda rows: scratch_tables.append(rows) or rows)
+    schema, inbox = "line_id bigint, symbol string", tmp_path / "inbox"
+    inbox.mkdir()
+    writer = prices.drop_repeated_lines(warehouse, watch_rows(spark, str(inbox), schema))
+    first = [(1, "A"), (1, "B"), (None, "A"), (None, "B"), (-(2**63), None), (2**63 - 1, "")]
+    for number, rows in enumerate([first * 2, [], [*first, (1, "C"), (2, None)]]):
+        spark.createDataFrame(rows, schema).write.parquet(str(inbox / str(number)))
+        catch_up(writer)
+    expected = [*first, (None, "A"), (None, "B"), (2, None)]
+    assert_same_rows(warehouse.read(prices.DISTINCT_LINES), expected)
+    assert scratch_tables == []
